@@ -1,0 +1,227 @@
+"""Squared-error gradient boosting from histograms, with an L1 penalty and a learned side for missing values.
+
+MLlib's boosted trees offer neither of those, nor stopping by patience, and they read the data once per
+level of every tree. Here tasks turn their rows into one histogram per open leaf, a shuffle by leaf adds
+them up and picks the split, and only the splits are collected.
+
+Several trees grow in the same pass, each one level behind the one before, so ``trees + depth`` passes do the
+work of ``trees * depth``. A tree picks its splits against predecessors that are still growing, but gets its
+leaf values from the exact residuals once they are all final. With ``overlap`` 1 this is classic boosting.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from pixelspark.models.trees import LEAF, find_leaves, leaves
+from pixelspark.operators.folding import merge_all, pack, unpack, unpack_batches
+from pixelspark.operators.shards import Shards, broadcast_for_pass
+from pixelspark.operators.splits import SEED
+from pixelspark.operators.vectors import Vectors
+
+log = logging.getLogger(__name__)
+
+BINS = 32
+MISSING_BIN = BINS
+SKETCH_POINTS = 256
+ERRORS = -1
+SETTLE_EVERY = 32
+
+
+@dataclass(frozen=True)
+class Boosting:
+    max_trees: int = 1000
+    max_depth: int = 12
+    learning_rate: float = 0.1
+    l1: float = 100
+    l2: float = 1.0
+    feature_share: float = 0.8
+    patience: int = 10
+    overlap: int = 12
+    seed: int = SEED
+
+    @property
+    def name(self) -> str:
+        return f"{self.max_depth}_{self.learning_rate:g}_{self.l1:g}_{self.feature_share:g}"
+
+    def shrunk(self, residual: np.ndarray) -> np.ndarray:
+        return np.sign(residual) * np.maximum(np.abs(residual) - self.l1, 0)
+
+    def leaf_value(self, sums: np.ndarray) -> float:
+        """The value of a leaf from its ``(rows, summed residual)``."""
+        return float(self.learning_rate * self.shrunk(sums[1]) / (sums[0] + self.l2)) if sums[0] else 0.0
+
+    def merit(self, sums: np.ndarray) -> np.ndarray:
+        return self.shrunk(sums[1]) ** 2 / (np.maximum(sums[0], 1) + self.l2)
+
+    def features_of(self, tree: int, width: int) -> np.ndarray:
+        chosen = np.random.default_rng([self.seed, tree]).permutation(width)
+        return np.sort(chosen[: max(1, int(self.feature_share * width))])
+
+
+def bin_edges(features: Vectors) -> np.ndarray:
+    """Per feature, ``BINS - 1`` ascending thresholds near its quantiles, from a mergeable sketch of all rows."""
+    shares = (np.arange(SKETCH_POINTS) + 0.5) / SKETCH_POINTS
+
+    def sketch(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ordered = np.sort(np.ascontiguousarray(matrix.T))
+        counts = (~np.isnan(ordered)).sum(axis=1)
+        return counts, np.take_along_axis(ordered, (counts[:, None] * shares).astype(np.intp), axis=1)
+
+    def merge(first: tuple, second: tuple) -> tuple[np.ndarray, np.ndarray]:
+        counts, points = first[0] + second[0], np.hstack([first[1], second[1]])
+        order = np.argsort(points, axis=1)
+        reached = np.where(order < SKETCH_POINTS, first[0][:, None], second[0][:, None]).cumsum(axis=1)
+        picked = np.array([np.searchsorted(line, shares * line[-1]) for line in reached])
+        return counts, np.take_along_axis(points, np.take_along_axis(order, picked, axis=1), axis=1)
+
+    _, points = features.fold(sketch, merge) or (0, np.zeros((features.width, SKETCH_POINTS)))
+    step = SKETCH_POINTS // BINS
+    # A threshold just above a value keeps all rows of that value, such as the many zeros, below it.
+    return np.nextafter(np.nan_to_num(points[:, step::step]), np.inf)
+
+
+def to_bins(features: Vectors, edges: np.ndarray) -> Vectors:
+    """Replace each value by the number of its feature's thresholds that it reaches, or by `MISSING_BIN`."""
+
+    def assign(matrix: np.ndarray) -> np.ndarray:
+        bins = np.zeros(matrix.shape, np.uint8)
+        for thresholds in np.ascontiguousarray(edges.T):
+            bins += matrix >= thresholds
+        bins[np.isnan(matrix)] = MISSING_BIN
+        return bins
+
+    return features.map(assign)
+
+
+def boost(shards: Shards, edges: np.ndarray, base: float, settings: Boosting) -> tuple[list[np.ndarray], list[tuple]]:
+    """Grow trees on binned shards with the fields ``residual`` (target minus ``base``) and ``is_val``.
+
+    Returns the trees, with real thresholds and ``base`` added to the first, and ``(tree, train rmse, val rmse)``.
+    """
+    final, growing, history = [], {}, []
+    settled = best = 0
+    while len(history) < settings.max_trees and len(history) - 1 - best < settings.patience:
+        started = len(final) + len(growing)
+        if started < settings.max_trees and len(growing) < settings.overlap:
+            growing[started] = (leaves(1), [0], 0)
+
+        findings = _measure_leaves(shards, final[settled:], growing, settings)
+        if len(history) < len(final):
+            errors = findings.get((ERRORS, 0), {"sums": np.zeros((2, 2))})["sums"]
+            history.append((len(history), *(math.sqrt(total / n) if n else None for n, total in errors.T)))
+            watched = [train if val is None else val for _, train, val in history]
+            best = watched.index(min(watched, key=lambda error: error or 0))
+            log.info("tree %d: train rmse %s, validation rmse %s", *history[-1])
+
+        growing = {number: _grow(number, *state, findings, settings) for number, state in growing.items()}
+        if growing and not growing[len(final)][1]:
+            final.append(growing.pop(len(final))[0])
+        if len(final) - settled >= SETTLE_EVERY:
+            shards.update(lambda records, trees=final[settled:]: _settle(records, trees))
+            settled = len(final)
+
+    trees = [_with_thresholds(tree, edges) for tree in final[: len(history)]]
+    trees[0]["value"] += base
+    return trees, history
+
+
+def _residuals(records: np.ndarray, trees: list[np.ndarray]) -> np.ndarray:
+    return records["residual"] - sum(tree["value"][find_leaves(tree, records["x"], MISSING_BIN)] for tree in trees)
+
+
+def _settle(records: np.ndarray, trees: list[np.ndarray]) -> np.ndarray:
+    """Take final trees into the cached residuals, so that later passes need not walk them again."""
+    updated = records.copy()
+    updated["residual"] = _residuals(records, trees)
+    return updated
+
+
+def _measure_leaves(shards: Shards, final: list[np.ndarray], growing: dict, settings: Boosting) -> dict[tuple, dict]:
+    """One pass. For each ``(tree, leaf)``: its rows and summed residual, and its best split if it is open."""
+    width = shards.width
+
+    def decide(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, node = (part.as_py() for part in key)
+        sums = merge_all(unpack_batches(batches), np.add)
+        finding = _best_split(sums, settings.features_of(tree, width), settings) if sums.ndim == 3 else {"sums": sums}
+        yield pa.record_batch({"summary": pack([((tree, node), finding)])})
+
+    with broadcast_for_pass(shards.spark, (final, growing)) as shared:
+        histograms = shards.flat_map(
+            lambda records: _leaf_sums(records, *shared.value, settings), "tree bigint, node bigint, summary binary"
+        )
+        by_leaf = histograms.repartition(shards.count, "tree", "node").groupBy("tree", "node")
+        return dict(unpack(by_leaf.applyInArrow(decide, "summary binary").toArrow()["summary"]))
+
+
+def _leaf_sums(records: np.ndarray, final: list, growing: dict, settings: Boosting) -> Iterator[pa.RecordBatch]:
+    """One shard's ``(rows, summed residual)`` per leaf, by feature and bin for open leaves, and its `ERRORS`."""
+
+    def rows_of(tree: int, sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch({"tree": [tree] * len(sums), "node": list(sums), "summary": pack(sums.values())})
+
+    residual, is_val = _residuals(records, final), records["is_val"]
+    yield rows_of(ERRORS, {0: _count_and_sum(is_val, residual**2, 2)})
+
+    bins, residual = np.asfortranarray(records["x"][~is_val]), residual[~is_val]
+    for number, (tree, open_leaves, _) in growing.items():
+        reached = find_leaves(tree, bins, MISSING_BIN)
+        totals = _count_and_sum(reached, residual, len(tree))
+        sums = {leaf: totals[:, leaf] for leaf in np.flatnonzero(tree["feature"] == LEAF).tolist()}
+        if open_leaves:
+            rows = np.flatnonzero(np.isin(reached, open_leaves))
+            offset, weights = np.searchsorted(open_leaves, reached[rows]) * (BINS + 1), residual[rows]
+            by_feature = [
+                _count_and_sum(offset + bins[:, feature].take(rows), weights, len(open_leaves) * (BINS + 1))
+                for feature in settings.features_of(number, bins.shape[1])
+            ]
+            histograms = np.reshape(by_feature, (len(by_feature), 2, len(open_leaves), BINS + 1))
+            sums |= dict(zip(open_leaves, np.ascontiguousarray(histograms.transpose(2, 1, 0, 3))))
+        yield rows_of(number, sums)
+        residual = residual - tree["value"][reached]
+
+
+def _count_and_sum(slots: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.array([np.bincount(slots, minlength=size), np.bincount(slots, values, size)], np.float64)
+
+
+def _best_split(histogram: np.ndarray, features: np.ndarray, settings: Boosting) -> dict:
+    """Try every threshold of a ``(2, features, bins)`` histogram with the missing rows on either side."""
+    sums = histogram[:, 0].sum(axis=1)
+    present = histogram[:, :, : BINS - 1].cumsum(axis=2)
+    below = np.stack([present, present + histogram[:, :, MISSING_BIN:]], axis=-1)
+    other = sums[:, None, None, None] - below
+    gains = np.where((below[0] > 0) & (other[0] > 0), settings.merit(below) + settings.merit(other), -np.inf)
+    best = feature, last_bin, missing_below = np.unravel_index(gains.argmax(), gains.shape)
+    if gains[best] <= settings.merit(sums) + 1e-12:
+        return {"sums": sums}
+    split = int(features[feature]), int(last_bin) + 1, bool(missing_below)
+    return {"sums": sums, "split": split, "sides": (below[:, *best], other[:, *best])}
+
+
+def _grow(number: int, tree: np.ndarray, _: list[int], depth: int, findings: dict, settings: Boosting) -> tuple:
+    """Renew the tree's leaf values and split the leaves for which a split was found."""
+    nodes, children = tree.tolist(), []
+    for leaf in np.flatnonzero(tree["feature"] == LEAF).tolist():
+        finding = findings.get((number, leaf), {"sums": np.zeros(2)})
+        nodes[leaf] = (LEAF, 0, 0, 0, 0, settings.leaf_value(finding["sums"]))
+        if "split" in finding:
+            feature, threshold, missing_below = finding["split"]
+            below, other = len(nodes), len(nodes) + 1
+            nodes[leaf] = (feature, threshold, below, other, below if missing_below else other, 0)
+            nodes += [(LEAF, 0, 0, 0, 0, settings.leaf_value(side)) for side in finding["sides"]]
+            children += [below, other]
+    return np.array(nodes, tree.dtype), children if depth + 1 < settings.max_depth else [], depth + 1
+
+
+def _with_thresholds(tree: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    tree, splits = tree.copy(), tree["feature"] != LEAF
+    tree["threshold"][splits] = edges[tree["feature"][splits], tree["threshold"][splits].astype(int) - 1]
+    return tree
