@@ -14,13 +14,15 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from pixelspark.models.trees import LEAF, find_leaves, leaves
-from pixelspark.operators.folding import merge_all, pack, unpack, unpack_batches
+from pixelspark.operators.folding import pack, unpack
 from pixelspark.operators.shards import Shards, broadcast_for_pass
 from pixelspark.operators.splits import SEED
 from pixelspark.operators.vectors import Vectors
@@ -30,16 +32,26 @@ log = logging.getLogger(__name__)
 BINS = 32
 MISSING_BIN = BINS
 SKETCH_POINTS = 256
-ERRORS = -1
+LEAVES_PER_ROW = 16
 SETTLE_EVERY = 32
 
+# In a pass, sums are keyed by tree and part. These keys stand for the errors so far and for a tree's leaf totals.
+ERRORS = TOTALS = -1
+
 
 @dataclass(frozen=True)
 class Boosting:
+    """Settings of the boosted trees.
+
+    The penalty ``l1`` acts on summed residuals. Its default suits millions of pixels and would stop fewer from
+    splitting at all, so `for_rows` limits it to ``l1_per_row`` times their number.
+    """
+
     max_trees: int = 1000
     max_depth: int = 12
     learning_rate: float = 0.1
     l1: float = 100
+    l1_per_row: float = 2.5e-4
     l2: float = 1.0
     feature_share: float = 0.8
     patience: int = 10
@@ -50,6 +62,9 @@ class Boosting:
     def name(self) -> str:
         return f"{self.max_depth}_{self.learning_rate:g}_{self.l1:g}_{self.feature_share:g}"
 
+    def for_rows(self, n_rows: int) -> Boosting:
+        return replace(self, l1=min(self.l1, self.l1_per_row * n_rows))
+
     def shrunk(self, residual: np.ndarray) -> np.ndarray:
         return np.sign(residual) * np.maximum(np.abs(residual) - self.l1, 0)
 
@@ -65,6 +80,14 @@ class Boosting:
         return np.sort(chosen[: max(1, int(self.feature_share * width))])
 
 
+class Growing(NamedTuple):
+    """An unfinished tree, with the leaves at its current ``depth`` that may still be split."""
+
+    tree: np.ndarray
+    open_leaves: list[int]
+    depth: int
+
+
 def bin_edges(features: Vectors) -> np.ndarray:
     """Per feature, ``BINS - 1`` ascending thresholds near its quantiles, from a mergeable sketch of all rows."""
     shares = (np.arange(SKETCH_POINTS) + 0.5) / SKETCH_POINTS
@@ -110,19 +133,19 @@ def boost(shards: Shards, edges: np.ndarray, base: float, settings: Boosting) ->
     while len(history) < settings.max_trees and len(history) - 1 - best < settings.patience:
         started = len(final) + len(growing)
         if started < settings.max_trees and len(growing) < settings.overlap:
-            growing[started] = (leaves(1), [0], 0)
+            growing[started] = Growing(leaves(1), [0], 0)
 
-        findings = _measure_leaves(shards, final[settled:], growing, settings)
+        totals, splits = _measure(shards, final[settled:], growing, settings)
         if len(history) < len(final):
-            errors = findings.get((ERRORS, 0), {"sums": np.zeros((2, 2))})["sums"]
+            errors = totals.get(ERRORS, np.zeros((2, 2)))
             history.append((len(history), *(math.sqrt(total / n) if n else None for n, total in errors.T)))
-            watched = [train if val is None else val for _, train, val in history]
-            best = watched.index(min(watched, key=lambda error: error or 0))
+            best = int(np.argmin([val or train or 0 for _, train, val in history]))
             log.info("tree %d: train rmse %s, validation rmse %s", *history[-1])
 
-        growing = {number: _grow(number, *state, findings, settings) for number, state in growing.items()}
-        if growing and not growing[len(final)][1]:
-            final.append(growing.pop(len(final))[0])
+        for number, state in growing.items():
+            growing[number] = _grow(state, totals.get(number, np.zeros((2, 1))), splits.get(number, []), settings)
+        if growing and not growing[len(final)].open_leaves:
+            final.append(growing.pop(len(final)).tree)
         if len(final) - settled >= SETTLE_EVERY:
             shards.update(lambda records, trees=final[settled:]: _settle(records, trees))
             settled = len(final)
@@ -143,38 +166,49 @@ def _settle(records: np.ndarray, trees: list[np.ndarray]) -> np.ndarray:
     return updated
 
 
-def _measure_leaves(shards: Shards, final: list[np.ndarray], growing: dict, settings: Boosting) -> dict[tuple, dict]:
-    """One pass. For each ``(tree, leaf)``: its rows and summed residual, and its best split if it is open."""
+def _measure(shards: Shards, final: list, growing: dict[int, Growing], settings: Boosting) -> tuple[dict, dict]:
+    """One pass. By tree: the ``(rows, summed residual)`` of its nodes, and the best splits of its open leaves."""
     width = shards.width
-
-    def decide(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, node = (part.as_py() for part in key)
-        sums = merge_all(unpack_batches(batches), np.add)
-        finding = _best_split(sums, settings.features_of(tree, width), settings) if sums.ndim == 3 else {"sums": sums}
-        yield pa.record_batch({"summary": pack([((tree, node), finding)])})
-
-    with broadcast_for_pass(shards.spark, (final, growing)) as shared:
-        histograms = shards.flat_map(
-            lambda records: _leaf_sums(records, *shared.value, settings), "tree bigint, node bigint, summary binary"
+    state = final, {number: (tree, open_leaves) for number, (tree, open_leaves, _) in growing.items()}
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = {}
+        for batch in batches:
+            for key, sums in zip(zip(batch["tree"].to_pylist(), batch["part"].to_pylist()), unpack(batch["summary"])):
+                merged[key] = merged.get(key, 0) + sums
+        for (tree, part), found in merged.items():
+            if part != TOTALS:
+                _, open_leaves = shared.value[1][tree]
+                found = _best_splits(found, open_leaves[part:], settings.features_of(tree, width), settings)
+            yield pa.record_batch({"summary": pack([(tree, part, found)])})
+
+    totals, splits = {}, {}
+    with broadcast_for_pass(shards.spark, state) as shared:
+        sums = shards.flat_map(
+            lambda records: _shard_sums(records, *shared.value, settings), "tree bigint, part bigint, summary binary"
         )
-        by_leaf = histograms.repartition(shards.count, "tree", "node").groupBy("tree", "node")
-        return dict(unpack(by_leaf.applyInArrow(decide, "summary binary").toArrow()["summary"]))
+        decided = sums.repartition(shards.count, "tree", "part").mapInArrow(decide, "summary binary")
+        for tree, part, found in unpack(decided.toArrow()["summary"]):
+            if part == TOTALS:
+                totals[tree] = found
+            else:
+                splits.setdefault(tree, []).extend(found)
+    return totals, splits
 
 
-def _leaf_sums(records: np.ndarray, final: list, growing: dict, settings: Boosting) -> Iterator[pa.RecordBatch]:
-    """One shard's ``(rows, summed residual)`` per leaf, by feature and bin for open leaves, and its `ERRORS`."""
+def _shard_sums(records: np.ndarray, final: list, growing: dict, settings: Boosting) -> Iterator[pa.RecordBatch]:
+    """One shard's errors, node totals and histograms. A histogram's ``part`` is the index of its first open leaf."""
 
-    def rows_of(tree: int, sums: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch({"tree": [tree] * len(sums), "node": list(sums), "summary": pack(sums.values())})
+    def row(tree: int, part: int, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"tree": [tree], "part": [part], "summary": pack([sums])})
 
     residual, is_val = _residuals(records, final), records["is_val"]
-    yield rows_of(ERRORS, {0: _count_and_sum(is_val, residual**2, 2)})
+    yield row(ERRORS, TOTALS, _count_and_sum(is_val, residual**2, 2))
 
     bins, residual = np.asfortranarray(records["x"][~is_val]), residual[~is_val]
-    for number, (tree, open_leaves, _) in growing.items():
+    for number, (tree, open_leaves) in growing.items():
         reached = find_leaves(tree, bins, MISSING_BIN)
-        totals = _count_and_sum(reached, residual, len(tree))
-        sums = {leaf: totals[:, leaf] for leaf in np.flatnonzero(tree["feature"] == LEAF).tolist()}
+        yield row(number, TOTALS, _count_and_sum(reached, residual, len(tree)))
         if open_leaves:
             rows = np.flatnonzero(np.isin(reached, open_leaves))
             offset, weights = np.searchsorted(open_leaves, reached[rows]) * (BINS + 1), residual[rows]
@@ -182,9 +216,9 @@ def _leaf_sums(records: np.ndarray, final: list, growing: dict, settings: Boosti
                 _count_and_sum(offset + bins[:, feature].take(rows), weights, len(open_leaves) * (BINS + 1))
                 for feature in settings.features_of(number, bins.shape[1])
             ]
-            histograms = np.reshape(by_feature, (len(by_feature), 2, len(open_leaves), BINS + 1))
-            sums |= dict(zip(open_leaves, np.ascontiguousarray(histograms.transpose(2, 1, 0, 3))))
-        yield rows_of(number, sums)
+            histograms = np.reshape(by_feature, (len(by_feature), 2, len(open_leaves), BINS + 1)).transpose(1, 2, 0, 3)
+            for part in range(0, len(open_leaves), LEAVES_PER_ROW):
+                yield row(number, part, np.ascontiguousarray(histograms[:, part : part + LEAVES_PER_ROW]))
         residual = residual - tree["value"][reached]
 
 
@@ -192,33 +226,33 @@ def _count_and_sum(slots: np.ndarray, values: np.ndarray, size: int) -> np.ndarr
     return np.array([np.bincount(slots, minlength=size), np.bincount(slots, values, size)], np.float64)
 
 
-def _best_split(histogram: np.ndarray, features: np.ndarray, settings: Boosting) -> dict:
-    """Try every threshold of a ``(2, features, bins)`` histogram with the missing rows on either side."""
-    sums = histogram[:, 0].sum(axis=1)
-    present = histogram[:, :, : BINS - 1].cumsum(axis=2)
-    below = np.stack([present, present + histogram[:, :, MISSING_BIN:]], axis=-1)
-    other = sums[:, None, None, None] - below
-    gains = np.where((below[0] > 0) & (other[0] > 0), settings.merit(below) + settings.merit(other), -np.inf)
-    best = feature, last_bin, missing_below = np.unravel_index(gains.argmax(), gains.shape)
-    if gains[best] <= settings.merit(sums) + 1e-12:
-        return {"sums": sums}
-    split = int(features[feature]), int(last_bin) + 1, bool(missing_below)
-    return {"sums": sums, "split": split, "sides": (below[:, *best], other[:, *best])}
-
-
-def _grow(number: int, tree: np.ndarray, _: list[int], depth: int, findings: dict, settings: Boosting) -> tuple:
-    """Renew the tree's leaf values and split the leaves for which a split was found."""
-    nodes, children = tree.tolist(), []
-    for leaf in np.flatnonzero(tree["feature"] == LEAF).tolist():
-        finding = findings.get((number, leaf), {"sums": np.zeros(2)})
-        nodes[leaf] = (LEAF, 0, 0, 0, 0, settings.leaf_value(finding["sums"]))
-        if "split" in finding:
-            feature, threshold, missing_below = finding["split"]
-            below, other = len(nodes), len(nodes) + 1
-            nodes[leaf] = (feature, threshold, below, other, below if missing_below else other, 0)
-            nodes += [(LEAF, 0, 0, 0, 0, settings.leaf_value(side)) for side in finding["sides"]]
-            children += [below, other]
-    return np.array(nodes, tree.dtype), children if depth + 1 < settings.max_depth else [], depth + 1
+def _best_splits(histograms: np.ndarray, open_leaves: list[int], features: np.ndarray, settings: Boosting) -> list[tuple]:
+    """``(leaf, feature, threshold, missing below, sums below, other sums)`` for each leaf that gains from a split.
+
+    ``histograms`` is ``(2, leaves, features, bins)``. Every threshold is tried with the missing rows on either side.
+    """
+    found = []
+    for leaf, histogram in zip(open_leaves, histograms.swapaxes(0, 1)):
+        sums, present = histogram[:, 0].sum(axis=1), histogram[:, :, : BINS - 1].cumsum(axis=2)
+        below = np.stack([present, present + histogram[:, :, MISSING_BIN:]], axis=1)
+        other = sums[:, None, None, None] - below
+        gains = np.where((below[0] > 0) & (other[0] > 0), settings.merit(below) + settings.merit(other), 0)
+        best = missing_below, feature, last_bin = np.unravel_index(gains.argmax(), gains.shape)
+        if gains[best] > settings.merit(sums) + 1e-12:
+            found.append((leaf, features[feature], last_bin + 1, missing_below, below[:, *best], other[:, *best]))
+    return found
+
+
+def _grow(state: Growing, totals: np.ndarray, splits: list[tuple], settings: Boosting) -> Growing:
+    """Renew the tree's leaf values and apply the splits."""
+    tree, first_child = np.concatenate([state.tree, leaves(2 * len(splits))]), len(state.tree)
+    tree["value"][:first_child] = [settings.leaf_value(sums) for sums in totals.T]
+    for number, (leaf, feature, threshold, missing_below, *sides) in enumerate(sorted(splits, key=itemgetter(0))):
+        below, other = first_child + 2 * number, first_child + 2 * number + 1
+        tree[leaf] = feature, threshold, below, other, below if missing_below else other, 0
+        tree["value"][[below, other]] = [settings.leaf_value(sums) for sums in sides]
+    may_split = state.depth + 1 < settings.max_depth
+    return Growing(tree, list(range(first_child, len(tree))) if may_split else [], state.depth + 1)
 
 
 def _with_thresholds(tree: np.ndarray, edges: np.ndarray) -> np.ndarray:

@@ -12,9 +12,14 @@ SMALLEST_RATE_CUT = 1e-8
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast a network is trained."""
+    """How long and how fast a network is trained.
+
+    Large data needs few epochs, as each holds many updates. ``max_updates`` therefore also ends training, after
+    the epoch by which a task has made that many, though never before the second.
+    """
 
     epochs: int = 1000
+    max_updates: float = math.inf
     batch_size: int = 2048
     learning_rate: float = 0.1
     weight_decay: float = 0.0001

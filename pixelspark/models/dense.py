@@ -10,9 +10,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from pixelspark.functions.matrices import chunks
-from pixelspark.models.layers import Layer, Weights, chain, dense, dropout, relu
+from pixelspark.models.layers import Layer, Weights, chain, dense, dense_pair, relu, relu_with_dropout
 from pixelspark.models.objectives import Huber
 from pixelspark.models.training import EpochSums, Fit, Sample, Trainer, evaluate, gradient_sums
+from pixelspark.models.weights import checked_bytes
 from pixelspark.operators.folding import add_entries
 from pixelspark.operators.shards import Shards
 from pixelspark.operators.vectors import Vectors
@@ -42,8 +43,9 @@ class DenseShape:
 
 def dense_network(layers: int, dropout_share: float = 0.0, random: np.random.Generator | None = None) -> Layer:
     """Dense layers with ReLU and dropout after all but the last two."""
-    between = [relu, dropout(dropout_share, random)] if dropout_share else [relu]
-    return chain(*(chain(dense(number), *(between if number < layers - 2 else [])) for number in range(layers)))
+    activation = relu_with_dropout(dropout_share, random) if dropout_share else relu
+    hidden = (chain(dense(number), activation) for number in range(layers - 2))
+    return chain(*hidden, dense_pair(layers - 2) if layers > 1 else dense(0))
 
 
 def apply_dense(vectors: Vectors, weights: Weights) -> Vectors:
@@ -91,7 +93,8 @@ def mirrored_kernel(
     rows, columns = (math.ceil(size / (1 + paired)) for size, paired in ((fan_in, paired_in), (fan_out, paired_out)))
     basis, _ = np.linalg.qr(random.standard_normal((max(rows, columns), min(rows, columns))))
     kernel = basis * math.sqrt(rows / columns) if rows >= columns else basis.T
-    return np.block([[kernel, -kernel], [-kernel, kernel]])[:fan_in, :fan_out].astype(np.float32)
+    signs = np.outer([1, -1][: 1 + paired_in], [1, -1][: 1 + paired_out])
+    return np.kron(kernel, signs)[:fan_in, :fan_out].astype(np.float32)
 
 
 def train_dense(shards: Shards, shape: DenseShape, trainer: Trainer, seed: int) -> Fit:
@@ -112,7 +115,7 @@ def train_dense(shards: Shards, shape: DenseShape, trainer: Trainer, seed: int)
         return [validation, *trainer.local_epoch(network, weights, rate, (_samples(records[rows]) for rows in batches))]
 
     start = initial_weights(shards.width, units, gain, output_bias, seed)
-    return trainer.fit(start, lambda *shared: shards.fold(run_shard, add_entries, shared))
+    return trainer.fit(start, lambda *shared: shards.fold(run_shard, add_entries, shared, checked_bytes(start)))
 
 
 def _profile(records: np.ndarray, _: None) -> list[float]:
@@ -132,13 +135,14 @@ def descend(shards: Shards, weights: Weights, trainer: Trainer) -> Iterator[tupl
 
     The gradient is summed over all shards, so the path does not depend on how the rows are spread.
     """
-    network, objective = dense_network(len(weights) // 2), trainer.objective
+    network, objective, optimiser = dense_network(len(weights) // 2), trainer.objective, trainer.optimiser()
 
     def shard_gradient(records: np.ndarray, current: Weights) -> list[np.ndarray]:
         tally, sums = gradient_sums(network, objective, current, _samples(records))
         return [tally, *sums]
 
-    while total := shards.fold(shard_gradient, add_entries, weights):
+    while total := shards.fold(shard_gradient, add_entries, weights, checked_bytes(weights)):
         tally, *sums = total
         yield weights, tally
-        weights = trainer.update(weights, sums, tally[0], trainer.schedule.learning_rate)
+        gradients = trainer.mean_gradients(weights, sums, tally[0])
+        weights = optimiser.step(weights, gradients, trainer.schedule.learning_rate)

@@ -48,13 +48,31 @@ def beside_input(layer: Layer) -> Layer:
     return forward
 
 
+def added(branch: Layer, shortcut: Layer) -> Layer:
+    """A residual connection: the sum of two layers on the same input."""
+
+    def forward(weights, inputs):
+        (one, one_back), (other, other_back) = branch(weights, inputs), shortcut(weights, inputs)
+        return one + other, lambda slope, gradients: one_back(slope, gradients) + other_back(slope, gradients)
+
+    return forward
+
+
+def normalise(_, inputs):
+    """Scale each cell's channels to a root mean square near 1. Cells far smaller than that stay small."""
+    size = np.sqrt((inputs * inputs).mean(axis=-1, keepdims=True) + 0.01)
+    outputs = inputs / size
+    return outputs, lambda slope, _: (slope - outputs * (slope * outputs).mean(axis=-1, keepdims=True)) / size
+
+
 def relu(_, inputs):
     return np.maximum(inputs, 0), lambda slope, _: slope * (inputs > 0)
 
 
-def dropout(share: float, random: np.random.Generator) -> Layer:
+def relu_with_dropout(share: float, random: np.random.Generator) -> Layer:
     def forward(_, inputs):
-        kept = random.integers(2**16, size=inputs.shape, dtype=np.uint16) >= round(share * 2**16)
+        draws = random.bit_generator.random_raw(inputs.size // 4 + 1).view(np.uint16)[: inputs.size]
+        kept = (draws.reshape(inputs.shape) >= round(share * 2**16)) & (inputs > 0)
         factor = kept * inputs.dtype.type(1 / (1 - share))
         return inputs * factor, lambda slope, _: slope * factor
 
@@ -80,6 +98,24 @@ def dense(number: int) -> Layer:
     return forward
 
 
+def dense_pair(number: int) -> Layer:
+    """Dense layers ``number`` and ``number + 1``. With nothing between them, their kernels are multiplied first."""
+
+    def forward(weights, rows):
+        first, first_bias, second, second_bias = weights[2 * number : 2 * number + 4]
+        both = first @ second
+
+        def backward(slope, gradients):
+            pull, total = rows.T @ slope, slope.sum(axis=0)
+            at_second = first.T @ pull + np.outer(first_bias, total)
+            gradients[2 * number : 2 * number + 4] = pull @ second.T, second @ total, at_second, total
+            return np.dot(slope, both.T)
+
+        return rows @ both + (first_bias @ second + second_bias), backward
+
+    return forward
+
+
 def convolution(number: int, stride: int = 1) -> Layer:
     """Layer ``number`` with an odd kernel ``(side, side, channels, units)``; input beyond the image is 0."""
 
@@ -124,6 +160,12 @@ def max_pool(_, image):
     return pooled, backward
 
 
+def repeat_cells(_, image):
+    """Turn each cell into a 2 by 2 block of itself."""
+    blocks = (image.shape[0], 2, image.shape[1], 2, image.shape[2])
+    return image.repeat(2, axis=0).repeat(2, axis=1), lambda slope, _: slope.reshape(blocks).sum(axis=(1, 3))
+
+
 def up_convolution(number: int) -> Layer:
     """Layer ``number`` with a kernel ``(2, 2, channels, units)`` that turns each cell into four."""
 

@@ -2,8 +2,8 @@
 
 A job per mini-batch would spend a cluster's time on scheduling. Instead every task takes mini-batch steps on
 its own random share of the data, and the tasks' weights are averaged after each epoch, weighted by their
-rows (iterative parameter mixing: McDonald, Hall and Mann, 2010). With a single share this is plain
-mini-batch training. Tasks keep no state between epochs, so any of them can be run again.
+rows (iterative parameter mixing: McDonald, Hall and Mann, 2010). Only weights pass from one epoch to
+the next, and Adam's averages start afresh. Tasks thus keep no state, and any of them can be run again.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ log = logging.getLogger(__name__)
 ADAM_DECAYS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
 
-State = list[np.ndarray]
 EpochSums = list[np.ndarray]
 
 
@@ -60,38 +59,27 @@ def gradient_sums(
 
 
 class GradientDescent:
-    """Plain steps against the gradient. The state is the weights alone."""
-
-    def start(self, weights: Weights) -> State:
-        return weights
-
-    def weights(self, state: State) -> Weights:
-        return state
-
-    def step(self, state: State, gradients: Weights, rate: float) -> State:
-        return [part - rate * gradient for part, gradient in zip(state, gradients)]
+    def step(self, weights: Weights, gradients: Weights, rate: float) -> Weights:
+        return [part - rate * gradient for part, gradient in zip(weights, gradients)]
 
 
 class Adam:
-    """The state is the weights, the moving averages of their gradients and squared gradients, and a step count."""
-
-    def start(self, weights: Weights) -> State:
-        return [*weights, *(np.zeros_like(part) for part in weights * 2), np.zeros(1)]
+    """Steps along the moving average of the gradient, divided by the root of that of its square."""
 
-    def weights(self, state: State) -> Weights:
-        return state[: len(state) // 3]
+    def __init__(self) -> None:
+        self._steps = 0
+        self._averages: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def step(self, state: State, gradients: Weights, rate: float) -> State:
-        count, steps = len(gradients), state[-1] + 1
-        first, second = ADAM_DECAYS
-        first_debt, second_debt = (1 - decay ** float(steps[0]) for decay in ADAM_DECAYS)
-        means = [first * mean + (1 - first) * gradient for mean, gradient in zip(state[count:], gradients)]
-        squares = [second * mean + (1 - second) * gradient**2 for mean, gradient in zip(state[2 * count :], gradients)]
-        weights = [
-            part - rate / first_debt * mean / (np.sqrt(square / second_debt) + ADAM_EPSILON)
-            for part, mean, square in zip(state, means, squares)
-        ]
-        return [*weights, *means, *squares, steps]
+    def step(self, weights: Weights, gradients: Weights, rate: float) -> Weights:
+        self._steps += 1
+        self._averages = self._averages or [(np.zeros_like(part), np.zeros_like(part)) for part in weights]
+        mean_share, square_share = ((1 - decay) / (1 - decay**self._steps) for decay in ADAM_DECAYS)
+        moved = []
+        for part, gradient, (mean, square) in zip(weights, gradients, self._averages):
+            mean += mean_share * (gradient - mean)
+            square += square_share * (gradient * gradient - square)
+            moved.append(part - rate * mean / (np.sqrt(square) + ADAM_EPSILON))
+        return moved
 
 
 class Epoch(NamedTuple):
@@ -118,41 +106,40 @@ class Trainer:
     """An objective, an optimiser and a schedule: the task's side of an epoch, and the loop around the epochs."""
 
     objective: Objective
-    optimiser: GradientDescent | Adam
+    optimiser: type[GradientDescent | Adam]
     schedule: Schedule
 
-    def update(self, state: State, sums: Weights, n_rows: float, rate: float) -> State:
-        """One step along the mean gradient plus the weight decay."""
-        weights, decay = self.optimiser.weights(state), self.schedule.weight_decay
-        gradients = [total / float(n_rows) + decay * part for total, part in zip(sums, weights)]
-        return self.optimiser.step(state, gradients, rate)
+    def mean_gradients(self, weights: Weights, sums: Weights, n_rows: float) -> Weights:
+        """The gradient of the mean loss plus the weight decay."""
+        return [total / float(n_rows) + self.schedule.weight_decay * part for total, part in zip(sums, weights)]
 
-    def local_epoch(self, network: Layer, state: State, rate: float, batches: Iterable[list[Sample]]) -> EpochSums:
-        """Step through one task's batches. Returns their tally, then the new state times their row count."""
-        tally = np.zeros(TALLY_SIZE)
+    def local_epoch(self, network: Layer, weights: Weights, rate: float, batches: Iterable[Iterable[Sample]]) -> EpochSums:
+        """Step through one task's batches. Returns their tally, then the steps and the weights times the rows."""
+        optimiser, tally, steps = self.optimiser(), np.zeros(TALLY_SIZE), 0
         for batch in batches:
-            seen, sums = gradient_sums(network, self.objective, self.optimiser.weights(state), batch)
-            state = self.update(state, sums, seen[0], rate)
-            tally += seen
-        return [tally, *(part * float(tally[0]) if tally[0] else 0 for part in state)]
+            seen, sums = gradient_sums(network, self.objective, weights, batch)
+            weights = optimiser.step(weights, self.mean_gradients(weights, sums, seen[0]), rate)
+            tally, steps = tally + seen, steps + 1
+        return [tally, *(part * float(tally[0]) if tally[0] else 0 for part in (steps, *weights))]
 
-    def fit(self, weights: Weights, run_pass: Callable[[State, int, float | None], EpochSums | None]) -> Fit:
+    def fit(self, weights: Weights, run_pass: Callable[[Weights, int, float | None], EpochSums | None]) -> Fit:
         """Train until the schedule ends or early stopping fires.
 
-        ``run_pass(state, epoch, rate)`` is one Spark job. It returns the validation tally of ``state`` followed
+        ``run_pass(weights, epoch, rate)`` is one Spark job. It returns the validation tally of ``weights`` followed
         by the summed `local_epoch` results, and only validates if ``rate`` is None. One job thus validates an
         epoch and trains the next; it is repeated in the rare case that this validation lowers the rate.
         """
         stopping, plateau = EarlyStopping(self.schedule), Plateau(self.schedule)
-        history, best = [], None
-        sums = run_pass(self.optimiser.start(weights), 0, plateau.rate)
+        history, best, updates = [], None, 0
+        sums = run_pass(weights, 0, plateau.rate)
         for epoch in range(self.schedule.epochs):
             if sums is None or not sums[1][0]:
                 break
-            _, trained, *weighted = sums
-            state, rate = [part / float(trained[0]) for part in weighted], plateau.rate
-            is_last = epoch + 1 == self.schedule.epochs
-            sums = run_pass(state, epoch + 1, None if is_last else rate) or [np.zeros(TALLY_SIZE)]
+            _, trained, steps, *weighted = sums
+            mixed, rate = [part / float(trained[0]) for part in weighted], plateau.rate
+            updates += steps / trained[0]
+            is_last = epoch + 1 == self.schedule.epochs or (epoch > 0 and updates >= self.schedule.max_updates)
+            sums = run_pass(mixed, epoch + 1, None if is_last else rate) or [np.zeros(TALLY_SIZE)]
 
             latest = Epoch(epoch, rate, *measures(self.objective, trained), *measures(self.objective, sums[0]))
             history.append(latest)
@@ -161,11 +148,11 @@ class Trainer:
             watched = latest.train_loss if latest.val_loss is None else latest.val_loss
             stopping.observe(epoch, watched)
             if epoch in (0, stopping.best_epoch):
-                weights, best = self.optimiser.weights(state), latest
+                weights, best = mixed, latest
             if is_last or stopping.stop_epoch is not None:
                 break
             if plateau.observe(watched):
-                sums = run_pass(state, epoch + 1, plateau.rate)
+                sums = run_pass(mixed, epoch + 1, plateau.rate)
 
         metric = self.objective.metric_name
         by_split = ", ".join(f"{split}_loss double, {split}_{metric} double" for split in ("train", "val"))

@@ -21,13 +21,12 @@ def load_weights(table: DataFrame, model: str) -> Weights:
     units = collect_bounded(table.where(F.col("model") == model), MAX_UNITS, f"model {model!r}").sort_by("unit")
     if not len(units):
         raise ValueError(f"there are no weights for model {model!r}")
-    if units.nbytes > MAX_MODEL_BYTES:
-        raise ValueError(f"model {model!r} is too large to send to every task")
     weights = []
     for number in np.unique(units["layer"].to_numpy()):
         layer = units.filter(pc.equal(units["layer"], number))
         kernel = to_matrix(layer["weights"], len(layer["weights"][0])).T
         weights += [np.ascontiguousarray(kernel), layer["bias"].to_numpy()]
+    checked_bytes(weights)
     return weights
 
 
@@ -54,3 +53,11 @@ def weights_table(spark: SparkSession, model: str, weights: Weights) -> DataFram
 
 def count_parameters(weights: Weights) -> int:
     return sum(part.size for part in weights)
+
+
+def checked_bytes(weights: Weights) -> int:
+    """The size of a model, which must be small enough to send to every task."""
+    size = sum(part.nbytes for part in weights)
+    if size > MAX_MODEL_BYTES:
+        raise ValueError(f"a model of {size} bytes is too large to send to every task")
+    return size

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pixelspark.functions.significance import p_value
 from pixelspark.functions.values import ColumnOrName, as_column, is_finite, varies
-from pixelspark.operators.ranking import centred_ranks, quantile_cuts, range_of
+from pixelspark.operators.ranking import RANGE, centred_ranks, quantile_cuts, with_range
 from pixelspark.operators.subsets import by_subset
 
 MEASURED = "density_cd8"
@@ -84,8 +84,9 @@ def sketched_spearman(rows: DataFrame, parts: int = 256) -> DataFrame:
     """
     sides = (MEASURED, PREDICTED)
     cuts = quantile_cuts(rows, [*sides, *(F.when(F.col("lesion"), F.col(side)) for side in sides)], parts)
-    ranges = [range_of(side, sorted({*cuts[at], *cuts[at + 2]})).alias(side) for at, side in enumerate(sides)]
-    cells = by_subset(rows.groupBy("lesion", *ranges).count())
+    for side, overall, in_lesion in zip(sides, cuts, cuts[2:]):
+        rows = with_range(rows, side, overall + in_lesion).withColumn(side, F.col(RANGE)).drop(RANGE)
+    cells = by_subset(rows.groupBy("lesion", *sides).count())
 
     def centred_rank(side: str) -> Column:
         subset = Window.partitionBy("subset")

@@ -20,10 +20,9 @@ def unmatched_ids(**sides: DataFrame) -> DataFrame:
 
 def unmatched_rows(**sides: DataFrame) -> DataFrame:
     """The whole rows whose id only one of two named tables holds, with the ``side`` they came from."""
-    (left_name, left), (right_name, right) = sides.items()
-    only_left = left.join(right.select("pixel_id"), "pixel_id", "left_anti").withColumn("side", F.lit(left_name))
-    only_right = right.join(left.select("pixel_id"), "pixel_id", "left_anti").withColumn("side", F.lit(right_name))
-    return only_left.unionByName(only_right, allowMissingColumns=True)
+    strays = Lookup(unmatched_ids(**sides))
+    left, right = (strays.join_unique(rows, "pixel_id") for rows in sides.values())
+    return left.unionByName(right, allowMissingColumns=True)
 
 
 def audit(pixels: DataFrame, spectra: DataFrame, features: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelspark.functions.values import is_finite
 from pixelspark.operators.lookup import collect_bounded
+from pixelspark.operators.vectors import Vectors
 
 # A channel is contaminated if its mass is closer than this to a contaminant's.
 MASS_TOLERANCE = 0.2
@@ -55,3 +58,9 @@ def find_contamination(
     dropped = table["channel"].to_pylist()
     report = peak_masses.sparkSession.createDataFrame(table, matches.schema).coalesce(1)
     return Contamination(sorted(set(range(width)) - set(dropped)), dropped, report)
+
+
+def zero_channels(spectra: Vectors, channels: Sequence[int]) -> Vectors:
+    """Set the channels to 0, even where they are missing. The spectra keep the width that saved models expect."""
+    is_zeroed = np.isin(np.arange(spectra.width), channels)
+    return spectra.map(lambda matrix: np.where(is_zeroed, 0.0, matrix))

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelspark.functions.lists import missing_positions
+from pixelspark.functions.lists import is_complete, missing_positions
 from pixelspark.functions.values import above, below
 
 # Study thresholds: the density above which a pixel is "high" for the classifier and for the trees' imbalance
@@ -41,17 +41,24 @@ def drop_matching_columns(rows: DataFrame, pattern: str) -> DataFrame:
     return rows.drop(*(name for name in rows.columns if re.search(pattern, name, re.IGNORECASE)))
 
 
-def missing_census(rows: DataFrame, slide: str, vector: str, width: int) -> DataFrame:
-    """Per slide: rows, missing entries, rows with one, and positions with one. Only missing entries are exploded."""
-    gaps = rows.select(slide, F.posexplode_outer(missing_positions(vector, width)).alias("nth", "position"))
-    return gaps.groupBy(slide).agg(
-        F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("n_rows"),
-        F.count("nth").alias("missing_cells"),
+def missing_cells(rows: DataFrame, vector: str, width: int) -> DataFrame:
+    """For each ``run`` with gaps: its missing entries, the rows with one, and the positions with one."""
+    incomplete = rows.where(~is_complete(vector))
+    gaps = incomplete.select("run", F.posexplode(missing_positions(vector, width)).alias("nth", "position"))
+    return gaps.groupBy("run").agg(
+        F.count("*").alias("missing_cells"),
         F.count_if(F.col("nth") == 0).alias("incomplete_rows"),
         F.count_distinct("position").cast("int").alias("affected_channels"),
     )
 
 
+def missing_census(rows: DataFrame, vector: str, width: int) -> DataFrame:
+    """``n_rows`` and `missing_cells` for every run, null included."""
+    sizes = rows.groupBy("run").agg(F.count("*").alias("n_rows"))
+    both = sizes.unionByName(missing_cells(rows, vector, width), allowMissingColumns=True).fillna(0)
+    return both.groupBy("run").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
+
+
 def class_weights(pixels: DataFrame, high: float = HIGH_DENSITY, imbalance: float = IMBALANCE_DENSITY) -> DataFrame:
     """One row: ``alpha``, the share of pixels that are not high, and the ratio of those below to above ``imbalance``."""
     counts = pixels.agg(

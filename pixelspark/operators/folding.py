@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pixelspark.session import cores
 
 FAN_IN = 16
+COLLECT_BYTES = 256 << 20
 
 Summary = Any
 Merge = Callable[[Summary, Summary], Summary]
@@ -46,10 +47,12 @@ def fold(
     summarise: Callable[[Iterator[pa.RecordBatch]], Iterable[Summary]],
     merge: Merge,
     tasks: int | None = None,
+    summary_bytes: int = 1,
 ) -> Summary | None:
     """Merge what ``summarise`` yields over all partitions; None if it yields nothing.
 
-    Pass ``tasks`` where the number of partitions is known: up to `FAN_IN` need no shuffle.
+    Pass ``tasks`` where the number of partitions is known: up to `FAN_IN` need no shuffle. Pass
+    ``summary_bytes`` for large summaries, so that they are merged until `COLLECT_BYTES` hold the rest.
     """
 
     def level(rows: DataFrame, summaries_of: Callable) -> DataFrame:
@@ -62,7 +65,7 @@ def fold(
 
     partials = level(frame, summarise)
     remaining = tasks or max(8 * cores(frame.sparkSession), FAN_IN + 1)
-    while remaining > FAN_IN:
+    while remaining > min(FAN_IN, max(1, COLLECT_BYTES // summary_bytes)):
         remaining = math.ceil(remaining / FAN_IN)
         partials = level(partials.repartition(remaining), unpack_batches)
     return merge_all(unpack(partials.toArrow()["summary"]), merge)

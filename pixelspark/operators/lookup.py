@@ -50,6 +50,10 @@ class Lookup:
             return _null_safe_join(rows, F.broadcast(self.frame), on, how)
         return salted_join(rows, self.frame, on, how)
 
+    def join_unique(self, rows: DataFrame, on: str) -> DataFrame:
+        """`join` for a key that is unique and never null in ``rows``, which needs no salt."""
+        return rows.join(F.broadcast(self.frame) if self.is_small else self.frame, on)
+
 
 def salted_join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that spreads each key of ``rows``, and even exact copies, over several tasks."""

@@ -58,7 +58,8 @@ def moments_of(vectors: Vectors) -> Moments:
     width = vectors.width
     if width > MAX_WIDTH:
         raise ValueError(f"vectors of {width} entries are too wide for a full scatter matrix")
-    return Moments(*(vectors.fold(summarise, merge) or (0, np.zeros(width), np.zeros((width, width)))))
+    summary = vectors.fold(summarise, merge, summary_bytes=8 * width**2)
+    return Moments(*summary) if summary else Moments(0, np.zeros(width), np.zeros((width, width)))
 
 
 def moments_by(vectors: Vectors, key: str) -> DataFrame:

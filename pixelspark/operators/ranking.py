@@ -8,8 +8,10 @@ give the same result. Each cut value is a range of its own, so a heavily tied va
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,31 +21,30 @@ from pixelspark.session import shuffle_width
 
 RANGE = "_range"
 RANGES_PER_TASK = 4
+MAX_RANGES = 16_384
 
 
 def quantile_cuts(rows: DataFrame, values: Sequence[ColumnOrName], parts: int | None = None) -> list[list[float]]:
     """For each finite-valued column, ascending values of it that cut it into about ``parts`` equal parts."""
-    parts = parts or RANGES_PER_TASK * shuffle_width(rows.sparkSession)
-    shares = _literal_list([part / parts for part in range(1, parts)])
-    sketches = [F.percentile_approx(as_column(value).cast("double"), shares, 16 * parts) for value in values]
-    return [sorted(set(cuts or [])) for cuts in rows.agg(*sketches).first()]
-
-
-def range_of(value: ColumnOrName, cuts: Sequence[float]) -> Column:
-    """The value's range: ``2i + 1`` if it equals cut ``i``, and ``2i`` if it lies between that and the one before."""
-    value = as_column(value).cast("double")
-    levels = max(len(cuts), 1).bit_length()
-    padded = _literal_list([*cuts, *[math.inf] * (2**levels - len(cuts))])
-    return F.aggregate(
-        F.expr(f"array({', '.join(str(2**level) for level in reversed(range(levels)))})"),
-        F.lit(0),
-        lambda passed, step: F.when(padded[passed + step - 1] < value, passed + step).otherwise(passed),
-        lambda passed: 2 * passed + padded[passed].eqNullSafe(value).cast("int"),
-    )
-
-
-def _literal_list(values: Sequence[float]) -> Column:
-    return F.expr("array(" + ", ".join(f"double('{value!r}')" for value in values) + ")")
+    tasks = shuffle_width(rows.sparkSession)
+    parts = parts or min(RANGES_PER_TASK * tasks, MAX_RANGES)
+    shares = F.expr(f"array({', '.join(f'{part / parts!r}D' for part in range(1, parts))})")
+    accuracy = min(16 * parts, 4 * MAX_RANGES)
+    sketches = [F.percentile_approx(as_column(value).cast("double"), shares, accuracy) for value in values]
+    # One task merges the sketches, so their number follows the cluster and not the input.
+    return [sorted(set(cuts or [])) for cuts in rows.coalesce(tasks).agg(*sketches).first()]
+
+
+def with_range(rows: DataFrame, value: str, cuts: Iterable[float], name: str = RANGE) -> DataFrame:
+    """Add the finite value's range: ``2i + 1`` if it equals cut ``i``, ``2i`` between that cut and the one before."""
+    bounds = [-math.inf]
+    for cut in sorted({cut + 0.0 for cut in cuts}) or [0.0]:
+        if bounds[-1] < cut < sys.float_info.max:
+            bounds += [cut, math.nextafter(cut, math.inf)]
+    # Adding zero turns -0.0 into 0.0, which the bucketizer would tell apart.
+    numbers = rows.withColumn("_number", F.col(value).cast("double") + 0.0)
+    bucketed = Bucketizer(splits=[*bounds, math.inf], inputCol="_number", outputCol=name).transform(numbers)
+    return bucketed.withColumn(name, F.coalesce(F.col(name).cast("int"), F.lit(0))).drop("_number")
 
 
 def range_offsets(rows: DataFrame, groups: Sequence[str], weights: Mapping[str, Column]) -> DataFrame:
@@ -78,10 +79,10 @@ def running_counts(rows: DataFrame, groups: Sequence[str], value: str, weights:
     """
     (cuts,) = quantile_cuts(rows, [value])
     distinct = rows.groupBy(*groups, value).agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
-    distinct = distinct.withColumn(RANGE, F.coalesce(range_of(value, cuts), F.lit(0)))
+    distinct = with_range(distinct, value, cuts)
     counted = {name: F.col(name) for name in weights} | {"point": F.lit(1)}
     # The join and the window share their keys, so the distinct values are shuffled by range only once.
-    placed = distinct.join(range_offsets(distinct, groups, counted), [*groups, RANGE])
+    placed = distinct.join(range_offsets(distinct, groups, counted).hint("shuffle_hash"), [*groups, RANGE])
     so_far = Window.partitionBy(*groups, RANGE).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = {
         f"{name}_before": F.col(f"{name}_before") + F.sum(weight).over(so_far) - weight
@@ -92,14 +93,16 @@ def running_counts(rows: DataFrame, groups: Sequence[str], value: str, weights:
 
 def centred_ranks(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Replace each finite-valued column by its rank in the group minus the mean rank. Ties share their average."""
-    ranges = [range_of(column, cuts) for column, cuts in zip(columns, quantile_cuts(rows, columns))]
+    kept, ranges = rows.columns, [f"{RANGE}_{column}" for column in columns]
+    for column, its_range, cuts in zip(columns, ranges, quantile_cuts(rows, columns)):
+        rows = with_range(rows, column, cuts, its_range)
     tagged = rows.select(*groups, F.posexplode(F.array(*ranges)).alias("_column", RANGE))
     offsets = Lookup(range_offsets(tagged, [*groups, "_column"], {"n": F.lit(1)}))
 
     for position, (column, its_range) in enumerate(zip(columns, ranges)):
         # Rows that equal a cut all get the same rank, so they stay as spread out as they arrive.
         tied = F.col(RANGE) % 2 == 1
-        placed = rows.withColumn(RANGE, its_range).withColumn("_salt", F.when(tied, F.spark_partition_id()))
+        placed = rows.withColumn(RANGE, F.col(its_range)).withColumn("_salt", F.when(tied, F.spark_partition_id()))
         ordered = Window.partitionBy(RANGE, "_salt", *groups).orderBy(column)
         placed = placed.withColumns(
             {"_within": (F.rank().over(ordered) + F.count("*").over(ordered)) / 2, "_column": F.lit(position)}
@@ -107,7 +110,7 @@ def centred_ranks(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]
         within = F.when(tied, (F.col("n_inside") + 1) / 2).otherwise(F.col("_within"))
         rank = F.col("n_before") + within - (F.col("n_total") + 1) / 2
         rows = offsets.join(placed, [*groups, "_column", RANGE]).withColumn(column, rank).select(*rows.columns)
-    return rows
+    return rows.select(*kept)
 
 
 def exact_quantile(rows: DataFrame, groups: Sequence[str], value: str, share: float) -> DataFrame:
@@ -116,7 +119,7 @@ def exact_quantile(rows: DataFrame, groups: Sequence[str], value: str, share: fl
     Counting shows which one or two ranges hold the quantile. Only their rows are shuffled and sorted.
     """
     (cuts,) = quantile_cuts(rows, [value])
-    ranged = rows.select(*groups, value, range_of(value, cuts).alias(RANGE))
+    ranged = with_range(rows.select(*groups, value), value, cuts)
     position = share * (F.col("n_total") - 1)
     lower, upper = F.floor(position), F.ceil(position)
     offsets = range_offsets(ranged, groups, {"n": F.lit(1)})

@@ -19,7 +19,7 @@ from pixelspark.session import shuffle_width
 
 CELL = ["run", "y", "x"]
 CANVAS = 1024
-TILE = 128
+TILE = 64
 
 
 def is_placeable() -> Column:
@@ -33,10 +33,10 @@ def place(pixels: DataFrame) -> DataFrame:
     return pixels.where(is_placeable()).withColumns({axis: F.col(axis).cast("int") for axis in "yx"})
 
 
-def latest_per_cell(placed: DataFrame, columns: Sequence[str], *also: Column) -> DataFrame:
+def latest_per_cell(placed: DataFrame, columns: Sequence[str], *also: Column, cell: Sequence[str] = CELL) -> DataFrame:
     """One row per cell with the ``columns`` of its highest ``pixel_id``, and any further aggregates."""
     latest = (F.max_by(column, "pixel_id").alias(column) for column in columns)
-    return placed.groupBy(*CELL).agg(F.max("pixel_id").alias("pixel_id"), *latest, *also)
+    return placed.groupBy(*cell).agg(F.max("pixel_id").alias("pixel_id"), *latest, *also)
 
 
 def extents_of(cells: DataFrame, *also: Column) -> DataFrame:
@@ -110,9 +110,9 @@ def densify(placed: DataFrame, extents: DataFrame, columns: Sequence[str], keys:
     The grid joins in as rows without a ``pixel_id``, so filling and choosing the latest take one shuffle.
     """
     cell = [*CELL, *keys]
-    rows = placed.select(*cell, "pixel_id", *columns).unionByName(cell_grid(extents).select(*cell), True)
-    latest = (F.max_by(column, "pixel_id").alias(column) for column in columns)
-    return rows.groupBy(*cell).agg(F.max("pixel_id").alias("pixel_id"), *latest)
+    grid = cell_grid(extents).select(*cell)
+    rows = placed.select(*cell, "pixel_id", *columns).unionByName(grid, allowMissingColumns=True)
+    return latest_per_cell(rows, columns, cell=cell)
 
 
 def with_augmentations(extents: DataFrame, epochs: Sequence[int], seed: int = SEED) -> DataFrame:

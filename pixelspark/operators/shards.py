@@ -1,8 +1,8 @@
 """Rows laid out for algorithms that pass over them many times.
 
 The rows are shuffled once by a hash of ``pixel_id``, so each shard is an even, repeatable mix of all slides
-whatever their sizes. A shard is cached as one binary value that numpy reads without conversion. The cache
-keeps its lineage, so Spark rebuilds the shards of a lost executor.
+whatever their sizes. A shard is cached as one binary value that numpy reads without conversion. Behind the
+cache lies a checkpoint in the shared folder, from which Spark reloads the shards of a lost executor.
 """
 
 from __future__ import annotations
@@ -66,9 +66,9 @@ class Shards:
             if shard:
                 yield pa.record_batch({"shard": [shard]})
 
-        mixed = vectors.to_column("record", BinaryType(), encode).repartition(self.count, "pixel_id")
+        mixed = vectors.to_column("record", BinaryType(), encode, record.itemsize).repartition(self.count, "pixel_id")
         packed = mixed.sortWithinPartitions("pixel_id").select("record").mapInArrow(concatenate, "shard binary")
-        self._frame = packed.persist(StorageLevel.MEMORY_AND_DISK)
+        self._frame = cut_lineage(packed).persist(StorageLevel.MEMORY_AND_DISK)
 
     def __enter__(self) -> Shards:
         return self
@@ -76,7 +76,9 @@ class Shards:
     def __exit__(self, *_: object) -> None:
         self._frame.unpersist()
 
-    def fold(self, summarise: Callable[[np.ndarray, Any], Summary], merge: Merge, state: Any = None) -> Summary | None:
+    def fold(
+        self, summarise: Callable[[np.ndarray, Any], Summary], merge: Merge, state: Any = None, summary_bytes: int = 1
+    ) -> Summary | None:
         """One pass: merge ``summarise(records, state)`` over all shards."""
         read = self._reader()
         with broadcast_for_pass(self.spark, state) as shared:
@@ -84,7 +86,8 @@ class Shards:
                 self._frame,
                 lambda batches: (summarise(records, shared.value) for records in read(batches)),
                 merge,
-                tasks=self.count,
+                self.count,
+                summary_bytes,
             )
 
     def flat_map(self, function: Callable[[np.ndarray], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:

@@ -20,8 +20,10 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, Struct
 from pixelspark.functions.matrices import to_lists, to_matrix, to_values
 from pixelspark.operators.folding import Merge, Summary, fold
 from pixelspark.operators.lookup import BROADCAST_BYTES, collect_if_small, salted_join
+from pixelspark.session import ARROW_BATCH_BYTES, use_small_arrow_batches
 
 OPEN_GROUPS = 1024
+BLOCK_ROWS = 4096
 
 Block = tuple[pa.RecordBatch, np.ndarray]
 Step = Callable[[pa.RecordBatch, np.ndarray], Block]
@@ -41,6 +43,7 @@ class Vectors:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str, width: int) -> Vectors:
+        use_small_arrow_batches(rows.sparkSession)
         return cls(rows.withColumnRenamed(column, "_vector"), width, width)
 
     @property
@@ -113,17 +116,21 @@ class Vectors:
     def to_frame(self, name: str, single_precision: bool = False) -> DataFrame:
         """The carried columns and the vectors as list column ``name``. NaN becomes null; null lists stay null."""
         dtype, element = (np.float32, FloatType()) if single_precision else (np.float64, DoubleType())
-        return self.to_column(
-            name, ArrayType(element), lambda batch, matrix: to_lists(matrix.astype(dtype, copy=False), batch["_absent"])
-        )
+
+        def as_lists(batch: pa.RecordBatch, matrix: np.ndarray) -> pa.Array:
+            return to_lists(matrix.astype(dtype, copy=False), batch["_absent"])
+
+        return self.to_column(name, ArrayType(element), as_lists, row_bytes=8 * self.width + 8)
 
     def score(self, model: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
         """The carried columns and the one number that ``model`` gives for each row."""
         return self.to_column(name, DoubleType(), lambda _, matrix: to_values(model(matrix).astype(np.float64).ravel()))
 
-    def to_column(self, name: str, kind: DataType, build: Callable[[pa.RecordBatch, np.ndarray], pa.Array]) -> DataFrame:
-        """The carried columns and one more, which ``build`` makes from each block."""
-        blocks, carried = self._reader(), self.carried
+    def to_column(
+        self, name: str, kind: DataType, build: Callable[[pa.RecordBatch, np.ndarray], pa.Array], row_bytes: int = 8
+    ) -> DataFrame:
+        """The carried columns and one more of about ``row_bytes``, which ``build`` makes from each block."""
+        blocks, carried = self._reader(min(BLOCK_ROWS, ARROW_BATCH_BYTES // (2 * row_bytes))), self.carried
         names = [field.name for field in carried]
 
         def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,10 +139,14 @@ class Vectors:
 
         return self.rows.mapInArrow(append, StructType([*carried, StructField(name, kind)]))
 
-    def fold(self, summarise: Callable[[np.ndarray], Summary], merge: Merge) -> Summary | None:
+    def fold(self, summarise: Callable[[np.ndarray], Summary], merge: Merge, summary_bytes: int = 1) -> Summary | None:
         """One summary of all vectors; None if there are none."""
         blocks = self._reader()
-        return fold(self.carrying().rows, lambda batches: (summarise(matrix) for _, matrix in blocks(batches)), merge)
+
+        def summarise_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Summary]:
+            return (summarise(matrix) for _, matrix in blocks(batches))
+
+        return fold(self.carrying().rows, summarise_blocks, merge, summary_bytes=summary_bytes)
 
     def partial_summaries(
         self,
@@ -171,12 +182,12 @@ class Vectors:
     def _then(self, step: Step, width: int | None = None) -> Vectors:
         return replace(self, steps=(*self.steps, step), width=self.width if width is None else width)
 
-    def _reader(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]:
+    def _reader(self, block_rows: int = BLOCK_ROWS) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]:
         """A task-side function from Arrow batches to non-empty blocks with all steps applied."""
         stored_width, steps = self.stored_width, self.steps
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-            for batch in batches:
+            for batch in _at_least(block_rows, batches):
                 matrix = to_matrix(batch["_vector"], stored_width)
                 batch = batch.append_column("_absent", batch["_vector"].is_null()).drop_columns("_vector")
                 with np.errstate(all="ignore"):
@@ -188,6 +199,18 @@ class Vectors:
         return read
 
 
+def _at_least(rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join short batches, since numpy pays a fixed price per call."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pa.concat_batches(waiting) if len(waiting) > 1 else batch
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _group_members(keys: pa.Array) -> Iterator[tuple[str | None, np.ndarray]]:
     encoded = keys.dictionary_encode(null_encoding="encode")
     codes = encoded.indices.to_numpy()

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from pixelspark.models.reduction import Reduction, Unmixing, check_method
+from pixelspark.operators.channels import zero_channels
 from pixelspark.operators.scaling import scale_by_slide
 from pixelspark.operators.vectors import Vectors
 from pixelspark.sources.fitted import ReductionCache, ScalerStore, fingerprint, load_record, save_record
@@ -17,10 +18,13 @@ from pixelspark.sources.results import Results
 class Preparation:
     """Which steps are on. Rows with an entry that is not finite after scaling and logarithm are always dropped.
 
+    ``zeroed_channels`` are set to 0, even where missing. Unlike removing them, this keeps the width.
+
     Slide scalers and fitted reductions are kept in the ``study`` folder, for all runs to reuse. The reduction
     that a ``model`` was trained with is also saved beside its weights, for scoring.
     """
 
+    zeroed_channels: tuple[int, ...] = ()
     scale: bool = False
     log: bool = False
     components: int | None = None
@@ -41,7 +45,7 @@ class Preparation:
         vectors = self._normalise(vectors, study)
         if self.components is None:
             return vectors
-        cache, data_name = ReductionCache(study), fingerprint(vectors, f"scale={self.scale} log={self.log}")
+        cache, data_name = ReductionCache(study), fingerprint(vectors, repr((self.zeroed_channels, self.scale, self.log)))
         reduction, _ = cache.reduction(vectors, data_name, self.method, self.components)
         reduced = save_record(model, "reduction", reduction).apply(vectors)
         if not self.ica:
@@ -58,8 +62,13 @@ class Preparation:
         return load_record(model, "unmixing", Unmixing).apply(reduced) if self.ica else reduced
 
     def _normalise(self, vectors: Vectors, study: Results) -> Vectors:
+        store = ScalerStore(study.child(f"width_{vectors.width}"))
         if self.scale:
-            store = ScalerStore(study.child(f"width_{vectors.width}"))
             store.fit_missing(vectors)
             vectors = scale_by_slide(vectors, store.read())
+        if self.zeroed_channels:
+            vectors = zero_channels(vectors, self.zeroed_channels)
         return (vectors.map(np.log1p) if self.log else vectors).finite()
+
+
+ALL_STEPS = Preparation(scale=True, log=True, components=32, method="svd", ica=True)

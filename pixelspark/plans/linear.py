@@ -27,7 +27,7 @@ from pixelspark.operators.splits import SEED, hold_out
 from pixelspark.operators.vectors import Vectors
 from pixelspark.plans.inputs import feature_vectors, included, spectrum_vectors, with_features, with_spectra
 from pixelspark.plans.reductions import reduce_spectra
-from pixelspark.session import concurrently, local_frame
+from pixelspark.session import concurrently, cut_lineage, local_frame
 from pixelspark.sources.results import Results
 from pixelspark.sources.tables import Data, Tables
 
@@ -68,10 +68,10 @@ def linear_train(
     Writes ``weights`` (those of the last epoch), ``history``, ``quarantine`` and a ``preview`` of three pixels.
     """
     tables, results = Tables(spark, data), Results.open(spark, out, "linear_train")
-    examples = results.write_all(
-        examples=with_features(_measured(tables), tables),
-        quarantine=unmatched_ids(pixels=tables["pixels"], learned_features=tables["learned_features"]),
-    )["examples"]
+    unmatched = unmatched_ids(pixels=tables["pixels"], learned_features=tables["learned_features"])
+    examples, _ = concurrently(
+        spark, lambda: cut_lineage(with_features(_measured(tables), tables)), lambda: results.write("quarantine", unmatched)
+    )
     holdout = hold_out(examples, "pixel_id", validation_share, seed=seed)
     train, val = concurrently(
         spark,
@@ -140,7 +140,7 @@ def component_regression_by_slide(
     tables, results = Tables(spark, data), Results.open(spark, out, "component_regression_by_slide")
     reduced, _ = reduce_spectra(tables, results, "pca", components)
     densities = tables["pixels"].where(has_density()).select("pixel_id", "density_cd8")
-    joined = results.write("examples", reduced.to_frame("components").join(densities, "pixel_id"))
+    joined = cut_lineage(reduced.to_frame("components").join(densities, "pixel_id"))
     examples = Vectors.of(joined, "components", components)
     model = least_squares(moments_of(examples.append(F.sqrt("density_cd8"))))
     results.write("weights", weights_table(spark, "linear", model.to_weights()))

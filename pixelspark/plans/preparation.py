@@ -13,7 +13,7 @@ from pixelspark.functions.values import without_nan
 from pixelspark.operators.channels import channel_masses
 from pixelspark.operators.cleaning import missing_census
 from pixelspark.operators.lookup import Lookup, drop_listed, keep_listed
-from pixelspark.operators.ranking import RANGE, number_rows, quantile_cuts, range_of
+from pixelspark.operators.ranking import RANGE, number_rows, quantile_cuts, with_range
 from pixelspark.operators.scaling import (
     channel_statistics,
     fit_global_scaler,
@@ -43,7 +43,7 @@ def clean_and_reindex(spark: SparkSession, data: Data) -> DataFrame:
     kept = with_spectra(included(tables["pixels"], tables), tables).where(is_complete("intensities"))
     rows = cut_lineage(kept.select("pixel_id", F.col("run").alias("batch"), *without_nan("density_cd8")))
     (cuts,) = quantile_cuts(rows, ["pixel_id"])
-    ranged = rows.withColumn(RANGE, range_of("pixel_id", cuts))
+    ranged = with_range(rows, "pixel_id", cuts)
     numbered = number_rows(number_rows(ranged, ["pixel_id"], "row_index"), ["pixel_id"], "slide_index", ["batch"])
     return numbered.select("pixel_id", "batch", "row_index", "slide_index", "density_cd8")
 
@@ -117,7 +117,7 @@ def spectra_preprocess(spark: SparkSession, data: Data, out: str | None = None)
     tables, results = Tables(spark, data), Results.open(spark, out, "spectra_preprocess")
     written = results.write_all(
         prepared=lambda: prepared_spectra(tables, results).to_frame("features"),
-        missing_cells=missing_census(study_spectra(tables), "run", "intensities", tables.layout.channels),
+        missing_cells=missing_census(study_spectra(tables), "intensities", tables.layout.channels),
     )
     counts = written["missing_cells"].join(written["prepared"].groupBy("run").count(), "run", "left")
     results.write("losses", counts.selectExpr("run", "missing_cells", "n_rows - coalesce(count, 0) AS dropped_rows"))

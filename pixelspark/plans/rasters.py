@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from pixelspark.functions.transforms import target_transform
 from pixelspark.functions.values import without_nan
+from pixelspark.models.architectures import filter_pair
 from pixelspark.models.layers import Weights, beside_input, chain, max_pool, up_convolution
-from pixelspark.models.unet import filter_pair
 from pixelspark.models.weights import as_filter, load_weights
 from pixelspark.operators import raster
 from pixelspark.operators.lookup import Lookup

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ARROW_BATCH_BYTES = 1 << 20
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -27,10 +28,29 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
+def set_where_unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply the settings that the session's owner has not chosen, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Have vectors sent to Python about `ARROW_BATCH_BYTES` at a time.
+
+    By default a batch of spectra exceeds 10 MB. That overflows the processor's cache, and it fills the worker's
+    socket in both directions at once, where a single dropped packet can stall the task for many minutes.
+    """
+    set_where_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(ARROW_BATCH_BYTES)})
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pixelspark.functions.lists import assemble
 from pixelspark.functions.values import all_finite
+from pixelspark.sources.feather import read_feather
 
 SCHEMAS = {
     "pixels": (
@@ -39,13 +41,16 @@ SCHEMAS = {
 class Layout:
     """Where the input tables lie and how wide their vectors are.
 
-    A table is read from ``<folder>/<table>.parquet`` unless ``paths`` names another place for it.
+    A table is read from ``<folder>/<table>.parquet`` unless ``paths`` names another place for it, which may
+    also be a ``.feather`` file or pattern. ``stored_as`` maps a declared column to its name in the files, such as
+    ``{"pixels.run": "batch"}``, or ``{"pixels.density_cd8": "density_cd4"}`` to learn another marker.
     """
 
     folder: str
     channels: int = 160
     features: int = 32
     paths: Mapping[str, str] = field(default_factory=dict)
+    stored_as: Mapping[str, str] = field(default_factory=dict)
 
 
 Data = str | Layout
@@ -68,16 +73,28 @@ class Tables:
         return self.layout.paths.get(table, f"{self.layout.folder}/{table}.parquet")
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
+        path = self.path(table)
+        if path.endswith(".feather"):
+            return self._declared(table, lambda schema: read_feather(self.spark, path).to(schema))
+        return self._declared(table, lambda schema: self.spark.read.schema(schema).parquet(path))
 
     def stream(self, table: str) -> DataFrame:
-        """The table as a stream of the files that arrive in its folder, however old they are."""
-        reader = self.spark.readStream.schema(self.schema(table))
-        return reader.option("maxFileAge", "36500d").parquet(self.path(table))
+        """The table as a stream of the Parquet files that arrive in its folder, however old they are."""
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        return self._declared(table, lambda schema: reader.schema(schema).parquet(self.path(table)))
+
+    def _declared(self, table: str, read: Callable[[StructType], DataFrame]) -> DataFrame:
+        declared, stored = StructType.fromDDL(self.schema(table)), StructType()
+        for column in declared:
+            stored.add(self.layout.stored_as.get(f"{table}.{column.name}", column.name), column.dataType)
+        rows = read(stored)
+        return rows if stored == declared else rows.toDF(*declared.names)
 
     def features(self, streaming: bool = False) -> DataFrame:
         """Learned features as ``(pixel_id, features, finite)``; ``finite`` tells that no entry is unusable."""
         wide = self.stream("learned_features") if streaming else self["learned_features"]
-        return wide.select(
+        vectors = wide.select(
             "pixel_id", assemble(self.feature_names).alias("features"), all_finite(self.feature_names).alias("finite")
         )
+        # Spark sizes a list as if it had one entry, and would take this table for small enough to broadcast.
+        return vectors if streaming else vectors.hint("merge")

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from pixelspark.session import set_where_unset
 from pixelspark.sources.results import Results
 
 DISK_STATE = {
@@ -32,9 +33,7 @@ def for_each_delivery(
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep the state of streams started inside in RocksDB, as state per pixel outgrows the heap."""
-    unset = {key: value for key, value in DISK_STATE.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+    unset = set_where_unset(spark, DISK_STATE)
     try:
         yield
     finally:

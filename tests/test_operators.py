@@ -30,10 +30,10 @@ def test_an_oversized_model_is_refused(spark):
         lookup.collect_bounded(spark.range(4), 3, "the model")
 
 
-@pytest.mark.parametrize("cuts", [[], [1.0], [0.0, 2.0], [-1.0, 0.5, 2.0], [float(cut) for cut in range(-4, 4)]])
+@pytest.mark.parametrize("cuts", [[-0.0], [1.0], [0.0, 2.0], [-1.0, 0.5, 2.0], [float(cut) for cut in range(-4, 4)]])
 def test_ranges_give_each_cut_its_own(spark, cuts):
-    values = np.arange(-5, 5, 0.5)
-    ranged = spark.createDataFrame(pd.DataFrame({"v": values})).select("v", ranking.range_of("v", cuts).alias("range"))
+    values = np.sort([-0.0, *np.arange(-5, 5, 0.5)])
+    ranged = ranking.with_range(spark.createDataFrame(pd.DataFrame({"v": values})), "v", cuts, "range")
     expected = np.searchsorted(cuts, values, "left") + np.searchsorted(cuts, values, "right")
     assert list(collect_sorted(ranged, "v")["range"]) == list(expected)
 

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from pixelspark.models.unet import PlainUNet, canvas_padding, predict_canvas
+from pixelspark.models.architectures import PlainUNet
+from pixelspark.models.unet import canvas_padding, predict_canvas
 from pixelspark.operators import raster
 from pixelspark.operators.lookup import Lookup
 from pixelspark.plans import rasters, unet
@@ -87,14 +88,15 @@ def test_halo_makes_tiles_equal_the_whole_canvas(spark, architecture):
     occupied = random.random((13, 141)) < 0.6
     occupied[12, 140] = True
     image = random.normal(size=(13, 141, 2)) * occupied[..., None]
-    weights = [random.normal(0.03, 0.2, size) for shape in architecture.kernel_shapes(2) for size in (shape, shape[-1])]
+    network, shapes = architecture.build(2)
+    weights = [random.normal(0.03, 0.2, size) for shape in shapes for size in (shape, shape[-1])]
     rows = [("a", int(y), int(x), image[y, x].tolist()) for y, x in np.argwhere(occupied)]
     cells = spark.createDataFrame(rows, "run string, y int, x int, channels array<double>")
 
     padding = canvas_padding(raster.extents_of(cells), architecture, canvas=24)
     (pads,) = padding.frame.collect()
     margins = ((pads.pad_top, pads.pad_bottom), (pads.pad_left, pads.pad_right))
-    whole, _ = architecture.network()(weights, np.pad(image, (*margins, (0, 0))))
+    whole, _ = network(weights, np.pad(image, (*margins, (0, 0))))
     tiled = collect_sorted(predict_canvas(cells, padding, architecture, weights, "output"), "y", "x")
     assert_close(tiled["output"], whole[np.pad(occupied, margins)].ravel())
 
@@ -141,3 +143,11 @@ def test_unet_predicts_held_out_slides(spark, medium, out):
     assert brute_force.pearson(held_out.density_cd8, held_out.predicted) > 0.3
     history = spark.read.parquet(f"{out}/unet/{unet.RasterRegressor().run_name}/history").toPandas()
     assert history.train_loss.iloc[-1] < history.train_loss.iloc[0]
+
+
+def test_residual_unet_scores_the_same_pixels_as_the_saved_network(spark, awkward, out):
+    scored = collect_sorted(unet.residual_unet_train_and_score(spark, awkward, out), "pixel_id")
+    assert list(scored["pixel_id"]) == list(collect_sorted(unet.unet_score(spark, awkward), "pixel_id")["pixel_id"])
+    assert (scored["predicted"] >= 0).all() and 0 < np.ptp(scored["predicted"]) < np.inf
+    summary = spark.read.parquet(f"{out}/unet/128_svd_ica_1_0.001_1e-06_resnet18/summary").first()
+    assert summary.n_parameters > 14_000_000 and np.isfinite(summary.val_loss)

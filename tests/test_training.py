@@ -3,12 +3,12 @@
 import numpy as np
 import pytest
 
+from pixelspark.models.architectures import PlainUNet, ResidualUNet
 from pixelspark.models.control import EarlyStopping, Schedule
 from pixelspark.models.dense import DenseShape, dense_network
-from pixelspark.models.layers import dropout
+from pixelspark.models.layers import relu_with_dropout
 from pixelspark.models.objectives import Focal, Huber
 from pixelspark.models.training import Adam, GradientDescent, Sample, Trainer, evaluate, gradient_sums
-from pixelspark.models.unet import PlainUNet
 
 
 def random_weights(random, shapes):
@@ -34,13 +34,18 @@ def test_dense_gradients(objective):
     assert_gradients_match(dense_network(4), objective, weights, sample, random)
 
 
-@pytest.mark.parametrize("architecture", [PlainUNet(width=3, depth=2)])
+@pytest.mark.parametrize("architecture", [PlainUNet(width=3, depth=2), ResidualUNet()])
 def test_unet_gradients(architecture):
     random = np.random.default_rng(0)
     at = np.nonzero(random.random((32, 64)) < 0.1)
     sample = Sample(random.normal(size=(32, 64, 2)), random.random(len(at[0])), at)
-    weights = random_weights(random, architecture.kernel_shapes(2))
-    assert_gradients_match(architecture.network(), Huber(1), weights, sample, random)
+    network, shapes = architecture.build(2)
+    assert_gradients_match(network, Huber(1), random_weights(random, shapes), sample, random)
+
+
+def test_residual_encoder_has_the_standard_size():
+    _, shapes = ResidualUNet().build(3)
+    assert sum(np.prod(shape) for shape in shapes[:20]) == 11_166_912
 
 
 def test_focal_loss_stays_finite_for_extreme_logits():
@@ -50,16 +55,23 @@ def test_focal_loss_stays_finite_for_extreme_logits():
 
 
 def test_dropout_keeps_the_mean():
-    outputs, backward = dropout(0.2, np.random.default_rng(0))(None, np.ones((500, 400), np.float32))
+    outputs, backward = relu_with_dropout(0.2, np.random.default_rng(0))(None, np.ones((500, 400), np.float32))
     assert (outputs == 0).mean() == pytest.approx(0.2, abs=0.01) and outputs.mean() == pytest.approx(1, abs=0.01)
     assert np.array_equal(backward(np.ones_like(outputs), None), outputs)
 
 
 def test_adam_steps_by_the_rate_along_a_steady_gradient():
-    state = Adam().start([np.array([1.0, 1.0]), np.array([0.0])])
+    adam, weights = Adam(), [np.array([1.0, 1.0]), np.array([0.0])]
     for _ in range(3):
-        state = Adam().step(state, [np.array([50.0, -0.01]), np.array([0.0])], rate=0.1)
-    assert np.concatenate(Adam().weights(state)) == pytest.approx([0.7, 1.3, 0], abs=1e-5)
+        weights = adam.step(weights, [np.array([50.0, -0.01]), np.array([0.0])], rate=0.1)
+    assert np.concatenate(weights) == pytest.approx([0.7, 1.3, 0], abs=1e-5)
+
+
+def test_adam_corrects_both_averages_for_their_start_at_zero():
+    adam = Adam()
+    (weight,) = adam.step(adam.step([np.zeros(1)], [np.array([2.0])], 1), [np.array([-3.0])], 1)
+    mean, square = (0.09 * 2 - 0.1 * 3) / (1 - 0.9**2), (0.000999 * 4 + 0.001 * 9) / (1 - 0.999**2)
+    assert weight == pytest.approx(-1 - mean / square**0.5)
 
 
 @pytest.mark.parametrize(
@@ -82,10 +94,10 @@ def test_loop_lowers_the_rate_in_time_stops_early_and_keeps_the_best_weights():
 
     def run_pass(state, epoch, rate):
         """Reports the scripted loss of the epoch before, and adds the rate to the only weight."""
-        return [np.array([1, losses[epoch - 1], 0, 0, 0]), np.array([1, 0, 0, 0, 0]), state[0] + (rate or 0)]
+        return [np.array([1, losses[epoch - 1], 0, 0, 0]), np.array([1, 0, 0, 0, 0]), 1, state[0] + (rate or 0)]
 
     schedule = Schedule(learning_rate=1, plateau_factor=0.5, plateau_patience=1, stop_patience=3)
-    fit = Trainer(Huber(1), GradientDescent(), schedule).fit([np.zeros(1)], run_pass)
+    fit = Trainer(Huber(1), GradientDescent, schedule).fit([np.zeros(1)], run_pass)
     assert [epoch.learning_rate for epoch in fit.history] == [1, 1, 1, 1, 0.5, 0.5, 0.5, 0.25]
     assert [epoch.val_loss for epoch in fit.history] == losses[:8]
     assert (fit.best.epoch, fit.weights[0][0]) == (4, 4.5)
