@@ -226,7 +226,9 @@ def _count_and_sum(slots: np.ndarray, values: np.ndarray, size: int) -> np.ndarr
     return np.array([np.bincount(slots, minlength=size), np.bincount(slots, values, size)], np.float64)
 
 
-def _best_splits(histograms: np.ndarray, open_leaves: list[int], features: np.ndarray, settings: Boosting) -> list[tuple]:
+def _best_splits(
+    histograms: np.ndarray, open_leaves: list[int], features: np.ndarray, settings: Boosting
+) -> list[tuple]:
     """``(leaf, feature, threshold, missing below, sums below, other sums)`` for each leaf that gains from a split.
 
     ``histograms`` is ``(2, leaves, features, bins)``. Every threshold is tried with the missing rows on either side.

@@ -107,7 +107,8 @@ def train_dense(shards: Shards, shape: DenseShape, trainer: Trainer, seed: int)
 
     def run_shard(records: np.ndarray, shared: tuple) -> EpochSums:
         weights, epoch, rate = shared
-        validation = evaluate(dense_network(len(units)), trainer.objective, weights, _samples(records[records["is_val"]]))
+        held_out = _samples(records[records["is_val"]])
+        validation = evaluate(dense_network(len(units)), trainer.objective, weights, held_out)
         random = np.random.default_rng([seed, epoch, int(records["pixel_id"][0]) % 2**63])
         order = random.permutation(np.flatnonzero(~records["is_val"]))
         batches = np.array_split(order, max(1, len(order) // schedule.batch_size)) if rate and len(order) else []

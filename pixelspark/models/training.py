@@ -113,7 +113,9 @@ class Trainer:
         """The gradient of the mean loss plus the weight decay."""
         return [total / float(n_rows) + self.schedule.weight_decay * part for total, part in zip(sums, weights)]
 
-    def local_epoch(self, network: Layer, weights: Weights, rate: float, batches: Iterable[Iterable[Sample]]) -> EpochSums:
+    def local_epoch(
+        self, network: Layer, weights: Weights, rate: float, batches: Iterable[Iterable[Sample]]
+    ) -> EpochSums:
         """Step through one task's batches. Returns their tally, then the steps and the weights times the rows."""
         optimiser, tally, steps = self.optimiser(), np.zeros(TALLY_SIZE), 0
         for batch in batches:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelspark.functions.lists import is_complete, missing_positions
-from pixelspark.functions.values import above, below
+from pixelspark.functions.values import above, below, nan_to_null
 
 # Study thresholds: the density above which a pixel is "high" for the classifier and for the trees' imbalance
 # ratio, the damaged share from which a pixel is defective, and the share above which it is lesion.
@@ -37,6 +37,11 @@ def has_density() -> Column:
     return F.col("density_cd8").between(0, 1)
 
 
+def blank_nan(rows: DataFrame, *names: str) -> DataFrame:
+    """Turn NaN into null in the named columns."""
+    return rows.withColumns({name: nan_to_null(name) for name in names})
+
+
 def drop_matching_columns(rows: DataFrame, pattern: str) -> DataFrame:
     return rows.drop(*(name for name in rows.columns if re.search(pattern, name, re.IGNORECASE)))
 
@@ -60,7 +65,7 @@ def missing_census(rows: DataFrame, vector: str, width: int) -> DataFrame:
 
 
 def class_weights(pixels: DataFrame, high: float = HIGH_DENSITY, imbalance: float = IMBALANCE_DENSITY) -> DataFrame:
-    """One row: ``alpha``, the share of pixels that are not high, and the ratio of those below to above ``imbalance``."""
+    """One row: the share ``alpha`` of pixels that are not high, and the ratio of below to above ``imbalance``."""
     counts = pixels.agg(
         F.count("*").alias("n"),
         F.count_if(above("density_cd8", high)).alias("n_high"),

@@ -69,5 +69,7 @@ def moments_by(vectors: Vectors, key: str) -> DataFrame:
         total = merge_all(unpack_batches(batches), merge)
         yield pa.record_batch({key: pa.repeat(group[0], 1), "summary": pack([total])})
 
-    partials = vectors.partial_summaries(key, summarise, merge, lambda parts: {"summary": pack(parts)}, "summary binary")
+    partials = vectors.partial_summaries(
+        key, summarise, merge, lambda parts: {"summary": pack(parts)}, "summary binary"
+    )
     return partials.groupBy(key).applyInArrow(merge_group, partials.schema)

@@ -49,7 +49,7 @@ def with_range(rows: DataFrame, value: str, cuts: Iterable[float], name: str = R
 
 def range_offsets(rows: DataFrame, groups: Sequence[str], weights: Mapping[str, Column]) -> DataFrame:
     """Per group and `RANGE`, each weight summed ``_inside`` the range, ``_before`` it and in ``_total``."""
-    sums = rows.groupBy(*groups, RANGE).agg(*(F.sum(weight).alias(f"{name}_inside") for name, weight in weights.items()))
+    sums = [F.sum(weight).alias(f"{name}_inside") for name, weight in weights.items()]
     ordered = Window.partitionBy(*groups).orderBy(RANGE)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     columns = {}
@@ -57,7 +57,7 @@ def range_offsets(rows: DataFrame, groups: Sequence[str], weights: Mapping[str,
         inside = F.col(f"{name}_inside")
         columns[f"{name}_before"] = F.sum(inside).over(ordered) - inside
         columns[f"{name}_total"] = F.sum(inside).over(whole)
-    return sums.withColumns(columns)
+    return rows.groupBy(*groups, RANGE).agg(*sums).withColumns(columns)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, groups: Sequence[str] = ()) -> DataFrame:

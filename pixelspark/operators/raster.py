@@ -85,7 +85,8 @@ def focal_sum(cells: DataFrame, value: str, kernel: Sequence[Sequence[float]]) -
         for i, line in enumerate(kernel)
         for j, weight in enumerate(line)
     )
-    reached = cells.selectExpr("*", f"inline(array({taps}))").withColumns({"y": F.expr("y + dy"), "x": F.expr("x + dx")})
+    tapped = cells.selectExpr("*", f"inline(array({taps}))")
+    reached = tapped.withColumns({"y": F.expr("y + dy"), "x": F.expr("x + dx")})
     return reached.where(_is_inside()).groupBy(*CELL).agg(F.sum(F.col("weight") * F.col(value)).alias(value))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -93,7 +94,7 @@ class Shards:
     def flat_map(self, function: Callable[[np.ndarray], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         """The rows that ``function`` yields for each shard."""
         read = self._reader()
-        return self._frame.mapInArrow(lambda batches: (out for shard in read(batches) for out in function(shard)), schema)
+        return self._frame.mapInArrow(lambda batches: chain.from_iterable(map(function, read(batches))), schema)
 
     def update(self, function: Callable[[np.ndarray], np.ndarray]) -> None:
         """Replace every shard by ``function`` of it, without letting the lineage grow."""
@@ -103,4 +104,8 @@ class Shards:
 
     def _reader(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]:
         record = self.record
-        return lambda batches: (np.frombuffer(shard.as_buffer(), record) for batch in batches for shard in batch["shard"])
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            return (np.frombuffer(shard.as_buffer(), record) for batch in batches for shard in batch["shard"])
+
+        return read

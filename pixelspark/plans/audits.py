@@ -35,9 +35,8 @@ def alignment_audit(spark: SparkSession, data: Data, out: str | None = None, str
 def scoring_roster(spark: SparkSession, data: Data) -> DataFrame:
     """Reconcile observed slides, slide folders and exclusions, and number the slides to score by name."""
     tables = Tables(spark, data)
-    mentions = [
-        tables[name].select("run", F.lit(name).alias("source")) for name in ("pixels", "slide_folders", "excluded_slides")
-    ]
+    sources = ("pixels", "slide_folders", "excluded_slides")
+    mentions = [tables[name].select("run", F.lit(name).alias("source")) for name in sources]
     slides = reduce(DataFrame.unionByName, mentions).dropna().groupBy("run").agg(
         F.count_if(F.col("source") == "pixels").alias("n_pixels"),
         F.bool_or(F.col("source") == "slide_folders").alias("has_folder"),

@@ -83,4 +83,5 @@ def roc_auc(spark: SparkSession, data: Data) -> DataFrame:
 
 def roc_curve_approx(spark: SparkSession, data: Data) -> DataFrame:
     """Give ROC curves of at most 1025 points, fit for plotting, and their areas to within 0.005."""
-    return with_empty_groups(curves.sketched_roc(clean_logits(Tables(spark, data))), ["n_high", "n_low"], subset=SUBSETS)
+    sketched = curves.sketched_roc(clean_logits(Tables(spark, data)))
+    return with_empty_groups(sketched, ["n_high", "n_low"], subset=SUBSETS)

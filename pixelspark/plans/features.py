@@ -45,7 +45,8 @@ class Preparation:
         vectors = self._normalise(vectors, study)
         if self.components is None:
             return vectors
-        cache, data_name = ReductionCache(study), fingerprint(vectors, repr((self.zeroed_channels, self.scale, self.log)))
+        cache = ReductionCache(study)
+        data_name = fingerprint(vectors, repr((self.zeroed_channels, self.scale, self.log)))
         reduction, _ = cache.reduction(vectors, data_name, self.method, self.components)
         reduced = save_record(model, "reduction", reduction).apply(vectors)
         if not self.ica:

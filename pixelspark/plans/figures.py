@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixelspark.functions.values import without_nan
 from pixelspark.operators import figures
 from pixelspark.operators.agreement import comparable
+from pixelspark.operators.cleaning import blank_nan
 from pixelspark.operators.decisions import GIVEN_THRESHOLD, decide
 from pixelspark.plans.inputs import clean_logits, clean_scores
 from pixelspark.sources.results import Results
@@ -30,7 +30,7 @@ def colour_limits_approx(spark: SparkSession, data: Data) -> DataFrame:
 
 def density_heatmaps(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Lay out measured and predicted density as a matrix per slide. Writes ``columns`` and ``contested_cells``."""
-    rows = clean_scores(Tables(spark, data)).select("pixel_id", "batch", "y", "x", *without_nan("density_cd8", "predicted"))
+    rows = blank_nan(clean_scores(Tables(spark, data)), "density_cd8", "predicted")
     return _published(figures.heatmaps(rows, figures.DENSITY_PANELS), Results.open(spark, out, "density_heatmaps"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pixelspark.functions.values import binarise, is_finite
+from pixelspark.operators.alignment import unmatched_ids
 from pixelspark.operators.channels import Contamination, find_contamination
 from pixelspark.operators.cleaning import HIGH_DENSITY, flagged_clean
 from pixelspark.operators.lookup import drop_listed, keep_listed
@@ -46,6 +47,16 @@ def spectrum_vectors(rows: DataFrame, tables: Tables) -> Vectors:
     return Vectors.of(rows, "intensities", tables.layout.channels)
 
 
+def aligned_spectra(pixels: DataFrame, tables: Tables) -> Vectors:
+    """`with_spectra` as vectors that carry the columns of ``pixels``."""
+    return spectrum_vectors(with_spectra(pixels, tables), tables)
+
+
+def unmatched(tables: Tables, other: str) -> DataFrame:
+    """The ids that only one of ``pixels`` and the ``other`` table holds."""
+    return unmatched_ids(pixels=tables["pixels"], **{other: tables[other]})
+
+
 def study_spectra(tables: Tables) -> DataFrame:
     """The spectra of the named slides that are not excluded."""
     return included(tables["spectra"].where("run IS NOT NULL"), tables)

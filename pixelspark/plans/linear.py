@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pixelspark.functions.transforms import target_transform
 from pixelspark.functions.values import clip, is_finite, without_nan
 from pixelspark.models.linear import (
     LinearModel,
+    apply_own_model,
     descent_path,
     fit_leaving_each_out,
     least_squares,
@@ -20,12 +22,11 @@ from pixelspark.models.linear import (
 )
 from pixelspark.models.weights import load_weights, weights_table
 from pixelspark.operators import agreement
-from pixelspark.operators.alignment import unmatched_ids
 from pixelspark.operators.cleaning import has_density
 from pixelspark.operators.moments import Moments, moments_of
 from pixelspark.operators.splits import SEED, hold_out
 from pixelspark.operators.vectors import Vectors
-from pixelspark.plans.inputs import feature_vectors, included, spectrum_vectors, with_features, with_spectra
+from pixelspark.plans.inputs import aligned_spectra, feature_vectors, included, unmatched, with_features
 from pixelspark.plans.reductions import reduce_spectra
 from pixelspark.session import concurrently, cut_lineage, local_frame
 from pixelspark.sources.results import Results
@@ -68,9 +69,10 @@ def linear_train(
     Writes ``weights`` (those of the last epoch), ``history``, ``quarantine`` and a ``preview`` of three pixels.
     """
     tables, results = Tables(spark, data), Results.open(spark, out, "linear_train")
-    unmatched = unmatched_ids(pixels=tables["pixels"], learned_features=tables["learned_features"])
     examples, _ = concurrently(
-        spark, lambda: cut_lineage(with_features(_measured(tables), tables)), lambda: results.write("quarantine", unmatched)
+        spark,
+        lambda: cut_lineage(with_features(_measured(tables), tables)),
+        lambda: results.write("quarantine", unmatched(tables, "learned_features")),
     )
     holdout = hold_out(examples, "pixel_id", validation_share, seed=seed)
     train, val = concurrently(
@@ -80,7 +82,8 @@ def linear_train(
     )
     path = descent_path(train, learning_rate, epochs)
     history = [
-        (epoch, mean_squared_error(path[epoch], train), mean_squared_error(path[epoch + 1], val)) for epoch in range(epochs)
+        (epoch, mean_squared_error(before, train), mean_squared_error(after, val))
+        for epoch, (before, after) in enumerate(pairwise(path))
     ]
     saved = results.write_all(
         weights=weights_table(spark, "linear", path[-1].to_weights()),
@@ -88,24 +91,29 @@ def linear_train(
     )
     predicted = saved_linear_output(tables, saved["weights"]).alias("predicted")
     predictions = examples.select("pixel_id", holdout.split.alias("split"), "target", predicted)
-    log.info("first predictions: %s", results.write("preview", predictions.orderBy("pixel_id").limit(PREVIEW_ROWS)).collect())
+    preview = results.write("preview", predictions.orderBy("pixel_id").limit(PREVIEW_ROWS))
+    log.info("first predictions: %s", preview.take(PREVIEW_ROWS))
     return predictions
 
 
 def linear_score(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Score every aligned pixel with the saved linear model. Writes ``predictions`` and ``quarantine``."""
     tables, results = Tables(spark, data), Results.open(spark, out, "linear_score")
-    scores = tables.features().select("pixel_id", F.when(F.col("finite"), saved_linear_output(tables)).alias("predicted"))
+    predicted = F.when(F.col("finite"), saved_linear_output(tables))
+    scores = tables.features().select("pixel_id", predicted.alias("predicted"))
     return results.write_all(
         predictions=tables["pixels"].select("pixel_id", *without_nan("density_cd8")).join(scores, "pixel_id"),
-        quarantine=unmatched_ids(pixels=tables["pixels"], learned_features=tables["learned_features"]),
+        quarantine=unmatched(tables, "learned_features"),
     )["predictions"]
 
 
 def linear_gradient_descent(
     spark: SparkSession, data: Data, out: str | None = None, learning_rate: float = 0.01, epochs: int = 100
 ) -> DataFrame:
-    """Return the whole path of full-batch gradient descent on all pixels. Writes ``history`` and the last ``weights``."""
+    """Return the whole path of full-batch gradient descent on all pixels.
+
+    Writes ``history`` and the last ``weights``.
+    """
     tables, results = Tables(spark, data), Results.open(spark, out, "linear_gradient_descent")
     moments = _feature_moments(with_features(_measured(tables), tables), tables)
     path = descent_path(moments, learning_rate, epochs if moments.n else 0)
@@ -122,7 +130,7 @@ def linear_least_squares(spark: SparkSession, data: Data, out: str | None = None
     Writes ``coefficients`` with each channel's mean and spread.
     """
     tables, results = Tables(spark, data), Results.open(spark, out, "linear_least_squares")
-    moments = moments_of(spectrum_vectors(with_spectra(_measured(tables), tables), tables).finite().append(F.col("target")))
+    moments = moments_of(aligned_spectra(_measured(tables), tables).finite().append(F.col("target")))
     standardised, spreads = standardise(moments)
     model = least_squares(standardised)
     rows = [(-1, model.bias, None, None), *zip(range(len(spreads)), model.slopes, moments.mean, spreads)]
@@ -159,8 +167,6 @@ def slide_holdout_validation(spark: SparkSession, data: Data) -> DataFrame:
     pixels = included(tables["pixels"].where(has_density() & F.col("run").isNotNull()), tables)
     examples = feature_vectors(with_features(pixels, tables), tables).carrying("run", "density_cd8")
     models = fit_leaving_each_out(examples.append(F.sqrt("density_cd8")), "run")
-    outputs = examples.combine(
-        models, examples.width + 1, lambda rows, model: (rows * model[:, :-1]).sum(axis=1, keepdims=True) + model[:, -1:], 1
-    )
+    outputs = examples.combine(models, examples.width + 1, apply_own_model, width=1)
     slides = outputs.score(np.ravel, "root").withColumn("predicted", _as_density("root")).groupBy("run")
     return slides.agg(F.count("*").alias("n"), agreement.mse().alias("mse"), agreement.r2().alias("r2"))

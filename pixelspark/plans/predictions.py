@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelspark.functions.values import nan_to_null
-from pixelspark.operators.cleaning import flagged_clean
+from pixelspark.operators.cleaning import blank_nan, flagged_clean
 from pixelspark.operators.decisions import GIVEN_THRESHOLD, decide
 from pixelspark.operators.lookup import Lookup, drop_listed, keep_listed
 from pixelspark.plans.dense_scoring import predict_density
@@ -24,7 +23,8 @@ def prediction_store(results: Results) -> KeyedStore:
 
 def _score_into(store: KeyedStore, tables: Tables, slides: DataFrame) -> None:
     pixels = keep_listed(tables["pixels"], "run", slides).where(flagged_clean()).selectExpr("pixel_id", "run AS batch")
-    store.replace(predict_density(with_features(pixels, tables), tables).withColumn("model", F.lit("regressor")), slides)
+    predictions = predict_density(with_features(pixels, tables), tables)
+    store.replace(predictions.withColumn("model", F.lit("regressor")), slides)
 
 
 def rescore_slides(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
@@ -58,6 +58,6 @@ def prediction_csv_export(
     """Export defect-free predictions with truth and decision as ``predictions_csv``, and return it as read back."""
     results = Results.open(spark, out, "prediction_csv_export")
     rows = decide(with_truth(clean_scores(Tables(spark, data)).drop("defects")), threshold)
-    export = rows.withColumns({name: nan_to_null(name) for name in ("density_cd8", "predicted", "logit")})
+    export = blank_nan(rows, "density_cd8", "predicted", "logit")
     results.write_csv("predictions_csv", export)
     return results.read_csv("predictions_csv", export.schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelspark.functions.lists import entries_without_nan, is_complete, take
@@ -13,7 +13,7 @@ from pixelspark.functions.values import without_nan
 from pixelspark.operators.channels import channel_masses
 from pixelspark.operators.cleaning import missing_census
 from pixelspark.operators.lookup import Lookup, drop_listed, keep_listed
-from pixelspark.operators.ranking import RANGE, number_rows, quantile_cuts, with_range
+from pixelspark.operators.ranking import number_rows, quantile_cuts, with_range
 from pixelspark.operators.scaling import (
     channel_statistics,
     fit_global_scaler,
@@ -24,6 +24,7 @@ from pixelspark.operators.scaling import (
 )
 from pixelspark.operators.sparse import to_peaks
 from pixelspark.plans.inputs import (
+    aligned_spectra,
     contamination,
     included,
     prepared_spectra,
@@ -49,7 +50,10 @@ def clean_and_reindex(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def contaminant_channel_drop(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
-    """Remove the channels near a contaminant mass from every spectrum. Writes ``dropped_channels`` and ``kept_channels``."""
+    """Remove the channels near a contaminant mass from every spectrum.
+
+    Writes ``dropped_channels``, and ``kept_channels`` with their new positions.
+    """
     tables, results = Tables(spark, data), Results.open(spark, out, "contaminant_channel_drop")
     channels = contamination(tables)
     positions = local_frame(spark, enumerate(channels.kept), "position int, channel int")
@@ -67,13 +71,16 @@ def spectra_to_sparse_long(spark: SparkSession, data: Data) -> DataFrame:
 
 def target_transforms(spark: SparkSession, data: Data, names: Sequence[str] = tuple(TARGET_TRANSFORMS)) -> DataFrame:
     """Apply each target transform and its inverse to every density."""
-    variants = []
-    for name in names:
+
+    def round_trip(name: str) -> Column:
         transform = target_transform(name)
-        there = transform.forward("density_cd8")
-        back = transform.inverse(there)
-        variants.append(F.struct(F.lit(name).alias("transform_name"), there.alias("transformed"), back.alias("restored")))
-    return Tables(spark, data)["pixels"].select("pixel_id", F.inline(F.array(*variants)))
+        transformed = transform.forward("density_cd8")
+        restored = transform.inverse(transformed)
+        return F.struct(
+            F.lit(name).alias("transform_name"), transformed.alias("transformed"), restored.alias("restored")
+        )
+
+    return Tables(spark, data)["pixels"].select("pixel_id", F.inline(F.array(*map(round_trip, names))))
 
 
 def slide_scaler_fit(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
@@ -128,7 +135,7 @@ def tree_training_matrix(spark: SparkSession, data: Data, out: str | None = None
     """Put decontaminated, globally scaled spectra beside the transformed target. Writes ``scaler`` and ``matrix``."""
     tables, results = Tables(spark, data), Results.open(spark, out, "tree_training_matrix")
     target = target_transform(transform).forward("density_cd8").alias("target")
-    spectra = spectrum_vectors(with_spectra(included(tables["pixels"], tables).select("pixel_id", target), tables), tables)
+    spectra = aligned_spectra(included(tables["pixels"], tables).select("pixel_id", target), tables)
     scaler = results.write("scaler", fit_global_scaler(spectra, contamination(tables).kept))
     matrix = scale_globally(spectra, scaler).to_frame("features")
     return results.write("matrix", matrix.select("pixel_id", "features", "target"))

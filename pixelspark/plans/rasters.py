@@ -139,12 +139,15 @@ def raster_skip_concat(spark: SparkSession, data: Data) -> DataFrame:
 def _saved_filters(tables: Tables, layers: list[int], side: int) -> Weights:
     saved = load_weights(tables["model_weights"].where(F.col("layer").isin(layers)), "unet")
     filters = [as_filter(part, side) if part.ndim == 2 else part for part in saved]
-    if filters[0].shape[2] != tables.layout.features:
-        raise ValueError(f"the filter expects {filters[0].shape[2]} channels, the rasters have {tables.layout.features}")
+    channels = filters[0].shape[2]
+    if channels != tables.layout.features:
+        raise ValueError(f"the filter expects {channels} channels, the rasters have {tables.layout.features}")
     return filters
 
 
-def _map_feature_tiles(tables: Tables, tiling: Tiling, operation: Callable[[Patch], pa.Table], columns: str) -> DataFrame:
+def _map_feature_tiles(
+    tables: Tables, tiling: Tiling, operation: Callable[[Patch], pa.Table], columns: str
+) -> DataFrame:
     placed = _placed_features(tables)
     extents = Lookup(raster.extents_of(placed))
     cells = extents.join(raster.latest_per_cell(placed, ["channels"]), ["run"])

@@ -64,11 +64,12 @@ def explained_variance(spark: SparkSession, data: Data, components: int = 128) -
     """Show how much variance each PCA and SVD component explains, to choose a method and a size."""
     moments, rows = moments_of(prepared_spectra(Tables(spark, data))), []
     for method in METHODS if moments.n else ():
-        reduction = fit_reduction(moments, method, components)
-        total, variances = reduction.total_variance, reduction.variances
-        for component, (variance, so_far) in enumerate(zip(variances, np.cumsum(variances))):
-            rows.append((method, component, variance, *(part / total if total else None for part in (variance, so_far))))
-    return local_frame(spark, rows, "method string, component int, variance double, ratio double, cumulative_ratio double")
+        variances = fit_reduction(moments, method, components).variances
+        rows += [(method, component, *pair) for component, pair in enumerate(zip(variances, np.cumsum(variances)))]
+    total = F.lit(float(moments.covariance.trace()))
+    shares = {"ratio": F.try_divide("variance", total), "cumulative_ratio": F.try_divide("so_far", total)}
+    table = local_frame(spark, rows, "method string, component int, variance double, so_far double")
+    return table.withColumns(shares).drop("so_far")
 
 
 def ica_unmix(
@@ -124,5 +125,7 @@ def serve_reductions(
         except UnknownMethodError:
             served.append((number, method, "rejected", None, None))
         else:
-            served.append((number, method, "loaded" if loaded else "fitted", reduction.n_rows, reduction.explained_ratio))
-    return local_frame(spark, served, "request int, method string, outcome string, n_rows bigint, explained_ratio double")
+            outcome = "loaded" if loaded else "fitted"
+            served.append((number, method, outcome, reduction.n_rows, reduction.explained_ratio))
+    schema = "request int, method string, outcome string, n_rows bigint, explained_ratio double"
+    return local_frame(spark, served, schema)

@@ -49,9 +49,10 @@ def slide_correlations(spark: SparkSession, data: Data) -> DataFrame:
 
 def regression_errors(spark: SparkSession, data: Data) -> DataFrame:
     """Report MSE, RMSE and R-squared on the density scale and on the square-root scale of training."""
-    scaled = by_subset(_pairs(spark, data)).select("*", each_of(SCALES, "scale")).where(f"scale != 'sqrt' OR {HAS_ROOTS}")
+    scaled = by_subset(_pairs(spark, data)).select("*", each_of(SCALES, "scale"))
+    defined = scaled.where(f"scale != 'sqrt' OR {HAS_ROOTS}")
     sides = {side: F.expr(f"if(scale = 'sqrt', sqrt({side}), {side})") for side in ("density_cd8", "predicted")}
-    errors = scaled.withColumns(sides).groupBy("subset", "scale").agg(
+    errors = defined.withColumns(sides).groupBy("subset", "scale").agg(
         F.count("*").alias("n"),
         agreement.mse().alias("mse"),
         F.sqrt(agreement.mse()).alias("rmse"),

@@ -23,7 +23,9 @@ def row_split_exact(spark: SparkSession, data: Data, share: float = 0.1, seed: i
         lambda: hold_out(pixels, "pixel_id", share, math.ceil, seed),
     )
     return pixels.select(
-        "pixel_id", F.lit(down.n).cast("bigint").alias("n"), down.split.alias("split_floor"), up.split.alias("split_ceil")
+        "pixel_id", F.lit(down.n).cast("bigint").alias("n"), down.split.alias(
+            "split_floor"
+        ), up.split.alias("split_ceil")
     )
 
 

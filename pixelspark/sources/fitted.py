@@ -79,10 +79,14 @@ class ReductionCache:
         name = f"{components}_{method}_{data_name}"
         return self._fit_or_load(name, Reduction, lambda: fit_reduction(moments_of(vectors), method, components))
 
-    def unmixing(self, vectors: Vectors, data_name: str, method: str, reduction: Reduction, iterations: int) -> Unmixing:
+    def unmixing(
+        self, vectors: Vectors, data_name: str, method: str, reduction: Reduction, iterations: int
+    ) -> Unmixing:
         """The independent components of ``vectors`` after their ``reduction``."""
         name = f"{len(reduction.axes)}_{method}_ica{iterations}_{data_name}"
-        return self._fit_or_load(name, Unmixing, lambda: fit_unmixing(reduction.apply(vectors), reduction, iterations))[0]
+        components = reduction.apply(vectors)
+        unmixing, _ = self._fit_or_load(name, Unmixing, lambda: fit_unmixing(components, reduction, iterations))
+        return unmixing
 
     def _fit_or_load(self, name: str, kind: type[Record], fit: Callable[[], Record]) -> tuple[Record, bool]:
         if self.results.has(name):

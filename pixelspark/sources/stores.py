@@ -44,7 +44,8 @@ class AppendStore:
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         spark, schema = self.results.spark, f"{self.schema}, version int"
-        paths = [self.results.path(f"version={number}") for number in (self.versions() if versions is None else versions)]
+        versions = self.versions() if versions is None else versions
+        paths = [self.results.path(f"version={number}") for number in versions]
         if not paths:
             return local_frame(spark, [], schema)
         stored = spark.read.schema(schema).option("basePath", self.results.root).parquet(*paths)
@@ -73,7 +74,7 @@ class KeyedStore:
         return self._keys.read(versions).groupBy(self.key).agg(F.max("version").alias("version"))
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows with their ``version``, optionally as they were ``before`` one and for ``only`` some keys."""
+        """The current rows with their ``version``, optionally from ``before`` a version or ``only`` some keys."""
 
         def chosen(frame: DataFrame) -> DataFrame:
             return frame if only is None else keep_listed(frame, self.key, only)

@@ -69,6 +69,10 @@ class Tables:
             return ", ".join(["pixel_id bigint", *(f"{name} double" for name in self.feature_names)])
         return SCHEMAS[table]
 
+    def width(self, table: str) -> int:
+        """The length of the vectors in 'spectra' or 'learned_features'."""
+        return {"spectra": self.layout.channels, "learned_features": self.layout.features}[table]
+
     def path(self, table: str) -> str:
         return self.layout.paths.get(table, f"{self.layout.folder}/{table}.parquet")
 

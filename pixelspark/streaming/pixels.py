@@ -63,6 +63,7 @@ def pair_arrivals(spark: SparkSession, data: Data, out: str) -> None:
 
 
 def read_pairs(spark: SparkSession, out: str) -> DataFrame:
+    """All pairs that `pair_arrivals` has stored."""
     return _pairs(Results(spark, out)).read().drop("version")
 
 
@@ -86,17 +87,21 @@ def update_raster(spark: SparkSession, data: Data, out: str) -> None:
     region = F.expr(f"concat_ws('/', run, y div {REGION_SIDE}, x div {REGION_SIDE})").alias("region")
 
     def paint(rows: DataFrame, number: int) -> None:
-        arrived = raster.place(rows).select(*CELL, "pixel_id", *without_nan("density_cd8"), F.lit(1).alias("n_measurements"))
+        placed = raster.place(rows).select(*CELL, "pixel_id", *without_nan("density_cd8"))
+        arrived = placed.withColumn("n_measurements", F.lit(1))
         touched = Lookup(arrived.select(region).distinct()).frame
         both = store.read(before=number, only=touched).select(*arrived.columns).unionByName(arrived)
         cells = raster.latest_per_cell(both, ["density_cd8"], F.sum("n_measurements").alias("n_measurements"))
         store.replace(cells.select("*", region).sortWithinPartitions("region"), touched, number)
 
     def upsert(rows: DataFrame, number: int) -> None:
-        concurrently(spark, lambda: paint(rows, number), lambda: quarantine.append(rows.where(~raster.is_placeable()), number))
+        concurrently(
+            spark, lambda: paint(rows, number), lambda: quarantine.append(rows.where(~raster.is_placeable()), number)
+        )
 
     for_each_delivery(Tables(spark, data).stream("pixels"), results, upsert)
 
 
 def read_raster(spark: SparkSession, out: str) -> DataFrame:
+    """The occupied cells of all slides, as `update_raster` has them now."""
     return _raster(Results(spark, out)).read().drop("region", "version")

@@ -30,6 +30,7 @@ def score_arrivals(spark: SparkSession, data: Data, out: str) -> None:
 
 
 def read_predictions(spark: SparkSession, out: str) -> DataFrame:
+    """All predictions that `score_arrivals` has stored."""
     return Results(spark, out).read("predictions", PREDICTIONS_SCHEMA)
 
 
@@ -44,13 +45,15 @@ def monitor_slides(spark: SparkSession, data: Data, out: str, threshold: float =
     """
     results = Results(spark, out)
     scores = agreement.comparable(Tables(spark, data).stream("scored_pixels"))
-    usable = scores.where(flagged_clean() & is_finite("logit") & F.col("batch").isNotNull()).dropDuplicates(["pixel_id"])
-    metrics = decide(with_truth(usable), threshold).groupBy("batch").agg(
+    usable = scores.where(flagged_clean() & is_finite("logit") & F.col("batch").isNotNull())
+    metrics = decide(with_truth(usable.dropDuplicates(["pixel_id"])), threshold).groupBy("batch").agg(
         F.count("*").alias("n"), agreement.mse().alias("mse"), agreement.pearson().alias("pearson"), *outcome_counts()
     )
+    store = _metrics(results)
     with state_on_disk(spark):
-        for_each_delivery(metrics, results, lambda rows, number: _metrics(results).replace(rows, version=number), "update")
+        for_each_delivery(metrics, results, lambda rows, number: store.replace(rows, version=number), mode="update")
 
 
 def read_slide_metrics(spark: SparkSession, out: str) -> DataFrame:
+    """The current metrics of each slide that `monitor_slides` has seen."""
     return _metrics(Results(spark, out)).read().drop("version")

@@ -38,8 +38,11 @@ def update_scaler_statistics(spark: SparkSession, data: Data, out: str) -> None:
 
 
 def read_scaler_statistics(spark: SparkSession, out: str) -> DataFrame:
+    """Count, mean and scale per slide and channel, as `update_scaler_statistics` has them now."""
     stored = _statistics(Results(spark, out)).read()
-    return stored.select("run", "channel", "n_values", mean_value().alias("mean_intensity"), scale_value().alias("scale"))
+    return stored.select(
+        "run", "channel", "n_values", mean_value().alias("mean_intensity"), scale_value().alias("scale")
+    )
 
 
 def _components(results: Results) -> AppendStore:
@@ -66,4 +69,5 @@ def take_in_slides(spark: SparkSession, data: Data, out: str) -> None:
 
 
 def read_components(spark: SparkSession, out: str) -> DataFrame:
+    """All components that `take_in_slides` has stored."""
     return _components(Results(spark, out)).read().drop("version")

@@ -8,11 +8,15 @@ import pandas as pd
 from pixelspark.plans import stated_sql
 from tests.comparing import run_sql, sql_columns
 
+QUADRATURE = np.polynomial.legendre.leggauss(400)
+
 
 def prepared_spectra(folder):
     """``pixel_id``, ``run``, the ``features`` matrix and ``density_cd8``, by ascending id."""
     prepared = stated_sql("spectra_preprocess")
-    return sql_columns(folder, f"SELECT p.*, density_cd8 FROM ({prepared}) p LEFT JOIN pixels USING (pixel_id) ORDER BY 1")
+    return sql_columns(
+        folder, f"SELECT p.*, density_cd8 FROM ({prepared}) p LEFT JOIN pixels USING (pixel_id) ORDER BY 1"
+    )
 
 
 def feature_rows(folder, condition):
@@ -50,7 +54,7 @@ def p_value(r, n):
     """Integrates the density of r under independence, which is a power of the cosine of ``asin(r)``."""
     if r is None or abs(r) > 1 - 1e-15:
         return None if r is None else 0.0
-    nodes, weights = np.polynomial.legendre.leggauss(400)
+    nodes, weights = QUADRATURE
     start = math.asin(abs(r))
     half_span = min(math.pi / 2 - start, 12 / math.sqrt(n)) / 2
     constant = math.lgamma((n - 1) / 2) - math.lgamma((n - 2) / 2) - math.lgamma(0.5)

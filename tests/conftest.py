@@ -15,7 +15,9 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "data" in metafunc.fixturenames:
-        metafunc.parametrize("data", metafunc.config.getoption("--tables") or ["awkward"], indirect=True, scope="session")
+        metafunc.parametrize(
+            "data", metafunc.config.getoption("--tables") or ["awkward"], indirect=True, scope="session"
+        )
 
 
 @pytest.fixture(scope="session")
@@ -60,7 +62,9 @@ def changed(tmp_path_factory):
     def make(**changes):
         tables = awkward_tables()
         return write_tables(
-            tmp_path_factory.mktemp("changed"), tables | {name: change(tables[name]) for name, change in changes.items()}
+            tmp_path_factory.mktemp("changed"), tables | {
+                name: change(tables[name]) for name, change in changes.items()
+            }
         )
 
     return make

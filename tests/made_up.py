@@ -35,7 +35,9 @@ def write_tables(folder, tables):
 
 def spoil(random, values, odd, share=0.04):
     """The values with a share of them replaced by odd ones."""
-    return [odd[random.integers(len(odd))] if random.random() < share else value for value in np.asarray(values).tolist()]
+    return [
+        odd[random.integers(len(odd))] if random.random() < share else value for value in np.asarray(values).tolist()
+    ]
 
 
 @cache
@@ -51,7 +53,9 @@ def awkward_tables():
         "scored_pixels": _scored_pixels(random),
         "epoch_log": _epoch_log(random),
         "peak_masses": pa.table({"channel": range(CHANNELS), "mass_text": masses}),
-        "contaminants": pa.table({"mz": [622.625, 622.375, 630.19, 630.19, 637.5, 645.21, 1792.5, 5.0, None, nan, inf]}),
+        "contaminants": pa.table(
+            {"mz": [622.625, 622.375, 630.19, 630.19, 637.5, 645.21, 1792.5, 5.0, None, nan, inf]}
+        ),
         "slide_folders": pa.table([folders], names),
         "excluded_slides": pa.table([["left out", "left out", None, "HOT", "unknown"]], names),
         "saved_scalers": pa.table({"run": scaled, "scales": random.uniform(2, 9, (len(scaled), CHANNELS)).tolist()}),
@@ -85,7 +89,9 @@ def _measurements(random):
         "lesion": spoil(random, random.random(n) < 0.6, [None]),
     }
 
-    intensities = np.exp(1 + 0.3 * signal @ random.standard_normal((6, CHANNELS)) + 0.4 * random.laplace(size=(n, CHANNELS)))
+    intensities = np.exp(
+        1 + 0.3 * signal @ random.standard_normal((6, CHANNELS)) + 0.4 * random.laplace(size=(n, CHANNELS))
+    )
     intensities *= random.random((n, CHANNELS)) > 0.25
     intensities[:, 7], intensities[:, 8], intensities[:, 10] = 0, 0.1, 2 * intensities[:, 9]
     intensities[100:120] = intensities[100]
@@ -102,7 +108,9 @@ def _measurements(random):
 
     return {
         "pixels": pa.table(pixels).take(random.permutation(n)),
-        "spectra": with_strays({"run": spoil(random, runs, [None, "hot", LONG_NAME], 0.02), "intensities": spectra}, [70, 400]),
+        "spectra": with_strays(
+            {"run": spoil(random, runs, [None, "hot", LONG_NAME], 0.02), "intensities": spectra}, [70, 400]
+        ),
         "learned_features": with_strays(columns, [70, 71, 500]),
     }
 
@@ -142,15 +150,21 @@ def _epoch_log(random):
         [inf, inf, 1, -inf, -inf, 2],
         spoil(random, random.random(170), [None, nan]),
     ]
-    odd_batches = [None, [], [None], [{"n_rows": None, "loss": 1.0}, {"n_rows": 0, "loss": 1.0}, {"n_rows": 4, "loss": nan}]]
+    odd_batches = [
+        None, [], [None], [{"n_rows": None, "loss": 1.0}, {"n_rows": 0, "loss": 1.0}, {"n_rows": 4, "loss": nan}]
+    ]
     rows = []
     for trial, losses in enumerate(trials):
         for epoch, loss in enumerate(losses):
             batches = [{"n_rows": size, "loss": random.random()} for size in (2**31 - 1, 2048, 77)]
             batches = odd_batches[epoch // 5 % 4] if epoch % 5 == 1 else batches
-            rows += [{"trial_id": trial, "epoch": epoch + epoch // 7, "batches": batches, "val_loss": loss}] * (1 + epoch % 2)
+            rows += [
+                {"trial_id": trial, "epoch": epoch + epoch // 7, "batches": batches, "val_loss": loss}
+            ] * (1 + epoch % 2)
     batch = pa.struct({"n_rows": pa.int32(), "loss": pa.float64()})
-    schema = pa.schema({"trial_id": pa.int64(), "epoch": pa.int32(), "batches": pa.list_(batch), "val_loss": pa.float64()})
+    schema = pa.schema(
+        {"trial_id": pa.int64(), "epoch": pa.int32(), "batches": pa.list_(batch), "val_loss": pa.float64()}
+    )
     return pa.Table.from_pylist(rows, schema).take(random.permutation(len(rows)))
 
 
@@ -165,7 +179,13 @@ def _model_weights(random):
         "unet": [(16, 288), (16, 144), (32, 144), (32, 288), (16, 128), (16, 288), (16, 144), (1, 16)],
     }
     rows = [
-        (model, layer, unit, random.normal(0.05, 0.1), random.normal(0, inputs**-0.5, inputs) + 3 * (model == "tree_scaler"))
+        (
+            model,
+            layer,
+            unit,
+            random.normal(0.05, 0.1),
+            random.normal(0, inputs**-0.5, inputs) + 3 * (model == "tree_scaler"),
+        )
         for model, shapes in layers.items()
         for layer, (units, inputs) in enumerate(shapes)
         for unit in range(units)

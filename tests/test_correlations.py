@@ -62,8 +62,12 @@ def test_sketched_spearman_is_within_its_error(spark, data, pairs):
 def test_sketched_spearman_resolves_a_rare_narrow_lesion_among_zeros(spark):
     random = np.random.default_rng(0)
     lesion = np.arange(40_000) < 60
-    measured = np.where(lesion, 0.5 + 1e-9 * random.random(40_000), random.random(40_000) * (random.random(40_000) < 0.05))
-    rows = pd.DataFrame({"lesion": lesion, "density_cd8": measured, "predicted": measured + 1e-9 * random.random(40_000)})
+    measured = np.where(
+        lesion, 0.5 + 1e-9 * random.random(40_000), random.random(40_000) * (random.random(40_000) < 0.05)
+    )
+    rows = pd.DataFrame(
+        {"lesion": lesion, "density_cd8": measured, "predicted": measured + 1e-9 * random.random(40_000)}
+    )
     actual = {row.subset: row.r for row in sketched_spearman(spark.createDataFrame(rows)).collect()}
     for subset, chosen in (("all", rows), ("lesion", rows[lesion])):
         assert actual[subset] == pytest.approx(brute_force.spearman(chosen.density_cd8, chosen.predicted), abs=0.01)
@@ -81,6 +85,8 @@ def test_p_value_of_a_huge_sample_is_that_of_the_normal_distribution(t):
     assert correlation_p_value(t / 10**6, 10**12) == pytest.approx(math.erfc(t / math.sqrt(2)), rel=1e-6, abs=0)
 
 
-@pytest.mark.parametrize(("r", "n", "p"), [(1.0, 9, 0), (-1.0, 3, 0), (0.0, 9, 1), (0.9, 10**4, 0), (0.5, 2, None), (None, 9, None)])
+@pytest.mark.parametrize(
+    ("r", "n", "p"), [(1.0, 9, 0), (-1.0, 3, 0), (0.0, 9, 1), (0.9, 10**4, 0), (0.5, 2, None), (None, 9, None)]
+)
 def test_p_value_at_the_edges(r, n, p):
     assert correlation_p_value(r, n) == p

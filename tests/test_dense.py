@@ -9,7 +9,7 @@ import pytest
 from pixelspark.models.control import Schedule
 from pixelspark.models.dense import DenseShape, score_dense
 from pixelspark.operators.vectors import Vectors
-from pixelspark.plans import dense_scoring, dense_training
+from pixelspark.plans import dense_scoring, dense_training, fine_tuning
 from pixelspark.plans.dense_training import Classifier, Regressor
 from pixelspark.plans.features import Preparation
 from tests import brute_force
@@ -42,8 +42,10 @@ def test_resumed_regression_equals_an_unbroken_run(spark, data, stops):
         return (output - target) ** 2 / 2
 
     outputs = full_batch_outputs(brute_force.saved_layers(data, "regressor"), rows["features"], loss, 0.0001)
-    expected = [(step, loss(output).mean(), brute_force.r_squared(target, output)) for step, output in enumerate(outputs)]
-    assert_close(sorted(dense_training.mlp_regression_resume(spark, data, stops=stops).collect()), expected)
+    expected = [
+        (step, loss(output).mean(), brute_force.r_squared(target, output)) for step, output in enumerate(outputs)
+    ]
+    assert_close(sorted(fine_tuning.mlp_regression_resume(spark, data, stops=stops).collect()), expected)
 
 
 def test_fine_tuned_classifier(spark, data):
@@ -59,7 +61,7 @@ def test_fine_tuned_classifier(spark, data):
         (step, loss(logit).mean(), (high & (logit > 0)).sum() / (high | (logit > 0)).sum())
         for step, logit in enumerate(logits)
     ]
-    assert_close(sorted(dense_training.mlp_classification_fine_tune(spark, data).collect()), expected)
+    assert_close(sorted(fine_tuning.mlp_classification_fine_tune(spark, data).collect()), expected)
 
 
 def test_equal_rows_get_identical_outputs_wherever_they_stand(spark):
@@ -90,7 +92,9 @@ def test_classifier_ranks_held_out_pixels(spark, medium):
 
 
 def test_reduced_spectra_predict_held_out_pixels_and_a_rerun_reuses_the_fits(spark, medium, out):
-    held_out = collect_sorted(dense_training.mlp_reduced_spectra_train(spark, medium, out).where("split = 'val'"), "pixel_id")
+    held_out = collect_sorted(
+        dense_training.mlp_reduced_spectra_train(spark, medium, out).where("split = 'val'"), "pixel_id"
+    )
     assert brute_force.r_squared(held_out["target"], held_out["output"]) > 0.2
 
     fitted = written_files(f"{out}/reductions") | written_files(f"{out}/width_160")
@@ -154,7 +158,9 @@ def test_restart_scores_with_the_saved_model_and_its_reduction(spark, awkward, o
     assert set(first["threshold"].to_pylist()) == {0.0}
 
     monkeypatch.delattr(dense_training, "train_dense")
-    assert_same_rows(dense_scoring.mlp_classification_train_and_report(spark, awkward, out, settings, threshold=0.0), first)
+    assert_same_rows(
+        dense_scoring.mlp_classification_train_and_report(spark, awkward, out, settings, threshold=0.0), first
+    )
 
 
 def test_unknown_target_transform_is_rejected():

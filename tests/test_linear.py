@@ -24,7 +24,9 @@ def test_gradient_descent_path(spark, data):
     rows = brute_force.feature_rows(data, "isfinite(density_cd8)")
     actual = collect_sorted(linear.linear_gradient_descent(spark, data), "epoch")
     assert_close(
-        np.column_stack([actual["loss"], actual["bias"], actual["weights"]]), descend(rows["features"], rows["density_cd8"])
+        np.column_stack([actual["loss"], actual["bias"], actual["weights"]]), descend(
+            rows["features"], rows["density_cd8"]
+        )
     )
 
 
@@ -38,7 +40,9 @@ def test_training_uses_the_training_rows_alone(spark, data, out):
 
     history = collect_sorted(spark.read.parquet(f"{out}/history"), "epoch")
     assert_close(history["val_loss"][99], np.mean((actual["predicted"] - actual["target"])[~train] ** 2))
-    assert list(collect_sorted(spark.read.parquet(f"{out}/preview"), "pixel_id")["pixel_id"]) == list(rows["pixel_id"][:3])
+    assert list(
+        collect_sorted(spark.read.parquet(f"{out}/preview"), "pixel_id")["pixel_id"]
+    ) == list(rows["pixel_id"][:3])
 
 
 def test_training_predicts_held_out_pixels(spark, medium):

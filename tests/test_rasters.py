@@ -31,7 +31,9 @@ def as_cells(images):
 
 def test_filter_block(spark, data):
     first, second, *_ = brute_force.saved_layers(data, "unet")
-    expected = [(run, brute_force.convolve(brute_force.convolve(image, *first), *second)) for run, image in whole_images(data)]
+    expected = [
+        (run, brute_force.convolve(brute_force.convolve(image, *first), *second)) for run, image in whole_images(data)
+    ]
     assert_same_rows(rasters.raster_conv_block(spark, data), as_cells(expected))
 
 
@@ -73,7 +75,9 @@ def test_augmentation_draws_are_even_and_independent(spark):
 
 def test_focal_filter_on_the_canvas_comes_back_to_the_pixels(spark):
     image, kernel = np.arange(21.0).reshape(3, 7), [[1, 2, 3], [4, 5, 6], [7, 8, 9.5]]
-    cells = spark.createDataFrame([("a", y, x, float(image[y, x])) for y, x in np.ndindex(3, 7)], ["run", "y", "x", "v"])
+    cells = spark.createDataFrame(
+        [("a", y, x, float(image[y, x])) for y, x in np.ndindex(3, 7)], ["run", "y", "x", "v"]
+    )
     padding = Lookup(raster.with_padding(raster.extents_of(cells), 6, 4))
     filtered = raster.focal_sum(raster.to_canvas(cells, padding).where("NOT cropped"), "v", kernel)
 
@@ -82,7 +86,9 @@ def test_focal_filter_on_the_canvas_comes_back_to_the_pixels(spark):
     assert_close(collect_sorted(raster.gather(cells.drop("v"), filtered, padding), "y", "x")["v"], expected.ravel())
 
 
-@pytest.mark.parametrize("architecture", [PlainUNet(3, depth=1, tile=6), PlainUNet(2, depth=2, tile=12), PlainUNet(2, 3, 16)])
+@pytest.mark.parametrize(
+    "architecture", [PlainUNet(3, depth=1, tile=6), PlainUNet(2, depth=2, tile=12), PlainUNet(2, 3, 16)]
+)
 def test_halo_makes_tiles_equal_the_whole_canvas(spark, architecture):
     random = np.random.default_rng(4)
     occupied = random.random((13, 141)) < 0.6
@@ -114,7 +120,8 @@ def test_unet_scores_equal_those_on_the_full_canvas(spark, changed):
                FROM entries JOIN (SELECT run, channel, $spread AS scale FROM entries GROUP BY ALL) USING (run, channel)
                WHERE isfinite(value) AND value / scale > -1 GROUP BY ALL HAVING count(*) = 160
            )
-           SELECT logged.*, trunc(y)::INT AS line, trunc(x)::INT AS place, coalesce(density_defects < 0.1, false) AS clean,
+           SELECT logged.*, trunc(y)::INT AS line, trunc(x)::INT AS place,
+               coalesce(density_defects < 0.1, false) AS clean,
                coalesce(density_lesion > 0.5 AND NOT isnan(density_lesion), false) AS in_lesion
            FROM logged JOIN pixels USING (pixel_id)
            WHERE isfinite(x) AND isfinite(y) AND x >= 0 AND y >= 0 ORDER BY pixel_id""",

@@ -28,7 +28,9 @@ def test_colour_limits(spark, data):
 def test_colour_limits_of_every_slide_size(spark):
     sizes = spark.createDataFrame([(n,) for n in (*range(1, 700), 999, 1000, 1001, 2100, 4500, 150_000)], "size int")
     values = sizes.selectExpr("string(size) AS batch", "false AS lesion", "explode(sequence(0, size - 1)) AS position")
-    rows = values.repartition(7).withColumns(dict.fromkeys(["density_cd8", "predicted"], F.col("position").cast("double")))
+    rows = values.repartition(7).withColumns(
+        dict.fromkeys(["density_cd8", "predicted"], F.col("position").cast("double"))
+    )
     limits = sketched_colour_limits(rows)
     assert limits.where("colour_limit NOT BETWEEN floor(0.988 * (n - 1)) AND ceil(0.992 * (n - 1))").collect() == []
 
@@ -37,7 +39,9 @@ def test_roc_curves(spark, data):
     curves = roc_curve_approx(spark, data).collect()
     assert {curve.subset for curve in curves} == {"all", "lesion"}
     for curve in curves:
-        rows = sql_columns(data, f"SELECT truth, logit FROM $scores WHERE isfinite(logit) AND subset = '{curve.subset}'")
+        rows = sql_columns(
+            data, f"SELECT truth, logit FROM $scores WHERE isfinite(logit) AND subset = '{curve.subset}'"
+        )
         exact = sql_columns(data, f"SELECT fp, tp FROM $operating_points WHERE subset = '{curve.subset}'")
         assert (curve.n_low, curve.n_high) == tuple(np.bincount(rows["truth"]))
         assert len(curve.fpr) == len(curve.tpr) <= 1025
@@ -49,7 +53,9 @@ def test_roc_curves(spark, data):
 
 
 def test_break_even_threshold(spark, data):
-    truth, logit = sql_columns(data, "SELECT truth, logit FROM $scores WHERE isfinite(logit) AND subset = 'lesion'").values()
+    truth, logit = sql_columns(
+        data, "SELECT truth, logit FROM $scores WHERE isfinite(logit) AND subset = 'lesion'"
+    ).values()
     (found,) = break_even_threshold_approx(spark, data).collect()
     called, slack = logit >= found.threshold, 0.002 * len(logit) + 1
     assert (found.n, found.n_high) == (len(logit), truth.sum())

@@ -72,7 +72,9 @@ def test_halves_are_paired_whichever_comes_first(spark, awkward, out, deliver):
     deliver(pixels.pair_arrivals, "pixels", "learned_features")
     pairs = "SELECT pixel_id, run AS batch, [if(isnan(f), NULL, f) FOR f IN features] AS features"
     assert_same_rows(
-        pixels.read_pairs(spark, out).drop("density_cd8"), run_sql(awkward, f"{pairs} FROM pixels JOIN $features USING (pixel_id)")
+        pixels.read_pairs(spark, out).drop("density_cd8"), run_sql(
+            awkward, f"{pairs} FROM pixels JOIN $features USING (pixel_id)"
+        )
     )
     unmatched = """SELECT pixel_id, 'pixels' AS side FROM pixels ANTI JOIN learned_features USING (pixel_id)
         UNION ALL SELECT pixel_id, 'learned_features' FROM learned_features ANTI JOIN pixels USING (pixel_id)"""

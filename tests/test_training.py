@@ -75,7 +75,9 @@ def test_adam_corrects_both_averages_for_their_start_at_zero():
 
 
 @pytest.mark.parametrize(
-    ("shape", "units"), [(DenseShape(), [512, 256, 128, 1]), (DenseShape(5, 3, 1.5), [5, 7, 10, 1]), (DenseShape(9, 0), [1])]
+    ("shape", "units"), [
+        (DenseShape(), [512, 256, 128, 1]), (DenseShape(5, 3, 1.5), [5, 7, 10, 1]), (DenseShape(9, 0), [1])
+    ]
 )
 def test_layer_widths(shape, units):
     assert shape.units() == units
