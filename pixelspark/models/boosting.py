@@ -33,7 +33,7 @@ BINS = 32
 MISSING_BIN = BINS
 SKETCH_POINTS = 256
 LEAVES_PER_ROW = 16
-SETTLE_EVERY = 32
+SETTLE_EVERY = 20
 
 # In a pass, sums are keyed by tree and part. These keys stand for the errors so far and for a tree's leaf totals.
 ERRORS = TOTALS = -1
@@ -156,7 +156,8 @@ def boost(shards: Shards, edges: np.ndarray, base: float, settings: Boosting) ->
 
 
 def _residuals(records: np.ndarray, trees: list[np.ndarray]) -> np.ndarray:
-    return records["residual"] - sum(tree["value"][find_leaves(tree, records["x"], MISSING_BIN)] for tree in trees)
+    bins = np.ascontiguousarray(records["x"])
+    return records["residual"] - sum(tree["value"][find_leaves(tree, bins, MISSING_BIN)] for tree in trees)
 
 
 def _settle(records: np.ndarray, trees: list[np.ndarray]) -> np.ndarray:
@@ -205,7 +206,8 @@ def _shard_sums(records: np.ndarray, final: list, growing: dict, settings: Boost
     residual, is_val = _residuals(records, final), records["is_val"]
     yield row(ERRORS, TOTALS, _count_and_sum(is_val, residual**2, 2))
 
-    bins, residual = np.asfortranarray(records["x"][~is_val]), residual[~is_val]
+    bins, residual = records["x"][~is_val], residual[~is_val]
+    columns = np.ascontiguousarray(bins.T)
     for number, (tree, open_leaves) in growing.items():
         reached = find_leaves(tree, bins, MISSING_BIN)
         yield row(number, TOTALS, _count_and_sum(reached, residual, len(tree)))
@@ -213,7 +215,7 @@ def _shard_sums(records: np.ndarray, final: list, growing: dict, settings: Boost
             rows = np.flatnonzero(np.isin(reached, open_leaves))
             offset, weights = np.searchsorted(open_leaves, reached[rows]) * (BINS + 1), residual[rows]
             by_feature = [
-                _count_and_sum(offset + bins[:, feature].take(rows), weights, len(open_leaves) * (BINS + 1))
+                _count_and_sum(offset + columns[feature].take(rows), weights, len(open_leaves) * (BINS + 1))
                 for feature in settings.features_of(number, bins.shape[1])
             ]
             histograms = np.reshape(by_feature, (len(by_feature), 2, len(open_leaves), BINS + 1)).transpose(1, 2, 0, 3)

@@ -7,11 +7,12 @@ would stall on it. A side table is broadcast once its size has been checked, and
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from functools import reduce
 from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixelspark.session import cut_lineage
@@ -44,6 +45,12 @@ class Lookup:
         self.is_small = rows is not None
         self.frame = frame.sparkSession.createDataFrame(rows, frame.schema) if self.is_small else cut_lineage(frame)
 
+    def with_columns(self, columns: dict[str, Column]) -> Lookup:
+        """The same rows with a few more columns, computed once per side row and not once per joined row."""
+        widened = copy(self)
+        widened.frame = self.frame.withColumns(columns)
+        return widened
+
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Add the side table's other columns to ``rows``. Null keys match each other."""
         if self.is_small:

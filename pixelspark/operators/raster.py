@@ -130,27 +130,20 @@ def flip_and_rotate(cells: DataFrame, augmentations: Lookup) -> DataFrame:
     An output cell shows the source cell nearest to its turned position. Instead of a join from output to source,
     each source tries the four output cells around its own image and stays in those that point back to it.
     """
-    centred = augmentations.join(cells, ["run"]).withColumns(
-        {
-            "source_y": F.expr("if(flip_y, height - 1 - y, y)"),
-            "source_x": F.expr("if(flip_x, width - 1 - x, x)"),
-            "cy": F.expr("(height - 1) / 2"),
-            "cx": F.expr("(width - 1) / 2"),
-            "sine": F.sin(F.radians("angle")),
-            "cosine": F.cos(F.radians("angle")),
-            "corner": F.explode(F.sequence(F.lit(0), F.lit(3))),
-        }
-    )
-    candidates = centred.withColumns(
-        {
-            "y": F.expr("floor(cy + (source_y - cy) * cosine - (source_x - cx) * sine) + corner div 2"),
-            "x": F.expr("floor(cx + (source_y - cy) * sine + (source_x - cx) * cosine) + corner % 2"),
-        }
+    turns = {"sine": F.sin(F.radians("angle")), "cosine": F.cos(F.radians("angle"))}
+    centres = {"cy": F.expr("(height - 1) * 0.5D"), "cx": F.expr("(width - 1) * 0.5D")}
+    drawn = augmentations.with_columns(turns | centres).join(cells, ["run"])
+    # Generated columns are opaque to the optimiser, which would else copy each formula into every later use.
+    mirrored = drawn.selectExpr(
+        "*", "stack(1, if(flip_y, height - 1 - y, y), if(flip_x, width - 1 - x, x)) AS (source_y, source_x)"
     )
-    shown = candidates.where(
+    top = "floor(cy + (source_y - cy) * cosine - (source_x - cx) * sine)"
+    left = "floor(cx + (source_y - cy) * sine + (source_x - cx) * cosine)"
+    for axis, first in (("y", top), ("x", left)):
+        mirrored = mirrored.withColumn(axis, F.expr(f"explode(array({first}, {first} + 1))"))
+    shown = mirrored.where(
         _is_inside()
         & F.expr("rint(cy + (x - cx) * sine + (y - cy) * cosine) = source_y")
         & F.expr("rint(cx + (x - cx) * cosine - (y - cy) * sine) = source_x")
     )
-    moved = shown.withColumns({axis: F.col(axis).cast("int") for axis in "yx"})
-    return moved.drop("source_y", "source_x", "cy", "cx", "sine", "cosine", "corner")
+    return shown.withColumns({axis: F.col(axis).cast("int") for axis in "yx"}).select(*cells.columns, "epoch")

@@ -14,8 +14,8 @@ from pixelspark.operators.lookup import collect_bounded
 from pixelspark.operators.vectors import Vectors
 from pixelspark.session import local_frame
 
-# Of a channel's finite values: count, sum, squared deviations from their mean, least and greatest.
-STATISTICS = ("n_values", "total", "deviation", "low", "high")
+# Of a channel's finite values: count, sum, squared deviations from their mean, least and greatest. Then its gaps.
+STATISTICS = ("n_values", "total", "deviation", "low", "high", "n_missing")
 GLOBAL_SCALER_SCHEMA = "channel int, feature_index int, n_values bigint, scale double"
 
 
@@ -27,14 +27,15 @@ def _summarise(matrix: np.ndarray) -> tuple[np.ndarray, ...]:
     count, total = finite.sum(axis=0, dtype=np.float64), values.sum(axis=0)
     values -= total / np.maximum(count, 1)
     values[~finite] = 0
-    return count, total, np.einsum("ij,ij->j", values, values), low, high
+    return count, total, np.einsum("ij,ij->j", values, values), low, high, np.isnan(matrix).sum(axis=0)
 
 
 def _merge(first: tuple[np.ndarray, ...], second: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
-    (n_a, total_a, deviation_a, low_a, high_a), (n_b, total_b, deviation_b, low_b, high_b) = first, second
+    n_a, total_a, deviation_a, low_a, high_a, gaps_a = first
+    n_b, total_b, deviation_b, low_b, high_b, gaps_b = second
     shift = total_a / np.maximum(n_a, 1) - total_b / np.maximum(n_b, 1)
     deviation = deviation_a + deviation_b + shift**2 * n_a * n_b / np.maximum(n_a + n_b, 1)
-    return n_a + n_b, total_a + total_b, deviation, np.fmin(low_a, low_b), np.fmax(high_a, high_b)
+    return n_a + n_b, total_a + total_b, deviation, np.fmin(low_a, low_b), np.fmax(high_a, high_b), gaps_a + gaps_b
 
 
 def _as_columns(summaries: list[tuple[np.ndarray, ...]]) -> dict[str, pa.Array]:
@@ -46,7 +47,8 @@ def partial_statistics(vectors: Vectors, slide: str) -> DataFrame:
     schema = ", ".join(f"{name} array<double>" for name in STATISTICS)
     partials = vectors.partial_summaries(slide, _summarise, _merge, _as_columns, schema)
     long = partials.select(slide, F.posexplode(F.arrays_zip(*STATISTICS)).alias("channel", "part"))
-    return long.select(slide, "channel", "part.*").withColumn("n_values", F.col("n_values").cast("bigint"))
+    counts = {name: F.col(name).cast("bigint") for name in ("n_values", "n_missing")}
+    return long.select(slide, "channel", "part.*").withColumns(counts)
 
 
 def merge_statistics(parts: DataFrame, slide: str) -> DataFrame:
@@ -60,6 +62,7 @@ def merge_statistics(parts: DataFrame, slide: str) -> DataFrame:
         F.expr("sum(deviation + n_values * shift * shift)").alias("deviation"),
         F.min("low").alias("low"),
         F.max("high").alias("high"),
+        F.sum("n_missing").alias("n_missing"),
     )
 
 
@@ -78,13 +81,13 @@ def scale_value() -> Column:
 
 
 def slide_scalers(statistics: DataFrame) -> DataFrame:
-    """The result of `channel_statistics` as one row ``(run, scales)`` per slide."""
+    """The result of `channel_statistics` as one row ``(run, scales, missing_cells)`` per slide."""
     by_channel = F.sort_array(F.collect_list(F.struct("channel", scale_value().alias("scale"))))
-    return statistics.groupBy("run").agg(by_channel["scale"].alias("scales"))
+    return statistics.groupBy("run").agg(by_channel["scale"].alias("scales"), F.sum("n_missing").alias("missing_cells"))
 
 
 def fit_slide_scalers(vectors: Vectors) -> DataFrame:
-    """``(run, scales)`` for every named slide."""
+    """`slide_scalers` for every named slide."""
     return slide_scalers(channel_statistics(vectors.with_rows(lambda rows: rows.where("run IS NOT NULL"))))
 
 

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from pixelspark.functions.lists import assemble, entries_without_nan, missing_positions
+from pixelspark.functions.lists import entries_without_nan
 from pixelspark.functions.values import nan_to_null, without_nan
-from pixelspark.operators.alignment import unmatched_rows
+from pixelspark.operators.alignment import MisalignedError, unmatched_rows
 from pixelspark.operators.cleaning import MICRODISSECTION_COLUMNS, drop_matching_columns
 from pixelspark.operators.lookup import drop_listed
 from pixelspark.plans.inputs import on_roster, roster, with_spectra
-from pixelspark.session import concurrently
-from pixelspark.sources.feather import read_feather
+from pixelspark.session import concurrently, local_frame
+from pixelspark.sources.feather import FeatherFiles
 from pixelspark.sources.folders import list_slide_folders, read_slide_folders
 from pixelspark.sources.results import Results
-from pixelspark.sources.tables import Data, Tables
+from pixelspark.sources.tables import SCHEMAS, Data, Tables
 
 
 def ingest_slide_folders(spark: SparkSession, data: Data, directory: str, out: str | None = None) -> DataFrame:
@@ -45,19 +47,13 @@ def ingest_feather_features(spark: SparkSession, path: str, out: str | None = No
     All other columns are features, ordered by the number in their name (``f2`` before ``f10``, or a mass).
     Writes ``vectors`` and ``feature_names``.
     """
-    wide, results = read_feather(spark, path), Results.open(spark, out, "ingest_feather_features")
-    names = sorted((name for name in wide.columns if name != "pixel_id"), key=_number_in)
-    vectors = wide.select("pixel_id", assemble(names).alias("features")).select(
-        "pixel_id",
-        entries_without_nan("features").cast("array<float>").alias("features"),
-        F.coalesce(F.array_size(missing_positions("features", len(names))), F.lit(0)).alias("n_missing"),
+    files, results = FeatherFiles(spark, path), Results.open(spark, out, "ingest_feather_features")
+    names = sorted((name for name in files.names if name != "pixel_id"), key=_number_in)
+    vectors = files.read([files.names.index(name) for name in names], np.float32).selectExpr(
+        "pixel_id", "vector AS features", "size(vector) - size(array_compact(vector)) AS n_missing"
     )
-    stored, _ = concurrently(
-        spark,
-        lambda: results.write("vectors", vectors),
-        lambda: results.write_rows("feature_names", enumerate(names), "position int, name string"),
-    )
-    return stored
+    positions = local_frame(spark, enumerate(names), "position int, name string")
+    return results.write_all(vectors=vectors, feature_names=positions)["vectors"]
 
 
 def _number_in(name: str) -> float:
@@ -67,6 +63,24 @@ def _number_in(name: str) -> float:
     return float(number.group())
 
 
+def ingest_row_aligned_spectra(spark: SparkSession, peaks: str, observations: str, out: str | None = None) -> DataFrame:
+    """Give ids to Feather files that match only by row position: a wide peak matrix and its observations.
+
+    The columns of ``peaks`` are headed by their masses, and ``observations`` must name each row's ``run``. Writes the
+    tables ``pixels``, ``spectra`` and ``peak_masses``, so that ``out`` can serve as the ``data`` of other jobs.
+    """
+    matrix, pixels = concurrently(
+        spark, *(partial(FeatherFiles, spark, path, numbered=True) for path in (peaks, observations))
+    )
+    if matrix.n_rows != pixels.n_rows:
+        raise MisalignedError(f"{matrix.n_rows} spectra cannot be matched by position to {pixels.n_rows} observations")
+    results = Results.open(spark, out, "ingest_row_aligned_spectra")
+    results.write_rows("peak_masses.parquet", enumerate(matrix.names), SCHEMAS["peak_masses"])
+    slides = results.write("pixels.parquet", pixels.read()).select("pixel_id", "run")
+    vectors = matrix.read(range(len(matrix.names))).withColumnRenamed("vector", "intensities")
+    return results.write("spectra.parquet", slides.join(vectors, "pixel_id"))
+
+
 def aligned_store_build(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Store each observation with its spectrum as one row of ``aligned``, in one folder per slide.
 

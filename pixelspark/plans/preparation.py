@@ -11,12 +11,13 @@ from pixelspark.functions.lists import entries_without_nan, is_complete, take
 from pixelspark.functions.transforms import TARGET_TRANSFORMS, target_transform
 from pixelspark.functions.values import without_nan
 from pixelspark.operators.channels import channel_masses
-from pixelspark.operators.cleaning import missing_census
 from pixelspark.operators.lookup import Lookup, drop_listed, keep_listed
 from pixelspark.operators.ranking import number_rows, quantile_cuts, with_range
 from pixelspark.operators.scaling import (
     channel_statistics,
     fit_global_scaler,
+    fit_slide_scalers,
+    log_scaled,
     scale_by_slide,
     scale_globally,
     scale_value,
@@ -27,7 +28,6 @@ from pixelspark.plans.inputs import (
     aligned_spectra,
     contamination,
     included,
-    prepared_spectra,
     spectrum_vectors,
     study_spectra,
     with_spectra,
@@ -122,13 +122,13 @@ def spectra_preprocess(spark: SparkSession, data: Data, out: str | None = None)
     Writes ``slide_scalers``, ``prepared`` and, per slide, ``losses``: missing cells and dropped rows.
     """
     tables, results = Tables(spark, data), Results.open(spark, out, "spectra_preprocess")
-    written = results.write_all(
-        prepared=lambda: prepared_spectra(tables, results).to_frame("features"),
-        missing_cells=missing_census(study_spectra(tables), "intensities", tables.layout.channels),
-    )
-    counts = written["missing_cells"].join(written["prepared"].groupBy("run").count(), "run", "left")
-    results.write("losses", counts.selectExpr("run", "missing_cells", "n_rows - coalesce(count, 0) AS dropped_rows"))
-    return written["prepared"]
+    spectra = spectrum_vectors(study_spectra(tables), tables)
+    scalers = results.write("slide_scalers", fit_slide_scalers(spectra))
+    prepared = results.write("prepared", log_scaled(spectra, scalers).to_frame("features"))
+    balance = spectra.rows.selectExpr("run", "1 AS rows").unionByName(prepared.selectExpr("run", "-1 AS rows"))
+    dropped = balance.groupBy("run").agg(F.sum("rows").alias("dropped_rows"))
+    results.write("losses", scalers.drop("scales").join(dropped, "run"))
+    return prepared
 
 
 def tree_training_matrix(spark: SparkSession, data: Data, out: str | None = None, transform: str = "sqrt") -> DataFrame:

@@ -25,6 +25,7 @@ from pixelspark.sources.tables import Data, Tables
 
 IMAGE_COLUMNS = "y int, x int, channels array<double>"
 ENLARGING_LAYER = 4
+LINES_PER_PIECE = 128
 
 
 def _placed_densities(spark: SparkSession, data: Data) -> DataFrame:
@@ -59,7 +60,7 @@ def rasterize_slides(spark: SparkSession, data: Data, out: str | None = None, tr
     )
     concurrently(
         spark,
-        lambda: results.write_by_slide("rasters", rasters, "run"),
+        lambda: results.write_by_slide("rasters", rasters, "run", piece=F.expr(f"y div {LINES_PER_PIECE}")),
         lambda: results.write("quarantine", tables["pixels"].where(~raster.is_placeable())),
     )
     return results.read_slides("rasters", rasters.schema)
@@ -81,7 +82,8 @@ def raster_augment(spark: SparkSession, data: Data, epochs: int = 2, seed: int =
     """Flip and turn each slide's raster anew per epoch. Each cell names the pixel it shows, so features can follow."""
     placed = _placed_densities(spark, data)
     draws = Lookup(raster.with_augmentations(raster.extents_of(placed), range(epochs), seed))
-    cells = raster.densify(raster.flip_and_rotate(placed, draws), draws.frame, ["density_cd8"], ["epoch"])
+    moved = raster.flip_and_rotate(raster.latest_per_cell(placed, ["density_cd8"]), draws)
+    cells = raster.densify(moved, draws.frame, ["density_cd8"], ["epoch"])
     density = F.expr("if(pixel_id IS NULL, 0D, density_cd8)").alias("density_cd8")
     return draws.join(cells, ["run", "epoch"]).select(
         "run", "epoch", "y", "x", "flip_y", "flip_x", "angle", "pixel_id", density

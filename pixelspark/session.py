@@ -28,7 +28,6 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.python.unix.domain.socket.enabled": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return builder.config(map=defaults | (settings or {})).getOrCreate()

@@ -2,55 +2,112 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from pixelspark.session import cores
+from pixelspark.functions.matrices import to_lists
+from pixelspark.session import ARROW_BATCH_BYTES, cores, cut_lineage
 
 SPLIT_BYTES = 64 << 20
 
 
 @contextmanager
-def _opened(uri: str) -> Iterator[pa.RecordBatchFileReader]:
+def _opened(uri: str, fields: Sequence[int] = ()) -> Iterator[pa.RecordBatchFileReader]:
     file_system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     with file_system.open_input_file(path) as source:
-        yield pa.ipc.open_file(source)
+        yield pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(included_fields=list(fields)))
 
 
-def _columns(schema: pa.Schema) -> dict[str, pa.DataType]:
-    return {field.name: field.type.value_type if pa.types.is_dictionary(field.type) else field.type for field in schema}
+def _batches_of(reader: pa.RecordBatchFileReader, split: dict) -> Iterator[pa.RecordBatch]:
+    start, stop = (reader.num_record_batches * (split["split"] + edge) // split["n_splits"] for edge in (0, 1))
+    return map(reader.get_batch, range(start, stop))
 
 
-def read_feather(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """All rows of a Feather file, or of the ``*.feather`` files in a folder.
+def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
-    The first file gives the schema. Reading fails on a file with other columns or types.
+
+def _columns(schema: pa.Schema) -> list[tuple[str, pa.DataType]]:
+    """Names and types, with categories as their plain values."""
+    return [
+        (field.name, field.type.value_type if pa.types.is_dictionary(field.type) else field.type) for field in schema
+    ]
+
+
+class FeatherFiles:
+    """A Feather file, or the ``*.feather`` files in a folder.
+
+    The first file gives the columns. Reading fails on a file with other columns or types, but not on another order.
+    With ``numbered``, one column is first read through to count the rows. ``n_rows`` is then known, and every row
+    gets its position as ``pixel_id``, the files counting in the order of their names.
     """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.feather").load(path)
-    files = listing.selectExpr("_metadata.file_path AS uri", f"length div {split_bytes} + 1 AS n_splits")
-    first_file, all_splits = files.agg(F.min("uri"), F.sum("n_splits")).first()
-    if first_file is None:
-        raise FileNotFoundError(f"there are no Feather files in {path}")
-    with _opened(first_file) as reader:
-        expected = _columns(reader.schema)
-    schema = from_arrow_schema(pa.schema(expected))
-    arrow_schema = to_arrow_schema(schema)
-
-    def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri, n_splits, split in (row.values() for batch in batches for row in batch.to_pylist()):
-            with _opened(uri) as reader:
-                if _columns(reader.schema) != expected:
-                    raise ValueError(f"the columns of {uri} differ from those of {first_file}")
-                start, stop = (reader.num_record_batches * edge // n_splits for edge in (split, split + 1))
-                for index in range(start, stop):
-                    yield reader.get_batch(index).select(arrow_schema.names).cast(arrow_schema)
-
-    splits = files.withColumn("split", F.expr("explode(sequence(0, n_splits - 1))"))
-    tasks = max(min(all_splits, cores(spark)), all_splits // 2)
-    return splits.repartition(tasks).mapInArrow(read_splits, schema)
+
+    def __init__(self, spark: SparkSession, path: str, numbered: bool = False, split_bytes: int = SPLIT_BYTES):
+        listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.feather").load(path)
+        files = listing.selectExpr("_metadata.file_path AS uri", f"length div {split_bytes} + 1 AS n_splits")
+        self._first_file, n_splits = files.agg(F.min("uri"), F.sum("n_splits")).first()
+        if self._first_file is None:
+            raise FileNotFoundError(f"there are no Feather files in {path}")
+        with _opened(self._first_file) as reader:
+            self._columns, self.names = _columns(reader.schema), reader.schema.names
+
+        self._numbered = numbered
+        self._tasks = max(min(n_splits, cores(spark)), n_splits // 2)
+        self._splits = files.withColumn("split", F.expr("explode(sequence(0, n_splits - 1))"))
+        self.n_rows = self._count_rows() if numbered else None
+
+    def _count_rows(self) -> int:
+        """Give each split its ``first_row``, and return the number of all rows."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for split in _each_row(batches):
+                with _opened(split["uri"], fields=[0]) as reader:
+                    yield pa.RecordBatch.from_pylist([split | {"n_rows": sum(map(len, _batches_of(reader, split)))}])
+
+        sized = self._splits.repartition(self._tasks).mapInArrow(count, f"{self._splits.schema.toDDL()}, n_rows bigint")
+        first_row = F.sum("n_rows").over(Window.orderBy("uri", "split")) - F.col("n_rows")
+        self._splits = cut_lineage(sized.withColumn("first_row", first_row))
+        return self._splits.agg(F.sum("n_rows")).first()[0]
+
+    def read(self, vector_of: Sequence[int] = (), dtype: type = np.float64) -> DataFrame:
+        """All rows. The columns at the positions ``vector_of`` become one list column ``vector``, with NaN as null.
+
+        They are packed inside the tasks, so a file may have far more columns than a Spark plan could handle.
+        """
+        expected, names, first_file, numbered = self._columns, self.names, self._first_file, self._numbered
+        others = sorted(set(range(len(names))) - set(vector_of))
+        plain = to_arrow_schema(from_arrow_schema(pa.schema([expected[position] for position in others])))
+        step = max(1, ARROW_BATCH_BYTES // (8 * len(names)))
+
+        def convert(batch: pa.RecordBatch, first_row: int) -> pa.RecordBatch:
+            columns = {field.name: batch[position].cast(field.type) for position, field in zip(others, plain)}
+            if numbered:
+                columns["pixel_id"] = np.arange(first_row, first_row + len(batch))
+            if vector_of:
+                matrix = np.array([batch[position].to_numpy(zero_copy_only=False) for position in vector_of], dtype)
+                columns["vector"] = to_lists(matrix.T)
+            return pa.record_batch(columns)
+
+        def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for split in _each_row(batches):
+                with _opened(split["uri"]) as reader:
+                    if Counter(_columns(reader.schema)) != Counter(expected):
+                        raise ValueError(f"the columns of {split['uri']} differ from those of {first_file}")
+                    next_row = split.get("first_row", 0)
+                    for batch in _batches_of(reader, split):
+                        rows = convert(batch if batch.schema.names == names else batch.select(names), next_row)
+                        yield from (rows.slice(start, step) for start in range(0, len(rows), step))
+                        next_row += len(rows)
+
+        example = convert(pa.record_batch([pa.array([], kind) for _, kind in expected], names), 0)
+        rows = self._splits.repartition(self._tasks).mapInArrow(read_splits, from_arrow_schema(example.schema))
+        # Spark would judge these rows by the size of the file listing, and broadcast them in a join.
+        return rows.hint("merge")

@@ -1,4 +1,4 @@
-"""Looking at folders on whichever file system a path names."""
+"""Small file operations on whichever file system a path names."""
 
 from __future__ import annotations
 
@@ -15,6 +15,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether nothing is at ``path``, or an empty folder."""
+    file_system, location = _locate(spark, path)
+    return not file_system.exists(location) or not file_system.listStatusIterator(location).hasNext()
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path``, which need not exist."""
     file_system, location = _locate(spark, path)

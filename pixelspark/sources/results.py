@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pixelspark.session import concurrently, fresh_folder, local_frame
-from pixelspark.sources.files import exists
+from pixelspark.sources.files import create_empty_file, exists, is_vacant
 
 log = logging.getLogger(__name__)
 
+OWNER_MARK = "_pixelspark_results"
 SLIDE_KEY = "slide_key"
 
 # Doubled quotes as in RFC 4180, blanks kept. Null is an empty field and the empty name is "".
@@ -47,8 +48,15 @@ class Results:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None, job: str) -> Results:
-        """The results under ``root``, or under a new folder in the cluster's shared folder."""
+        """The results under ``root``, or under a new folder in the cluster's shared folder.
+
+        A folder with other content is refused, so that replacing an output can never hit anyone else's files.
+        """
         results = cls(spark, root or fresh_folder(spark, job))
+        if not exists(spark, results.path(OWNER_MARK)):
+            if not is_vacant(spark, results.root):
+                raise FileExistsError(f"{results.root} is neither empty nor a results folder of an earlier job")
+            create_empty_file(spark, results.path(OWNER_MARK))
         log.info("%s keeps its results in %s", job, results.root)
         return results
 
@@ -82,9 +90,13 @@ class Results:
 
         return dict(zip(tables, concurrently(self.spark, *(partial(write_one, *item) for item in tables.items()))))
 
-    def write_by_slide(self, name: str, frame: DataFrame, slide: str) -> None:
-        """Write one folder per slide. Rebalancing splits a large slide over many tasks and packs small ones."""
-        keyed = frame.withColumn(SLIDE_KEY, slide_key(F.col(slide))).hint("rebalance", SLIDE_KEY)
+    def write_by_slide(self, name: str, frame: DataFrame, slide: str, piece: Column | int = 0) -> None:
+        """Write one folder per slide. Rebalancing splits a large slide over many tasks and packs small ones.
+
+        Rows of a slide that share a ``piece``, such as a band of lines, are kept together.
+        """
+        keyed = frame.withColumns({SLIDE_KEY: slide_key(F.col(slide)), "_piece": F.lit(piece)})
+        keyed = keyed.hint("rebalance", SLIDE_KEY, "_piece").drop("_piece")
         self._writer(keyed).partitionBy(SLIDE_KEY).parquet(self.path(name))
 
     def read_slides(self, name: str, schema: StructType, only: Sequence[str | None] | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from pixelspark.functions.lists import assemble
 from pixelspark.functions.values import all_finite
-from pixelspark.sources.feather import read_feather
+from pixelspark.sources.feather import FeatherFiles
 
 SCHEMAS = {
     "pixels": (
@@ -79,7 +79,7 @@ class Tables:
     def __getitem__(self, table: str) -> DataFrame:
         path = self.path(table)
         if path.endswith(".feather"):
-            return self._declared(table, lambda schema: read_feather(self.spark, path).to(schema))
+            return self._declared(table, lambda schema: FeatherFiles(self.spark, path).read().to(schema))
         return self._declared(table, lambda schema: self.spark.read.schema(schema).parquet(path))
 
     def stream(self, table: str) -> DataFrame:

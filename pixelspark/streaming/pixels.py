@@ -37,7 +37,7 @@ def pair_arrivals(spark: SparkSession, data: Data, out: str) -> None:
     A stream-stream join without a watermark would keep every row for good. Here only halves that still lack
     their partner are kept, in a table that `read_unmatched` shows.
     """
-    tables, results = Tables(spark, data), Results(spark, out)
+    tables, results = Tables(spark, data), Results.open(spark, out, "pair_arrivals")
     observations = tables.stream("pixels").select(
         "pixel_id", F.col("run").alias("batch"), *without_nan("density_cd8"), F.lit("pixels").alias("side")
     )
@@ -69,7 +69,7 @@ def read_pairs(spark: SparkSession, out: str) -> DataFrame:
 
 def read_unmatched(spark: SparkSession, out: str) -> DataFrame:
     """``(pixel_id, side)`` of the halves that wait for their partner after the latest delivery."""
-    results = Results(spark, out)
+    results = Results.open(spark, out, "update_raster")
     return results.read(_waiting(_pairs(results).versions()[-1]), WAITING_SCHEMA).select("pixel_id", "side")
 
 
@@ -82,7 +82,7 @@ def update_raster(spark: SparkSession, data: Data, out: str) -> None:
 
     Only the square regions that a delivery touches are rewritten. Pixels without a cell go to ``quarantine``.
     """
-    results = Results(spark, out)
+    results = Results.open(spark, out, "update_raster")
     store, quarantine = _raster(results), AppendStore(results.child("quarantine"), SCHEMAS["pixels"])
     region = F.expr(f"concat_ws('/', run, y div {REGION_SIDE}, x div {REGION_SIDE})").alias("region")
 

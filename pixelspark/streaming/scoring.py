@@ -22,7 +22,7 @@ METRICS_SCHEMA = "batch string, n bigint, mse double, pearson double, tp bigint,
 
 def score_arrivals(spark: SparkSession, data: Data, out: str) -> None:
     """Score new ``learned_features`` of the listed slides' defect-free pixels, appending each prediction once."""
-    tables, results = Tables(spark, data), Results(spark, out)
+    tables, results = Tables(spark, data), Results.open(spark, out, "score_arrivals")
     pixels = on_roster(tables["pixels"], tables).where(flagged_clean()).selectExpr("pixel_id", "run AS batch", "lesion")
     arrivals = tables.features(streaming=True).where("finite").drop("finite").join(pixels, "pixel_id")
     writer = predict_density(arrivals, tables).writeStream.format("parquet").option("path", results.path("predictions"))
@@ -43,7 +43,7 @@ def monitor_slides(spark: SparkSession, data: Data, out: str, threshold: float =
 
     A pixel counts once, however often and however late it comes, so the ids seen are kept without a watermark.
     """
-    results = Results(spark, out)
+    results = Results.open(spark, out, "monitor_slides")
     scores = agreement.comparable(Tables(spark, data).stream("scored_pixels"))
     usable = scores.where(flagged_clean() & is_finite("logit") & F.col("batch").isNotNull())
     metrics = decide(with_truth(usable.dropDuplicates(["pixel_id"])), threshold).groupBy("batch").agg(

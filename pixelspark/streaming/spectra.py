@@ -15,7 +15,10 @@ from pixelspark.sources.stores import AppendStore, KeyedStore
 from pixelspark.sources.tables import Data, Tables
 from pixelspark.streaming.progress import for_each_delivery
 
-STATISTICS_SCHEMA = "run string, channel int, n_values bigint, total double, deviation double, low double, high double"
+STATISTICS_SCHEMA = (
+    "run string, channel int, n_values bigint, total double, deviation double, low double, high double, "
+    "n_missing bigint"
+)
 COMPONENTS_SCHEMA = "pixel_id bigint, run string, origin string, components array<double>"
 
 
@@ -25,7 +28,7 @@ def _statistics(results: Results) -> KeyedStore:
 
 def update_scaler_statistics(spark: SparkSession, data: Data, out: str) -> None:
     """Merge new ``spectra`` into the channel statistics of their slides. Other slides are not rewritten."""
-    tables, results = Tables(spark, data), Results(spark, out)
+    tables, results = Tables(spark, data), Results.open(spark, out, "update_scaler_statistics")
     store = _statistics(results)
 
     def merge(rows: DataFrame, number: int) -> None:
@@ -54,7 +57,7 @@ def take_in_slides(spark: SparkSession, data: Data, out: str) -> None:
 
     A scaler is fitted once, so all files of a new slide must be in place before this is called.
     """
-    tables, results = Tables(spark, data), Results(spark, out)
+    tables, results = Tables(spark, data), Results.open(spark, out, "take_in_slides")
     scalers, reduction = ScalerStore(results), load_weights(tables["model_weights"], "reduction")
     scalers.adopt(tables["saved_scalers"])
 

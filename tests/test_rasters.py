@@ -107,7 +107,7 @@ def test_halo_makes_tiles_equal_the_whole_canvas(spark, architecture):
     assert_close(tiled["output"], whole[np.pad(occupied, margins)].ravel())
 
 
-def test_unet_scores_equal_those_on_the_full_canvas(spark, changed):
+def test_unet_scores_equal_those_on_the_untiled_canvas(spark, changed):
     folder = changed(slide_folders=lambda table: table.filter(pc.field("run").isin(["hot", "wide", "left out"])))
     kept = sql_columns(
         folder,
@@ -136,7 +136,9 @@ def test_unet_scores_equal_those_on_the_full_canvas(spark, changed):
         y, x = (kept[axis][own] + (side - size) // 2 for axis, side, size in zip(("line", "place"), sides, sizes))
         canvas = np.zeros((*sides, 32))
         canvas[y, x] = components[own]
-        predicted[own] = brute_force.unet(canvas, brute_force.saved_layers(folder, "unet"))[y, x] ** 2
+        # Both slides lie well inside these middle lines, and the network sees no more than 10 cells far.
+        middle = brute_force.unet(canvas[480:544], brute_force.saved_layers(folder, "unet"))
+        predicted[own] = middle[y - 480, x] ** 2
 
     expected = pa.table({**{name: kept[name] for name in ("pixel_id", "run", "in_lesion")}, "predicted": predicted})
     assert_same_rows(unet.unet_score(spark, folder), expected.filter(kept["clean"]))
