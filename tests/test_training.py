@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
-from pixelspark.models.architectures import PlainUNet, ResidualUNet
+from pixelspark.models.architectures import PlainUNet, ResidualUNet, initial_filters
 from pixelspark.models.control import EarlyStopping, Schedule
 from pixelspark.models.dense import DenseShape, dense_network
 from pixelspark.models.layers import relu_with_dropout
+from pixelspark.models.linear import LinearModel
 from pixelspark.models.objectives import Focal, Huber
 from pixelspark.models.training import Adam, GradientDescent, Sample, Trainer, evaluate, gradient_sums
 
@@ -43,6 +44,14 @@ def test_unet_gradients(architecture):
     assert_gradients_match(network, Huber(1), random_weights(random, shapes), sample, random)
 
 
+@pytest.mark.parametrize("depth", [0, 1, 3])
+def test_a_new_unet_predicts_like_the_linear_model(depth):
+    random, architecture = np.random.default_rng(0), PlainUNet(width=6, depth=depth)
+    image, linear = random.normal(size=(8, 16, 5)), LinearModel(0.3, random.normal(size=5))
+    output, _ = architecture.build(5)[0](initial_filters(architecture, linear, seed=1), image)
+    assert output[..., 0] == pytest.approx(image @ linear.slopes + 0.3, abs=1e-5)
+
+
 def test_residual_encoder_has_the_standard_size():
     _, shapes = ResidualUNet().build(3)
     assert sum(np.prod(shape) for shape in shapes[:20]) == 11_166_912
