@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelspark.operators.lookup import collect_bounded
+from pixelspark.operators.lookup import Lookup, collect_bounded
 from pixelspark.session import local_frame
 from pixelspark.sources.files import subfolders
 
@@ -46,4 +46,4 @@ def read_slide_folders(directory: str, folders: DataFrame, schema: str) -> DataF
     # File paths come as URIs, in which a plus sign means itself.
     folder = F.expr("url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))")
     rows = spark.read.schema(schema).parquet(*paths).withColumn("folder", folder)
-    return rows.join(F.broadcast(spark.createDataFrame(chosen)), "folder").drop("folder")
+    return Lookup(folders).join(rows, ["folder"]).drop("folder")

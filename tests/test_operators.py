@@ -83,6 +83,14 @@ def test_shards_stay_small_and_hold_every_row_once(spark, monkeypatch):
     assert list(whole["pixel_id"]) == list(range(5000)) == list(whole["x"][:, 0] / 2)
 
 
+def test_shards_come_back_unchanged_after_the_cache_is_lost(spark):
+    rows = spark.range(3000).selectExpr("id AS pixel_id", "array(sin(id)) AS v")
+    with shards.Shards(Vectors.of(rows, "v", 1), 3000, np.float64, min_rows=1000) as laid_out:
+        before = laid_out.fold(lambda records, _: {records.tobytes()}, set.union)
+        spark.catalog.clearCache()
+        assert laid_out.fold(lambda records, _: {records.tobytes()}, set.union) == before
+
+
 def test_vectors_of_the_wrong_width_are_refused(spark):
     with pytest.raises(PythonException, match="expected vectors of 3 entries, found 2"):
         Vectors.of(spark.range(1).select(F.lit([1.0, 2.0]).alias("v")), "v", 3).to_frame("v").collect()

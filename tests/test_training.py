@@ -112,3 +112,10 @@ def test_loop_lowers_the_rate_in_time_stops_early_and_keeps_the_best_weights():
     assert [epoch.learning_rate for epoch in fit.history] == [1, 1, 1, 1, 0.5, 0.5, 0.5, 0.25]
     assert [epoch.val_loss for epoch in fit.history] == losses[:8]
     assert (fit.best.epoch, fit.weights[0][0]) == (4, 4.5)
+
+
+@pytest.mark.parametrize(("steps", "epochs"), [(1, 9), (15, 3), (1000, 2)])
+def test_large_data_ends_training_after_fewer_epochs(steps, epochs):
+    one_row = np.array([1, 0, 0, 0, 0])
+    trainer = Trainer(Huber(1), GradientDescent, Schedule(epochs=9, max_updates=40))
+    assert len(trainer.fit([np.zeros(1)], lambda weights, *_: [one_row, one_row, steps, *weights]).history) == epochs
