@@ -7,82 +7,68 @@ noise to the log weights and taking the k largest draws k documents by weight, w
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelspark.llm.corpus import as_bytes, texts
 from pixelspark.llm.words import WORDS_AND_MARKS, Words, gram_hashes
 from pixelspark.operators.folding import add_entries, fold
 from pixelspark.operators.ranking import number_rows, quantile_cuts, with_range
+from pixelspark.operators.splits import draw, uniform
 from pixelspark.session import cut_lineage
 
 
 @dataclass(frozen=True)
 class Resampling:
-    """The target model is fitted on a seeded sample of at most ``max_labelled`` labelled documents.
+    """The target model is fitted on a seeded sample of at most ``max_examples`` documents, the raw one on all.
 
-    The raw model always covers the whole corpus. Both are smoothed as if the target sample held each of the
-    ``buckets`` features ``smoothing`` more times, so a feature that is rare in both says little.
+    Both are smoothed as if that sample held each of the ``buckets`` features ``smoothing`` more times. Text like
+    the examples still scores a little below 0 by chance; ``tolerance`` is how far, in nats per n-gram.
     """
 
-    buckets: int = 1 << 18
+    buckets: int = 1 << 16
     smoothing: float = 8.0
-    max_labelled: int = 250_000
+    tolerance: float = 0.2
+    max_examples: int = 250_000
     seed: int = 42
 
 
-@dataclass(frozen=True)
-class ImportanceModel:
-    """Each feature's log ratio of target to raw probability, and the least share of the corpus that is wanted."""
-
-    log_ratio: np.ndarray
-    least_wanted_share: float
-
-
-def fit_importance(docs: DataFrame, labels: DataFrame, settings: Resampling = Resampling()) -> ImportanceModel:
-    """Count both models in one pass. ``labels`` is ``(doc_id, wanted)``, for some of the documents.
+def fit_log_ratios(docs: DataFrame, examples: DataFrame, settings: Resampling = Resampling()) -> np.ndarray:
+    """Each feature's log ratio of target to raw probability, from one pass over the corpus.
 
-    Null labels are ignored, and a document with conflicting labels is not wanted. Without any wanted text, all
-    weights are 1.
+    ``examples`` lists the ``doc_id`` of documents that are wanted. If none of them has a word, all ratios are 1.
     """
-    known = labels.select(F.col("doc_id").cast("long"), "wanted").dropna().groupBy("doc_id")
-    sample = known.agg(F.bool_and("wanted").alias("wanted")).orderBy(F.xxhash64("doc_id", F.lit(settings.seed)))
-    sample = sample.limit(settings.max_labelled).toArrow()
-    labelled_ids, wanted_ids = sample["doc_id"].to_numpy(), sample.filter(sample["wanted"])["doc_id"].to_numpy()
+    listed = examples.select(F.col("doc_id").cast("long")).dropna().distinct()
+    sample = listed.orderBy(draw(settings.seed, F.lit("example"), "doc_id")).limit(settings.max_examples)
+    example_ids = sample.toArrow()["doc_id"].to_numpy()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for batch in batches:
-            labelled, wanted = (np.isin(batch["doc_id"].to_numpy(), ids) for ids in (labelled_ids, wanted_ids))
             owner, bucket = _features(batch["text"], settings.buckets)
-            raw, target = (np.bincount(found, minlength=settings.buckets) for found in (bucket, bucket[wanted[owner]]))
-            yield [raw, target, labelled.sum(), wanted.sum()]
+            in_example = np.isin(batch["doc_id"].to_numpy(), example_ids)[owner]
+            yield [np.bincount(found, minlength=settings.buckets) for found in (bucket, bucket[in_example])]
 
-    totals = fold(as_bytes(texts(docs)), count, add_entries, summary_bytes=16 * settings.buckets)
-    if totals is None or not totals[1].any():
-        return ImportanceModel(np.zeros(settings.buckets), 1.0)
-    raw, target, n_labelled, n_wanted = totals
-    expected = raw * (target.sum() / raw.sum())
-    share = n_wanted / n_labelled
-    least_share = share - 3 * math.sqrt(share * (1 - share) / n_labelled)
-    return ImportanceModel(np.log((target + settings.smoothing) / (expected + settings.smoothing)), least_share)
+    counts = fold(as_bytes(texts(docs)), count, add_entries, summary_bytes=16 * settings.buckets)
+    raw, target = counts or np.zeros((2, settings.buckets))
+    expected = raw * (target.sum() / max(raw.sum(), 1))
+    return np.log((target + settings.smoothing) / (expected + settings.smoothing))
 
 
-def importance_weights(docs: DataFrame, model: ImportanceModel) -> DataFrame:
-    """``(doc_id, log_weight)`` per row. A text without words has the log weight 0."""
+def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
+    """``(doc_id, n_grams, log_weight)`` per row. A text without words has the log weight 0."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owner, bucket = _features(batch["text"], len(model.log_ratio))
-            weights = np.bincount(owner, model.log_ratio[bucket], len(batch)).astype(float)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "log_weight": weights})
+            owner, bucket = _features(batch["text"], len(log_ratios))
+            sizes, weights = np.bincount(owner, None, len(batch)), np.bincount(owner, log_ratios[bucket], len(batch))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_grams": sizes, "log_weight": weights.astype(float)})
 
-    return as_bytes(texts(docs)).mapInArrow(weigh, "doc_id long, log_weight double")
+    return as_bytes(texts(docs)).mapInArrow(weigh, "doc_id long, n_grams long, log_weight double")
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 42) -> DataFrame:
@@ -90,33 +76,35 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 42) -> DataFrame:
 
     The noise is a hash of the id, so reruns and retried tasks draw the same sample. Ties go to the smaller id.
     """
-    keyed = weights.select("doc_id", "log_weight", (-F.col("log_weight") - _gumbel(seed)).alias("order"))
-    (cuts,) = quantile_cuts(keyed, ["order"])
-    ranked = number_rows(with_range(keyed, "order", cuts), ["order", "doc_id"], "place")
-    key, rank = -F.col("order"), F.col("place") + 1
-    return ranked.select("doc_id", "log_weight", key.alias("sampling_key"), rank.alias("rank"), (rank <= k).alias("keep"))
+    noise = -F.log(-F.log(F.greatest(uniform(seed, "doc_id"), F.lit(2.0**-54))))
+    keyed = weights.select("doc_id", "log_weight", (F.col("log_weight") + noise).alias("sampling_key"))
+    ordered = keyed.withColumn("order", -F.col("sampling_key"))
+    (cuts,) = quantile_cuts(ordered, ["order"])
+    ranked = number_rows(with_range(ordered, "order", cuts), ["order", "doc_id"], "place")
+    return ranked.select(*keyed.columns, (F.col("place") + 1).alias("rank"), (F.col("place") < k).alias("keep"))
 
 
-def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, settings: Resampling = Resampling()) -> DataFrame:
+def resample(
+    docs: DataFrame, examples: DataFrame, k: int | None = None, settings: Resampling = Resampling()
+) -> DataFrame:
     """``(doc_id, log_weight, sampling_key, rank, keep)`` per id; of rows that share an id, the lowest weight counts.
 
-    By default, ``k`` is the number of documents that the target model explains at least as well as the raw one.
-    It is raised to the wanted share of the labels, less three standard errors, so a clean corpus stays whole.
+    By default, ``k`` is the number of documents that the target model explains as well as the raw one, within the
+    tolerance. That removes about as many documents as are unlike the examples, and none from a clean corpus.
     """
-    model = fit_importance(docs, labels, settings)
-    weights = importance_weights(docs, model).groupBy("doc_id").agg(F.min("log_weight").alias("log_weight"))
-    weights = cut_lineage(weights)
+    weights = importance_weights(docs, fit_log_ratios(docs, examples, settings))
+    lowest = weights.groupBy("doc_id").agg(F.min(F.struct("log_weight", "n_grams")).alias("row"))
+    weights = cut_lineage(lowest.select("doc_id", "row.*"))
     if k is None:
-        total, likely = weights.agg(F.count("*"), F.count_if(F.col("log_weight") >= 0)).first()
-        k = max(likely, math.ceil(model.least_wanted_share * total))
+        k = weights.where(F.col("log_weight") >= -settings.tolerance * F.col("n_grams")).count()
     return gumbel_top_k(weights, k, settings.seed)
 
 
 def keep_resampled(
-    docs: DataFrame, labels: DataFrame, k: int | None = None, settings: Resampling = Resampling()
+    docs: DataFrame, examples: DataFrame, k: int | None = None, settings: Resampling = Resampling()
 ) -> DataFrame:
     """The rows, with all their columns, whose id `resample` keeps."""
-    kept = resample(docs, labels, k, settings).where("keep").select("doc_id")
+    kept = resample(docs, examples, k, settings).where("keep").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(docs["*"])
 
 
@@ -130,8 +118,3 @@ def _features(batch_texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarr
     bigrams = (gram_hashes(unigrams, 2) * (unigrams[:-1] != unigrams[1:]))[starts]
     hashes = np.concatenate([unigrams, bigrams])
     return np.concatenate([words.owner, words.owner[starts]]), (hashes % np.uint64(buckets)).view(np.int64)
-
-
-def _gumbel(seed: int) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / float(1 << 52)
-    return -F.log(-F.log(uniform))

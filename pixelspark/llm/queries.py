@@ -36,15 +36,14 @@ def simhash_groups(spark: SparkSession, data: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def quality_labels(spark: SparkSession, data: str) -> DataFrame:
-    """``(doc_id, wanted)``: wanted are the documents labelled good and not labelled toxic."""
-    wanted = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    return read_table(spark, data, "labels").select("doc_id", wanted.alias("wanted"))
+def good_examples(spark: SparkSession, data: str) -> DataFrame:
+    """The ``doc_id`` of the documents that are labelled good and not labelled toxic."""
+    return read_table(spark, data, "labels").where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
 
 
 def quality_selection(spark: SparkSession, data: str) -> DataFrame:
-    """Each document's importance weight towards the wanted documents, and whether resampling keeps it."""
-    return resample(read_table(spark, data, "documents"), quality_labels(spark, data))
+    """Each document's importance weight towards the good examples, and whether resampling keeps it."""
+    return resample(read_table(spark, data, "documents"), good_examples(spark, data))
 
 
 def personal_data_report(spark: SparkSession, data: str) -> DataFrame:
