@@ -13,7 +13,7 @@ from pixelspark.llm.corpus import read_table
 from pixelspark.llm.decontamination import drop_contaminated
 from pixelspark.llm.mixing import mix_sources
 from pixelspark.llm.quality import keep_resampled
-from pixelspark.llm.queries import quality_labels
+from pixelspark.llm.queries import good_examples
 from pixelspark.llm.secret_scan import redact_secrets
 from pixelspark.llm.simhash import SimHash, drop_near_duplicates
 from pixelspark.sources.results import Results
@@ -21,7 +21,7 @@ from pixelspark.sources.results import Results
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what importance resampling towards the documents labelled good selects."""
-    return keep_resampled(docs, quality_labels(spark, sf_dir))
+    return keep_resampled(docs, good_examples(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
