@@ -1,29 +1,24 @@
 """Squared-error gradient boosting from histograms, with an L1 penalty and a learned side for missing values.
 
-MLlib's boosted trees offer neither of those, nor stopping by patience, and they read the data once per
-level of every tree. Here tasks turn their rows into one histogram per open leaf, a shuffle by leaf adds
-them up and picks the split, and only the splits are collected.
-
-Several trees grow in the same pass, each one level behind the one before, so ``trees + depth`` passes do the
-work of ``trees * depth``. A tree picks its splits against predecessors that are still growing, but gets its
-leaf values from the exact residuals once they are all final. With ``overlap`` 1 this is classic boosting.
+MLlib's boosted trees offer neither of those, nor stopping by patience. Here a tree grows one level per pass: each
+task adds its shards' rows up into one histogram per open leaf, and the tasks' sums are merged in a tree. Their
+size depends on the depth and the features alone. Of two siblings, only the smaller is counted, and the other
+follows from their parent.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from operator import itemgetter
-from typing import NamedTuple
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 
 from pixelspark.models.trees import LEAF, find_leaves, leaves
-from pixelspark.operators.folding import pack, unpack
-from pixelspark.operators.shards import Shards, broadcast_for_pass
+from pixelspark.operators.folding import add_entries
+from pixelspark.operators.shards import Shards
 from pixelspark.operators.splits import SEED
 from pixelspark.operators.vectors import Vectors
 
@@ -32,39 +27,35 @@ log = logging.getLogger(__name__)
 BINS = 32
 MISSING_BIN = BINS
 SKETCH_POINTS = 256
-LEAVES_PER_ROW = 16
 SETTLE_EVERY = 20
 
-# In a pass, sums are keyed by tree and part. These keys stand for the errors so far and for a tree's leaf totals.
-ERRORS = TOTALS = -1
+# A split must lower the summed squared error by more than this.
+LEAST_GAIN = 1e-6
+
+# Residuals are summed as multiples of this. Such sums are exact, so the order of the tasks cannot tip a tie.
+RESOLUTION = 2.0**-30
 
 
 @dataclass(frozen=True)
 class Boosting:
     """Settings of the boosted trees.
 
-    The penalty ``l1`` acts on summed residuals. Its default suits millions of pixels and would stop fewer from
-    splitting at all, so `for_rows` limits it to ``l1_per_row`` times their number.
+    The penalty ``l1`` acts on a leaf's summed residual. Raise it, up to about 100, for millions of pixels.
     """
 
     max_trees: int = 1000
     max_depth: int = 12
     learning_rate: float = 0.1
-    l1: float = 100
-    l1_per_row: float = 2.5e-4
+    l1: float = 15
     l2: float = 1.0
     feature_share: float = 0.8
     patience: int = 10
-    overlap: int = 12
     seed: int = SEED
 
     @property
     def name(self) -> str:
         return f"{self.max_depth}_{self.learning_rate:g}_{self.l1:g}_{self.feature_share:g}"
 
-    def for_rows(self, n_rows: int) -> Boosting:
-        return replace(self, l1=min(self.l1, self.l1_per_row * n_rows))
-
     def shrunk(self, residual: np.ndarray) -> np.ndarray:
         return np.sign(residual) * np.maximum(np.abs(residual) - self.l1, 0)
 
@@ -80,14 +71,6 @@ class Boosting:
         return np.sort(chosen[: max(1, int(self.feature_share * width))])
 
 
-class Growing(NamedTuple):
-    """An unfinished tree, with the leaves at its current ``depth`` that may still be split."""
-
-    tree: np.ndarray
-    open_leaves: list[int]
-    depth: int
-
-
 def bin_edges(features: Vectors) -> np.ndarray:
     """Per feature, ``BINS - 1`` ascending thresholds near its quantiles, from a mergeable sketch of all rows."""
     shares = (np.arange(SKETCH_POINTS) + 0.5) / SKETCH_POINTS
@@ -128,33 +111,51 @@ def boost(shards: Shards, edges: np.ndarray, base: float, settings: Boosting) ->
 
     Returns the trees, with real thresholds and ``base`` added to the first, and ``(tree, train rmse, val rmse)``.
     """
-    final, growing, history = [], {}, []
-    settled = best = 0
-    while len(history) < settings.max_trees and len(history) - 1 - best < settings.patience:
-        started = len(final) + len(growing)
-        if started < settings.max_trees and len(growing) < settings.overlap:
-            growing[started] = Growing(leaves(1), [0], 0)
-
-        totals, splits = _measure(shards, final[settled:], growing, settings)
-        if len(history) < len(final):
-            errors = totals.get(ERRORS, np.zeros((2, 2)))
+    final, history, settled = [], [], 0
+    while True:
+        features = settings.features_of(len(final), shards.width)
+        measure = partial(_measure, shards, final[settled:], features)
+        errors, root = measure(leaves(1), [0])
+        if final:
             history.append((len(history), *(math.sqrt(total / n) if n else None for n, total in errors.T)))
-            best = int(np.argmin([val or train or 0 for _, train, val in history]))
             log.info("tree %d: train rmse %s, validation rmse %s", *history[-1])
-
-        for number, state in growing.items():
-            growing[number] = _grow(state, totals.get(number, np.zeros((2, 1))), splits.get(number, []), settings)
-        if growing and not growing[len(final)].open_leaves:
-            final.append(growing.pop(len(final)).tree)
+            best = int(np.argmin([val or train or 0 for _, train, val in history]))
+            if len(final) >= settings.max_trees or len(final) - 1 - best >= settings.patience:
+                break
+        final.append(_grow(root, measure, features, settings))
         if len(final) - settled >= SETTLE_EVERY:
-            shards.update(lambda records, trees=final[settled:]: _settle(records, trees))
+            shards.update(partial(_settle, trees=final[settled:]))
             settled = len(final)
 
-    trees = [_with_thresholds(tree, edges) for tree in final[: len(history)]]
+    trees = [_with_thresholds(tree, edges) for tree in final]
     trees[0]["value"] += base
     return trees, history
 
 
+def _grow(histograms: np.ndarray, measure: Callable, features: np.ndarray, settings: Boosting) -> np.ndarray:
+    """One tree, level by level from the histogram of its root, until no split gains or the depth is reached."""
+    tree, open_leaves = leaves(1), [0]
+    tree["value"] = settings.leaf_value(histograms[0, :, 0].sum(axis=1))
+    for depth in range(1, settings.max_depth + 1):
+        parents, smaller, larger = [], [], []
+        for leaf, histogram in zip(open_leaves, histograms):
+            if split := _best_split(histogram, settings):
+                feature, threshold, missing_below, *sides = split
+                below, other = children = len(tree), len(tree) + 1
+                tree = np.concatenate([tree, leaves(2)])
+                tree[leaf] = features[feature], threshold, below, other, below if missing_below else other, 0
+                tree["value"][below:] = [settings.leaf_value(sums) for sums in sides]
+                small, large = children if sides[0][0] <= sides[1][0] else children[::-1]
+                parents.append(histogram)
+                smaller.append(small)
+                larger.append(large)
+        if not parents or depth == settings.max_depth:
+            break
+        _, counted = measure(tree, smaller)
+        open_leaves, histograms = smaller + larger, np.concatenate([counted, parents - counted])
+    return tree
+
+
 def _residuals(records: np.ndarray, trees: list[np.ndarray]) -> np.ndarray:
     bins = np.ascontiguousarray(records["x"])
     return records["residual"] - sum(tree["value"][find_leaves(tree, bins, MISSING_BIN)] for tree in trees)
@@ -167,96 +168,45 @@ def _settle(records: np.ndarray, trees: list[np.ndarray]) -> np.ndarray:
     return updated
 
 
-def _measure(shards: Shards, final: list, growing: dict[int, Growing], settings: Boosting) -> tuple[dict, dict]:
-    """One pass. By tree: the ``(rows, summed residual)`` of its nodes, and the best splits of its open leaves."""
-    width = shards.width
-    state = final, {number: (tree, open_leaves) for number, (tree, open_leaves, _) in growing.items()}
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged = {}
-        for batch in batches:
-            for key, sums in zip(zip(batch["tree"].to_pylist(), batch["part"].to_pylist()), unpack(batch["summary"])):
-                merged[key] = merged.get(key, 0) + sums
-        for (tree, part), found in merged.items():
-            if part != TOTALS:
-                _, open_leaves = shared.value[1][tree]
-                found = _best_splits(found, open_leaves[part:], settings.features_of(tree, width), settings)
-            yield pa.record_batch({"summary": pack([(tree, part, found)])})
-
-    totals, splits = {}, {}
-    with broadcast_for_pass(shards.spark, state) as shared:
-        sums = shards.flat_map(
-            lambda records: _shard_sums(records, *shared.value, settings), "tree bigint, part bigint, summary binary"
-        )
-        decided = sums.repartition(shards.count, "tree", "part").mapInArrow(decide, "summary binary")
-        for tree, part, found in unpack(decided.toArrow()["summary"]):
-            if part == TOTALS:
-                totals[tree] = found
-            else:
-                splits.setdefault(tree, []).extend(found)
-    return totals, splits
-
-
-def _shard_sums(records: np.ndarray, final: list, growing: dict, settings: Boosting) -> Iterator[pa.RecordBatch]:
-    """One shard's errors, node totals and histograms. A histogram's ``part`` is the index of its first open leaf."""
-
-    def row(tree: int, part: int, sums: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"tree": [tree], "part": [part], "summary": pack([sums])})
-
-    residual, is_val = _residuals(records, final), records["is_val"]
-    yield row(ERRORS, TOTALS, _count_and_sum(is_val, residual**2, 2))
-
-    bins, residual = records["x"][~is_val], residual[~is_val]
-    columns = np.ascontiguousarray(bins.T)
-    for number, (tree, open_leaves) in growing.items():
-        reached = find_leaves(tree, bins, MISSING_BIN)
-        yield row(number, TOTALS, _count_and_sum(reached, residual, len(tree)))
-        if open_leaves:
-            rows = np.flatnonzero(np.isin(reached, open_leaves))
-            offset, weights = np.searchsorted(open_leaves, reached[rows]) * (BINS + 1), residual[rows]
-            by_feature = [
-                _count_and_sum(offset + columns[feature].take(rows), weights, len(open_leaves) * (BINS + 1))
-                for feature in settings.features_of(number, bins.shape[1])
-            ]
-            histograms = np.reshape(by_feature, (len(by_feature), 2, len(open_leaves), BINS + 1)).transpose(1, 2, 0, 3)
-            for part in range(0, len(open_leaves), LEAVES_PER_ROW):
-                yield row(number, part, np.ascontiguousarray(histograms[:, part : part + LEAVES_PER_ROW]))
-        residual = residual - tree["value"][reached]
+def _measure(shards: Shards, earlier: list, features: np.ndarray, tree: np.ndarray, chosen: list[int]) -> list:
+    """One pass: ``(rows, squared error)`` by split after the ``earlier`` trees, and the chosen leaves' histograms.
+
+    Those are ``(leaves, rows or summed residual, features, bins)``, over training rows only.
+    """
+    shape = len(chosen), 2, len(features), BINS + 1
+    sums = shards.fold(_shard_sums, add_entries, (earlier, features, tree, chosen), 8 * math.prod(shape))
+    return sums or [np.zeros((2, 2)), np.zeros(shape)]
+
+
+def _shard_sums(records: np.ndarray, state: tuple) -> list[np.ndarray]:
+    earlier, features, tree, chosen = state
+    residual, is_val = np.round(_residuals(records, earlier) / RESOLUTION) * RESOLUTION, records["is_val"]
+    reached = find_leaves(tree, np.ascontiguousarray(records["x"]), MISSING_BIN)
+    rows = np.flatnonzero(np.isin(reached, chosen) & ~is_val)
+    offset, weights = np.searchsorted(chosen, reached[rows]) * (BINS + 1), residual[rows]
+    columns = records["x"][rows].T[features]
+    by_feature = [_count_and_sum(offset + bins, weights, len(chosen) * (BINS + 1)) for bins in columns]
+    histograms = np.reshape(by_feature, (len(features), 2, len(chosen), BINS + 1)).transpose(2, 1, 0, 3)
+    return [_count_and_sum(is_val, residual**2, 2), histograms]
 
 
 def _count_and_sum(slots: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.array([np.bincount(slots, minlength=size), np.bincount(slots, values, size)], np.float64)
 
 
-def _best_splits(
-    histograms: np.ndarray, open_leaves: list[int], features: np.ndarray, settings: Boosting
-) -> list[tuple]:
-    """``(leaf, feature, threshold, missing below, sums below, other sums)`` for each leaf that gains from a split.
+def _best_split(histogram: np.ndarray, settings: Boosting) -> tuple | None:
+    """``(feature, threshold, missing below, sums below, other sums)``, or None if the leaf gains from no split.
 
-    ``histograms`` is ``(2, leaves, features, bins)``. Every threshold is tried with the missing rows on either side.
+    Every threshold is tried with the missing rows on either side.
     """
-    found = []
-    for leaf, histogram in zip(open_leaves, histograms.swapaxes(0, 1)):
-        sums, present = histogram[:, 0].sum(axis=1), histogram[:, :, : BINS - 1].cumsum(axis=2)
-        below = np.stack([present, present + histogram[:, :, MISSING_BIN:]], axis=1)
-        other = sums[:, None, None, None] - below
-        gains = np.where((below[0] > 0) & (other[0] > 0), settings.merit(below) + settings.merit(other), 0)
-        best = missing_below, feature, last_bin = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[best] > settings.merit(sums) + 1e-12:
-            found.append((leaf, features[feature], last_bin + 1, missing_below, below[:, *best], other[:, *best]))
-    return found
-
-
-def _grow(state: Growing, totals: np.ndarray, splits: list[tuple], settings: Boosting) -> Growing:
-    """Renew the tree's leaf values and apply the splits."""
-    tree, first_child = np.concatenate([state.tree, leaves(2 * len(splits))]), len(state.tree)
-    tree["value"][:first_child] = [settings.leaf_value(sums) for sums in totals.T]
-    for number, (leaf, feature, threshold, missing_below, *sides) in enumerate(sorted(splits, key=itemgetter(0))):
-        below, other = first_child + 2 * number, first_child + 2 * number + 1
-        tree[leaf] = feature, threshold, below, other, below if missing_below else other, 0
-        tree["value"][[below, other]] = [settings.leaf_value(sums) for sums in sides]
-    may_split = state.depth + 1 < settings.max_depth
-    return Growing(tree, list(range(first_child, len(tree))) if may_split else [], state.depth + 1)
+    sums, present = histogram[:, 0].sum(axis=1), histogram[:, :, : BINS - 1].cumsum(axis=2)
+    below = np.stack([present, present + histogram[:, :, MISSING_BIN:]], axis=1)
+    other = sums[:, None, None, None] - below
+    gains = np.where((below[0] > 0) & (other[0] > 0), settings.merit(below) + settings.merit(other), 0)
+    best = missing_below, feature, last_bin = np.unravel_index(gains.argmax(), gains.shape)
+    if gains[best] <= settings.merit(sums) + LEAST_GAIN:
+        return None
+    return feature, last_bin + 1, missing_below, below[:, *best], other[:, *best]
 
 
 def _with_thresholds(tree: np.ndarray, edges: np.ndarray) -> np.ndarray:

@@ -14,12 +14,12 @@ SMALLEST_RATE_CUT = 1e-8
 class Schedule:
     """How long and how fast a network is trained.
 
-    Large data needs few epochs, as each holds many updates. ``max_updates`` therefore also ends training, after
-    the epoch by which a task has made that many, though never before the second.
+    The rows are dealt to ``tasks`` tasks, whose weights are averaged after each epoch: to fewer if that would leave
+    a task short of batches, and to more if it would overfill one. The size of the cluster plays no part.
     """
 
-    epochs: int = 1000
-    max_updates: float = math.inf
+    epochs: int = 300
+    tasks: int = 8
     batch_size: int = 2048
     learning_rate: float = 0.1
     weight_decay: float = 0.0001

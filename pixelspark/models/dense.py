@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pixelspark.functions.matrices import chunks
 from pixelspark.models.layers import Layer, Weights, chain, dense, dense_pair, relu, relu_with_dropout
 from pixelspark.models.objectives import Huber
-from pixelspark.models.training import EpochSums, Fit, Sample, Trainer, evaluate, gradient_sums
+from pixelspark.models.training import EpochSums, Fit, Sample, State, Trainer, add_epochs, evaluate, gradient_sums
 from pixelspark.models.weights import checked_bytes
 from pixelspark.operators.folding import add_entries
 from pixelspark.operators.shards import Shards
@@ -106,17 +106,17 @@ def train_dense(shards: Shards, shape: DenseShape, trainer: Trainer, seed: int)
     output_bias = target_sum / n_rows if n_rows and isinstance(trainer.objective, Huber) else 0.0
 
     def run_shard(records: np.ndarray, shared: tuple) -> EpochSums:
-        weights, epoch, rate = shared
+        state, epoch, rate = shared
         held_out = _samples(records[records["is_val"]])
-        validation = evaluate(dense_network(len(units)), trainer.objective, weights, held_out)
+        validation = evaluate(dense_network(len(units)), trainer.objective, state.weights, held_out)
         random = np.random.default_rng([seed, epoch, int(records["pixel_id"][0]) % 2**63])
         order = random.permutation(np.flatnonzero(~records["is_val"]))
         batches = np.array_split(order, max(1, len(order) // schedule.batch_size)) if rate and len(order) else []
         network = dense_network(len(units), shape.dropout, random)
-        return [validation, *trainer.local_epoch(network, weights, rate, (_samples(records[rows]) for rows in batches))]
+        return [validation, *trainer.local_epoch(network, state, rate, (_samples(records[rows]) for rows in batches))]
 
     start = initial_weights(shards.width, units, gain, output_bias, seed)
-    return trainer.fit(start, lambda *shared: shards.fold(run_shard, add_entries, shared, checked_bytes(start)))
+    return trainer.fit(start, lambda *shared: shards.fold(run_shard, add_epochs, shared, checked_bytes(start)))
 
 
 def _profile(records: np.ndarray, _: None) -> list[float]:
@@ -136,14 +136,13 @@ def descend(shards: Shards, weights: Weights, trainer: Trainer) -> Iterator[tupl
 
     The gradient is summed over all shards, so the path does not depend on how the rows are spread.
     """
-    network, objective, optimiser = dense_network(len(weights) // 2), trainer.objective, trainer.optimiser()
+    network, objective, state = dense_network(len(weights) // 2), trainer.objective, State(weights)
 
     def shard_gradient(records: np.ndarray, current: Weights) -> list[np.ndarray]:
         tally, sums = gradient_sums(network, objective, current, _samples(records))
         return [tally, *sums]
 
-    while total := shards.fold(shard_gradient, add_entries, weights, checked_bytes(weights)):
+    while total := shards.fold(shard_gradient, add_entries, state.weights, checked_bytes(weights)):
         tally, *sums = total
-        yield weights, tally
-        gradients = trainer.mean_gradients(weights, sums, tally[0])
-        weights = optimiser.step(weights, gradients, trainer.schedule.learning_rate)
+        yield state.weights, tally
+        state = trainer.step(state, sums, tally[0], trainer.schedule.learning_rate)

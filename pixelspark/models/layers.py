@@ -48,23 +48,6 @@ def beside_input(layer: Layer) -> Layer:
     return forward
 
 
-def added(branch: Layer, shortcut: Layer) -> Layer:
-    """A residual connection: the sum of two layers on the same input."""
-
-    def forward(weights, inputs):
-        (one, one_back), (other, other_back) = branch(weights, inputs), shortcut(weights, inputs)
-        return one + other, lambda slope, gradients: one_back(slope, gradients) + other_back(slope, gradients)
-
-    return forward
-
-
-def normalise(_, inputs):
-    """Scale each cell's channels to a root mean square near 1. Cells far smaller than that stay small."""
-    size = np.sqrt((inputs * inputs).mean(axis=-1, keepdims=True) + 0.01)
-    outputs = inputs / size
-    return outputs, lambda slope, _: (slope - outputs * (slope * outputs).mean(axis=-1, keepdims=True)) / size
-
-
 def relu(_, inputs):
     return np.maximum(inputs, 0), lambda slope, _: slope * (inputs > 0)
 
@@ -116,19 +99,15 @@ def dense_pair(number: int) -> Layer:
     return forward
 
 
-def convolution(number: int, stride: int = 1) -> Layer:
+def convolution(number: int) -> Layer:
     """Layer ``number`` with an odd kernel ``(side, side, channels, units)``; input beyond the image is 0."""
 
     def forward(weights, image):
         kernel, bias = weights[2 * number : 2 * number + 2]
         (height, width, channels), margin = image.shape, len(kernel) // 2
         padded = np.pad(image, ((margin, margin), (margin, margin), (0, 0)))
-        taps = {
-            (i, j): np.s_[i : i + height : stride, j : j + width : stride]
-            for i, j in product(range(len(kernel)), repeat=2)
-        }
-        shape = image[::stride, ::stride].shape[:2]
-        outputs = np.tile(bias, (shape[0] * shape[1], 1))
+        taps = {(i, j): np.s_[i : i + height, j : j + width] for i, j in product(range(len(kernel)), repeat=2)}
+        outputs = np.tile(bias, (height * width, 1))
         for tap, seen in taps.items():
             outputs += padded[seen].reshape(-1, channels) @ kernel[tap]
 
@@ -137,11 +116,11 @@ def convolution(number: int, stride: int = 1) -> Layer:
             at_kernel, at_image = np.empty_like(kernel), np.zeros_like(padded)
             for tap, seen in taps.items():
                 at_kernel[tap] = padded[seen].reshape(-1, channels).T @ slope
-                at_image[seen] += (slope @ kernel[tap].T).reshape(*shape, channels)
+                at_image[seen] += (slope @ kernel[tap].T).reshape(image.shape)
             gradients[2 * number : 2 * number + 2] = at_kernel, slope.sum(axis=0)
             return at_image[margin : margin + height, margin : margin + width]
 
-        return outputs.reshape(*shape, len(bias)), backward
+        return outputs.reshape(height, width, len(bias)), backward
 
     return forward
 
@@ -160,12 +139,6 @@ def max_pool(_, image):
     return pooled, backward
 
 
-def repeat_cells(_, image):
-    """Turn each cell into a 2 by 2 block of itself."""
-    blocks = (image.shape[0], 2, image.shape[1], 2, image.shape[2])
-    return image.repeat(2, axis=0).repeat(2, axis=1), lambda slope, _: slope.reshape(blocks).sum(axis=(1, 3))
-
-
 def up_convolution(number: int) -> Layer:
     """Layer ``number`` with a kernel ``(2, 2, channels, units)`` that turns each cell into four."""
 

@@ -2,15 +2,16 @@
 
 A job per mini-batch would spend a cluster's time on scheduling. Instead every task takes mini-batch steps on
 its own random share of the data, and the tasks' weights are averaged after each epoch, weighted by their
-rows (iterative parameter mixing: McDonald, Hall and Mann, 2010). Only weights pass from one epoch to
-the next, and Adam's averages start afresh. Tasks thus keep no state, and any of them can be run again.
+rows (iterative parameter mixing: McDonald, Hall and Mann, 2010). The optimiser's memory is averaged and
+handed on with the weights. Tasks thus keep no state, and any of them can be run again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -28,6 +29,11 @@ ADAM_EPSILON = 1e-8
 EpochSums = list[np.ndarray]
 
 
+def add_epochs(first: EpochSums, second: EpochSums) -> EpochSums:
+    """Add the sums of two tasks. One that had nothing to train on gives only its tallies."""
+    return [one + other for one, other in zip_longest(first, second, fillvalue=0)]
+
+
 class Sample(NamedTuple):
     """Rows or an image, and the targets of the outputs at index ``at``."""
 
@@ -58,28 +64,27 @@ def gradient_sums(
     return tally, total
 
 
-class GradientDescent:
-    def step(self, weights: Weights, gradients: Weights, rate: float) -> Weights:
-        return [part - rate * gradient for part, gradient in zip(weights, gradients)]
+class State(NamedTuple):
+    """All that passes from one step to the next: the weights, and what the optimiser remembers."""
+
+    weights: Weights
+    memory: Sequence[np.ndarray] = ()
 
 
-class Adam:
-    """Steps along the moving average of the gradient, divided by the root of that of its square."""
+def gradient_descent(state: State, gradients: Weights, rate: float) -> State:
+    return State([part - rate * gradient for part, gradient in zip(state.weights, gradients)])
 
-    def __init__(self) -> None:
-        self._steps = 0
-        self._averages: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def step(self, weights: Weights, gradients: Weights, rate: float) -> Weights:
-        self._steps += 1
-        self._averages = self._averages or [(np.zeros_like(part), np.zeros_like(part)) for part in weights]
-        mean_share, square_share = ((1 - decay) / (1 - decay**self._steps) for decay in ADAM_DECAYS)
-        moved = []
-        for part, gradient, (mean, square) in zip(weights, gradients, self._averages):
-            mean += mean_share * (gradient - mean)
-            square += square_share * (gradient * gradient - square)
-            moved.append(part - rate * mean / (np.sqrt(square) + ADAM_EPSILON))
-        return moved
+def adam(state: State, gradients: Weights, rate: float) -> State:
+    """A step along the moving average of the gradient, divided by the root of that of its square."""
+    steps, *averages = state.memory or [0.0] * (1 + 2 * len(gradients))
+    mean_share, square_share = ((1 - decay) / (1 - decay ** (steps + 1)) for decay in ADAM_DECAYS)
+    weights, memory = [], [steps + 1]
+    for part, gradient, mean, square in zip(state.weights, gradients, averages[::2], averages[1::2]):
+        mean, square = mean + mean_share * (gradient - mean), square + square_share * (gradient * gradient - square)
+        weights.append(part - rate * mean / (np.sqrt(square) + ADAM_EPSILON))
+        memory += [mean, square]
+    return State(weights, memory)
 
 
 class Epoch(NamedTuple):
@@ -106,42 +111,40 @@ class Trainer:
     """An objective, an optimiser and a schedule: the task's side of an epoch, and the loop around the epochs."""
 
     objective: Objective
-    optimiser: type[GradientDescent | Adam]
+    optimiser: Callable[[State, Weights, float], State]
     schedule: Schedule
 
-    def mean_gradients(self, weights: Weights, sums: Weights, n_rows: float) -> Weights:
-        """The gradient of the mean loss plus the weight decay."""
-        return [total / float(n_rows) + self.schedule.weight_decay * part for total, part in zip(sums, weights)]
+    def step(self, state: State, sums: Weights, n_rows: float, rate: float) -> State:
+        """One update from summed gradients: along the gradient of the mean loss plus the weight decay."""
+        decay = self.schedule.weight_decay
+        gradients = [total / float(n_rows) + decay * part for total, part in zip(sums, state.weights)]
+        return self.optimiser(state, gradients, rate)
 
-    def local_epoch(
-        self, network: Layer, weights: Weights, rate: float, batches: Iterable[Iterable[Sample]]
-    ) -> EpochSums:
-        """Step through one task's batches. Returns their tally, then the steps and the weights times the rows."""
-        optimiser, tally, steps = self.optimiser(), np.zeros(TALLY_SIZE), 0
+    def local_epoch(self, network: Layer, state: State, rate: float, batches: Iterable[Iterable[Sample]]) -> EpochSums:
+        """Step through one task's batches. Returns their tally, then the parts of the state times the rows."""
+        tally = np.zeros(TALLY_SIZE)
         for batch in batches:
-            seen, sums = gradient_sums(network, self.objective, weights, batch)
-            weights = optimiser.step(weights, self.mean_gradients(weights, sums, seen[0]), rate)
-            tally, steps = tally + seen, steps + 1
-        return [tally, *(part * float(tally[0]) if tally[0] else 0 for part in (steps, *weights))]
+            seen, sums = gradient_sums(network, self.objective, state.weights, batch)
+            state, tally = self.step(state, sums, seen[0], rate), tally + seen
+        return [tally, *(part * float(tally[0]) for part in (*state.weights, *state.memory) if tally[0])]
 
-    def fit(self, weights: Weights, run_pass: Callable[[Weights, int, float | None], EpochSums | None]) -> Fit:
-        """Train until the schedule ends or early stopping fires.
+    def fit(self, weights: Weights, run_pass: Callable[[State, int, float | None], EpochSums | None]) -> Fit:
+        """Train until early stopping fires or the schedule ends.
 
-        ``run_pass(weights, epoch, rate)`` is one Spark job. It returns the validation tally of ``weights`` followed
-        by the summed `local_epoch` results, and only validates if ``rate`` is None. One job thus validates an
-        epoch and trains the next; it is repeated in the rare case that this validation lowers the rate.
+        ``run_pass(state, epoch, rate)`` is one Spark job. It returns the validation tally of the weights followed by
+        the `local_epoch` results, merged by `add_epochs`, and only validates if ``rate`` is None. One job thus
+        validates an epoch and trains the next; it is repeated in the rare case that this validation lowers the rate.
         """
         stopping, plateau = EarlyStopping(self.schedule), Plateau(self.schedule)
-        history, best, updates = [], None, 0
-        sums = run_pass(weights, 0, plateau.rate)
+        history, best = [], None
+        sums = run_pass(State(weights), 0, plateau.rate)
         for epoch in range(self.schedule.epochs):
             if sums is None or not sums[1][0]:
                 break
-            _, trained, steps, *weighted = sums
-            mixed, rate = [part / float(trained[0]) for part in weighted], plateau.rate
-            updates += steps / trained[0]
-            is_last = epoch + 1 == self.schedule.epochs or (epoch > 0 and updates >= self.schedule.max_updates)
-            sums = run_pass(mixed, epoch + 1, None if is_last else rate) or [np.zeros(TALLY_SIZE)]
+            _, trained, *weighted = sums
+            parts, rate = [part / float(trained[0]) for part in weighted], plateau.rate
+            mixed, is_last = State(parts[: len(weights)], parts[len(weights) :]), epoch + 1 == self.schedule.epochs
+            sums = run_pass(mixed, epoch + 1, None if is_last else rate)
 
             latest = Epoch(epoch, rate, *measures(self.objective, trained), *measures(self.objective, sums[0]))
             history.append(latest)
@@ -150,7 +153,7 @@ class Trainer:
             watched = latest.train_loss if latest.val_loss is None else latest.val_loss
             stopping.observe(epoch, watched)
             if epoch in (0, stopping.best_epoch):
-                weights, best = mixed, latest
+                weights, best = mixed.weights, latest
             if is_last or stopping.stop_epoch is not None:
                 break
             if plateau.observe(watched):

@@ -1,58 +1,91 @@
 """Rows laid out for algorithms that pass over them many times.
 
 The rows are shuffled once by a hash of ``pixel_id``, so each shard is an even, repeatable mix of all slides
-whatever their sizes. A shard is cached as one binary value that numpy reads without conversion. Behind the
-cache lies a checkpoint in the shared folder, from which Spark reloads the shards of a lost executor.
+whatever their sizes. A shard is cached as one numpy array. Behind the cache lies a checkpoint in the shared folder,
+from which Spark reloads the shards of a lost executor.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from itertools import chain
-from typing import Any
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD, StorageLevel
 from pyspark.sql.types import BinaryType
 
-from pixelspark.operators.folding import Merge, Summary, fold
+from pixelspark.operators.folding import COLLECT_BYTES, FAN_IN, Merge, Summary, merge_all
 from pixelspark.operators.vectors import Vectors
-from pixelspark.session import cores, cut_lineage
+from pixelspark.session import cut_lineage
 
 SHARD_BYTES = 32 << 20
 FIELD_TYPES = {"bigint": np.int64, "int": np.int32, "double": np.float64, "boolean": np.bool_}
 
 
-@contextmanager
-def broadcast_for_pass(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
-    """Share the current state of a model with the executors for one pass."""
-    shared = spark.sparkContext.broadcast(value)
-    try:
-        yield shared
-    finally:
-        shared.destroy()
+class CachedBlocks:
+    """Blocks of training data, at most one per partition, for a ``with`` block that frees their cache.
+
+    They are an RDD because training makes hundreds of short passes, each of which would take twice as long if it
+    had to be planned as a query.
+    """
+
+    def __init__(self, blocks: RDD):
+        self.blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.blocks.unpersist()
+
+    def fold(
+        self, summarise: Callable[[Any, Any], Summary], merge: Merge, state: Any = None, summary_bytes: int = 1
+    ) -> Summary | None:
+        """One pass: merge ``summarise(block, state)`` over all blocks; None if there are none.
+
+        Each core merges the summaries of all its blocks first, so what is shuffled does not grow with the data.
+        """
+
+        def combine(*summaries: Summary | None) -> Summary | None:
+            return merge_all((summary for summary in summaries if summary is not None), merge)
+
+        def take_in(total: Summary | None, block: Any) -> Summary:
+            return combine(total, summarise(block, shared.value))
+
+        context, blocks = self.blocks.context, self.blocks
+        if blocks.getNumPartitions() > context.defaultParallelism:
+            blocks = blocks.coalesce(context.defaultParallelism)
+        fan_in = max(2, min(FAN_IN, COLLECT_BYTES // summary_bytes))
+        levels = max(1, math.ceil(math.log(max(blocks.getNumPartitions(), 1), fan_in)))
+        shared = context.broadcast(state)
+        try:
+            return blocks.treeAggregate(None, take_in, combine, levels)
+        finally:
+            shared.destroy()
+
+    def update(self, function: Callable[[Any], Any]) -> None:
+        """Replace every block by ``function`` of it, with a new checkpoint so that the lineage does not grow."""
+        previous, self.blocks = self.blocks, self.blocks.map(function).persist(StorageLevel.MEMORY_AND_DISK)
+        self.blocks.checkpoint()
+        self.blocks.count()
+        previous.unpersist()
 
 
-class Shards:
-    """Cached record arrays with the carried columns of some `Vectors` and the vector itself as field ``x``.
+class Shards(CachedBlocks):
+    """Record arrays with the carried columns of some `Vectors` and the vector itself as field ``x``.
 
-    Use it in a ``with`` block, which frees the cache. Shards are as many as keep all cores busy, provided
-    each gets ``min_rows``, and always enough to keep each near `SHARD_BYTES` or below.
+    There are ``spread`` shards, provided each gets ``min_rows``, and always enough to keep each near `SHARD_BYTES`
+    or below. Which rows share a shard thus depends on the data alone, and not on the cluster.
     """
 
-    def __init__(self, vectors: Vectors, n_rows: int, dtype: type, min_rows: int = 4096):
+    def __init__(self, vectors: Vectors, n_rows: int, dtype: type, min_rows: int = 4096, spread: int = 8):
         names = [field.name for field in vectors.carried]
         fields = [(field.name, FIELD_TYPES[field.dataType.simpleString()]) for field in vectors.carried]
-        record = self.record = np.dtype([*fields, ("x", dtype, (vectors.width,))], align=True)
-        self.spark = vectors.rows.sparkSession
+        record = np.dtype([*fields, ("x", dtype, (vectors.width,))], align=True)
         self.width = vectors.width
-        self.count = max(
-            1, min(cores(self.spark), n_rows // min_rows), math.ceil(n_rows * record.itemsize / SHARD_BYTES)
-        )
+        count = max(1, min(spread, n_rows // min_rows), math.ceil(n_rows * record.itemsize / SHARD_BYTES))
 
         def encode(batch: pa.RecordBatch, matrix: np.ndarray) -> pa.Array:
             records = np.zeros(len(matrix), record)
@@ -67,45 +100,6 @@ class Shards:
             if shard:
                 yield pa.record_batch({"shard": [shard]})
 
-        mixed = vectors.to_column("record", BinaryType(), encode, record.itemsize).repartition(self.count, "pixel_id")
+        mixed = vectors.to_column("record", BinaryType(), encode, record.itemsize).repartition(count, "pixel_id")
         packed = mixed.sortWithinPartitions("pixel_id").select("record").mapInArrow(concatenate, "shard binary")
-        self._frame = cut_lineage(packed).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def __enter__(self) -> Shards:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._frame.unpersist()
-
-    def fold(
-        self, summarise: Callable[[np.ndarray, Any], Summary], merge: Merge, state: Any = None, summary_bytes: int = 1
-    ) -> Summary | None:
-        """One pass: merge ``summarise(records, state)`` over all shards."""
-        read = self._reader()
-        with broadcast_for_pass(self.spark, state) as shared:
-            return fold(
-                self._frame,
-                lambda batches: (summarise(records, shared.value) for records in read(batches)),
-                merge,
-                self.count,
-                summary_bytes,
-            )
-
-    def flat_map(self, function: Callable[[np.ndarray], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-        """The rows that ``function`` yields for each shard."""
-        read = self._reader()
-        return self._frame.mapInArrow(lambda batches: chain.from_iterable(map(function, read(batches))), schema)
-
-    def update(self, function: Callable[[np.ndarray], np.ndarray]) -> None:
-        """Replace every shard by ``function`` of it, without letting the lineage grow."""
-        changed = self.flat_map(lambda shard: [pa.record_batch({"shard": [function(shard).tobytes()]})], "shard binary")
-        previous, self._frame = self._frame, cut_lineage(changed).persist(StorageLevel.MEMORY_AND_DISK)
-        previous.unpersist()
-
-    def _reader(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]:
-        record = self.record
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            return (np.frombuffer(shard.as_buffer(), record) for batch in batches for shard in batch["shard"])
-
-        return read
+        super().__init__(cut_lineage(packed).rdd.map(lambda row: np.frombuffer(row.shard, record)))

@@ -5,26 +5,28 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from pixelspark.models.reduction import Reduction, Unmixing, check_method
-from pixelspark.operators.channels import zero_channels
-from pixelspark.operators.scaling import scale_by_slide
+from pixelspark.operators.lookup import drop_listed
+from pixelspark.operators.scaling import fit_slide_scalers, scale_by_slide
 from pixelspark.operators.vectors import Vectors
-from pixelspark.sources.fitted import ReductionCache, ScalerStore, fingerprint, load_record, save_record
+from pixelspark.sources.fitted import ReductionCache, fingerprint, load_record, save_record
 from pixelspark.sources.results import Results
+from pixelspark.sources.tables import SCHEMAS
+
+# What `Preparation.fit` may save beside a model.
+SAVED_PARTS = ("scalers", "reduction", "unmixing")
 
 
 @dataclass(frozen=True)
 class Preparation:
     """Which steps are on. Rows with an entry that is not finite after scaling and logarithm are always dropped.
 
-    ``zeroed_channels`` are set to 0, even where missing. Unlike removing them, this keeps the width.
-
-    Slide scalers and fitted reductions are kept in the ``study`` folder, for all runs to reuse. The reduction
-    that a ``model`` was trained with is also saved beside its weights, for scoring.
+    Fitted scalers and reductions are kept in the ``study`` folder under a fingerprint of their data, for all runs
+    on that data to reuse. Those that a ``model`` was trained with are also saved beside its weights, for scoring.
     """
 
-    zeroed_channels: tuple[int, ...] = ()
     scale: bool = False
     log: bool = False
     components: int | None = None
@@ -40,13 +42,19 @@ class Preparation:
     def name(self) -> str:
         return f"{self.components}_{self.method}" + ("_ica" if self.ica else "")
 
-    def fit(self, vectors: Vectors, study: Results, model: Results) -> Vectors:
-        """Prepare training vectors, fitting whatever the study does not hold yet."""
-        vectors = self._normalise(vectors, study)
+    def fit(self, vectors: Vectors, study: Results, model: Results, scalers: DataFrame | None = None) -> Vectors:
+        """Prepare training vectors, fitting whatever is neither given as ``scalers`` nor held by the study."""
+        given = [] if scalers is None else [scalers]
+        rows_name = fingerprint(vectors.rows, *given) if self.scale or self.components else ""
+        if self.scale:
+            if scalers is None:
+                name = f"slide_scalers/{rows_name}"
+                scalers = study.read(name) if study.has(name) else study.write(name, fit_slide_scalers(vectors))
+            vectors = scale_by_slide(vectors, model.write("scalers", scalers.select("run", "scales")))
+        vectors = self._logged(vectors)
         if self.components is None:
             return vectors
-        cache = ReductionCache(study)
-        data_name = fingerprint(vectors, repr((self.zeroed_channels, self.scale, self.log)))
+        cache, data_name = ReductionCache(study), fingerprint(label=repr((rows_name, self.scale, self.log)))
         reduction, _ = cache.reduction(vectors, data_name, self.method, self.components)
         reduced = save_record(model, "reduction", reduction).apply(vectors)
         if not self.ica:
@@ -54,22 +62,25 @@ class Preparation:
         unmixing = cache.unmixing(vectors, data_name, self.method, reduction, self.ica_iterations)
         return save_record(model, "unmixing", unmixing).apply(reduced)
 
-    def apply(self, vectors: Vectors, study: Results, model: Results) -> Vectors:
-        """Prepare vectors for a trained model. Only slides that the study has never seen get a new scaler."""
-        vectors = self._normalise(vectors, study)
+    def apply(self, vectors: Vectors, model: Results, results: Results) -> Vectors:
+        """Prepare vectors for a trained model. Only its unknown slides are fitted, into ``new_scalers`` of results."""
+        if self.scale:
+            known = saved_scalers(model)
+            unknown = vectors.with_rows(lambda rows: drop_listed(rows, "run", known.select("run")))
+            fitted = results.write("new_scalers", fit_slide_scalers(unknown))
+            vectors = scale_by_slide(vectors, known.union(fitted.select(*known.columns)))
+        vectors = self._logged(vectors)
         if self.components is None:
             return vectors
         reduced = load_record(model, "reduction", Reduction).apply(vectors)
         return load_record(model, "unmixing", Unmixing).apply(reduced) if self.ica else reduced
 
-    def _normalise(self, vectors: Vectors, study: Results) -> Vectors:
-        store = ScalerStore(study.child(f"width_{vectors.width}"))
-        if self.scale:
-            store.fit_missing(vectors)
-            vectors = scale_by_slide(vectors, store.read())
-        if self.zeroed_channels:
-            vectors = zero_channels(vectors, self.zeroed_channels)
+    def _logged(self, vectors: Vectors) -> Vectors:
         return (vectors.map(np.log1p) if self.log else vectors).finite()
 
 
+def saved_scalers(model: Results) -> DataFrame:
+    return model.read("scalers", SCHEMAS["saved_scalers"])
+
+
 ALL_STEPS = Preparation(scale=True, log=True, components=32, method="svd", ica=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pixelspark.models.dense import descend
 from pixelspark.models.objectives import measures
-from pixelspark.models.training import GradientDescent, Trainer
+from pixelspark.models.training import Trainer, gradient_descent
 from pixelspark.models.weights import load_weights, weights_table
 from pixelspark.operators.shards import Shards
 from pixelspark.plans.dense_training import Classifier, Regressor, Settings
@@ -32,7 +32,7 @@ def continue_training(
     spark = tables.spark
     pixels = included(tables["pixels"], tables).select("pixel_id", settings.target().alias("target"))
     examples = cut_lineage(with_features(pixels.where("target IS NOT NULL"), tables))
-    trainer = Trainer(settings.objective(examples), GradientDescent, settings.schedule)
+    trainer = Trainer(settings.objective(examples), gradient_descent, settings.schedule)
 
     snapshots = AppendStore(results.child("weights"), SCHEMAS["model_weights"])
     history = AppendStore(results.child("history"), f"step int, loss double, {trainer.objective.metric_name} double")

@@ -40,7 +40,7 @@ def with_spectra(pixels: DataFrame, tables: Tables) -> DataFrame:
 
 
 def feature_vectors(rows: DataFrame, tables: Tables) -> Vectors:
-    return Vectors.of(rows, "features", tables.layout.features)
+    return Vectors.of(rows, "features", tables.width())
 
 
 def spectrum_vectors(rows: DataFrame, tables: Tables) -> Vectors:

@@ -40,7 +40,7 @@ PREVIEW_ROWS = 3
 def saved_linear_output(tables: Tables, weights: DataFrame | None = None) -> Column:
     """The output on ``features`` of model 'linear' in ``weights``, by default in ``model_weights``."""
     saved = load_weights(tables["model_weights"] if weights is None else weights, "linear")
-    return LinearModel.from_weights(saved).output("features", tables.layout.features)
+    return LinearModel.from_weights(saved).output("features", tables.width())
 
 
 def _measured(tables: Tables) -> DataFrame:

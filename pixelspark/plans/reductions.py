@@ -118,7 +118,7 @@ def serve_reductions(
         exclude: spectrum_vectors(included(complete, tables) if exclude else complete, tables)
         for exclude in {exclude for _, exclude in requests}
     }
-    names, served = {exclude: fingerprint(vectors) for exclude, vectors in spectra.items()}, []
+    names, served = {exclude: fingerprint(vectors.rows) for exclude, vectors in spectra.items()}, []
     for number, (method, exclude) in enumerate(requests, start=1):
         try:
             reduction, loaded = cache.reduction(spectra[exclude], names[exclude], method, components)

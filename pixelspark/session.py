@@ -19,7 +19,7 @@ ARROW_BATCH_BYTES = 1 << 20
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with adaptive execution on and the web page off."""
+    """Start or reuse a session with adaptive execution and checkpoint cleaning on, and the web page off."""
     builder = SparkSession.builder.appName("pixelspark")
     if master:
         builder = builder.master(master)
@@ -28,6 +28,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return builder.config(map=defaults | (settings or {})).getOrCreate()

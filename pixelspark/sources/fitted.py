@@ -9,9 +9,10 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixelspark.functions.values import quoted
 from pixelspark.models.reduction import Reduction, Unmixing, check_method, fit_reduction, fit_unmixing
 from pixelspark.operators.lookup import drop_listed
 from pixelspark.operators.moments import moments_of
@@ -60,11 +61,14 @@ class ScalerStore:
         return drop_listed(rows.where("run IS NOT NULL"), "run", self.read().select("run"))
 
 
-def fingerprint(vectors: Vectors, label: str = "") -> str:
-    """A name for the rows behind ``vectors`` that ignores their order. ``label`` stands for the steps applied."""
-    row_hash = F.xxhash64(*vectors.rows.columns)
-    digest = vectors.rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))).first()
-    return hashlib.sha256(repr((label, vectors.width, *digest)).encode()).hexdigest()[:16]
+def fingerprint(*tables: DataFrame, label: str = "") -> str:
+    """A name for the content of some tables that ignores the order of their rows. ``label`` stands for all else."""
+    digests = [rows.agg(F.count("*"), F.sum(_row_hash(rows).cast("decimal(20, 0)"))).first()[:] for rows in tables]
+    return hashlib.sha256(repr((label, *digests)).encode()).hexdigest()[:16]
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    return F.xxhash64(*(F.col(quoted(name)) for name in rows.columns))
 
 
 class ReductionCache:

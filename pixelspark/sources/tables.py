@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from pixelspark.functions.lists import assemble
-from pixelspark.functions.values import all_finite
+from pixelspark.functions.values import all_finite, quoted
 from pixelspark.sources.feather import FeatherFiles
+from pixelspark.sources.files import is_vacant
+
+DELIVERY_BYTES = 256 << 30
 
 SCHEMAS = {
     "pixels": (
@@ -44,11 +49,13 @@ class Layout:
     A table is read from ``<folder>/<table>.parquet`` unless ``paths`` names another place for it, which may
     also be a ``.feather`` file or pattern. ``stored_as`` maps a declared column to its name in the files, such as
     ``{"pixels.run": "batch"}``, or ``{"pixels.density_cd8": "density_cd4"}`` to learn another marker.
+
+    The learned features are whichever columns their files hold. Set ``features`` to insist on their number.
     """
 
     folder: str
     channels: int = 160
-    features: int = 32
+    features: int | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
     stored_as: Mapping[str, str] = field(default_factory=dict)
 
@@ -56,22 +63,37 @@ class Layout:
 Data = str | Layout
 
 
+def natural_order(name: str) -> list[str | float]:
+    """A sort key that compares the numbers within names by their value."""
+    return [float(part) if at % 2 else part for at, part in enumerate(re.split(r"(\d+(?:\.\d+)?)", name))]
+
+
 class Tables:
     """The input tables of one data set: ``tables["pixels"]``."""
 
     def __init__(self, spark: SparkSession, data: Data):
         self.spark = spark
         self.layout = data if isinstance(data, Layout) else Layout(str(data))
-        self.feature_names = [f"f{index}" for index in range(self.layout.features)]
+
+    @cached_property
+    def feature_names(self) -> list[str]:
+        """The numeric columns of 'learned_features' beside the id, with ``f2`` before ``f10``."""
+        path, id_column = self.path("learned_features"), self._stored_name("learned_features", "pixel_id")
+        stored = FeatherFiles(self.spark, path).read() if path.endswith(".feather") else self.spark.read.parquet(path)
+        numeric = [column.name for column in stored.schema if isinstance(column.dataType, NumericType)]
+        names = sorted((name for name in numeric if name.lower() != id_column.lower()), key=natural_order)
+        if not names or self.layout.features not in (None, len(names)):
+            raise ValueError(f"{path} holds {len(names)} features, not {self.layout.features or 'one or more'}")
+        return names
 
     def schema(self, table: str) -> str:
         if table == "learned_features":
-            return ", ".join(["pixel_id bigint", *(f"{name} double" for name in self.feature_names)])
+            return ", ".join(["pixel_id bigint", *(f"{quoted(name)} double" for name in self.feature_names)])
         return SCHEMAS[table]
 
-    def width(self, table: str) -> int:
-        """The length of the vectors in 'spectra' or 'learned_features'."""
-        return {"spectra": self.layout.channels, "learned_features": self.layout.features}[table]
+    def width(self, table: str = "learned_features") -> int:
+        """The length of the vectors in 'learned_features' or 'spectra'."""
+        return self.layout.channels if table == "spectra" else len(self.feature_names)
 
     def path(self, table: str) -> str:
         return self.layout.paths.get(table, f"{self.layout.folder}/{table}.parquet")
@@ -82,15 +104,25 @@ class Tables:
             return self._declared(table, lambda schema: FeatherFiles(self.spark, path).read().to(schema))
         return self._declared(table, lambda schema: self.spark.read.schema(schema).parquet(path))
 
-    def stream(self, table: str) -> DataFrame:
-        """The table as a stream of the Parquet files that arrive in its folder, however old they are."""
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
+    def has_files(self, table: str) -> bool:
+        return not is_vacant(self.spark, self.path(table))
+
+    def stream(self, table: str, max_bytes: int | None = DELIVERY_BYTES) -> DataFrame:
+        """The table as a stream of the Parquet files that arrive in its folder, however old they are.
+
+        A backlog is cut between files into batches of about ``max_bytes``.
+        """
+        limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+        reader = self.spark.readStream.options(maxFileAge="36500d", **limit)
         return self._declared(table, lambda schema: reader.schema(schema).parquet(self.path(table)))
 
+    def _stored_name(self, table: str, column: str) -> str:
+        return self.layout.stored_as.get(f"{table}.{column}", column)
+
     def _declared(self, table: str, read: Callable[[StructType], DataFrame]) -> DataFrame:
         declared, stored = StructType.fromDDL(self.schema(table)), StructType()
         for column in declared:
-            stored.add(self.layout.stored_as.get(f"{table}.{column.name}", column.name), column.dataType)
+            stored.add(self._stored_name(table, column.name), column.dataType)
         rows = read(stored)
         return rows if stored == declared else rows.toDF(*declared.names)
 

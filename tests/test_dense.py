@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
 from pixelspark.models.control import Schedule
 from pixelspark.models.dense import DenseShape, score_dense
@@ -18,6 +19,10 @@ from tests.comparing import assert_close, assert_same_rows, collect_sorted, writ
 HAS_DENSITY = "isfinite(density_cd8) AND density_cd8 BETWEEN 0 AND 1"
 TINY = Regressor(shape=DenseShape(first_width=16), schedule=Schedule(epochs=2))
 
+# Where a test is not about the end of training, the accuracy must already be there after a dozen epochs.
+BRIEF = Schedule(epochs=12)
+BRIEF_CLASSIFIER = Classifier(schedule=replace(Classifier().schedule, epochs=12))
+
 
 def full_batch_outputs(layers, inputs, loss_per_row, decay):
     """The outputs after 0 to 10 updates. The loss is differentiated by a complex step."""
@@ -72,7 +77,7 @@ def test_equal_rows_get_identical_outputs_wherever_they_stand(spark):
     assert score_dense(Vectors.of(copies, "features", 32), weights, "output").distinct().count() == 1
 
 
-def test_regressor_predicts_held_out_pixels_with_its_best_epoch(spark, medium, out):
+def test_default_regressor_lowers_its_rate_stops_early_and_predicts_with_its_best_epoch(spark, medium, out):
     actual = collect_sorted(dense_training.mlp_regression_train(spark, medium, out), "pixel_id")
     rows, val = brute_force.feature_rows(medium, f"$is_included AND {HAS_DENSITY}"), actual["split"] == "val"
     assert list(actual["pixel_id"]) == list(rows["pixel_id"]) and val.sum() == len(val) // 10
@@ -82,25 +87,36 @@ def test_regressor_predicts_held_out_pixels_with_its_best_epoch(spark, medium, o
     history = spark.read.parquet(f"{out}/regressor/512_3_0.5_None_None_10_0.1_0.0001/history")
     assert r2 > 0.4
     assert r2 == pytest.approx(history.where("epoch > 0").orderBy("val_loss").first().val_r2, abs=1e-5)
+    last = history.orderBy("epoch", ascending=False).first()
+    assert Schedule().stop_patience <= last.epoch < Schedule().epochs - 1 and last.learning_rate <= 0.1 * 0.2
+
+
+def test_the_model_does_not_depend_on_the_number_of_cores(spark, medium, monkeypatch):
+    settings, outputs = replace(TINY, schedule=Schedule(epochs=3, batch_size=200)), []
+    for cores in (1, 8):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        outputs.append(collect_sorted(dense_training.mlp_regression_train(spark, medium, None, settings), "pixel_id"))
+    assert outputs[0]["output"] == pytest.approx(outputs[1]["output"], abs=1e-6)
 
 
 def test_classifier_ranks_held_out_pixels(spark, medium):
-    actual = collect_sorted(dense_training.mlp_classification_train(spark, medium), "pixel_id")
+    actual = collect_sorted(dense_training.mlp_classification_train(spark, medium, None, BRIEF_CLASSIFIER), "pixel_id")
     val = actual["split"] == "val"
     assert list(actual["truth"]) == list(brute_force.feature_rows(medium, "$is_included")["truth"])
     assert brute_force.roc_area(actual["truth"][val], actual["logit"][val]) > 0.83
 
 
 def test_reduced_spectra_predict_held_out_pixels_and_a_rerun_reuses_the_fits(spark, medium, out):
+    settings = replace(dense_training.REDUCED_SPECTRA, schedule=BRIEF)
     held_out = collect_sorted(
-        dense_training.mlp_reduced_spectra_train(spark, medium, out).where("split = 'val'"), "pixel_id"
+        dense_training.mlp_reduced_spectra_train(spark, medium, out, settings).where("split = 'val'"), "pixel_id"
     )
     assert brute_force.r_squared(held_out["target"], held_out["output"]) > 0.2
 
-    fitted = written_files(f"{out}/reductions") | written_files(f"{out}/width_160")
+    fitted = written_files(f"{out}/reductions") | written_files(f"{out}/slide_scalers")
     rerun = replace(dense_training.REDUCED_SPECTRA, schedule=TINY.schedule)
     dense_training.mlp_reduced_spectra_train(spark, medium, out, rerun)
-    assert len(fitted) >= 3 and fitted == written_files(f"{out}/reductions") | written_files(f"{out}/width_160")
+    assert len(fitted) >= 3 and fitted == written_files(f"{out}/reductions") | written_files(f"{out}/slide_scalers")
 
 
 def test_validation_targets_give_no_gradient(spark, awkward, changed):
@@ -114,8 +130,12 @@ def test_validation_targets_give_no_gradient(spark, awkward, changed):
     assert list(collect_sorted(second, "pixel_id")["output"]) == list(first["output"])
 
 
-def test_sweep_marks_the_best_run_and_a_restart_trains_nothing(spark, medium, out):
-    first = dense_training.mlp_architecture_sweep(spark, medium, out).collect()
+def test_sweep_marks_the_best_run_and_a_restart_trains_only_on_other_data(spark, medium, small, out):
+    def sweep(data):
+        settings = Regressor(shape=DenseShape(first_width=256, hidden_layers=2), schedule=BRIEF)
+        return dense_training.mlp_architecture_sweep(spark, data, out, settings=settings).collect()
+
+    first = sweep(medium)
     assert [row[:3] for row in first] == [
         ("256_2_0.5_None_None_10_0.1_0.0001", 0.5, 33 * 256 + 257 * 128 + 129),
         ("256_2_1_None_None_10_0.1_0.0001", 1, 33 * 256 + 257 * 256 + 257),
@@ -125,12 +145,22 @@ def test_sweep_marks_the_best_run_and_a_restart_trains_nothing(spark, medium, ou
     assert best.val_loss == min(row.val_loss for row in first) and best.val_r2 == max(row.val_r2 for row in first) > 0.3
 
     files = written_files(out)
-    assert dense_training.mlp_architecture_sweep(spark, medium, out).collect() == first
-    assert written_files(out) == files
+    assert sweep(medium) == first and written_files(out) == files
+    n_rows = len(brute_force.feature_rows(small, f"$is_included AND {HAS_DENSITY}")["pixel_id"])
+    assert {row.n_val for row in sweep(small)} == {n_rows // 10} != {best.n_val}
+
+
+def test_changed_spectra_get_scalers_of_their_own(spark, awkward, changed, out):
+    settings, scales = replace(TINY, source="spectra", preparation=Preparation(scale=True)), []
+    for data in (awkward, changed(spectra=lambda table: table.slice(0, 300))):
+        dense_training.mlp_regression_train(spark, data, out, settings)
+        scales.append(spark.read.parquet(f"{out}/regressor/{settings.run_name}/scalers").where("run = 'hot'").first())
+    assert scales[0] != scales[1]
 
 
 def test_regression_report_agrees_with_its_rows(spark, medium):
-    actual = collect_sorted(dense_scoring.mlp_regression_train_and_report(spark, medium), "pixel_id")
+    report = dense_scoring.mlp_regression_train_and_report(spark, medium, None, Regressor(schedule=BRIEF))
+    actual = collect_sorted(report, "pixel_id")
     rows = brute_force.feature_rows(medium, f"run IN $roster AND NOT defects AND lesion AND {HAS_DENSITY}")
     assert list(actual["pixel_id"]) == list(rows["pixel_id"])
     assert_close(actual["pearson"], brute_force.pearson(actual["density_cd8"], actual["predicted"]))
@@ -139,7 +169,7 @@ def test_regression_report_agrees_with_its_rows(spark, medium):
 
 
 def test_classification_report_decides_at_the_break_even_point(spark, medium):
-    rows = dense_scoring.mlp_classification_train_and_report(spark, medium).toPandas()
+    rows = dense_scoring.mlp_classification_train_and_report(spark, medium, None, BRIEF_CLASSIFIER).toPandas()
     lesion = rows[rows.lesion.eq(True)]
 
     def gap(threshold):

@@ -5,7 +5,6 @@ import pyarrow.compute as pc
 import pytest
 
 from pixelspark.plans import linear
-from pixelspark.sources.tables import Layout
 from tests import brute_force
 from tests.comparing import assert_close, collect_sorted, sql_columns
 
@@ -98,8 +97,3 @@ def test_a_lone_slide_cannot_be_held_out(spark, changed):
     assert [(row.run, row.mse, row.r2) for row in linear.slide_holdout_validation(spark, folder).collect()] == [
         ("hot", None, None)
     ]
-
-
-def test_scoring_refuses_a_model_of_another_width(spark, awkward):
-    with pytest.raises(ValueError, match="expects 32 inputs"):
-        linear.linear_score(spark, Layout(awkward, features=31))

@@ -3,13 +3,13 @@
 import numpy as np
 import pytest
 
-from pixelspark.models.architectures import PlainUNet, ResidualUNet, initial_filters
+from pixelspark.models.architectures import PlainUNet, initial_filters
 from pixelspark.models.control import EarlyStopping, Schedule
 from pixelspark.models.dense import DenseShape, dense_network
 from pixelspark.models.layers import relu_with_dropout
 from pixelspark.models.linear import LinearModel
 from pixelspark.models.objectives import Focal, Huber
-from pixelspark.models.training import Adam, GradientDescent, Sample, Trainer, evaluate, gradient_sums
+from pixelspark.models.training import Sample, State, Trainer, adam, evaluate, gradient_descent, gradient_sums
 
 
 def random_weights(random, shapes):
@@ -35,9 +35,8 @@ def test_dense_gradients(objective):
     assert_gradients_match(dense_network(4), objective, weights, sample, random)
 
 
-@pytest.mark.parametrize("architecture", [PlainUNet(width=3, depth=2), ResidualUNet()])
-def test_unet_gradients(architecture):
-    random = np.random.default_rng(0)
+def test_unet_gradients():
+    random, architecture = np.random.default_rng(0), PlainUNet(width=3, depth=2)
     at = np.nonzero(random.random((32, 64)) < 0.1)
     sample = Sample(random.normal(size=(32, 64, 2)), random.random(len(at[0])), at)
     network, shapes = architecture.build(2)
@@ -52,11 +51,6 @@ def test_a_new_unet_predicts_like_the_linear_model(depth):
     assert output[..., 0] == pytest.approx(image @ linear.slopes + 0.3, abs=1e-5)
 
 
-def test_residual_encoder_has_the_standard_size():
-    _, shapes = ResidualUNet().build(3)
-    assert sum(np.prod(shape) for shape in shapes[:20]) == 11_166_912
-
-
 def test_focal_loss_stays_finite_for_extreme_logits():
     logits, truth = np.array([800.0, -800.0, 800.0]), np.array([0.0, 1.0, 1.0])
     assert Focal(0.25).tally(logits, truth)[1] == pytest.approx(800)
@@ -70,15 +64,14 @@ def test_dropout_keeps_the_mean():
 
 
 def test_adam_steps_by_the_rate_along_a_steady_gradient():
-    adam, weights = Adam(), [np.array([1.0, 1.0]), np.array([0.0])]
+    state = State([np.array([1.0, 1.0]), np.array([0.0])])
     for _ in range(3):
-        weights = adam.step(weights, [np.array([50.0, -0.01]), np.array([0.0])], rate=0.1)
-    assert np.concatenate(weights) == pytest.approx([0.7, 1.3, 0], abs=1e-5)
+        state = adam(state, [np.array([50.0, -0.01]), np.array([0.0])], rate=0.1)
+    assert np.concatenate(state.weights) == pytest.approx([0.7, 1.3, 0], abs=1e-5)
 
 
 def test_adam_corrects_both_averages_for_their_start_at_zero():
-    adam = Adam()
-    (weight,) = adam.step(adam.step([np.zeros(1)], [np.array([2.0])], 1), [np.array([-3.0])], 1)
+    (weight,), _ = adam(adam(State([np.zeros(1)]), [np.array([2.0])], 1), [np.array([-3.0])], 1)
     mean, square = (0.09 * 2 - 0.1 * 3) / (1 - 0.9**2), (0.000999 * 4 + 0.001 * 9) / (1 - 0.999**2)
     assert weight == pytest.approx(-1 - mean / square**0.5)
 
@@ -105,17 +98,23 @@ def test_loop_lowers_the_rate_in_time_stops_early_and_keeps_the_best_weights():
 
     def run_pass(state, epoch, rate):
         """Reports the scripted loss of the epoch before, and adds the rate to the only weight."""
-        return [np.array([1, losses[epoch - 1], 0, 0, 0]), np.array([1, 0, 0, 0, 0]), 1, state[0] + (rate or 0)]
+        return [np.array([1, losses[epoch - 1], 0, 0, 0]), np.array([1, 0, 0, 0, 0]), state.weights[0] + (rate or 0)]
 
     schedule = Schedule(learning_rate=1, plateau_factor=0.5, plateau_patience=1, stop_patience=3)
-    fit = Trainer(Huber(1), GradientDescent, schedule).fit([np.zeros(1)], run_pass)
+    fit = Trainer(Huber(1), gradient_descent, schedule).fit([np.zeros(1)], run_pass)
     assert [epoch.learning_rate for epoch in fit.history] == [1, 1, 1, 1, 0.5, 0.5, 0.5, 0.25]
     assert [epoch.val_loss for epoch in fit.history] == losses[:8]
     assert (fit.best.epoch, fit.weights[0][0]) == (4, 4.5)
 
 
-@pytest.mark.parametrize(("steps", "epochs"), [(1, 9), (15, 3), (1000, 2)])
-def test_large_data_ends_training_after_fewer_epochs(steps, epochs):
-    one_row = np.array([1, 0, 0, 0, 0])
-    trainer = Trainer(Huber(1), GradientDescent, Schedule(epochs=9, max_updates=40))
-    assert len(trainer.fit([np.zeros(1)], lambda weights, *_: [one_row, one_row, steps, *weights]).history) == epochs
+def test_adam_remembers_across_epochs():
+    random, network = np.random.default_rng(0), dense_network(1)
+    batch, start = [Sample(random.normal(size=(30, 5)), random.normal(size=30))], random_weights(random, [(5, 1)])
+    trainer = Trainer(Huber(1), adam, Schedule(epochs=4, learning_rate=0.05))
+
+    def run_pass(state, _, rate):
+        trained = trainer.local_epoch(network, state, rate, [batch] if rate else [])
+        return [evaluate(network, trainer.objective, state.weights, batch), *trained]
+
+    _, unbroken, *_ = trainer.local_epoch(network, State(start), 0.05, [batch] * 4)
+    assert trainer.fit(start, run_pass).weights[0] == pytest.approx(unbroken / 120)
