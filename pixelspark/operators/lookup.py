@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from copy import copy
 from functools import reduce
-from operator import and_
+from heapq import nlargest
+from itertools import pairwise
+from operator import and_, or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,7 @@ from pixelspark.session import cut_lineage
 BROADCAST_ROWS = 250_000
 BROADCAST_BYTES = 64 << 20
 LITERAL_NAMES = 1_000
+MAX_RANGES = 32
 SALTS = 64
 
 
@@ -75,6 +78,23 @@ def _null_safe_join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: st
     return rows.join(side.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def covering_ranges(rows: DataFrame, key: str) -> Column:
+    """A filter that holds for every value of an integer ``key`` in ``rows``, to let the scan of another table skip data.
+
+    It is a choice of up to `MAX_RANGES` ranges, which leave out the widest gaps between the values.
+    """
+    for shift in range(12, 64, 8):
+        blocks = rows.groupBy(F.shiftright(key, shift)).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        if (table := collect_if_small(blocks.dropna(), BROADCAST_ROWS)) is not None:
+            break
+    if not len(table):
+        return F.lit(False)
+    lows, highs = sorted(table["low"].to_pylist()), sorted(table["high"].to_pylist())
+    gaps = [(low - high, at) for at, (high, low) in enumerate(zip(highs, lows[1:]), 1) if low - high > 1]
+    cuts = [0, *sorted(at for _, at in nlargest(MAX_RANGES - 1, gaps)), len(lows)]
+    return reduce(or_, (F.col(key).between(lows[start], highs[end - 1]) for start, end in pairwise(cuts)))
+
+
 def keep_listed(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
     """Rows whose ``column`` is in the one-column table ``listed``. Null is never listed."""
     return _filter_by_list(rows, column, listed, keep=True)

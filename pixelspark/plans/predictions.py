@@ -18,7 +18,7 @@ from pixelspark.sources.tables import Data, Tables
 def prediction_store(results: Results) -> KeyedStore:
     """Predictions ``(pixel_id, batch, model, predicted)``, kept and replaced by slide."""
     schema = "pixel_id bigint, batch string, model string, predicted double"
-    return KeyedStore(results.child("prediction_store"), schema, "batch", folder_per_key=True)
+    return KeyedStore(results.child("prediction_store"), schema, "batch", folder=F.col("batch"))
 
 
 def _score_into(store: KeyedStore, tables: Tables, slides: DataFrame) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from pixelspark.functions.values import ColumnOrName, as_column
 from pixelspark.session import concurrently, fresh_folder, local_frame
 from pixelspark.sources.files import create_empty_file, exists, is_vacant
 
@@ -90,12 +91,12 @@ class Results:
 
         return dict(zip(tables, concurrently(self.spark, *(partial(write_one, *item) for item in tables.items()))))
 
-    def write_by_slide(self, name: str, frame: DataFrame, slide: str, piece: Column | int = 0) -> None:
+    def write_by_slide(self, name: str, frame: DataFrame, slide: ColumnOrName, piece: Column | int = 0) -> None:
         """Write one folder per slide. Rebalancing splits a large slide over many tasks and packs small ones.
 
         Rows of a slide that share a ``piece``, such as a band of lines, are kept together.
         """
-        keyed = frame.withColumns({SLIDE_KEY: slide_key(F.col(slide)), "_piece": F.lit(piece)})
+        keyed = frame.withColumns({SLIDE_KEY: slide_key(as_column(slide)), "_piece": F.lit(piece)})
         keyed = keyed.hint("rebalance", SLIDE_KEY, "_piece").drop("_piece")
         self._writer(keyed).partitionBy(SLIDE_KEY).parquet(self.path(name))
 

@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pixelspark.operators.lookup import Lookup, keep_listed
+from pixelspark.operators.lookup import Lookup, collect_if_small, keep_listed
 from pixelspark.session import local_frame
 from pixelspark.sources.files import subfolders
-from pixelspark.sources.results import Results
+from pixelspark.sources.results import SLIDE_KEY, Results, slide_key
+
+# A read that needs more folders than this does not name them, and filters by its join alone.
+MAX_FOLDERS = 20_000
 
 
 class AppendStore:
@@ -27,51 +30,57 @@ class AppendStore:
         self.columns = StructType.fromDDL(schema).names
 
     def versions(self) -> list[int]:
-        """The numbers of the complete additions."""
+        """The numbers of the complete additions. Only the latest can be unfinished, as it is redone before the next."""
         folders = subfolders(self.results.spark, self.results.root)
-        complete = [name for name in folders if name.startswith("version=") and self.results.has(name)]
-        return sorted(int(name.removeprefix("version=")) for name in complete)
+        numbers = sorted(int(name.removeprefix("version=")) for name in folders if name.startswith("version="))
+        while numbers and not self.results.has(f"version={numbers[-1]}"):
+            numbers.pop()
+        return numbers
 
     def next_version(self) -> int:
         return max(self.versions(), default=0) + 1
 
-    def append(self, rows: DataFrame, version: int | None = None, by_slide: str | None = None) -> None:
+    def append(self, rows: DataFrame, version: int | None = None, by_slide: Column | None = None) -> None:
         name = f"version={self.next_version() if version is None else version}"
-        if by_slide:
-            self.results.write_by_slide(name, rows.select(*self.columns), by_slide)
-        else:
+        if by_slide is None:
             self.results.write(name, rows.select(*self.columns))
+        else:
+            self.results.write_by_slide(name, rows.select(*self.columns), by_slide)
 
-    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
+    def read(self, versions: Sequence[int] | None = None, folders: Sequence[str] | None = None) -> DataFrame:
+        """All or some additions. Of those that were written by slide, only the ``folders`` named are opened."""
         spark, schema = self.results.spark, f"{self.schema}, version int"
         versions = self.versions() if versions is None else versions
         paths = [self.results.path(f"version={number}") for number in versions]
         if not paths:
             return local_frame(spark, [], schema)
-        stored = spark.read.schema(schema).option("basePath", self.results.root).parquet(*paths)
+        stored = spark.read.schema(f"{schema}, {SLIDE_KEY} string").option("basePath", self.results.root).parquet(*paths)
+        if folders is not None:
+            stored = stored.where(_folder(F.col(SLIDE_KEY)).isin(folders))
         return stored.select(*self.columns, "version")
 
 
+def _folder(slide_folder: Column) -> Column:
+    return F.concat_ws("/", "version", slide_folder)
+
+
 class KeyedStore:
     """A table in which all rows of a key, such as a slide, are replaced together. Other keys are not rewritten.
 
-    A change first writes its rows and then the list of keys it covers, which makes it visible. A listed key
-    without rows is thereby emptied, which a plain partition overwrite cannot do.
+    A change first writes its rows and then the index of all keys with their versions, which makes it visible. A key
+    may be replaced by no rows, which a plain partition overwrite cannot do. With ``folder``, an expression of the
+    key, rows are kept in folders by it, and a read opens only those that hold current rows of its keys.
     """
 
-    def __init__(self, results: Results, schema: str, key: str, folder_per_key: bool = False):
-        self.key = key
-        self._by_slide = key if folder_per_key else None
+    def __init__(self, results: Results, schema: str, key: str, folder: Column | None = None):
+        self.key, self._by_slide = key, folder
         self._rows = AppendStore(results.child("rows"), schema)
-        self._keys = AppendStore(results.child("keys"), f"{key} string")
-
-    def versions(self) -> list[int]:
-        return self._keys.versions()
+        self._indexes = AppendStore(results.child("keys"), f"{key} string, written_in int")
 
     def keys(self, before: int | None = None) -> DataFrame:
         """Each stored key with the ``version`` that last replaced it."""
-        versions = [number for number in self.versions() if before is None or number < before]
-        return self._keys.read(versions).groupBy(self.key).agg(F.max("version").alias("version"))
+        latest = [number for number in self._indexes.versions() if before is None or number < before][-1:]
+        return self._indexes.read(latest).select(self.key, F.col("written_in").alias("version"))
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows with their ``version``, optionally from ``before`` a version or ``only`` some keys."""
@@ -79,13 +88,17 @@ class KeyedStore:
         def chosen(frame: DataFrame) -> DataFrame:
             return frame if only is None else keep_listed(frame, self.key, only)
 
-        current = Lookup(chosen(self.keys(before)))
-        in_use = [row.version for row in current.frame.select("version").coalesce(1).distinct().collect()]
-        return current.join(chosen(self._rows.read(in_use)), [self.key, "version"], "left_semi")
+        current, folders = Lookup(chosen(self.keys(before))), None
+        in_use = [row.version for row in current.frame.select("version").distinct().collect()]
+        if self._by_slide is not None:
+            listed = collect_if_small(current.frame.select(_folder(slide_key(self._by_slide))).distinct(), MAX_FOLDERS)
+            folders = None if listed is None else listed[0].to_pylist()
+        return current.join(chosen(self._rows.read(in_use, folders)), [self.key, "version"], "left_semi")
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, version: int | None = None) -> None:
         """Make ``rows`` the content of ``keys``, by default of the keys they hold."""
-        version = self._keys.next_version() if version is None else version
+        version = self._indexes.next_version() if version is None else version
         self._rows.append(rows, version, self._by_slide)
-        covered = self._rows.read([version]).select(self.key).distinct() if keys is None else keys.toDF(self.key)
-        self._keys.append(covered, version)
+        covered = self._rows.read([version]).select(self.key) if keys is None else keys
+        index = self.keys(before=version).union(covered.withColumn("version", F.lit(version)))
+        self._indexes.append(index.groupBy(self.key).agg(F.max("version").alias("written_in")), version)

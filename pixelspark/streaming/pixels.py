@@ -10,7 +10,7 @@ from pixelspark.functions.values import without_nan
 from pixelspark.operators import raster
 from pixelspark.operators.lookup import Lookup
 from pixelspark.operators.raster import CELL
-from pixelspark.session import concurrently
+from pixelspark.session import concurrently, local_frame
 from pixelspark.sources.results import Results
 from pixelspark.sources.stores import AppendStore, KeyedStore
 from pixelspark.sources.tables import SCHEMAS, Data, Tables
@@ -20,6 +20,7 @@ PAIRS_SCHEMA = "pixel_id bigint, batch string, density_cd8 double, features arra
 WAITING_SCHEMA = f"{PAIRS_SCHEMA}, side string"
 RASTER_SCHEMA = "run string, y int, x int, pixel_id bigint, density_cd8 double, n_measurements bigint, region string"
 REGION_SIDE = 512
+REGIONS_PER_BAND = 4
 
 
 def _pairs(results: Results) -> AppendStore:
@@ -35,9 +36,12 @@ def pair_arrivals(spark: SparkSession, data: Data, out: str) -> None:
     """Pair new ``pixels`` and ``learned_features`` by id, whichever half comes first and however late the other is.
 
     A stream-stream join without a watermark would keep every row for good. Here only halves that still lack
-    their partner are kept, in a table that `read_unmatched` shows.
+    their partner are kept, in a table that `read_unmatched` shows. Work begins with the first file of features,
+    which tells how many there are.
     """
     tables, results = Tables(spark, data), Results.open(spark, out, "pair_arrivals")
+    if not tables.has_files("learned_features"):
+        return
     observations = tables.stream("pixels").select(
         "pixel_id", F.col("run").alias("batch"), *without_nan("density_cd8"), F.lit("pixels").alias("side")
     )
@@ -69,22 +73,28 @@ def read_pairs(spark: SparkSession, out: str) -> DataFrame:
 
 def read_unmatched(spark: SparkSession, out: str) -> DataFrame:
     """``(pixel_id, side)`` of the halves that wait for their partner after the latest delivery."""
-    results = Results.open(spark, out, "update_raster")
-    return results.read(_waiting(_pairs(results).versions()[-1]), WAITING_SCHEMA).select("pixel_id", "side")
+    results = Results(spark, out)
+    done = _pairs(results).versions()
+    waiting = results.read(_waiting(done[-1]), WAITING_SCHEMA) if done else local_frame(spark, [], WAITING_SCHEMA)
+    return waiting.select("pixel_id", "side")
 
 
-def _raster(results: Results) -> KeyedStore:
-    return KeyedStore(results.child("raster"), RASTER_SCHEMA, "region")
+def raster_store(results: Results) -> KeyedStore:
+    """Cells by square ``region``, named ``<line>/<column>/<run>``, in one folder per slide and band of regions."""
+    line, run = (F.regexp_extract("region", r"(?s)^(\d+)/\d+/(.*)", group) for group in (1, 2))
+    band = F.concat_ws("/", run, F.floor(line.cast("int") / REGIONS_PER_BAND))
+    return KeyedStore(results.child("raster"), RASTER_SCHEMA, "region", folder=band)
 
 
 def update_raster(spark: SparkSession, data: Data, out: str) -> None:
     """Paint new ``pixels`` into the stored density raster, where the highest id of a cell wins.
 
-    Only the square regions that a delivery touches are rewritten. Pixels without a cell go to ``quarantine``.
+    Only the square regions that a delivery touches are rewritten, and only their folders are read.
+    Pixels without a cell go to ``quarantine``.
     """
     results = Results.open(spark, out, "update_raster")
-    store, quarantine = _raster(results), AppendStore(results.child("quarantine"), SCHEMAS["pixels"])
-    region = F.expr(f"concat_ws('/', run, y div {REGION_SIDE}, x div {REGION_SIDE})").alias("region")
+    store, quarantine = raster_store(results), AppendStore(results.child("quarantine"), SCHEMAS["pixels"])
+    region = F.expr(f"concat_ws('/', y div {REGION_SIDE}, x div {REGION_SIDE}, run)").alias("region")
 
     def paint(rows: DataFrame, number: int) -> None:
         placed = raster.place(rows).select(*CELL, "pixel_id", *without_nan("density_cd8"))
@@ -92,7 +102,7 @@ def update_raster(spark: SparkSession, data: Data, out: str) -> None:
         touched = Lookup(arrived.select(region).distinct()).frame
         both = store.read(before=number, only=touched).select(*arrived.columns).unionByName(arrived)
         cells = raster.latest_per_cell(both, ["density_cd8"], F.sum("n_measurements").alias("n_measurements"))
-        store.replace(cells.select("*", region).sortWithinPartitions("region"), touched, number)
+        store.replace(cells.select("*", region), touched, number)
 
     def upsert(rows: DataFrame, number: int) -> None:
         concurrently(
@@ -104,4 +114,4 @@ def update_raster(spark: SparkSession, data: Data, out: str) -> None:
 
 def read_raster(spark: SparkSession, out: str) -> DataFrame:
     """The occupied cells of all slides, as `update_raster` has them now."""
-    return _raster(Results(spark, out)).read().drop("region", "version")
+    return raster_store(Results(spark, out)).read().drop("region", "version")

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from pixelspark.session import set_where_unset
 from pixelspark.sources.results import Results
@@ -19,15 +18,12 @@ DISK_STATE = {
 }
 
 
-def catch_up(writer: DataStreamWriter, results: Results) -> None:
-    writer.option("checkpointLocation", results.path("progress")).trigger(availableNow=True).start().awaitTermination()
-
-
 def for_each_delivery(
     stream: DataFrame, results: Results, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> None:
     """Call ``handle(rows, number)`` per micro-batch. After a failure the same number comes again with the same rows."""
-    catch_up(stream.writeStream.outputMode(mode).foreachBatch(handle), results)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
+    writer.option("checkpointLocation", results.path("progress")).start().awaitTermination()
 
 
 @contextmanager

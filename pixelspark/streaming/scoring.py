@@ -9,29 +9,43 @@ from pixelspark.functions.values import is_finite
 from pixelspark.operators import agreement
 from pixelspark.operators.cleaning import flagged_clean
 from pixelspark.operators.decisions import GIVEN_THRESHOLD, decide, outcome_counts
+from pixelspark.operators.lookup import covering_ranges
 from pixelspark.plans.dense_scoring import predict_density
 from pixelspark.plans.inputs import on_roster, with_truth
 from pixelspark.sources.results import Results
-from pixelspark.sources.stores import KeyedStore
+from pixelspark.sources.stores import AppendStore, KeyedStore
 from pixelspark.sources.tables import Data, Tables
-from pixelspark.streaming.progress import catch_up, for_each_delivery, state_on_disk
+from pixelspark.streaming.progress import for_each_delivery, state_on_disk
 
 PREDICTIONS_SCHEMA = "pixel_id bigint, batch string, lesion boolean, predicted double"
 METRICS_SCHEMA = "batch string, n bigint, mse double, pearson double, tp bigint, fp bigint, fn bigint, tn bigint"
 
 
+def _predictions(results: Results) -> AppendStore:
+    return AppendStore(results.child("predictions"), PREDICTIONS_SCHEMA)
+
+
+def score_delivery(features: DataFrame, tables: Tables) -> DataFrame:
+    """Predictions for some rows of `Tables.features`. Of ``pixels``, only the ranges of their ids are read."""
+    nearby = on_roster(tables["pixels"], tables).where(covering_ranges(features, "pixel_id") & flagged_clean())
+    pixels = nearby.selectExpr("pixel_id", "run AS batch", "lesion")
+    return predict_density(features.where("finite").drop("finite").join(pixels, "pixel_id"), tables)
+
+
 def score_arrivals(spark: SparkSession, data: Data, out: str) -> None:
     """Score new ``learned_features`` of the listed slides' defect-free pixels, appending each prediction once."""
     tables, results = Tables(spark, data), Results.open(spark, out, "score_arrivals")
-    pixels = on_roster(tables["pixels"], tables).where(flagged_clean()).selectExpr("pixel_id", "run AS batch", "lesion")
-    arrivals = tables.features(streaming=True).where("finite").drop("finite").join(pixels, "pixel_id")
-    writer = predict_density(arrivals, tables).writeStream.format("parquet").option("path", results.path("predictions"))
-    catch_up(writer, results)
+
+    def score(features: DataFrame, number: int) -> None:
+        _predictions(results).append(score_delivery(features, tables), number)
+
+    if tables.has_files("learned_features"):
+        for_each_delivery(tables.features(streaming=True), results, score)
 
 
 def read_predictions(spark: SparkSession, out: str) -> DataFrame:
     """All predictions that `score_arrivals` has stored."""
-    return Results(spark, out).read("predictions", PREDICTIONS_SCHEMA)
+    return _predictions(Results(spark, out)).read().drop("version")
 
 
 def _metrics(results: Results) -> KeyedStore:

@@ -68,7 +68,8 @@ def take_in_slides(spark: SparkSession, data: Data, out: str) -> None:
         components = apply_dense(log_scaled(spectra, known), reduction).to_frame("components")
         _components(results).append(Lookup(known.select("run", "origin")).join(components, ["run"]), number)
 
-    for_each_delivery(included(tables.stream("spectra").where("run IS NOT NULL"), tables), results, reduce_slides)
+    whole_slides = tables.stream("spectra", max_bytes=None).where("run IS NOT NULL")
+    for_each_delivery(included(whole_slides, tables), results, reduce_slides)
 
 
 def read_components(spark: SparkSession, out: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext, TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -87,10 +88,26 @@ def test_shards_come_back_unchanged_after_the_cache_is_lost(spark):
     rows = spark.range(3000).selectExpr("id AS pixel_id", "array(sin(id)) AS v")
     with shards.Shards(Vectors.of(rows, "v", 1), 3000, np.float64, min_rows=1000) as laid_out:
         before = laid_out.fold(lambda records, _: {records.tobytes()}, set.union)
-        spark.catalog.clearCache()
+        laid_out.blocks.unpersist(blocking=True)
         assert laid_out.fold(lambda records, _: {records.tobytes()}, set.union) == before
 
 
+def test_a_pass_sends_one_summary_per_core_however_many_shards_there_are(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    with shards.CachedBlocks(spark.sparkContext.parallelize(range(60), 60)) as blocks:
+        seen = blocks.fold(lambda block, _: {block: TaskContext.get().taskAttemptId()}, dict.__or__)
+    assert sorted(seen) == list(range(60)) and len(set(seen.values())) == 3
+
+
+def test_covering_ranges_hold_every_id_and_skip_the_wide_gaps(spark):
+    ids = [-(2**63), 2**63 - 1, *(10_000 * number**2 + step for number in range(100) for step in (0, 7))]
+    rows = spark.createDataFrame(zip([*ids, None]), "id long")
+    covered = lookup.covering_ranges(rows, "id")
+    assert rows.where(covered).count() == len(ids)
+    assert spark.range(10_000 * 80**2 + 8, 10_000 * 81**2, 99).where(covered).isEmpty()
+    assert rows.where(lookup.covering_ranges(rows.limit(0), "id")).isEmpty()
+
+
 def test_vectors_of_the_wrong_width_are_refused(spark):
     with pytest.raises(PythonException, match="expected vectors of 3 entries, found 2"):
         Vectors.of(spark.range(1).select(F.lit([1.0, 2.0]).alias("v")), "v", 3).to_frame("v").collect()

@@ -1,10 +1,16 @@
 """Properties of the physical plans that small data cannot reveal by its results."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from pixelspark.cli import jobs
+from pixelspark.plans.trees import saved_tree_predictions
+from pixelspark.sources.results import Results
+from pixelspark.sources.tables import Tables
+from pixelspark.streaming.pixels import raster_store
+from pixelspark.streaming.scoring import score_delivery
 
 
 @pytest.fixture
@@ -37,6 +43,35 @@ def test_exclusions_and_columns_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*In\(run", plan)
 
 
-def test_rasters_are_shuffled_by_pixel_cell_or_tile_and_never_by_slide(plan_of):
+def test_channels_are_shuffled_by_pixel_and_tile_and_never_by_cell_or_slide(plan_of):
     shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of("raster_conv_block"))
-    assert {re.sub(r"#\d+L?", "", keys) for keys in shuffles} == {"pixel_id", "run, y, x", "run, tile_y, tile_x"}
+    assert {re.sub(r"#\d+L?", "", keys) for keys in shuffles} == {"pixel_id", "run, tile_y, tile_x"}
+
+
+def test_spectra_are_scored_by_trees_before_any_shuffle(spark, awkward, capsys):
+    scored = saved_tree_predictions(Tables(spark, awkward), [])
+    scored.explain("formatted")
+    assert scored.columns == ["pixel_id", "predicted"] and "Exchange" not in capsys.readouterr().out
+
+
+def test_a_delivery_reads_only_its_own_ranges_of_pixels(spark, awkward, capsys):
+    tables = Tables(spark, awkward)
+    score_delivery(tables.features().where(f"pixel_id div 4 = {2**60}"), tables).explain("formatted")
+    assert f"GreaterThanOrEqual(pixel_id,{2**62 + 1}), LessThanOrEqual(pixel_id,{2**62 + 2})" in capsys.readouterr().out
+
+
+def test_thousands_of_regions_are_read_without_opening_other_or_superseded_folders(spark, out):
+    def cells(run, pixel_id):
+        place = "0 AS y", "int(512 * id) AS x", f"concat('0/', id, '/{run}') AS region"
+        values = f"{pixel_id}L AS pixel_id", "0D AS density_cd8", "1L AS n_measurements"
+        return spark.range(1500).selectExpr(f"'{run}' AS run", *place, *values)
+
+    store = raster_store(Results(spark, out))
+    store.replace(cells("wanted", 1).union(cells("redone", 1)).union(cells("other", 1)))
+    store.replace(cells("redone", 2))
+    # These files are corrupted on purpose, so that reading them would fail.
+    spoilt = [path for path in Path(out, "raster/rows/version=1").rglob("*.parquet") if "wanted" not in path.parent.name]
+    for path in spoilt:
+        path.write_bytes(b"not Parquet")
+    found = store.read(only=cells("wanted", 0).union(cells("redone", 0)).select("region"))
+    assert spoilt and sorted(found.groupBy("run", "pixel_id").count().collect()) == [("redone", 2, 1500), ("wanted", 1, 1500)]

@@ -91,3 +91,10 @@ def test_the_highest_id_of_a_cell_wins_in_any_order(spark, awkward, out, deliver
     assert_same_rows(pixels.read_raster(spark, out), expected)
     set_aside = spark.read.parquet(f"{out}/quarantine").count()
     assert set_aside + sum(expected["n_measurements"].to_pylist()) == len(awkward_tables()["pixels"])
+
+
+def test_nothing_is_stored_before_the_first_delivery(spark, awkward, tmp_path, out):
+    layout = Layout(awkward, paths={name: str(tmp_path / name) for name in ("pixels", "learned_features")})
+    pixels.pair_arrivals(spark, layout, out)
+    scoring.score_arrivals(spark, layout, out)
+    assert pixels.read_unmatched(spark, out).collect() == scoring.read_predictions(spark, out).collect() == []
