@@ -116,6 +116,20 @@ def densify(placed: DataFrame, extents: DataFrame, columns: Sequence[str], keys:
     return latest_per_cell(rows, columns, cell=cell)
 
 
+def mirror(cells: DataFrame) -> DataFrame:
+    """Swap left and right. ``cells`` carry their raster's ``width``."""
+    return cells.withColumn("x", F.expr("int(width - 1 - x)"))
+
+
+def centre_channels(cells: DataFrame) -> DataFrame:
+    """Subtract from each of the ``channels`` its mean over the cells of the slide."""
+    entries = cells.select("run", F.posexplode("channels").alias("channel", "value"))
+    means = entries.groupBy("run", "channel").agg(F.avg("value").alias("mean"))
+    in_order = F.sort_array(F.collect_list(F.struct("channel", "mean")))["mean"].alias("means")
+    beside = Lookup(means.groupBy("run").agg(in_order)).join(cells, ["run"])
+    return beside.withColumn("channels", F.zip_with("channels", "means", lambda value, mean: value - mean)).drop("means")
+
+
 def with_augmentations(extents: DataFrame, epochs: Sequence[int], seed: int = SEED) -> DataFrame:
     """Each slide once per ``epoch``, with repeatable draws of ``flip_y``, ``flip_x`` and an ``angle`` in degrees."""
     flip_y, flip_x, turn = (uniform(seed, "run", "epoch", F.lit(what)) for what in ("flip_y", "flip_x", "angle"))

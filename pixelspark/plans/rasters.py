@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelspark.functions.transforms import target_transform
@@ -19,7 +19,7 @@ from pixelspark.operators.raster import CANVAS, CELL
 from pixelspark.operators.splits import SEED
 from pixelspark.operators.tiles import Patch, Tiling, image_rows, map_tiles
 from pixelspark.plans.inputs import with_features
-from pixelspark.session import concurrently
+from pixelspark.session import concurrently, cut_lineage
 from pixelspark.sources.results import Results
 from pixelspark.sources.tables import Data, Tables
 
@@ -27,6 +27,8 @@ IMAGE_COLUMNS = "y int, x int, channels array<double>"
 ENLARGING_LAYER = 4
 LINES_PER_PIECE = 128
 
+CellTransform = Callable[[DataFrame], DataFrame]
+
 
 def _placed_densities(spark: SparkSession, data: Data) -> DataFrame:
     return raster.place(Tables(spark, data)["pixels"]).select("pixel_id", *CELL, *without_nan("density_cd8"))
@@ -54,7 +56,7 @@ def rasterize_slides(spark: SparkSession, data: Data, out: str | None = None, tr
     cells = raster.densify(placed, Lookup(raster.extents_of(placed)).frame, ["channels", "target"])
     rasters = cells.withColumns(
         {
-            "channels": F.coalesce("channels", F.array_repeat(F.lit(0.0), tables.layout.features)),
+            "channels": F.coalesce("channels", F.array_repeat(F.lit(0.0), tables.width())),
             "target": F.expr("if(pixel_id IS NULL, 0D, target)"),
         }
     )
@@ -66,6 +68,50 @@ def rasterize_slides(spark: SparkSession, data: Data, out: str | None = None, tr
     return results.read_slides("rasters", rasters.schema)
 
 
+def raster_dataset(
+    spark: SparkSession,
+    data: Data,
+    out: str | None = None,
+    joint: CellTransform | None = None,
+    feature: CellTransform | None = None,
+    target: Callable[[Column], Column] | None = None,
+    canvas: int = CANVAS,
+) -> DataFrame:
+    """Build a raster network's training canvases, after up to three transforms that the caller supplies.
+
+    ``joint`` and then ``feature`` take and return all cells, empty ones too, as ``(run, y, x, height, width,
+    pixel_id, channels, target)``. ``target`` then maps the density. Padding comes last; its zeros are not
+    returned, and its four sizes per slide are written to ``padding``.
+    """
+    tables, results = Tables(spark, data), Results.open(spark, out, "raster_dataset")
+    placed = _placed_features(tables)
+    extents = Lookup(raster.extents_of(placed))
+    filled = raster.densify(placed, extents.frame, ["channels", "density_cd8"]).select(
+        *CELL,
+        "pixel_id",
+        F.coalesce("channels", F.array_repeat(F.lit(0.0), tables.width())).alias("channels"),
+        F.expr("if(pixel_id IS NULL, 0D, nanvl(density_cd8, NULL)) AS target"),
+    )
+    cells = cut_lineage(extents.join(filled, ["run"]))
+    for transform in filter(None, (joint, feature)):
+        cells = transform(cells)
+    if target:
+        cells = cells.withColumn("target", target(F.col("target")))
+    sizes = cells.select("run", "height", "width").distinct()
+    padding = Lookup(results.write("padding", raster.with_padding(sizes, canvas, canvas)))
+    shown = raster.to_canvas(cells.drop("height", "width"), padding).where("NOT cropped")
+    return shown.selectExpr("run", "int(y) AS canvas_y", "int(x) AS canvas_x", "pixel_id", "channels", "target")
+
+
+def raster_dataset_caller_transforms(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
+    """Build mirrored training canvases with centred channels, and the arcsine of the root density as target."""
+
+    def angular(density: Column) -> Column:
+        return F.when(density.between(0, 1), F.asin(F.sqrt(density)))
+
+    return raster_dataset(spark, data, out, joint=raster.mirror, feature=raster.centre_channels, target=angular)
+
+
 def raster_centre_pad(spark: SparkSession, data: Data, out: str | None = None, canvas: int = CANVAS) -> DataFrame:
     """Centre each slide's occupied cells on the canvas, cropping what does not fit.
 
@@ -142,15 +188,17 @@ def _saved_filters(tables: Tables, layers: list[int], side: int) -> Weights:
     saved = load_weights(tables["model_weights"].where(F.col("layer").isin(layers)), "unet")
     filters = [as_filter(part, side) if part.ndim == 2 else part for part in saved]
     channels = filters[0].shape[2]
-    if channels != tables.layout.features:
-        raise ValueError(f"the filter expects {channels} channels, the rasters have {tables.layout.features}")
+    if channels != tables.width():
+        raise ValueError(f"the filter expects {channels} channels, the rasters have {tables.width()}")
     return filters
 
 
 def _map_feature_tiles(
     tables: Tables, tiling: Tiling, operation: Callable[[Patch], pa.Table], columns: str
 ) -> DataFrame:
-    placed = _placed_features(tables)
-    extents = Lookup(raster.extents_of(placed))
-    cells = extents.join(raster.latest_per_cell(placed, ["channels"]), ["run"])
-    return map_tiles(cells, tiling, tables.layout.features, operation, columns, extents.frame)
+    features = tables.features().where("finite").selectExpr("pixel_id", "features AS channels")
+    placed = raster.place(tables["pixels"]).join(features, "pixel_id", "left_semi")
+    latest = cut_lineage(raster.latest_per_cell(placed, []))
+    extents = Lookup(raster.extents_of(latest))
+    cells = extents.join(latest.join(features, "pixel_id"), ["run"])
+    return map_tiles(cells, tiling, tables.width(), operation, columns, extents.frame)

@@ -1,6 +1,7 @@
 """Tiled raster operations equal the same operations on whole images."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +9,12 @@ import pyarrow.compute as pc
 import pytest
 
 from pixelspark.models.architectures import PlainUNet
-from pixelspark.models.unet import canvas_padding, predict_canvas
+from pixelspark.models.control import Schedule
+from pixelspark.models.unet import augmented, canvas_padding, predict_canvas
 from pixelspark.operators import raster
 from pixelspark.operators.lookup import Lookup
 from pixelspark.plans import rasters, unet
+from pixelspark.plans.features import Preparation
 from tests import brute_force
 from tests.comparing import assert_close, assert_same_rows, collect_sorted, run_sql, sql_columns
 
@@ -144,19 +147,58 @@ def test_unet_scores_equal_those_on_the_untiled_canvas(spark, changed):
     assert_same_rows(unet.unet_score(spark, folder), expected.filter(kept["clean"]))
 
 
-def test_unet_predicts_held_out_slides(spark, medium, out):
-    rows = unet.unet_train(spark, medium, out).toPandas()
+def test_unet_beats_its_start_on_held_out_slides_and_stops_early(spark, medium, out):
+    def error(rows):
+        return np.mean((np.sqrt(rows.predicted) - np.sqrt(rows.density_cd8))[rows.split == "val"] ** 2)
+
+    rows, settings = unet.unet_train(spark, medium, out).toPandas(), unet.RasterRegressor()
     held_out = rows[rows.split == "val"]
     assert set(rows.groupby("run").split.nunique()) == {1}
     assert held_out.run.nunique() == math.ceil(rows.run.nunique() / 10)
     assert brute_force.pearson(held_out.density_cd8, held_out.predicted) > 0.3
-    history = spark.read.parquet(f"{out}/unet/{unet.RasterRegressor().run_name}/history").toPandas()
-    assert history.train_loss.iloc[-1] < history.train_loss.iloc[0]
+    last = spark.read.parquet(f"{out}/unet/{settings.run_name}/history").orderBy("epoch", ascending=False).first()
+    assert last.epoch < settings.schedule.epochs - 1 and last.learning_rate <= 0.2 * settings.schedule.learning_rate
+
+    untrained = replace(settings, schedule=Schedule(epochs=1, learning_rate=0))
+    assert error(rows) < 0.97 * error(unet.unet_train(spark, medium, out, untrained).toPandas())
 
 
-def test_residual_unet_scores_the_same_pixels_as_the_saved_network(spark, awkward, out):
-    scored = collect_sorted(unet.residual_unet_train_and_score(spark, awkward, out), "pixel_id")
-    assert list(scored["pixel_id"]) == list(collect_sorted(unet.unet_score(spark, awkward), "pixel_id")["pixel_id"])
-    assert (scored["predicted"] >= 0).all() and 0 < np.ptp(scored["predicted"]) < np.inf
-    summary = spark.read.parquet(f"{out}/unet/128_svd_ica_1_0.001_1e-06_resnet18/summary").first()
-    assert summary.n_parameters > 14_000_000 and np.isfinite(summary.val_loss)
+def test_validation_slides_give_no_gradient_and_a_saved_run_scores_alike(spark, awkward, changed, out):
+    settings = unet.RasterRegressor(
+        preparation=Preparation(scale=True, log=True, components=3, method="svd"),
+        architecture=PlainUNet(width=4, depth=1, tile=16),
+        schedule=Schedule(epochs=2, tasks=3, batch_size=2, learning_rate=0.01),
+    )
+    first = collect_sorted(unet.unet_train(spark, awkward, out, settings), "pixel_id")
+
+    def overwrite_validation(pixels):
+        is_val = np.isin(pixels["pixel_id"], first["pixel_id"][first["split"] == "val"])
+        overwritten = pixels.set_column(4, "density_cd8", pa.array(np.where(is_val, 1.0, pixels["density_cd8"])))
+        return overwritten.filter(np.isin(pixels["pixel_id"], first["pixel_id"]))
+
+    other = changed(pixels=overwrite_validation)
+    assert "val" in first["split"]
+    assert_close(collect_sorted(unet.unet_train(spark, other, out, settings), "pixel_id")["predicted"], first["predicted"])
+    scored = collect_sorted(unet.unet_score(spark, other, run=f"{out}/unet/{settings.run_name}"), "pixel_id")
+    assert len(scored["pixel_id"]) > 100
+    assert scored["predicted"] == pytest.approx(first["predicted"][np.isin(first["pixel_id"], scored["pixel_id"])], abs=1e-6)
+
+
+def test_packed_tiles_turn_like_rows_of_cells(spark):
+    positions = np.argwhere(np.random.default_rng(0).random((9, 14)) < 0.7)
+    cells = spark.createDataFrame([("a", *cell, n) for n, cell in enumerate(positions.tolist())], ["run", "y", "x", "n"])
+    draws = Lookup(raster.with_augmentations(raster.extents_of(cells), range(6)))
+    moved = raster.flip_and_rotate(cells, draws).collect()
+    numbers = np.arange(len(positions))
+    tile = {"size": np.array([9, 14]), "positions": positions, "channels": numbers, "target": numbers, "own": numbers}
+    for draw in draws.frame.collect():
+        turned = augmented(tile, draw.flip_y, draw.flip_x, draw.angle)
+        assert sorted(zip(*turned["positions"].T, turned["target"])) == sorted(r[1:4] for r in moved if r.epoch == draw.epoch)
+
+
+def test_omitted_transforms_change_nothing_and_pad_sizes_are_delivered(spark, awkward, out):
+    canvases = rasters.raster_dataset(spark, awkward, out, canvas=2000).join(spark.read.parquet(f"{out}/padding"), "run")
+    unpadded = canvases.selectExpr("run", "canvas_y - pad_top AS y", "canvas_x - pad_left AS x", "channels", "target")
+    plain = "SELECT run, y, x, channels, if(pixel_id IS NULL, 0, density_cd8) AS target FROM $raster"
+    assert_same_rows(unpadded, run_sql(awkward, plain))
+    assert canvases.where("run = 'wide'").first()[-4:] == (998, 999, 484, 485)
