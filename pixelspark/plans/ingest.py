@@ -8,20 +8,26 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructType
 
-from pixelspark.functions.lists import entries_without_nan
+from pixelspark.functions.lists import entries_without_nan, take
 from pixelspark.functions.values import nan_to_null, without_nan
 from pixelspark.operators.alignment import MisalignedError, unmatched_rows
-from pixelspark.operators.cleaning import MICRODISSECTION_COLUMNS, drop_matching_columns
-from pixelspark.operators.lookup import drop_listed
+from pixelspark.operators.channels import find_contamination
+from pixelspark.operators.cleaning import MICRODISSECTION_COLUMNS, blank_nan, drop_matching_columns
+from pixelspark.operators.lookup import Lookup, drop_listed
 from pixelspark.plans.inputs import on_roster, roster, with_spectra
 from pixelspark.session import concurrently, local_frame
 from pixelspark.sources.feather import FeatherFiles
-from pixelspark.sources.folders import list_slide_folders, read_slide_folders
+from pixelspark.sources.folders import folder_paths, list_slide_folders, read_slide_folders
 from pixelspark.sources.results import Results
 from pixelspark.sources.tables import SCHEMAS, Data, Tables
 
+UNITED_PEAKS_SCHEMA = (
+    "pixel_id bigint, batch string, position bigint, x double, y double, density_cd8 double, density_defects double, "
+    "density_lesion double, intensities array<double>"
+)
+
 
 def ingest_slide_folders(spark: SparkSession, data: Data, directory: str, out: str | None = None) -> DataFrame:
     """Unite the per-slide observation folders under ``directory``, for the listed slides that are not excluded.
@@ -41,6 +47,46 @@ def ingest_slide_folders(spark: SparkSession, data: Data, directory: str, out: s
     return observations
 
 
+def ingest_slide_peak_folders(
+    spark: SparkSession,
+    data: Data,
+    directory: str,
+    out: str | None = None,
+    peaks: str = "peaks.feather",
+    observations: str = "observations.feather",
+) -> DataFrame:
+    """Unite slide folders that each hold a wide peak matrix and its observations, which match only by row position.
+
+    Only the folders of listed slides that are not excluded are opened, and one whose two files differ in length is
+    an error. The masses come from the matrix's headers, and peaks near a contaminant are dropped. Writes ``united``,
+    without microdissection columns, ``peak_masses`` of the peaks that remain, and ``dropped_peaks``.
+    """
+    tables, results = Tables(spark, data), Results.open(spark, out, "ingest_slide_peak_folders")
+    folders = Lookup(on_roster(list_slide_folders(spark, directory), tables))
+    paths, returned = folder_paths(directory, folders.frame), StructType.fromDDL(UNITED_PEAKS_SCHEMA)
+    if not paths:
+        return results.write_rows("united", [], UNITED_PEAKS_SCHEMA)
+
+    def open_all(name: str) -> FeatherFiles:
+        return FeatherFiles(spark, [f"{path}/{name}" for path in paths], "by_folder", MICRODISSECTION_COLUMNS)
+
+    matrix, pixels = concurrently(spark, partial(open_all, peaks), partial(open_all, observations))
+    if uneven := matrix.rows_by_folder().exceptAll(pixels.rows_by_folder()).first():
+        raise MisalignedError(f"the {uneven.n_rows} spectra in {uneven.folder} do not match its observations in number")
+
+    masses = local_frame(spark, enumerate(matrix.names), SCHEMAS["peak_masses"])
+    channels = find_contamination(masses, tables["contaminants"], len(matrix.names))
+    spectra = matrix.read(range(len(matrix.names))).withColumn("intensities", take("vector", channels.kept))
+    observed = folders.join(pixels.read().drop("run", "batch"), ["folder"]).withColumnRenamed("run", "batch")
+    observed = blank_nan(observed, *(name for name, kind in observed.dtypes if kind in ("float", "double")))
+    united = results.write_all(
+        united=observed.join(spectra, ["folder", "position"]).drop("folder", "vector"),
+        peak_masses=local_frame(spark, enumerate(matrix.names[at] for at in channels.kept), SCHEMAS["peak_masses"]),
+        dropped_peaks=channels.report,
+    )["united"]
+    return united.to(returned)
+
+
 def ingest_feather_features(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Load wide Feather files as one single-precision vector per ``pixel_id``, and count its missing entries.
 
@@ -70,7 +116,7 @@ def ingest_row_aligned_spectra(spark: SparkSession, peaks: str, observations: st
     tables ``pixels``, ``spectra`` and ``peak_masses``, so that ``out`` can serve as the ``data`` of other jobs.
     """
     matrix, pixels = concurrently(
-        spark, *(partial(FeatherFiles, spark, path, numbered=True) for path in (peaks, observations))
+        spark, *(partial(FeatherFiles, spark, path, numbered="together") for path in (peaks, observations))
     )
     if matrix.n_rows != pixels.n_rows:
         raise MisalignedError(f"{matrix.n_rows} spectra cannot be matched by position to {pixels.n_rows} observations")

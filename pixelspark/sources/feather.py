@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from pixelspark.functions.matrices import to_lists
 from pixelspark.session import ARROW_BATCH_BYTES, cores, cut_lineage
+from pixelspark.sources.folders import folder_of
 
 SPLIT_BYTES = 64 << 20
 
@@ -35,31 +38,40 @@ def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def _columns(schema: pa.Schema) -> list[tuple[str, pa.DataType]]:
+def _columns(schema: pa.Schema, ignored: str | None) -> list[tuple[str, pa.DataType]]:
     """Names and types, with categories as their plain values."""
-    return [
-        (field.name, field.type.value_type if pa.types.is_dictionary(field.type) else field.type) for field in schema
-    ]
+    kept = (field for field in schema if not (ignored and re.search(ignored, field.name, re.IGNORECASE)))
+    return [(field.name, field.type.value_type if pa.types.is_dictionary(field.type) else field.type) for field in kept]
 
 
 class FeatherFiles:
-    """A Feather file, or the ``*.feather`` files in a folder.
+    """A Feather file, a list of them, or the ``*.feather`` files in a folder.
 
-    The first file gives the columns. Reading fails on a file with other columns or types, but not on another order.
-    With ``numbered``, one column is first read through to count the rows. ``n_rows`` is then known, and every row
-    gets its position as ``pixel_id``, the files counting in the order of their names.
+    The first file gives the columns, less those whose names match ``ignored``. Reading fails on a file with other
+    columns or types, but not on another order. With ``numbered``, one column is first read through to count the rows,
+    and ``n_rows`` is known. If it is 'together', every row gets its position as ``pixel_id``, the files counting in
+    the order of their names. If it is 'by_folder', rows get the name of their ``folder`` and a ``position`` in it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, numbered: bool = False, split_bytes: int = SPLIT_BYTES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | list[str],
+        numbered: Literal["together", "by_folder"] | None = None,
+        ignored: str | None = None,
+        split_bytes: int = SPLIT_BYTES,
+    ):
         listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.feather").load(path)
         files = listing.selectExpr("_metadata.file_path AS uri", f"length div {split_bytes} + 1 AS n_splits")
+        files = files.withColumn("folder", folder_of(F.col("uri")))
         self._first_file, n_splits = files.agg(F.min("uri"), F.sum("n_splits")).first()
         if self._first_file is None:
             raise FileNotFoundError(f"there are no Feather files in {path}")
         with _opened(self._first_file) as reader:
-            self._columns, self.names = _columns(reader.schema), reader.schema.names
+            self._columns = _columns(reader.schema, ignored)
 
-        self._numbered = numbered
+        self.names = [name for name, _ in self._columns]
+        self._numbered, self._ignored = numbered, ignored
         self._tasks = max(min(n_splits, cores(spark)), n_splits // 2)
         self._splits = files.withColumn("split", F.expr("explode(sequence(0, n_splits - 1))"))
         self.n_rows = self._count_rows() if numbered else None
@@ -73,24 +85,32 @@ class FeatherFiles:
                     yield pa.RecordBatch.from_pylist([split | {"n_rows": sum(map(len, _batches_of(reader, split)))}])
 
         sized = self._splits.repartition(self._tasks).mapInArrow(count, f"{self._splits.schema.toDDL()}, n_rows bigint")
-        first_row = F.sum("n_rows").over(Window.orderBy("uri", "split")) - F.col("n_rows")
+        counted_together = Window.partitionBy(["folder"] if self._numbered == "by_folder" else [])
+        first_row = F.sum("n_rows").over(counted_together.orderBy("uri", "split")) - F.col("n_rows")
         self._splits = cut_lineage(sized.withColumn("first_row", first_row))
         return self._splits.agg(F.sum("n_rows")).first()[0]
 
+    def rows_by_folder(self) -> DataFrame:
+        """``(folder, n_rows)`` of numbered files."""
+        return self._splits.groupBy("folder").agg(F.sum("n_rows").alias("n_rows"))
+
     def read(self, vector_of: Sequence[int] = (), dtype: type = np.float64) -> DataFrame:
         """All rows. The columns at the positions ``vector_of`` become one list column ``vector``, with NaN as null.
 
         They are packed inside the tasks, so a file may have far more columns than a Spark plan could handle.
         """
         expected, names, first_file, numbered = self._columns, self.names, self._first_file, self._numbered
-        others = sorted(set(range(len(names))) - set(vector_of))
+        others, ignored = sorted(set(range(len(names))) - set(vector_of)), self._ignored
         plain = to_arrow_schema(from_arrow_schema(pa.schema([expected[position] for position in others])))
         step = max(1, ARROW_BATCH_BYTES // (8 * len(names)))
 
-        def convert(batch: pa.RecordBatch, first_row: int) -> pa.RecordBatch:
+        def convert(batch: pa.RecordBatch, folder: str, first_row: int) -> pa.RecordBatch:
             columns = {field.name: batch[position].cast(field.type) for position, field in zip(others, plain)}
-            if numbered:
-                columns["pixel_id"] = np.arange(first_row, first_row + len(batch))
+            positions = np.arange(first_row, first_row + len(batch))
+            if numbered == "by_folder":
+                columns |= {"folder": pa.repeat(folder, len(batch)), "position": positions}
+            elif numbered:
+                columns["pixel_id"] = positions
             if vector_of:
                 matrix = np.array([batch[position].to_numpy(zero_copy_only=False) for position in vector_of], dtype)
                 columns["vector"] = to_lists(matrix.T)
@@ -99,15 +119,16 @@ class FeatherFiles:
         def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for split in _each_row(batches):
                 with _opened(split["uri"]) as reader:
-                    if Counter(_columns(reader.schema)) != Counter(expected):
+                    if Counter(_columns(reader.schema, ignored)) != Counter(expected):
                         raise ValueError(f"the columns of {split['uri']} differ from those of {first_file}")
                     next_row = split.get("first_row", 0)
                     for batch in _batches_of(reader, split):
-                        rows = convert(batch if batch.schema.names == names else batch.select(names), next_row)
+                        in_order = batch if batch.schema.names == names else batch.select(names)
+                        rows = convert(in_order, split["folder"], next_row)
                         yield from (rows.slice(start, step) for start in range(0, len(rows), step))
                         next_row += len(rows)
 
-        example = convert(pa.record_batch([pa.array([], kind) for _, kind in expected], names), 0)
+        example = convert(pa.record_batch([pa.array([], kind) for _, kind in expected], names), "", 0)
         rows = self._splits.repartition(self._tasks).mapInArrow(read_splits, from_arrow_schema(example.schema))
         # Spark would judge these rows by the size of the file listing, and broadcast them in a join.
         return rows.hint("merge")

@@ -1,10 +1,10 @@
-"""Reading a directory that holds one folder of Parquet files per slide."""
+"""Reading a directory that holds one folder of files per slide."""
 
 from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelspark.operators.lookup import Lookup, collect_bounded
@@ -33,17 +33,24 @@ def list_slide_folders(spark: SparkSession, directory: str) -> DataFrame:
     return local_frame(spark, [(_slide_of(name), name) for name in folders], "run string, folder string")
 
 
+def folder_of(file_uri: Column) -> Column:
+    """The name of the folder that holds a file. In a URI, a plus sign means itself."""
+    return F.url_decode(F.replace(F.split_part(file_uri, F.lit("/"), F.lit(-2)), F.lit("+"), F.lit("%2B")))
+
+
+def folder_paths(directory: str, folders: DataFrame) -> list[str]:
+    """The paths of some of the listed ``folders``, as Spark's readers want them."""
+    chosen = collect_bounded(folders, MAX_FOLDERS, "the list of slide folders")
+    return [f"{directory}/{name.translate(GLOB_ESCAPES)}" for name in chosen["folder"].to_pylist()]
+
+
 def read_slide_folders(directory: str, folders: DataFrame, schema: str) -> DataFrame:
     """The rows in some of the listed ``folders``, with their slide as ``run``. No other folder is opened.
 
     Files are matched to ``schema`` by column name, and columns that a file lacks are null.
     """
-    spark = folders.sparkSession
-    chosen = collect_bounded(folders, MAX_FOLDERS, "the list of slide folders")
-    if not len(chosen):
+    spark, paths = folders.sparkSession, folder_paths(directory, folders)
+    if not paths:
         return local_frame(spark, [], f"{schema}, run string")
-    paths = [f"{directory}/{name.translate(GLOB_ESCAPES)}" for name in chosen["folder"].to_pylist()]
-    # File paths come as URIs, in which a plus sign means itself.
-    folder = F.expr("url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))")
-    rows = spark.read.schema(schema).parquet(*paths).withColumn("folder", folder)
+    rows = spark.read.schema(schema).parquet(*paths).withColumn("folder", folder_of(F.col("_metadata.file_path")))
     return Lookup(folders).join(rows, ["folder"]).drop("folder")
