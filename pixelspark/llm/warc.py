@@ -96,7 +96,9 @@ def write_archives(pages: DataFrame, folder: str, settings: Archiving = Archivin
                     file.write(packer.flush())
             yield {"path": path, "records": count}
 
-    return cut_lineage(_map_rows(_with_revisits(pages, settings.revisit_from), write, "path string, records long"))
+    # In a fixed order, a task that runs twice writes the same files twice.
+    rows = _with_revisits(pages, settings.revisit_from).sortWithinPartitions("page_id")
+    return cut_lineage(_map_rows(rows, write, "path string, records long"))
 
 
 def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
