@@ -97,8 +97,9 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> DataFrame:
                 places, prints = winnow(words, hashes, guarantee)
                 own = guarantees[words.owner[places]] == guarantee
                 item = words.owner[places[own]]
-                columns = {"item_id": batch["item_id"].take(item), "needed": needed[item], "guarantee": guarantees[item]}
-                yield pa.record_batch(columns | {"context": _contexts(words, places[own], prints[own], window)})
+                context = _contexts(words, places[own], prints[own], window)
+                columns = [batch["item_id"].take(item), needed[item], guarantees[item], context]
+                yield pa.record_batch(columns, ["item_id", "needed", "guarantee", "context"])
 
     items = as_bytes(benchmark.select(text_or_empty("item_id").alias("item_id"), text_or_empty().alias("text")))
     schema = f"item_id string, needed long, guarantee long, context struct<{CONTEXT}>"
@@ -122,7 +123,8 @@ def _scan(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
             suspects = pa.ListArray.from_arrays(offsets, _contexts(words, places[passed], prints[passed], window))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": words.counts, "suspects": suspects})
 
-    return as_bytes(texts(docs)).mapInArrow(scan_batches, f"doc_id long, n_words long, suspects array<struct<{CONTEXT}>>")
+    schema = f"doc_id long, n_words long, suspects array<struct<{CONTEXT}>>"
+    return as_bytes(texts(docs)).mapInArrow(scan_batches, schema)
 
 
 def _contexts(words: Words, places: np.ndarray, prints: np.ndarray, window: int) -> pa.StructArray:

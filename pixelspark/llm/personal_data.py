@@ -49,8 +49,9 @@ def _is_phone(value: Column) -> Column:
 
 
 # Look-behinds and possessive repeats change no match. They keep long runs from taking quadratic time or all the stack.
+EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 DETECTORS = (
-    Detector("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", needs="@"),
+    Detector("email", EMAIL, needs="@"),
     Detector("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address),
     Detector("card", r"[0-9](?:[ -]?[0-9])++", _is_card),
     Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, needs="+"),

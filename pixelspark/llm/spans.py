@@ -43,8 +43,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each entry combined with all before it. Doubling strides avoid copying the array once per entry."""
 
-    def widen(so_far: Column, stride: Column) -> Column:
-        return F.transform(so_far, lambda own, at: F.when(at < stride, own).otherwise(combine(so_far[at - stride], own)))
+    def widen(done: Column, stride: Column) -> Column:
+        return F.transform(done, lambda own, at: F.when(at < stride, own).otherwise(combine(done[at - stride], own)))
 
     def scan(entries: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.greatest(F.size(entries), F.lit(1))).cast("int"))
@@ -81,9 +81,10 @@ def merged(spans: Column) -> Column:
         firsts, ends = F.filter(ordered, lambda _, at: opens(at)), F.filter(reach, lambda _, at: opens(at + 1))
         return F.zip_with(firsts, ends, lambda span, end: span.withField("end", end))
 
-    return let(
-        F.sort_array(spans), lambda ordered: let(running(ordered["end"], F.greatest), lambda reach: merge(ordered, reach))
-    )
+    def with_reach(ordered: Column) -> Column:
+        return let(running(ordered["end"], F.greatest), lambda reach: merge(ordered, reach))
+
+    return let(F.sort_array(spans), with_reach)
 
 
 def with_slicer(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:

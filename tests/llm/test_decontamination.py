@@ -44,8 +44,10 @@ def test_every_shared_window_is_found_and_nothing_else(spark, corpus, folder, mo
     items += [(100, None), (101, "?!"), (102, "ONE"), (103, "two, words"), (104, "la " * 20), (105, items[-1][1])]
     texts = [*ODD_TEXTS, "la " * 12, "la " * 300]
     for seed in range(120):
-        quoted = [draw.choice(items[:17])[1].upper().split()[draw.randint(0, 1) :][: draw.randint(10, 30)] for _ in "ab"]
-        texts.append(", ".join(quoted[0]) + f" {prose(seed, draw.choice([0, 5, 500]), vocabulary)} " + "\n".join(quoted[1]))
+        quoted = [text.upper().split() for _, text in draw.sample(items[:17], 2)]
+        opening, closing = (words[draw.randint(0, 1) :][: draw.randint(10, 30)] for words in quoted)
+        between = prose(seed, draw.choice([0, 5, 500]), vocabulary)
+        texts.append(" ".join([", ".join(opening), between, "\n".join(closing)]))
     data = folder(documents=corpus(texts), benchmark=spark.createDataFrame(items, ITEMS))
     assert sorted(contamination_report(spark, data).collect()) == list(exhaustive_report(texts, items))
 

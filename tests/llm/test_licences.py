@@ -29,8 +29,8 @@ def exhaustive_matches(words, idf):
         for start in range(len(words)):
             origin = start - keys[0][1]
             if stands(keys[0][0], start) and all(nearby(phrase, origin + at) for phrase, at in keys):
-                score = sum(idf[word] for at, word in enumerate(own) if nearby([word], origin + at)) / sum(map(idf.get, own))
-                if score >= 0.75:
+                found = sum(idf[word] for at, word in enumerate(own) if nearby([word], origin + at))
+                if (score := found / sum(map(idf.get, own))) >= 0.75:
                     yield start, number, label, pytest.approx(score)
 
 
@@ -40,7 +40,8 @@ def test_the_index_loses_no_match_in_damaged_notices(corpus, indexed_share):
 
     def damaged(wording):
         """A notice that is corrupted on purpose: some words are dropped, changed or doubled."""
-        return " ".join(draw.choices([word, "", "other", f"{word} {word}"], [24, 1, 1, 2])[0] for word in wording.split())
+        fates = ([word, "", "other", f"{word} {word}"] for word in wording.split())
+        return " ".join(draw.choices(fate, [24, 1, 1, 2])[0] for fate in fates)
 
     texts = ["\n * ".join(damaged(wording) for _, wording in draw.sample(TEMPLATES, 3)) for _ in range(120)]
     documents = list(map(words_of, texts))

@@ -47,7 +47,7 @@ def test_blocks_take_the_slots_of_a_sequential_run(docs):
 
     for name, size in Counter(SOURCES).items():
         own = [row for row in mixed if row.source == name]
-        assert [(row.doc_id, row.epoch) for row in own] == [(own[at % size].doc_id, at // size) for at in range(len(own))]
+        assert all((row.doc_id, row.epoch) == (own[at % size].doc_id, at // size) for at, row in enumerate(own))
         assert len({row.doc_id for row in own}) == min(size, len(own))
     assert Counter(mix_sources(docs.repartition(7), mixture).collect()) == Counter(mixed)
 

@@ -33,7 +33,8 @@ RULES = {
 
 
 def test_detectors_find_what_the_plain_patterns_find(spark, corpus, folder):
-    pieces = [*"@.. -+_(\n1é\U0001f600", "a@b.c", "0255.", "256.", "1.2.3.4", "4111 1111-1111 1111", "+1 (555) 010-9999"]
+    pieces = [*"@.. -+_(\n1é\U0001f600", "a@b.c", "0255.", "256.", "1.2.3.4"]
+    pieces += ["4111 1111-1111 1111", "+1 (555) 010-9999"]
     draw = random.Random(1)
     texts = ["a@b.c_d@e.f", "999.1.1.1.1", "9" * 400 + ".1.1.1", *ODD_TEXTS[:-2]]
     texts += ["".join(draw.choices(pieces, k=14)) for _ in range(400)]

@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from pixelspark.llm import queries
+from pixelspark.llm.corpus import read_table
 from tests.llm.conftest import prose
 
 
@@ -35,7 +36,7 @@ def test_planted_cases_are_caught_by_their_stage(spark, corpus, folder, out):
 
 
 def test_an_empty_corpus_passes_through(spark, small, folder):
-    tables = {name: spark.read.parquet(f"{small}/{name}.parquet").limit(0) for name in ("documents", "labels", "benchmark")}
+    tables = {name: read_table(spark, small, name).limit(0) for name in ("documents", "labels", "benchmark")}
     assert corpus_pipeline.run(spark, folder(**tables)).collect() == []
 
 

@@ -39,12 +39,14 @@ def test_documents_are_drawn_in_proportion_to_their_weight(spark):
 def test_held_out_good_documents_stay_and_junk_goes(spark, medium):
     docs, labels = (spark.read.parquet(f"{medium}/{name}.parquet") for name in ("documents", "labels"))
     selected = resample(docs, good_examples(spark, medium).where("doc_id % 3 > 0")).join(labels, "doc_id")
-    kept = dict(selected.where("doc_id % 3 = 0").selectExpr("quality", "int(keep)").groupBy("quality").avg("keep").collect())
+    held_out = selected.where("doc_id % 3 = 0").selectExpr("quality", "int(keep)")
+    kept = dict(held_out.groupBy("quality").avg("keep").collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
 def test_a_clean_corpus_stays_whole(spark, corpus, folder):
-    labels = spark.createDataFrame([(n, 1, None) for n in range(20)] + [(30, None, 0)], "doc_id long, quality int, toxic int")
+    rows = [(number, 1, None) for number in range(20)] + [(30, None, 0)]
+    labels = spark.createDataFrame(rows, "doc_id long, quality int, toxic int")
     data = folder(documents=corpus([prose(seed, 200) for seed in range(80)]), labels=labels)
     assert quality_selection(spark, data).where("keep").count() == 80
 

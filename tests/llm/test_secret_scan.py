@@ -42,7 +42,8 @@ def written_tokens(count):
 
 
 def applied(spark, function, tokens):
-    return [row[0] for row in spark.createDataFrame(zip(tokens), "token string").select(function(F.col("token"))).collect()]
+    frame = spark.createDataFrame(zip(tokens), "token string")
+    return [row[0] for row in frame.select(function(F.col("token"))).collect()]
 
 
 def test_detectors_find_what_the_plain_patterns_find(spark, corpus, folder):
@@ -87,10 +88,14 @@ def test_keys_are_found_among_written_tokens_by_the_step_up_rule(spark, corpus):
     reported = {token for number, token in enumerate(tokens) if found[number].spans}
     assert len(reported & set(made_up)) > 0.9 * len(made_up) and len(reported - set(made_up)) <= 0.05 * len(reported)
 
-    tested = [(token, p) for token, p in zip(tokens, applied(spark, p_value, tokens)) if p is not None and len(token) >= 20]
+    rounded = {
+        token: 10 ** (math.ceil(20 * math.log10(max(p, 1e-15))) / 20)
+        for token, p in zip(tokens, applied(spark, p_value, tokens))
+        if p is not None and len(token) >= 20
+    }
     expected = set()
     for band in range(12):
-        own = [(10 ** (math.ceil(20 * math.log10(max(p, 1e-15))) / 20), t) for t, p in tested if len(t).bit_length() == band]
+        own = [(p, token) for token, p in rounded.items() if len(token).bit_length() == band]
         passing = [rank for rank, (p, _) in enumerate(sorted(own), 1) if p <= 0.05 * rank / len(own)]
         expected |= {token for _, token in sorted(own)[: max(passing, default=0)]}
     assert reported == expected

@@ -10,7 +10,7 @@ from pixelspark.llm import joins
 from pixelspark.llm.components import connected_components
 from pixelspark.llm.queries import simhash_groups
 from pixelspark.llm.simhash import SimHash, drop_near_duplicates, group_fingerprints
-from tests.llm.conftest import ODD_TEXTS, prose
+from tests.llm.conftest import CLASHING, ODD_TEXTS, prose
 
 
 def fingerprint(text):
@@ -66,5 +66,5 @@ def test_one_row_of_each_group_stays_with_its_columns(corpus):
     docs = corpus([(5, "a b c"), (5, "a b c"), (9, "A  B\nC"), (None, "d e f"), (7, None), (8, ""), (6, "g h i")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row[:3] for row in kept.collect()) == [(5, "a b c", "spans"), (6, "g h i", "spans"), (7, None, "spans")]
+    assert sorted(kept.collect()) == [(*row, *CLASHING) for row in [(5, "a b c"), (6, "g h i"), (7, None)]]
     assert drop_near_duplicates(docs.limit(0)).collect() == []
