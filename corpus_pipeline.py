@@ -6,6 +6,8 @@ that the stage before it kept, and all stages but the last return the columns th
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from pixelspark.llm.quality import keep_resampled
 from pixelspark.llm.queries import good_examples
 from pixelspark.llm.secret_scan import redact_secrets
 from pixelspark.llm.simhash import SimHash, drop_near_duplicates
-from pixelspark.sources.results import Results
+from pixelspark.session import build_session, fresh_folder
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +59,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Apply the `STAGES` to the table ``documents``, keeping what each returns as Parquet in the folder ``out``."""
-    results = Results.open(spark, out, "corpus_pipeline")
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the `STAGES` to the table ``documents``, keeping what each returns as Parquet in the new folder ``out``."""
+    out, docs = out or fresh_folder(spark, "corpus_pipeline"), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = results.write(name, stage(spark, docs, sf_dir))
+        stage(spark, docs, sf_dir).write.parquet(f"{out}/{name}")
+        docs = spark.read.parquet(f"{out}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("out", help="new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.out)
