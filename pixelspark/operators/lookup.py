@@ -79,7 +79,7 @@ def _null_safe_join(rows: DataFrame, side: DataFrame, on: Sequence[str], how: st
 
 
 def covering_ranges(rows: DataFrame, key: str) -> Column:
-    """A filter that holds for every value of an integer ``key`` in ``rows``, to let the scan of another table skip data.
+    """A filter that holds for every value of an integer ``key`` in ``rows``, so that another table's scan can skip.
 
     It is a choice of up to `MAX_RANGES` ranges, which leave out the widest gaps between the values.
     """

@@ -127,7 +127,8 @@ def centre_channels(cells: DataFrame) -> DataFrame:
     means = entries.groupBy("run", "channel").agg(F.avg("value").alias("mean"))
     in_order = F.sort_array(F.collect_list(F.struct("channel", "mean")))["mean"].alias("means")
     beside = Lookup(means.groupBy("run").agg(in_order)).join(cells, ["run"])
-    return beside.withColumn("channels", F.zip_with("channels", "means", lambda value, mean: value - mean)).drop("means")
+    centred = F.zip_with("channels", "means", lambda value, mean: value - mean)
+    return beside.withColumn("channels", centred).drop("means")
 
 
 def with_augmentations(extents: DataFrame, epochs: Sequence[int], seed: int = SEED) -> DataFrame:

@@ -52,18 +52,13 @@ class CachedBlocks:
             return merge_all((summary for summary in summaries if summary is not None), merge)
 
         def take_in(total: Summary | None, block: Any) -> Summary:
-            return combine(total, summarise(block, shared.value))
+            return combine(total, summarise(block, state))
 
-        context, blocks = self.blocks.context, self.blocks
-        if blocks.getNumPartitions() > context.defaultParallelism:
-            blocks = blocks.coalesce(context.defaultParallelism)
+        cores = self.blocks.context.defaultParallelism
+        blocks = self.blocks.coalesce(cores) if self.blocks.getNumPartitions() > cores else self.blocks
         fan_in = max(2, min(FAN_IN, COLLECT_BYTES // summary_bytes))
         levels = max(1, math.ceil(math.log(max(blocks.getNumPartitions(), 1), fan_in)))
-        shared = context.broadcast(state)
-        try:
-            return blocks.treeAggregate(None, take_in, combine, levels)
-        finally:
-            shared.destroy()
+        return blocks.treeAggregate(None, take_in, combine, levels)
 
     def update(self, function: Callable[[Any], Any]) -> None:
         """Replace every block by ``function`` of it, with a new checkpoint so that the lineage does not grow."""

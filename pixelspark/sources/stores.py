@@ -54,7 +54,8 @@ class AppendStore:
         paths = [self.results.path(f"version={number}") for number in versions]
         if not paths:
             return local_frame(spark, [], schema)
-        stored = spark.read.schema(f"{schema}, {SLIDE_KEY} string").option("basePath", self.results.root).parquet(*paths)
+        reader = spark.read.schema(f"{schema}, {SLIDE_KEY} string").option("basePath", self.results.root)
+        stored = reader.parquet(*paths)
         if folders is not None:
             stored = stored.where(_folder(F.col(SLIDE_KEY)).isin(folders))
         return stored.select(*self.columns, "version")

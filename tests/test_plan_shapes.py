@@ -70,8 +70,9 @@ def test_thousands_of_regions_are_read_without_opening_other_or_superseded_folde
     store.replace(cells("wanted", 1).union(cells("redone", 1)).union(cells("other", 1)))
     store.replace(cells("redone", 2))
     # These files are corrupted on purpose, so that reading them would fail.
-    spoilt = [path for path in Path(out, "raster/rows/version=1").rglob("*.parquet") if "wanted" not in path.parent.name]
+    spoilt = [path for run in ("redone", "other") for path in Path(out).glob(f"raster/rows/*=1/*={run}-*/*.parquet")]
     for path in spoilt:
         path.write_bytes(b"not Parquet")
     found = store.read(only=cells("wanted", 0).union(cells("redone", 0)).select("region"))
-    assert spoilt and sorted(found.groupBy("run", "pixel_id").count().collect()) == [("redone", 2, 1500), ("wanted", 1, 1500)]
+    assert sorted(found.groupBy("run", "pixel_id").count().collect()) == [("redone", 2, 1500), ("wanted", 1, 1500)]
+    assert len(spoilt) >= 2

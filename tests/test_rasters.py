@@ -178,26 +178,30 @@ def test_validation_slides_give_no_gradient_and_a_saved_run_scores_alike(spark,
 
     other = changed(pixels=overwrite_validation)
     assert "val" in first["split"]
-    assert_close(collect_sorted(unet.unet_train(spark, other, out, settings), "pixel_id")["predicted"], first["predicted"])
+    second = collect_sorted(unet.unet_train(spark, other, out, settings), "pixel_id")
+    assert_close(second["predicted"], first["predicted"])
     scored = collect_sorted(unet.unet_score(spark, other, run=f"{out}/unet/{settings.run_name}"), "pixel_id")
-    assert len(scored["pixel_id"]) > 100
-    assert scored["predicted"] == pytest.approx(first["predicted"][np.isin(first["pixel_id"], scored["pixel_id"])], abs=1e-6)
+    expected = first["predicted"][np.isin(first["pixel_id"], scored["pixel_id"])]
+    assert len(expected) > 100 and scored["predicted"] == pytest.approx(expected, abs=1e-6)
 
 
 def test_packed_tiles_turn_like_rows_of_cells(spark):
     positions = np.argwhere(np.random.default_rng(0).random((9, 14)) < 0.7)
-    cells = spark.createDataFrame([("a", *cell, n) for n, cell in enumerate(positions.tolist())], ["run", "y", "x", "n"])
+    rows = [("a", y, x, number) for number, (y, x) in enumerate(positions.tolist())]
+    cells = spark.createDataFrame(rows, ["run", "y", "x", "number"])
     draws = Lookup(raster.with_augmentations(raster.extents_of(cells), range(6)))
     moved = raster.flip_and_rotate(cells, draws).collect()
     numbers = np.arange(len(positions))
     tile = {"size": np.array([9, 14]), "positions": positions, "channels": numbers, "target": numbers, "own": numbers}
     for draw in draws.frame.collect():
         turned = augmented(tile, draw.flip_y, draw.flip_x, draw.angle)
-        assert sorted(zip(*turned["positions"].T, turned["target"])) == sorted(r[1:4] for r in moved if r.epoch == draw.epoch)
+        expected = sorted(row[1:4] for row in moved if row.epoch == draw.epoch)
+        assert sorted(zip(*turned["positions"].T, turned["target"])) == expected
 
 
 def test_omitted_transforms_change_nothing_and_pad_sizes_are_delivered(spark, awkward, out):
-    canvases = rasters.raster_dataset(spark, awkward, out, canvas=2000).join(spark.read.parquet(f"{out}/padding"), "run")
+    canvases = rasters.raster_dataset(spark, awkward, out, canvas=2000)
+    canvases = canvases.join(spark.read.parquet(f"{out}/padding"), "run")
     unpadded = canvases.selectExpr("run", "canvas_y - pad_top AS y", "canvas_x - pad_left AS x", "channels", "target")
     plain = "SELECT run, y, x, channels, if(pixel_id IS NULL, 0, density_cd8) AS target FROM $raster"
     assert_same_rows(unpadded, run_sql(awkward, plain))

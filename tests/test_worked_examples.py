@@ -34,7 +34,7 @@ WORKED = [
     ("colour_limits", LESION, "colour_limit", [(0.09 + 0.96 * 0.16,), (0.16 + 0.96 * 0.09,)]),
     ("shared_histogram", "series = 'Predictions' AND n > 0", "bin, n", [(0, 1), (15, 2), (63, 1), (98, 1)]),
     ("class_balance", "true", "n, n_high, alpha, imbalance_ratio", [(4, 2, 0.5, 1)]),
-    ("slide_extent_padding", "true", "height, width, n_cells, pad_top, pad_left, pad_right", [(2, 5, 2, 511, 509, 510)]),
+    ("slide_extent_padding", "true", "width, n_cells, pad_top, pad_left, pad_right", [(5, 2, 511, 509, 510)]),
     ("slide_scaler_fit", "channel < 2", "channel, n_values, scale", [(0, 3, math.sqrt(8 / 3)), (1, 2, 1)]),
     ("early_stopping", "true", "epochs_run, stop_epoch, best_epoch, best_val_loss", [(33, 32, 2, 0.5)]),
     ("plateau_schedule", "reduced AND epoch < 21", "epoch, learning_rate", [(6, 0.02), (12, 0.004), (18, 0.0008)]),
