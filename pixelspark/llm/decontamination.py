@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pixelspark.llm.corpus import as_bytes, identified, text_or_empty, texts
 from pixelspark.llm.spans import merged
 from pixelspark.llm.words import LETTERS_AND_DIGITS, Words, gram_hashes
-from pixelspark.operators.lookup import Lookup
+from pixelspark.operators.lookup import BROADCAST_BYTES, salted_join
 from pixelspark.session import cut_lineage
 
 FILTER_CELLS = 1 << 20
@@ -43,13 +43,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Contaminatio
     ``benchmark`` is ``(item_id, text)``. Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z
     in lower case. An item shorter than the window must occur whole, and one without words hits nothing. Item ids
     are listed once each, as sorted strings, a null id as ''. Rows that share a ``doc_id`` share their hits.
+    Texts are searched whole, and a null one has no words. Rows without a ``doc_id`` and other columns are ignored.
+    No documents give no rows, and no items no hits.
     """
     items = cut_lineage(_item_fingerprints(benchmark, rule.window))
     scanned = cut_lineage(_scan(docs, items, rule.window))
-    item_side = items.select(
-        "fingerprint", "item_id", "needed", F.col("before").alias("item_before"), F.col("onward").alias("item_onward")
-    )
-    hits = Lookup(item_side).join(scanned.select("doc_id", F.inline("suspects")), ["fingerprint"])
+    hits = _join_items(scanned.select("doc_id", F.inline("suspects")), items)
     start = F.col("position") - _agreeing("before", "item_before")
     end = F.col("position") + _agreeing("onward", "item_onward")
     extended = hits.select("doc_id", "item_id", "needed", start.alias("start"), end.alias("end"))
@@ -127,6 +126,16 @@ def _scan(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     return as_bytes(texts(docs)).mapInArrow(scan_batches, schema)
 
 
+def _join_items(suspects: DataFrame, items: DataFrame) -> DataFrame:
+    """The items are broadcast if their measured size allows. Else they are salted, as one passage may be everywhere."""
+    context_bytes = F.aggregate(F.concat("before", "onward"), F.lit(0), lambda total, word: total + F.length(word) + 16)
+    (size,) = items.agg(F.sum(context_bytes + F.octet_length("item_id") + 96)).first()
+    side = items.drop("guarantee").withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
+    if (size or 0) <= BROADCAST_BYTES:
+        return suspects.join(F.broadcast(side), "fingerprint")
+    return salted_join(suspects, side, ["fingerprint"])
+
+
 def _contexts(words: Words, places: np.ndarray, prints: np.ndarray, window: int) -> pa.StructArray:
     """Fingerprints with the words ``before`` them, nearest first, and from them ``onward``, as far as a window goes."""
     first, end = words.first[words.owner[places]], words.first[words.owner[places] + 1]

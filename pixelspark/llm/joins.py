@@ -15,14 +15,15 @@ BROADCAST_ROWS = 100_000
 class CountedKeys:
     """A stored table with one row per ``key``, columns of fixed width, and ``n_rows``: how many rows hold the key.
 
-    The `HOT_KEYS` most frequent keys with `HOT_ROWS` rows or more are salted in joins. Any other key is rare, or
-    has at most a thousandth of the rows.
+    A key is hot, and salted in joins, if it has `HOT_ROWS` rows and a share of 1 / `HOT_KEYS` of all rows. There
+    cannot be more than `HOT_KEYS` such keys.
     """
 
     def __init__(self, table: DataFrame, key: str):
-        self.table, self.key = cut_lineage(table), key
-        frequent = self.table.where(F.col("n_rows") >= HOT_ROWS).orderBy(F.desc("n_rows")).limit(HOT_KEYS)
-        self.hot = [row[0] for row in frequent.select(key).collect()]
+        self.table, self.key, self.hot = cut_lineage(table), key, []
+        total, most = self.table.agg(F.sum("n_rows"), F.max("n_rows")).first()
+        if total and most >= (least := max(HOT_ROWS, total / HOT_KEYS)):
+            self.hot = [row[0] for row in self.table.where(F.col("n_rows") >= least).select(key).collect()]
 
     def join(self, rows: DataFrame, spread: str, how: str = "inner", side: DataFrame | None = None) -> DataFrame:
         """Join ``rows`` to the table, or to a ``side`` with the same keys. Hot keys are dealt out by ``spread``."""

@@ -19,7 +19,7 @@ from pixelspark.llm.corpus import as_bytes, texts
 from pixelspark.llm.words import WORDS_AND_MARKS, Words, gram_hashes
 from pixelspark.operators.folding import add_entries, fold
 from pixelspark.operators.ranking import number_rows, quantile_cuts, with_range
-from pixelspark.operators.splits import draw, uniform
+from pixelspark.operators.splits import uniform
 from pixelspark.session import cut_lineage
 
 
@@ -44,8 +44,9 @@ def fit_log_ratios(docs: DataFrame, examples: DataFrame, settings: Resampling =
     ``examples`` lists the ``doc_id`` of documents that are wanted. If none of them has a word, all ratios are 1.
     """
     listed = examples.select(F.col("doc_id").cast("long")).dropna().distinct()
-    sample = listed.orderBy(draw(settings.seed, F.lit("example"), "doc_id")).limit(settings.max_examples)
-    example_ids = sample.toArrow()["doc_id"].to_numpy()
+    lot = uniform(settings.seed, F.lit("example"), "doc_id")
+    thinned = listed.where(lot * listed.count() < 2 * settings.max_examples)
+    example_ids = thinned.orderBy(lot).limit(settings.max_examples).toArrow()["doc_id"].to_numpy()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for batch in batches:
@@ -91,6 +92,8 @@ def resample(
 
     By default, ``k`` is the number of documents that the target model explains as well as the raw one, within the
     tolerance. That removes about as many documents as are unlike the examples, and none from a clean corpus.
+    Texts are weighed whole, a null one like an empty one. Rows without an id and other columns are ignored, and no
+    rows give no rows.
     """
     weights = importance_weights(docs, fit_log_ratios(docs, examples, settings))
     lowest = weights.groupBy("doc_id").agg(F.min(F.struct("log_weight", "n_grams")).alias("row"))

@@ -1,36 +1,9 @@
-"""Small corpora for the tests. All texts, addresses, card numbers and keys in this folder are made up."""
-
-import random
+"""Small corpora for the tests."""
 
 import pyarrow as pa
 import pytest
 
-ODD_TEXTS = [
-    None,
-    "",
-    " \t\r\n\x0b\x0c",
-    "one",
-    "Two WORDS",
-    "ÉCOLE École İstanbul straße\xa0x \U0001f600 a\x00b \x1c\x1f  ﻿mark",
-    "... !!! ???",
-    "x" * 200_000,
-    "ab " * 40_000,
-]
-
-# Names that the operators use for working columns, and which an input may have too.
-CLASHING = "spans row fingerprint bucket node score rank keep n_words word size lane slot _salt".split()
-
-
-def prose(seed, length, vocabulary=3000):
-    """Words drawn by Zipf's law."""
-    draw = random.Random(seed)
-    return " ".join(f"w{int(vocabulary ** draw.random())}x" for _ in range(length))
-
-
-def by_id(frame, key="doc_id"):
-    rows = frame.collect()
-    assert len({row[key] for row in rows}) == len(rows)
-    return {row[key]: row for row in rows}
+from tests.llm.made_up import CLASHING
 
 
 @pytest.fixture

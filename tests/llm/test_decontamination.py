@@ -6,10 +6,10 @@ import re
 
 import pytest
 
+from pixelspark.llm import decontamination
 from pixelspark.llm.decontamination import drop_contaminated, find_contamination
 from pixelspark.llm.queries import contamination_report
-from pixelspark.operators import lookup
-from tests.llm.conftest import ODD_TEXTS, prose
+from tests.llm.made_up import ODD_TEXTS, prose
 
 ITEMS = "item_id long, text string"
 PASSAGE = " ".join(f"p{number}" for number in range(13))
@@ -36,9 +36,9 @@ def exhaustive_report(texts, items):
         yield number, len(words), len(hit), len(found), digest, 0 < len(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize(("vocabulary", "broadcast_rows"), [(3000, lookup.BROADCAST_ROWS), (3, 0)])
-def test_every_shared_window_is_found_and_nothing_else(spark, corpus, folder, monkeypatch, vocabulary, broadcast_rows):
-    monkeypatch.setattr(lookup, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize(("vocabulary", "broadcast"), [(3000, decontamination.BROADCAST_BYTES), (3, 0)])
+def test_every_shared_window_is_found_and_nothing_else(spark, corpus, folder, monkeypatch, vocabulary, broadcast):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast)
     draw = random.Random(6)
     items = [(length, prose(1000 + length, length, vocabulary)) for length in [*range(3, 16), 25, 40, 40, 60]]
     items += [(100, None), (101, "?!"), (102, "ONE"), (103, "two, words"), (104, "la " * 20), (105, items[-1][1])]

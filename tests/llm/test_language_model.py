@@ -14,7 +14,7 @@ from pixelspark.llm.exchange import best_class, log_likelihood
 from pixelspark.llm.language_model import ClassBigrams, fit_language_model, score_texts
 from pixelspark.llm.queries import language_model_scores
 from pixelspark.llm.words import BETWEEN_BLANKS, Words
-from tests.llm.conftest import ODD_TEXTS, by_id, prose
+from tests.llm.made_up import ODD_TEXTS, by_id, prose
 
 END = b""
 PARTS_OF_SPEECH = [["the", "a", "this"], ["cat", "dog", "hen", "fox"], ["sees", "bites", "fears"]]

@@ -9,7 +9,7 @@ import pytest
 from pixelspark.llm.licence_notices import TEMPLATES
 from pixelspark.llm.licences import LicenceScan, scan_licences
 from pixelspark.llm.queries import licence_report
-from tests.llm.conftest import ODD_TEXTS, by_id
+from tests.llm.made_up import ODD_TEXTS, by_id
 
 
 def words_of(text):

@@ -13,7 +13,7 @@ import pytest
 from pixelspark.llm import joins
 from pixelspark.llm.personal_data import Sanitisation, sanitise
 from pixelspark.llm.queries import personal_data_report
-from tests.llm.conftest import ODD_TEXTS, by_id
+from tests.llm.made_up import ODD_TEXTS, by_id
 
 
 def digits(value):

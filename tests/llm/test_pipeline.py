@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from pixelspark.llm import queries
 from pixelspark.llm.corpus import read_table
-from tests.llm.conftest import prose
+from tests.llm.made_up import prose
 
 
 def test_planted_cases_are_caught_by_their_stage(spark, corpus, folder, out):

@@ -9,7 +9,7 @@ import pytest
 
 from pixelspark.llm.quality import Resampling, gumbel_top_k, keep_resampled, resample
 from pixelspark.llm.queries import good_examples, quality_selection
-from tests.llm.conftest import ODD_TEXTS, by_id, prose
+from tests.llm.made_up import ODD_TEXTS, by_id, prose
 
 
 def ids(spark, numbers):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pixelspark.llm.queries import secret_report
 from pixelspark.llm.secret_scan import battery, p_value, redact_secrets, scan_secrets
-from tests.llm.conftest import ODD_TEXTS, by_id
+from tests.llm.made_up import ODD_TEXTS, by_id
 
 BASE_62 = string.digits + string.ascii_letters
 RULES = {

@@ -10,7 +10,7 @@ from pixelspark.llm import joins
 from pixelspark.llm.components import connected_components
 from pixelspark.llm.queries import simhash_groups
 from pixelspark.llm.simhash import SimHash, drop_near_duplicates, group_fingerprints
-from tests.llm.conftest import CLASHING, ODD_TEXTS, prose
+from tests.llm.made_up import CLASHING, ODD_TEXTS, prose
 
 
 def fingerprint(text):
