@@ -1,6 +1,7 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 Every operator takes DataFrames and reads only the columns that it names, so other columns may be called anything.
-Documents are ``(doc_id, text)``. A null text counts as empty, a row without an id takes no part, and an empty
-table gives an empty result. `pixelspark.llm.queries` applies the operators to a folder of tables.
+Documents are ``(doc_id, text)`` with an integer id. Texts are processed whole, however long, and a null one counts
+as empty. A row without an id takes no part, and an empty table gives an empty result. `pixelspark.llm.queries`
+applies the operators to a folder of tables.
 """

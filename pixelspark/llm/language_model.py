@@ -102,7 +102,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``(doc_id, n_tokens, n_known, unigram_score, score, perplexity)`` per row, also for a repeated one.
 
     ``score`` is the model's log10 probability of the whole text, and ``unigram_score`` that of an add-one unigram
-    model for comparison. ``n_known`` tokens occurred in training. An empty text is just its end token.
+    model for comparison. ``n_known`` tokens occurred in training. A null or empty text is just its end token.
+    Rows without an id and other columns are ignored, and no rows give no rows.
     """
     partly = cut_lineage(_score_frequent(docs, model).withColumn("row", F.monotonically_increasing_id()))
     rare = partly.select("row", F.explode("rare").alias("word")).join(model.vocabulary.hint("shuffle_hash"), "word")

@@ -48,6 +48,8 @@ def scan_licences(docs: DataFrame, settings: LicenceScan = LicenceScan()) -> Dat
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. ``start`` is the word,
     from 0, at which the first key phrase begins. Matches are ordered by it, then by the template's number.
+    Texts are searched whole, and a null one has no words. Rows without an id and other columns are ignored, and no
+    rows give no rows.
     """
     rows = as_bytes(texts(docs))
     if sum(len(wording) for _, wording in settings.templates) > MAX_TEMPLATE_CHARACTERS:

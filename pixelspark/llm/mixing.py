@@ -53,8 +53,9 @@ def schedule_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
     Ordering by ``position`` gives the mixture. A document belongs to the block in which it begins. A source that
     runs out starts its next ``epoch``. A document that the budget leaves unused has one row, with a null slot.
     The null source is a source of its own, repeated rows are documents of their own, a null or non-positive size
-    counts as 1, and input columns named like the placement are replaced. More than `MAX_SOURCES` sources, or no
-    source with a positive weight, raise ValueError.
+    counts as 1, and input columns named like the placement are replaced. Texts pass through untouched. Rows
+    without an id are left out, and no rows give no rows. More than `MAX_SOURCES` sources, or no source with a
+    positive weight, raise ValueError.
     """
     size = F.greatest(F.col(mixture.size), F.lit(1)) if mixture.size else F.lit(1)
     rows = identified(docs).select(

@@ -80,7 +80,8 @@ def sanitise(docs: DataFrame, settings: Sanitisation = Sanitisation()) -> DataFr
     The detectors' spans come first, by kind and then position, and are replaced by their kind, as in ``[EMAIL]``.
     Revealing terms follow. Kind 'identifying' is removed; a kind such as 'email_related' is generalised to
     ``[EMAIL_RELATED]``. A document that mentions no protected entity is left as it is, and is never shuffled.
-    Repeated rows count as documents of their own, and get equal results.
+    Repeated rows count as documents of their own, and get equal results. Texts are searched whole, and a null one
+    comes back empty. Rows without an id and other columns are ignored, and no rows give no rows.
     """
     scanned = texts(docs).withColumn("spans", F.concat(*(each.find(F.col("text")) for each in settings.detectors)))
     clean = scanned.where(F.size("spans") == 0).drop("spans")

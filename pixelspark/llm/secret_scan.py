@@ -73,6 +73,8 @@ def scan_secrets(docs: DataFrame, test: RandomnessTest = RandomnessTest()) -> Da
 
     Spans are ordered by start, then by kind as in `DETECTORS`, with the battery's kind 'random' last; they may
     overlap. Repeated rows get equal results and, like any repeats of a token, do not shift the thresholds.
+    Texts are searched whole, and a null one comes back empty. Rows without an id and other columns are ignored, and
+    no rows give no rows.
     """
     found = texts(docs).select("doc_id", _secrets(F.col("text"), thresholds(docs, test), test).alias("spans"), "text")
     return found.withColumn("text", _redacted(F.col("text"), F.col("spans")))

@@ -55,7 +55,8 @@ def fingerprints(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` per row, with the smallest id that chains of near copies reach.
 
-    Null and empty texts are copies of each other. A repeated row is reported each time.
+    Texts are hashed whole; null and empty ones are copies of each other. A repeated row is reported each time.
+    Rows without an id and other columns are ignored, and no rows give no rows.
     """
     return group_fingerprints(cut_lineage(fingerprints(docs, settings)), settings)
 

@@ -82,6 +82,7 @@ def write_archives(pages: DataFrame, folder: str, settings: Archiving = Archivin
     Of pages with equal, large enough payloads, that with the largest id is the response and the others revisit it.
     A null page is empty, a null address becomes ``urn:page:<id>``, and blanks, control and non-ASCII characters in
     addresses are percent-encoded. Rows without an id are left out, and a repeated row is written each time.
+    Pages are written whole, other columns are ignored, and no rows give no files.
     """
     _claim(pages.sparkSession, folder)
 
