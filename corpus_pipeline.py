@@ -2,6 +2,9 @@
 
 Each stage is a function ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables. It works on all
 that the stage before it kept, and all stages but the last return the columns that they were given.
+
+Every stage drops rows without a ``doc_id``, reads a null text as an empty one but leaves it null, carries any other
+columns along, and turns no rows into no rows. Repeated rows share their fate until deduplication leaves one.
 """
 
 from __future__ import annotations
