@@ -22,37 +22,27 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes of the undirected links ``(node, other)``; the smallest node names it.
 
-    This is randomised contraction. In each step every node moves to the first of itself and its neighbours in a
-    new random order, and links within one place vanish. The graph shrinks by a constant factor on average, so even
-    a chain takes a logarithmic number of steps. Every step is stored in the shared folder.
+    In each step, every node moves to the first of itself and its neighbours in the order of their hashes, and links
+    within one place vanish. Dense groups collapse within a few steps, and as the order is random, chains shrink by
+    a constant factor in each. Every step is stored in the shared folder.
     """
-    steps: list[DataFrame] = []
+    steps: list[CountedKeys] = []
     links = cut_lineage(_distinct(links))
     while not links.isEmpty():
-        moves = CountedKeys(_moves(links, seed=len(steps)), "node")
+        steps.append(moves := CountedKeys(_moves(links), "node"))
         for _ in range(2):
-            links = moves.join(links, spread="other").select(F.col("other").alias("node"), F.col("to").alias("other"))
+            links = moves.join(links, spread="other").select("other", "to").toDF("node", "other")
         links = cut_lineage(_distinct(links))
-        steps.append(moves.table.select("node", "to"))
     if not steps:
         return links.toDF("node", "component")
 
-    # The smallest node is carried up through the steps, and the last step's minima are handed down again.
-    places: list[CountedKeys] = []
-    for moves in steps:
-        arriving = moves.withColumn("component", F.col("node"))
-        if places:
-            arriving = moves.join(places[-1].table.select(F.col("to").alias("node"), "component"), "node")
-        summary = arriving.groupBy("to").agg(F.min("component").alias("component"), F.count("*").alias("n_rows"))
-        places.append(CountedKeys(summary, "to"))
-    named = None
-    for moves, place in zip(reversed(steps), reversed(places)):
-        names = place.table
-        if named is not None:
-            names = names.join(named.toDF("to", "later"), "to", "left")
-            names = names.select("to", F.coalesce("later", "component").alias("component"))
-        named = place.join(moves, spread="node", side=names).select("node", "component")
-    return named
+    ends = steps.pop().table.select("node", "to").toDF("node", "end")
+    for moves in reversed(steps):
+        followed = moves.join(moves.table.select("node", "to").toDF("start", "node"), "start", "left", side=ends)
+        ends = followed.select("start", F.coalesce("end", "node")).toDF("node", "end")
+    ends = cut_lineage(ends)
+    names = ends.groupBy("end").agg(F.min("node").alias("component"), F.count("*").alias("n_rows"))
+    return CountedKeys(names, "end").join(ends, spread="node").select("node", "component")
 
 
 def _distinct(links: DataFrame) -> DataFrame:
@@ -60,9 +50,7 @@ def _distinct(links: DataFrame) -> DataFrame:
     return links.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
-def _moves(links: DataFrame, seed: int) -> DataFrame:
-    def ranked(column: str):
-        return F.struct(F.xxhash64(column, F.lit(seed)).alias("rank"), F.col(column).alias("node"))
-
-    both_ways = links.union(links.select("other", "node")).withColumn("first", F.least(ranked("node"), ranked("other")))
-    return both_ways.groupBy("node").agg(F.min_by("first.node", "first.rank").alias("to"), F.count("*").alias("n_rows"))
+def _moves(links: DataFrame) -> DataFrame:
+    first = F.when(F.xxhash64("node") < F.xxhash64("other"), F.col("node")).otherwise(F.col("other"))
+    by_end = links.select(F.explode(F.array("node", "other")).alias("node"), first.alias("first")).groupBy("node")
+    return by_end.agg(F.min_by("first", F.xxhash64("first")).alias("to"), F.count("*").alias("n_rows"))
