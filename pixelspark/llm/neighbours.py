@@ -28,9 +28,9 @@ FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.flo
 class CollisionCounting:
     """At a search radius r, windows reach ``window * r`` to either side, in standard deviations of a projection.
 
-    The collision threshold lets a vector at distance r through with probability ``success``, and nearer ones more
-    often. The radius starts at ``first_radius`` and grows by the factor ``growth``. A task holds about
-    ``rows_per_task`` vectors and as many queries.
+    The collision threshold lets through, with probability ``success`` or more, a vector at distance r or at the k-th
+    best distance so far, whichever is less. The radius starts at ``first_radius`` and grows by the factor
+    ``growth``. A task holds about ``rows_per_task`` vectors and as many queries.
     """
 
     projections: int = 64
@@ -45,11 +45,11 @@ class CollisionCounting:
         if self.growth <= 1 or min(self.first_radius, self.window) <= 0:
             raise ValueError("windows must start with a positive width and grow")
 
-    @property
-    def threshold(self) -> int:
-        collides = 2 * NormalDist().cdf(self.window) - 1
-        collisions = NormalDist(self.projections * collides, math.sqrt(self.projections * collides * (1 - collides)))
-        return max(1, math.floor(collisions.inv_cdf(1 - self.success)))
+    def threshold(self, radius: float, distance: float) -> float:
+        """The collisions to ask of a vector at ``distance``, which is at most the ``radius`` of the windows."""
+        collides = math.erf(self.window * radius / distance / math.sqrt(2)) if distance else 1.0
+        spread = math.sqrt(self.projections * collides * (1 - collides))
+        return max(1, self.projections * collides - NormalDist().inv_cdf(self.success) * spread - 0.5)
 
 
 def nearest_neighbours(
@@ -104,28 +104,30 @@ class SortedProjections:
 
     def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of the best ``k`` vectors found."""
-        settings, threshold, norm = self.settings, self.settings.threshold, np.linalg.norm(query)
+        settings, norm = self.settings, np.linalg.norm(query)
         centres = np.einsum("pd,d->p", self.directions, query / norm)
         low = high = self._places(centres)
-        collisions, unverified = np.zeros(len(self.ids), int), self.ids != own_id
-        ids, scores, radius = np.empty(0, np.int64), np.empty(0), settings.first_radius
-        while unverified.any():
+        # A row that is done with is set so far back that it never reaches 0 again.
+        done = -settings.projections - 1
+        collisions = np.where(self.ids == own_id, done, 0)
+        ids, scores, radius, kth_distance = np.empty(0, np.int64), np.empty(0), settings.first_radius, math.inf
+        while True:
             lower, higher = (self._places(centres + side * settings.window * radius) for side in (-1, 1))
             gained = zip([*lower, *high], [*low, *higher])
             collisions += np.bincount(np.concatenate([self.rows[a:b] for a, b in gained]), minlength=len(self.ids))
             low, high = lower, higher
 
-            rows = np.flatnonzero(unverified & (collisions >= threshold))
-            unverified[rows] = False
-            self.verified += len(rows)
-            cosines = np.einsum("nd,d->n", self.points[rows], query) / (self.norms[rows] * norm)
-            ids, scores = _best(np.concatenate([ids, self.ids[rows]]), np.concatenate([scores, cosines]), k)
-
-            needed = math.sqrt(max(2 - 2 * scores[-1], 0)) if len(ids) == k else math.inf
-            if needed <= radius:
-                break
-            radius = min(radius * settings.growth, needed)
-        return ids, scores
+            while (most := collisions.max()) >= settings.threshold(radius, min(radius, kth_distance)):
+                rows = np.flatnonzero(collisions == most)
+                collisions[rows] = done
+                self.verified += len(rows)
+                cosines = np.einsum("nd,d->n", self.points[rows], query) / (self.norms[rows] * norm)
+                ids, scores = _best(np.concatenate([ids, self.ids[rows]]), np.concatenate([scores, cosines]), k)
+                if len(ids) == k:
+                    kth_distance = math.sqrt(max(2 - 2 * scores[-1], 0))
+            if kth_distance <= radius or most < 0:
+                return ids, scores
+            radius = min(radius * settings.growth, kth_distance)
 
     def _places(self, values: np.ndarray) -> list[int]:
         return np.searchsorted(self.keys, np.clip(values, -self.extent, self.extent) + self.lift).tolist()
