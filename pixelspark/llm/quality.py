@@ -12,15 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelspark.llm.corpus import as_bytes, texts
+from pixelspark.llm.corpus import as_bytes, identified, text_or_empty, texts
 from pixelspark.llm.words import WORDS_AND_MARKS, Words, gram_hashes
 from pixelspark.operators.folding import add_entries, fold
 from pixelspark.operators.ranking import number_rows, quantile_cuts, with_range
 from pixelspark.operators.splits import uniform
-from pixelspark.session import cut_lineage
+from pixelspark.session import cut_lineage, use_small_arrow_batches
 
 
 @dataclass(frozen=True)
@@ -62,14 +62,7 @@ def fit_log_ratios(docs: DataFrame, examples: DataFrame, settings: Resampling =
 
 def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
     """``(doc_id, n_grams, log_weight)`` per row. A text without words has the log weight 0."""
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owner, bucket = _features(batch["text"], len(log_ratios))
-            sizes, weights = np.bincount(owner, None, len(batch)), np.bincount(owner, log_ratios[bucket], len(batch))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_grams": sizes, "log_weight": weights.astype(float)})
-
-    return as_bytes(texts(docs)).mapInArrow(weigh, "doc_id long, n_grams long, log_weight double")
+    return texts(docs).select("doc_id", _weighed(docs, log_ratios).alias("weighed")).select("doc_id", "weighed.*")
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 42) -> DataFrame:
@@ -77,8 +70,7 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 42) -> DataFrame:
 
     The noise is a hash of the id, so reruns and retried tasks draw the same sample. Ties go to the smaller id.
     """
-    noise = -F.log(-F.log(F.greatest(uniform(seed, "doc_id"), F.lit(2.0**-54))))
-    keyed = weights.select("doc_id", "log_weight", (F.col("log_weight") + noise).alias("sampling_key"))
+    keyed = weights.select("doc_id", "log_weight", (F.col("log_weight") + _gumbel_noise(seed)).alias("sampling_key"))
     ordered = keyed.withColumn("order", -F.col("sampling_key"))
     (cuts,) = quantile_cuts(ordered, ["order"])
     ranked = number_rows(with_range(ordered, "order", cuts), ["order", "doc_id"], "place")
@@ -95,20 +87,48 @@ def resample(
     Texts are weighed whole, a null one like an empty one. Rows without an id and other columns are ignored, and no
     rows give no rows.
     """
-    weights = importance_weights(docs, fit_log_ratios(docs, examples, settings))
-    lowest = weights.groupBy("doc_id").agg(F.min(F.struct("log_weight", "n_grams")).alias("row"))
-    weights = cut_lineage(lowest.select("doc_id", "row.*"))
-    if k is None:
-        k = weights.where(F.col("log_weight") >= -settings.tolerance * F.col("n_grams")).count()
-    return gumbel_top_k(weights, k, settings.seed)
+    return _draw(docs, fit_log_ratios(docs, examples, settings), k, settings)
 
 
 def keep_resampled(
     docs: DataFrame, examples: DataFrame, k: int | None = None, settings: Resampling = Resampling()
 ) -> DataFrame:
-    """The rows, with all their columns, whose id `resample` keeps."""
-    kept = resample(docs, examples, k, settings).where("keep").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs["*"])
+    """The rows that `resample` keeps, with all their columns. Rows that share an id are each judged by their text.
+
+    Their keys are compared with the last one drawn: weighing the texts again is cheaper than shuffling them.
+    """
+    log_ratios = fit_log_ratios(docs, examples, settings)
+    last = _draw(docs, log_ratios, k, settings).where("keep").orderBy(F.desc("rank")).first()
+    if last is None:
+        return docs.limit(0)
+    key = _weighed(docs, log_ratios)["log_weight"] + _gumbel_noise(settings.seed)
+    place = F.struct(-key, F.col("doc_id").cast("long"))
+    return identified(docs).where(place <= F.struct(F.lit(-last.sampling_key), F.lit(last.doc_id).cast("long")))
+
+
+def _draw(docs: DataFrame, log_ratios: np.ndarray, k: int | None, settings: Resampling) -> DataFrame:
+    by_id = importance_weights(docs, log_ratios).groupBy("doc_id")
+    weights = cut_lineage(by_id.agg(F.min(F.struct("log_weight", "n_grams")).alias("row")).select("doc_id", "row.*"))
+    if k is None:
+        k = weights.where(F.col("log_weight") >= -settings.tolerance * F.col("n_grams")).count()
+    return gumbel_top_k(weights, k, settings.seed)
+
+
+def _weighed(docs: DataFrame, log_ratios: np.ndarray) -> Column:
+    """``struct<n_grams, log_weight>`` of the column ``text``."""
+
+    @F.arrow_udf("struct<n_grams long, log_weight double>")
+    def weigh(batch: pa.Array) -> pa.Array:
+        owner, bucket = _features(batch, len(log_ratios))
+        sizes, weights = np.bincount(owner, None, len(batch)), np.bincount(owner, log_ratios[bucket], len(batch))
+        return pa.StructArray.from_arrays([sizes, weights.astype(float)], ["n_grams", "log_weight"])
+
+    use_small_arrow_batches(docs.sparkSession)
+    return weigh(text_or_empty().cast("binary"))
+
+
+def _gumbel_noise(seed: int) -> Column:
+    return -F.log(-F.log(F.greatest(uniform(seed, F.col("doc_id").cast("long")), F.lit(2.0**-54))))
 
 
 def _features(batch_texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:

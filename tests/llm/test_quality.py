@@ -51,6 +51,15 @@ def test_a_clean_corpus_stays_whole(spark, corpus, folder):
     assert quality_selection(spark, data).where("keep").count() == 80
 
 
+@pytest.mark.parametrize("k", [0, 17])
+def test_the_filter_keeps_the_drawn_documents_without_shuffling_texts(spark, small, capsys, k):
+    docs, examples = spark.read.parquet(f"{small}/documents.parquet"), good_examples(spark, small)
+    kept = keep_resampled(docs, examples, k)
+    assert by_id(kept).keys() == by_id(resample(docs, examples, k).where("keep")).keys() and kept.count() == k
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_odd_rows_pass_where_nothing_speaks_against_them(spark, corpus):
     docs = corpus([*ODD_TEXTS, (3, "one"), (None, "no id")])
     kept = keep_resampled(docs, ids(spark, []))
