@@ -26,6 +26,7 @@ from pixelspark.operators.lookup import BROADCAST_BYTES, salted_join
 from pixelspark.session import cut_lineage
 
 FILTER_CELLS = 1 << 20
+BROADCAST_IDS = 1_000_000
 CONTEXT = "fingerprint long, position long, before array<binary>, onward array<binary>"
 
 
@@ -68,8 +69,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Contaminatio
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
-    """The rows, with all their columns, that are not contaminated."""
-    contaminated = find_contamination(docs, benchmark, rule).where("contaminated").select("doc_id")
+    """The rows, with all their columns, that are not contaminated. Up to `BROADCAST_IDS` go without a shuffle."""
+    contaminated = cut_lineage(find_contamination(docs, benchmark, rule).where("contaminated").select("doc_id"))
+    if contaminated.count() <= BROADCAST_IDS:
+        contaminated = F.broadcast(contaminated)
     return identified(docs).join(contaminated, "doc_id", "left_anti").select(docs["*"])
 
 
