@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pixelspark.llm.corpus import texts
 from pixelspark.llm.joins import CountedKeys
 from pixelspark.llm.spans import Detector, find_all, let, rewrite, with_slicer, without_values
+from pixelspark.operators.lookup import BROADCAST_BYTES
 from pixelspark.session import cut_lineage
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -79,33 +80,46 @@ def sanitise(docs: DataFrame, settings: Sanitisation = Sanitisation()) -> DataFr
 
     The detectors' spans come first, by kind and then position, and are replaced by their kind, as in ``[EMAIL]``.
     Revealing terms follow. Kind 'identifying' is removed; a kind such as 'email_related' is generalised to
-    ``[EMAIL_RELATED]``. A document that mentions no protected entity is left as it is, and is never shuffled.
-    Repeated rows count as documents of their own, and get equal results. Texts are searched whole, and a null one
-    comes back empty. Rows without an id and other columns are ignored, and no rows give no rows.
+    ``[EMAIL_RELATED]``. They are sanitised wherever they stand, since they give an entity away also in a document
+    that does not mention it. Repeated rows count as documents of their own, and get equal results. Texts are searched
+    whole, and a null one comes back empty. Rows without an id and other columns are ignored, and no rows give no rows.
     """
-    scanned = texts(docs).withColumn("spans", F.concat(*(each.find(F.col("text")) for each in settings.detectors)))
-    clean = scanned.where(F.size("spans") == 0).drop("spans")
+    detected = F.concat(*(each.find(F.col("text")) for each in settings.detectors))
     blanked = rewrite(F.col("text"), F.col("spans"), lambda span: F.repeat(F.lit(" "), span["end"] - span["start"]))
-    holders = scanned.where(F.size("spans") > 0).withColumns({"rest": blanked, "row": F.monotonically_increasing_id()})
-    holders = cut_lineage(holders)
+    docs = texts(docs)
+    scanned = docs.withColumn("spans", detected)
+    holders = scanned.where(F.size("spans") > 0).select("doc_id", "spans", blanked.alias("rest"))
+    holders = cut_lineage(holders.withColumn("row", F.monotonically_increasing_id()))
 
-    unprotected = clean.select("text").union(holders.select("rest"))
-    revealing = CountedKeys(_revealing_terms(holders, unprotected, texts(docs).count(), settings), "term")
-    held = holders.select("row", F.explode(_terms(F.col("rest"))).alias("word")).withColumn("term", F.xxhash64("word"))
-    kinds = F.map_from_entries(F.collect_list(F.struct("word", "kind"))).alias("kinds")
-    flagged = holders.join(revealing.look_up(held, spread="row").groupBy("row").agg(kinds), "row", "left")
+    unprotected = scanned.where(F.size("spans") == 0).select("text").union(holders.select("rest"))
+    revealing = CountedKeys(_revealing_terms(holders, unprotected, docs.count(), settings), "term")
+    kinds = _kinds_by_document(docs.union(holders.select("doc_id", "rest")), revealing)
+    flagged = docs.join(kinds, "doc_id", "left").withColumn("spans", detected)
 
     def with_kind(span: Column) -> Column:
         return span.withField("kind", F.try_element_at("kinds", F.lower(span["value"])))
 
+    def revealing_spans(rest: Column) -> Column:
+        return F.filter(F.transform(find_all(rest, TERM), with_kind), lambda span: span["kind"].isNotNull())
+
     def replacement(span: Column) -> Column:
         return F.when(span["kind"] == REMOVED, "").otherwise(F.format_string("[%s]", F.upper(span["kind"])))
 
-    terms = F.filter(F.transform(find_all(F.col("rest"), TERM), with_kind), lambda span: span["kind"].isNotNull())
-    spans = F.when(F.col("kinds").isNull(), F.col("spans")).otherwise(F.concat("spans", terms))
+    spans = F.when(F.col("kinds").isNull(), F.col("spans")).otherwise(F.concat("spans", let(blanked, revealing_spans)))
     found = flagged.select("doc_id", without_values(spans).alias("spans"), "text")
-    sanitised = found.withColumn("text", rewrite(F.col("text"), F.col("spans"), replacement))
-    return sanitised.union(clean.select("doc_id", F.array(), "text"))
+    return found.withColumn("text", rewrite(F.col("text"), F.col("spans"), replacement))
+
+
+def _kinds_by_document(docs: DataFrame, revealing: CountedKeys) -> DataFrame:
+    """``(doc_id, kinds)``: the kind of each revealing word that a document holds, if it holds any.
+
+    The table is broadcast if its measured size allows, so that no text is shuffled to meet it.
+    """
+    held = docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("word")).withColumn("term", F.xxhash64("word"))
+    by_document = revealing.look_up(held, spread="doc_id").groupBy("doc_id")
+    kinds = cut_lineage(by_document.agg(F.map_from_entries(F.collect_set(F.struct("word", "kind"))).alias("kinds")))
+    (size,) = kinds.agg(F.sum(F.octet_length(F.col("kinds").cast("string")) + 32 * F.size("kinds") + 64)).first()
+    return F.broadcast(kinds) if (size or 0) <= BROADCAST_BYTES else kinds
 
 
 def _revealing_terms(holders: DataFrame, unprotected: DataFrame, n_docs: int, settings: Sanitisation) -> DataFrame:

@@ -7,10 +7,11 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
-from pixelspark.llm import joins
+from pixelspark.llm import joins, personal_data
 from pixelspark.llm.personal_data import Sanitisation, sanitise
 from pixelspark.llm.queries import personal_data_report
 from tests.llm.made_up import ODD_TEXTS, by_id
@@ -53,6 +54,7 @@ def test_detectors_find_what_the_plain_patterns_find(spark, corpus, folder):
 def test_revealing_terms_are_removed_or_generalised(corpus, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     monkeypatch.setattr(joins, "HOT_ROWS", 4)
+    monkeypatch.setattr(personal_data, "BROADCAST_BYTES", broadcast_rows)
     about = [f"note{n}: the Quillfeather of Larkmoor is q@example.org.{' so' * 60} QUILLFEATHER" for n in range(4)]
     copies = ["the Oddname has o@example.org"] * 5
     others = ["a walk in Larkmoor", *(f"so the end of day{n} is near" for n in range(90))]
@@ -63,7 +65,31 @@ def test_revealing_terms_are_removed_or_generalised(corpus, monkeypatch, broadca
     kinds = [(span.kind, about[0][span.start : span.end]) for span in found[0].spans]
     assert kinds[:3] == [("email", "q@example.org"), ("identifying", "Quillfeather"), ("email_related", "Larkmoor")]
     assert found[4].text == "the Oddname has [EMAIL]"
-    assert [(found[number].spans, found[number].text) for number in range(9, 100)] == [([], text) for text in others]
+    assert found[9][1:] == ([(10, 18, "email_related")], "a walk in [EMAIL_RELATED]")
+    assert [found[number][1:] for number in range(10, 100)] == [([], text) for text in others[1:]]
+
+
+def test_disclosure_is_that_of_counting_every_document(corpus):
+    draw, rows = random.Random(4), []
+    for _ in range(400):
+        person = draw.randrange(30)
+        words = [f"word{draw.randrange(40)}" for _ in range(5)] + [f"name{person}", f"town{person // 2}"]
+        rows.append((words, f"p{person}@example.org" if draw.random() < person / 24 else ""))
+    with_term, with_entity = Counter(word for words, _ in rows for word in set(words)), Counter(row[1] for row in rows)
+    contexts, worst = defaultdict(list), defaultdict(float)
+    for words, entity in rows:
+        for word in set(words) if entity else ():
+            contexts[word, entity].append(tuple(dict.fromkeys(words)))
+    for (word, entity), seen in contexts.items():
+        if len(set(seen)) >= 3:
+            mutual = math.log(len(seen) * len(rows) / (with_term[word] * with_entity[entity]))
+            worst[word] = max(worst[word], mutual / math.log(len(rows) / with_entity[entity]))
+    replaced = {word: "" if share >= 0.99 else "[EMAIL_RELATED]" for word, share in worst.items() if share >= 0.8}
+    assert len(set(replaced.values())) == 2
+
+    found = by_id(sanitise(corpus([" ".join([*words, entity]) for words, entity in rows])))
+    expected = [[*(replaced.get(word, word) for word in words), entity and "[EMAIL]"] for words, entity in rows]
+    assert [found[number].text for number in range(400)] == [" ".join(words) for words in expected]
 
 
 def test_long_runs_many_matches_and_odd_rows(corpus):
