@@ -169,9 +169,10 @@ def _settle(records: np.ndarray, trees: list[np.ndarray]) -> np.ndarray:
 
 
 def _measure(shards: Shards, earlier: list, features: np.ndarray, tree: np.ndarray, chosen: list[int]) -> list:
-    """One pass: ``(rows, squared error)`` by split after the ``earlier`` trees, and the chosen leaves' histograms.
+    """One pass over the chosen leaves: ``(rows, squared error)`` by split after the ``earlier`` trees, and histograms.
 
-    Those are ``(leaves, rows or summed residual, features, bins)``, over training rows only.
+    Those are ``(leaves, rows or summed residual, features, bins)``, over training rows only. Rows in other leaves
+    never walk the earlier trees.
     """
     shape = len(chosen), 2, len(features), BINS + 1
     sums = shards.fold(_shard_sums, add_entries, (earlier, features, tree, chosen), 8 * math.prod(shape))
@@ -180,9 +181,11 @@ def _measure(shards: Shards, earlier: list, features: np.ndarray, tree: np.ndarr
 
 def _shard_sums(records: np.ndarray, state: tuple) -> list[np.ndarray]:
     earlier, features, tree, chosen = state
-    residual, is_val = np.round(_residuals(records, earlier) / RESOLUTION) * RESOLUTION, records["is_val"]
     reached = find_leaves(tree, np.ascontiguousarray(records["x"]), MISSING_BIN)
-    rows = np.flatnonzero(np.isin(reached, chosen) & ~is_val)
+    inside = np.flatnonzero(np.isin(reached, chosen))
+    records, reached = records.take(inside), reached[inside]
+    residual, is_val = np.round(_residuals(records, earlier) / RESOLUTION) * RESOLUTION, records["is_val"]
+    rows = np.flatnonzero(~is_val)
     offset, weights = np.searchsorted(chosen, reached[rows]) * (BINS + 1), residual[rows]
     columns = records["x"][rows].T[features]
     by_feature = [_count_and_sum(offset + bins, weights, len(chosen) * (BINS + 1)) for bins in columns]

@@ -14,6 +14,7 @@ from itertools import pairwise
 from operator import and_, or_
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +23,20 @@ from pixelspark.session import cut_lineage
 BROADCAST_ROWS = 250_000
 BROADCAST_BYTES = 64 << 20
 LITERAL_NAMES = 1_000
+LONG_TEXT = 512
 MAX_RANGES = 32
 SALTS = 64
 
 
 def collect_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
-    """All rows of ``frame``, or None if they exceed ``max_rows`` or the broadcast budget."""
-    table = frame.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows and table.nbytes <= BROADCAST_BYTES else None
+    """All rows of ``frame``, or None if they exceed ``max_rows`` or the broadcast budget.
+
+    A text of `LONG_TEXT` characters also gives None. No more of it is fetched, so even a refusal takes bounded memory.
+    """
+    texts = [name for name, kind in frame.dtypes if kind == "string"]
+    table = frame.withColumns({name: F.substring(name, 1, LONG_TEXT) for name in texts}).limit(max_rows + 1).toArrow()
+    is_whole = all((pc.max(pc.utf8_length(table[name])).as_py() or 0) < LONG_TEXT for name in texts)
+    return table if is_whole and table.num_rows <= max_rows and table.nbytes <= BROADCAST_BYTES else None
 
 
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:

@@ -18,7 +18,7 @@ from pyspark.sql.types import BinaryType
 
 from pixelspark.operators.folding import COLLECT_BYTES, FAN_IN, Merge, Summary, merge_all
 from pixelspark.operators.vectors import Vectors
-from pixelspark.session import cut_lineage
+from pixelspark.session import cut_lineage, freeze_imports
 
 SHARD_BYTES = 32 << 20
 FIELD_TYPES = {"bigint": np.int64, "int": np.int32, "double": np.float64, "boolean": np.bool_}
@@ -52,6 +52,7 @@ class CachedBlocks:
             return merge_all((summary for summary in summaries if summary is not None), merge)
 
         def take_in(total: Summary | None, block: Any) -> Summary:
+            freeze_imports()
             return combine(total, summarise(block, state))
 
         cores = self.blocks.context.defaultParallelism

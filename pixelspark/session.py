@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -16,13 +17,19 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ARROW_BATCH_BYTES = 1 << 20
+IMPORTED_OBJECTS = 20_000
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with adaptive execution and checkpoint cleaning on, and the web page off."""
+    """Start or reuse a session with adaptive execution and checkpoint cleaning on, and the web page off.
+
+    A single-machine session reaches its Python workers through Unix sockets, which spares each task TCP's delays.
+    """
     builder = SparkSession.builder.appName("pixelspark")
     if master:
         builder = builder.master(master)
+    if master and _is_local(master):
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -37,6 +44,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def set_where_unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
     """Apply the settings that the session's owner has not chosen, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
@@ -54,6 +65,17 @@ def use_small_arrow_batches(spark: SparkSession) -> None:
     set_where_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(ARROW_BATCH_BYTES)})
 
 
+def freeze_imports() -> None:
+    """Within a task, hide the libraries that its worker has loaded from the cycle collector.
+
+    A reused worker runs a full collection between two tasks, and walking those libraries takes longer than a short
+    task does. Frozen objects are still freed when their last reference goes.
+    """
+    if len(gc.get_objects()) > IMPORTED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -69,7 +91,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="pixelspark-")
     if context.getCheckpointDir() is None:

@@ -1,5 +1,7 @@
 """The building blocks, including the paths that only large data takes."""
 
+import gc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,6 +16,7 @@ from pixelspark.operators.scaling import channel_statistics, scale_value
 from pixelspark.operators.sparse import from_peaks, to_peaks
 from pixelspark.operators.vectors import Vectors
 from pixelspark.plans import audits, figures, preparation, rasters, stated_sql
+from pixelspark.session import IMPORTED_OBJECTS
 from tests.comparing import assert_close, assert_same_rows, collect_sorted, run_sql
 
 
@@ -26,6 +29,15 @@ def test_results_are_the_same_when_no_side_table_may_be_broadcast(spark, awkward
     assert_same_rows(job(spark, awkward), run_sql(awkward, stated_sql(job.__name__)))
 
 
+@pytest.mark.parametrize("length", [lookup.LONG_TEXT - 1, lookup.LONG_TEXT, 100_000])
+def test_a_side_table_with_long_names_is_joined_without_being_collected(spark, length):
+    pairs = [("é" * (length - 1) + "a", 1), ("é" * (length - 1) + "b", 2), (None, 3)]
+    side = spark.createDataFrame(pairs, "run string, offset int")
+    offsets = lookup.Lookup(side)
+    assert offsets.is_small == (length < lookup.LONG_TEXT)
+    assert set(offsets.join(side.select("run"), ["run"]).collect()) == set(pairs)
+
+
 def test_an_oversized_model_is_refused(spark):
     with pytest.raises(ValueError, match="more than 3 rows"):
         lookup.collect_bounded(spark.range(4), 3, "the model")
@@ -99,6 +111,11 @@ def test_a_pass_sends_one_summary_per_core_however_many_shards_there_are(spark,
     assert sorted(seen) == list(range(60)) and len(set(seen.values())) == 3
 
 
+def test_a_pass_leaves_the_cycle_collector_little_to_walk(spark):
+    with shards.CachedBlocks(spark.sparkContext.parallelize([np.zeros(3)], 1)) as blocks:
+        assert blocks.fold(lambda *_: len(gc.get_objects()), max) <= IMPORTED_OBJECTS
+
+
 def test_covering_ranges_hold_every_id_and_skip_the_wide_gaps(spark):
     ids = [-(2**63), 2**63 - 1, *(10_000 * number**2 + step for number in range(100) for step in (0, 7))]
     rows = spark.createDataFrame(zip([*ids, None]), "id long")
