@@ -80,9 +80,11 @@ def sanitise(docs: DataFrame, settings: Sanitisation = Sanitisation()) -> DataFr
 
     The detectors' spans come first, by kind and then position, and are replaced by their kind, as in ``[EMAIL]``.
     Revealing terms follow. Kind 'identifying' is removed; a kind such as 'email_related' is generalised to
-    ``[EMAIL_RELATED]``. They are sanitised wherever they stand, since they give an entity away also in a document
-    that does not mention it. Repeated rows count as documents of their own, and get equal results. Texts are searched
-    whole, and a null one comes back empty. Rows without an id and other columns are ignored, and no rows give no rows.
+    ``[EMAIL_RELATED]``. A document that mentions no entity loses only terms whose evidence comes from unrelated
+    surroundings, since edited copies of one text tie any rare word in it to the entity.
+
+    Repeated rows count as documents of their own, and get equal results. Texts are searched whole, and a null one
+    comes back empty. Rows without an id and other columns are ignored, and no rows give no rows.
     """
     detected = F.concat(*(each.find(F.col("text")) for each in settings.detectors))
     blanked = rewrite(F.col("text"), F.col("spans"), lambda span: F.repeat(F.lit(" "), span["end"] - span["start"]))
@@ -93,7 +95,7 @@ def sanitise(docs: DataFrame, settings: Sanitisation = Sanitisation()) -> DataFr
 
     unprotected = scanned.where(F.size("spans") == 0).select("text").union(holders.select("rest"))
     revealing = CountedKeys(_revealing_terms(holders, unprotected, docs.count(), settings), "term")
-    kinds = _kinds_by_document(docs.union(holders.select("doc_id", "rest")), revealing)
+    kinds = _kinds_by_document(docs, holders, revealing)
     flagged = docs.join(kinds, "doc_id", "left").withColumn("spans", detected)
 
     def with_kind(span: Column) -> Column:
@@ -110,30 +112,42 @@ def sanitise(docs: DataFrame, settings: Sanitisation = Sanitisation()) -> DataFr
     return found.withColumn("text", rewrite(F.col("text"), F.col("spans"), replacement))
 
 
-def _kinds_by_document(docs: DataFrame, revealing: CountedKeys) -> DataFrame:
+def _kinds_by_document(docs: DataFrame, holders: DataFrame, revealing: CountedKeys) -> DataFrame:
     """``(doc_id, kinds)``: the kind of each revealing word that a document holds, if it holds any.
 
     The table is broadcast if its measured size allows, so that no text is shuffled to meet it.
     """
-    held = docs.select("doc_id", F.explode(_terms(F.col("text"))).alias("word")).withColumn("term", F.xxhash64("word"))
-    by_document = revealing.look_up(held, spread="doc_id").groupBy("doc_id")
+
+    def found_in(rows: DataFrame, text: str) -> DataFrame:
+        words = rows.select("doc_id", F.explode(_terms(F.col(text))).alias("word"))
+        return revealing.look_up(words.withColumn("term", F.xxhash64("word")), spread="doc_id")
+
+    by_document = found_in(holders, "rest").union(found_in(docs, "text").where("everywhere")).groupBy("doc_id")
     kinds = cut_lineage(by_document.agg(F.map_from_entries(F.collect_set(F.struct("word", "kind"))).alias("kinds")))
     (size,) = kinds.agg(F.sum(F.octet_length(F.col("kinds").cast("string")) + 32 * F.size("kinds") + 64)).first()
     return F.broadcast(kinds) if (size or 0) <= BROADCAST_BYTES else kinds
 
 
 def _revealing_terms(holders: DataFrame, unprotected: DataFrame, n_docs: int, settings: Sanitisation) -> DataFrame:
-    """``(term, kind, n_rows)`` for the hashed terms whose greatest disclosure of any entity passes a threshold."""
+    """``(term, kind, n_rows, everywhere)`` for the hashed terms whose greatest disclosure passes a threshold.
+
+    Surroundings are unrelated if they share neither their least nor their greatest hash of two adjacent words.
+    ``everywhere`` says that most of the term's surroundings, and ``min_contexts`` at least, are so.
+    """
     words = unprotected.select(F.explode(_terms(F.col("text"))).alias("word"))
     terms = CountedKeys(words.groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("n_rows")), "term")
     mentions = holders.select("row", F.inline(_mentions(settings.reach)))
     entities = CountedKeys(mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_rows")), "entity")
 
-    nearby = mentions.withColumn("context", F.xxhash64("words")).withColumn("word", F.explode("words"))
+    bigrams = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1)))
+    sketches = {"context": F.xxhash64("words"), "low": F.array_min(bigrams), "high": F.array_max(bigrams)}
+    nearby = mentions.withColumns(sketches).withColumn("word", F.explode("words"))
+    unrelated = F.least(F.count_distinct("low"), F.count_distinct("high")).alias("unrelated")
     pairs = (
         nearby.groupBy("entity", "kind", F.xxhash64("word").alias("term"))
-        .agg(F.count_distinct("row").alias("together"), F.count_distinct("context").alias("contexts"))
+        .agg(F.count_distinct("row").alias("together"), F.count_distinct("context").alias("contexts"), unrelated)
         .where(F.col("contexts") >= settings.min_contexts)
+        .withColumn("everywhere", F.expr(f"unrelated >= {settings.min_contexts} AND 2 * unrelated > contexts"))
     )
     pairs = entities.join(pairs, spread="term").withColumnRenamed("n_rows", "with_entity")
     pairs = terms.join(pairs, spread="entity")
@@ -144,11 +158,11 @@ def _revealing_terms(holders: DataFrame, unprotected: DataFrame, n_docs: int, se
     worst = (
         disclosing.where(F.col("disclosure") >= settings.generalise_from)
         .groupBy("term", "n_rows")
-        .agg(F.max(F.struct("disclosure", "kind")).alias("worst"))
+        .agg(F.max(F.struct("disclosure", "kind")).alias("worst"), F.bool_or("everywhere").alias("everywhere"))
     )
     generalised = F.concat("worst.kind", F.lit(GENERALISED))
     kind = F.when(F.col("worst.disclosure") >= settings.remove_from, REMOVED).otherwise(generalised)
-    return worst.select("term", kind.alias("kind"), "n_rows")
+    return worst.select("term", kind.alias("kind"), "n_rows", "everywhere")
 
 
 def _mentions(reach: int) -> Column:

@@ -65,15 +65,15 @@ def test_revealing_terms_are_removed_or_generalised(corpus, monkeypatch, broadca
     kinds = [(span.kind, about[0][span.start : span.end]) for span in found[0].spans]
     assert kinds[:3] == [("email", "q@example.org"), ("identifying", "Quillfeather"), ("email_related", "Larkmoor")]
     assert found[4].text == "the Oddname has [EMAIL]"
-    assert found[9][1:] == ([(10, 18, "email_related")], "a walk in [EMAIL_RELATED]")
-    assert [found[number][1:] for number in range(10, 100)] == [([], text) for text in others[1:]]
+    assert [(found[number].spans, found[number].text) for number in range(9, 100)] == [([], text) for text in others]
 
 
-def test_disclosure_is_that_of_counting_every_document(corpus):
+def test_terms_seen_in_unrelated_texts_are_sanitised_everywhere_as_plain_counting_says(corpus):
     draw, rows = random.Random(4), []
     for _ in range(400):
         person = draw.randrange(30)
-        words = [f"word{draw.randrange(40)}" for _ in range(5)] + [f"name{person}", f"town{person // 2}"]
+        words = [f"word{draw.randrange(10**6)}" for _ in range(7)]
+        words[1::2] = f"name{person}", f"town{person // 2}", f"common{draw.randrange(5)}"
         rows.append((words, f"p{person}@example.org" if draw.random() < person / 24 else ""))
     with_term, with_entity = Counter(word for words, _ in rows for word in set(words)), Counter(row[1] for row in rows)
     contexts, worst = defaultdict(list), defaultdict(float)
@@ -85,7 +85,7 @@ def test_disclosure_is_that_of_counting_every_document(corpus):
             mutual = math.log(len(seen) * len(rows) / (with_term[word] * with_entity[entity]))
             worst[word] = max(worst[word], mutual / math.log(len(rows) / with_entity[entity]))
     replaced = {word: "" if share >= 0.99 else "[EMAIL_RELATED]" for word, share in worst.items() if share >= 0.8}
-    assert len(set(replaced.values())) == 2
+    assert len(set(replaced.values())) == 2 and any(replaced.keys() & words for words, entity in rows if not entity)
 
     found = by_id(sanitise(corpus([" ".join([*words, entity]) for words, entity in rows])))
     expected = [[*(replaced.get(word, word) for word in words), entity and "[EMAIL]"] for words, entity in rows]
