@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixelspark.functions.values import quoted
 from pixelspark.session import cut_lineage
 
 BROADCAST_ROWS = 250_000
@@ -34,7 +35,8 @@ def collect_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
     A text of `LONG_TEXT` characters also gives None. No more of it is fetched, so even a refusal takes bounded memory.
     """
     texts = [name for name, kind in frame.dtypes if kind == "string"]
-    table = frame.withColumns({name: F.substring(name, 1, LONG_TEXT) for name in texts}).limit(max_rows + 1).toArrow()
+    clipped = frame.withColumns({name: F.substring(quoted(name), 1, LONG_TEXT) for name in texts})
+    table = clipped.limit(max_rows + 1).toArrow()
     is_whole = all((pc.max(pc.utf8_length(table[name])).as_py() or 0) < LONG_TEXT for name in texts)
     return table if is_whole and table.num_rows <= max_rows and table.nbytes <= BROADCAST_BYTES else None
 
