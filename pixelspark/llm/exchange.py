@@ -2,12 +2,14 @@
 
 The aim is the likelihood of the training text under a class bigram model. In each sweep, tasks work out for their
 words which class would raise it most. Half of those moves are made at once, and fewer if they get in each other's
-way, so the likelihood never falls. Only the moves and the square table of class bigrams leave the executors.
+way, so the likelihood never falls. Only the moves and the square table of class bigrams leave the executors,
+and only the classes, at one byte per word, are sent to them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import add
 
 import numpy as np
@@ -15,48 +17,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelspark.operators.folding import FAN_IN, fold, pack, unpack_batches
-from pixelspark.session import cut_lineage
+from pixelspark.operators.folding import fold, pack, unpack, unpack_batches
+from pixelspark.session import cores, cut_lineage
 
-UNITS_PER_SHARD = 128
+UNITS_PER_SHARD = 4096
+BIGRAMS_PER_SHARD = 500_000
+MIN_SHARDS = 32
 
 
-def exchange_classes(bigrams: DataFrame, n_units: int, n_classes: int, tolerance: float, seed: int):
-    """The class of each unit, and the counts of class bigrams. ``bigrams`` is ``(left, right, n)``, over units from 0.
+def exchange_classes(bigrams: DataFrame, n_units: int, n_tokens: int, n_classes: int, tolerance: float, seed: int):
+    """The class of each unit, and the counts of class bigrams.
 
-    Unit 0 is the boundary between texts and keeps class 0 to itself. Sweeps go on until all possible moves together
-    promise no more than ``tolerance`` nats per token.
+    Each ``summary`` of ``bigrams`` packs the arrays ``(left, right, n)`` of some texts, over units from 0; they count
+    about ``n_tokens`` in all. Unit 0 is the boundary between texts and keeps class 0 to itself. Sweeps go on until all
+    possible moves together promise no more than ``tolerance`` nats per token.
     """
-    shards, random = _shards(bigrams, n_units), np.random.default_rng(seed)
-    classes = np.concatenate([[0], 1 + np.arange(n_units - 1) % (n_classes - 1)])
+    tasks, random = cores(bigrams.sparkSession), np.random.default_rng(seed)
+    shards = _shards(bigrams, max(MIN_SHARDS, n_units // UNITS_PER_SHARD, n_tokens // BIGRAMS_PER_SHARD), tasks)
+    classes = np.insert(np.resize(np.arange(1, n_classes, dtype=np.min_scalar_type(n_classes)), n_units - 1), 0, 0)
 
-    def summed(summarise: Callable[..., np.ndarray], assignment: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-        def per_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def summed(summarise: Callable, assignment: np.ndarray, nothing):
+        def per_shard(batches: Iterator[pa.RecordBatch]) -> Iterator:
             return (summarise(*_contexts(shard, assignment, n_classes)) for shard in unpack_batches(batches))
 
-        total = fold(shards, per_shard, add, tasks=FAN_IN)
-        return np.zeros(shape) if total is None else total
+        total = fold(shards, per_shard, add, tasks=tasks)
+        return nothing if total is None else total
 
     def class_bigrams(assignment: np.ndarray) -> np.ndarray:
         def count(units, successors, _, repeats) -> np.ndarray:
-            counts = np.diag(np.bincount(assignment[units], repeats, n_classes))
-            np.add.at(counts, assignment[units], successors)
-            return counts
+            own = assignment[units]
+            counts = np.column_stack([np.bincount(own, column, n_classes) for column in successors.T])
+            return counts + np.diag(np.bincount(own, repeats, n_classes))
 
-        return summed(count, assignment, (n_classes, n_classes))
+        return summed(count, assignment, np.zeros((n_classes, n_classes)))
 
-    def best_moves(units, *contexts) -> np.ndarray:
-        moves = np.zeros((n_units, 2))
-        for unit, *context in zip(units, *contexts):
-            moves[unit] = best_class(table, classes[unit], *context)
-        return moves
+    def best_moves(units, *contexts) -> list[tuple]:
+        best, gains = best_class(table, classes[units], *contexts)
+        return [(units[gains > 0], best[gains > 0].astype(classes.dtype), gains.sum())]
 
     table = class_bigrams(classes)
     while True:
-        targets, gains = summed(best_moves, classes, (n_units, 2)).T
-        if gains.sum() <= tolerance * table.sum():
+        moves, targets = summed(best_moves, classes, []), classes.copy()
+        if math.fsum(gain for *_, gain in moves) <= tolerance * table.sum():
             return classes, table
-        for movers in _halvings(random.permutation(np.flatnonzero(gains > 0))):
+        for units, best, _ in moves:
+            targets[units] = best
+        for movers in _halvings(random.permutation(np.flatnonzero(targets != classes))):
             trial = classes.copy()
             trial[movers] = targets[movers]
             if log_likelihood(trial_table := class_bigrams(trial)) > log_likelihood(table):
@@ -71,37 +77,82 @@ def log_likelihood(table: np.ndarray) -> float:
     return _n_log_n(table).sum() - 2 * _n_log_n(table.sum(axis=1)).sum()
 
 
-def best_class(table: np.ndarray, own: int, successors: np.ndarray, predecessors: np.ndarray, repeats: float):
-    """The best class for a unit with these neighbours by class, and what moving it there gains."""
-    if own == 0:
-        return 0, 0.0
-    count = successors.sum() + repeats
-    others, sizes = table.copy(), table.sum(axis=1)
-    others[own] -= successors
-    others[:, own] -= predecessors
-    others[own, own] -= repeats
-    sizes[own] -= count
+def best_class(table: np.ndarray, own, successors: np.ndarray, predecessors: np.ndarray, repeats):
+    """The best class for a unit with these neighbours by class, and what moving it there gains.
 
-    present = _n_log_n(others)
-    change = _n_log_n(others + successors) - present + _n_log_n(others.T + predecessors) - present.T
-    np.fill_diagonal(change, _n_log_n(others.diagonal() + successors + predecessors + repeats) - present.diagonal())
-    worth = change.sum(axis=1) - 2 * (_n_log_n(sizes + count) - _n_log_n(sizes))
-    best = 1 + int(worth[1:].argmax())
-    return best, worth[best] - worth[own]
+    Given one row of neighbours for each of many units, it answers for each as if that one moved alone.
+    """
+    shape, own, repeats = np.shape(own), np.atleast_1d(own), np.reshape(repeats, (-1, 1))
+    successors, predecessors, each = np.atleast_2d(successors), np.atleast_2d(predecessors), np.arange(len(own))
+    gains = np.zeros(successors.shape)
+
+    # The cells shared with a third class. Most words have neighbours in few classes, and equal counts of them.
+    for neighbours, cells in ((successors, table), (predecessors, table.T)):
+        for third, counts in enumerate(np.ascontiguousarray(neighbours.T)):
+            rows = np.flatnonzero((counts > 0) & (own != third))
+            distinct, which = np.unique(counts[rows], return_inverse=True)
+            change = _growth(cells[:, third], distinct[:, None])[which]
+            change += _growth(cells[own[rows], third], -counts[rows])[:, None]
+            change[:, third] = 0
+            gains[rows] += change
+
+    # The four cells between the old class and the new one, and the sizes of the two.
+    to_own, from_own = successors[each, own, None], predecessors[each, own, None]
+    count, sizes, present = successors.sum(axis=1, keepdims=True) + repeats, table.sum(axis=1), _n_log_n(table)
+    gains += _n_log_n(table[own] + from_own - successors) - present[own]
+    gains += _n_log_n(table.T[own] + to_own - predecessors) - present.T[own]
+    gains += _growth(table.diagonal(), successors + predecessors + repeats) - 2 * _growth(sizes, count)
+    gains += _growth(table[own, own, None], -to_own - from_own - repeats) - 2 * _growth(sizes[own, None], -count)
+
+    gains[:, 0] = gains[own == 0] = -np.inf
+    gains[each, own] = 0
+    return gains.argmax(axis=1).reshape(shape)[()], gains.max(axis=1).reshape(shape)[()]
+
+
+def _shards(bigrams: DataFrame, n_shards: int, tasks: int) -> DataFrame:
+    """Each bigram filed under both its units, packed so that shuffles and sweeps handle arrays and not rows."""
+
+    def narrow(*arrays: np.ndarray) -> list[np.ndarray]:
+        return [array.astype(np.min_scalar_type(array.max())) for array in arrays]
+
+    def file_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in _gathered(unpack_batches(batches), 2 * BIGRAMS_PER_SHARD):
+            left, right, n = _added_up(parts)
+            unit, other, n = np.concatenate([left, right]), np.concatenate([right, left]), np.tile(n, 2)
+            line = 3 * (unit // n_shards) + np.where(unit == other, 2, np.repeat([0, 1], len(left)))
+            (shard,) = narrow(unit % n_shards)
+            order = np.argsort(shard, kind="stable")
+            numbers, starts = np.unique(shard[order], return_index=True)
+            pieces = (narrow(line[own], other[own], n[own]) for own in np.split(order, starts[1:]))
+            yield pa.record_batch({"shard": numbers.astype(np.int32), "summary": pack(pieces)})
+
+    def pack_shard(rows: pa.Table) -> pa.Table:
+        line, other, n = _added_up(unpack(rows["summary"]))
+        units = np.arange(line[-1] // 3 + 1) * n_shards + rows["shard"][0].as_py()
+        return pa.table({"summary": pack([narrow(units, line, other, n)])})
 
+    sharded = bigrams.mapInArrow(file_bigrams, "shard int, summary binary").repartitionById(tasks, "shard")
+    return cut_lineage(sharded.groupBy("shard").applyInArrow(pack_shard, "summary binary").coalesce(tasks))
 
-def _shards(bigrams: DataFrame, n_units: int) -> DataFrame:
-    """Each bigram filed under both its units, packed so that a sweep reads arrays and not rows."""
-    filed = bigrams.selectExpr("stack(2, left, right, 0, right, left, 1) AS (unit, other, side)", "n")
 
-    def pack_shard(rows: pa.Table) -> pa.Table:
-        unit, other, side, n = (rows[name].to_numpy() for name in ("unit", "other", "side", "n"))
-        units, place = np.unique(unit, return_inverse=True)
-        arrays = units, 3 * place + np.where(unit == other, 2, side), other, n
-        return pa.table({"summary": pack([[array.astype(np.min_scalar_type(array.max())) for array in arrays]])})
+def _gathered(parts: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list]:
+    """The parts in lists of about ``size`` bigrams."""
+    held, total = [], 0
+    for part in parts:
+        held.append(part)
+        if (total := total + len(part[0])) >= size:
+            yield held
+            held, total = [], 0
+    if total:
+        yield held
 
-    sharded = filed.withColumn("shard", F.col("unit") % (n_units // UNITS_PER_SHARD + 1)).groupBy("shard")
-    return cut_lineage(sharded.applyInArrow(pack_shard, "summary binary").coalesce(FAN_IN))
+
+def _added_up(parts: Iterable[Sequence[np.ndarray]]):
+    """The distinct pairs of some arrays ``(first, second, n)`` in ascending order, and the sum of ``n`` for each."""
+    first, second, n = map(np.concatenate, zip(*parts))
+    width = int(second.max()) + 1
+    pairs, which = np.unique(first.astype(np.int64) * width + second, return_inverse=True)
+    return *np.divmod(pairs, width), np.bincount(which, n).astype(np.int64)
 
 
 def _contexts(shard: list[np.ndarray], classes: np.ndarray, n_classes: int):
@@ -120,5 +171,9 @@ def _halvings(items: np.ndarray) -> Iterator[np.ndarray]:
             return
 
 
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

@@ -43,14 +43,14 @@ def test_unigram_scores_use_all_words_of_the_training_texts_alone(spark, corpus,
 
 def test_class_scores_equal_transitions_times_emissions(corpus):
     training, others = [prose(seed, 80, 500) for seed in range(30)] + [None], ["never seen w1x", "", prose(99, 50)]
-    settings = ClassBigrams(classes=5, single_words=10, endings=7, frequent_words=25, tolerance=0.01)
+    settings = ClassBigrams(classes=5, endings=7, frequent_words=25, tolerance=0.01)
     model = fit_language_model(corpus(training), settings)
-    singles = model.units.single_words.to_pylist()
+    units = {END: 0} | {row.word: row.unit for row in model.vocabulary.collect()}
 
     def class_of(token):
-        if token == END or token in singles:
-            return model.classes[[END, *singles].index(token)]
-        return model.classes[11 + Words(pa.array([token]), BETWEEN_BLANKS).endings(7)[0]]
+        if token in units:
+            return model.classes[units[token]]
+        return model.classes[1 + Words(pa.array([token]), BETWEEN_BLANKS).endings(7)[0]]
 
     stream = [END, *(token for text in training for token in tokens_of(text))]
     words, steps = Counter(stream[1:]), Counter(pairwise(map(class_of, stream)))
@@ -85,12 +85,24 @@ def test_the_gain_of_a_move_is_the_change_of_the_likelihood():
 def test_exchange_finds_the_parts_of_speech_and_prefers_held_out_grammar(corpus):
     draw = random.Random(0)
     model = fit_language_model(corpus([sentence(draw) for _ in range(300)]), ClassBigrams(classes=4, endings=2))
-    class_of = dict(zip(model.units.single_words.to_pylist(), model.classes[1:]))
+    class_of = {row.word: model.classes[row.unit] for row in model.vocabulary.collect()}
     assert sorted(tuple({class_of[word.encode()] for word in part}) for part in PARTS_OF_SPEECH) == [(1,), (2,), (3,)]
     right, scrambled = sorted(score_texts(corpus(["a hen bites the fox", "hen the a fox bites"]), model).collect())
     assert right.score > right.unigram_score + 2 > scrambled.score + 4
 
 
+def test_thousands_of_words_with_one_ending_each_find_their_own_class(corpus):
+    texts = [f"{lead} {kind}{n}ing" for n in range(2500) for lead, kind in (("the", "noun"), ("is", "verb"))]
+    model = fit_language_model(corpus([*texts * 2, "the oneing"]), ClassBigrams(classes=12, frequent_words=100))
+    swapped = [f"{lead} {kind}{n}ing" for n in range(2500) for lead, kind in (("is", "noun"), ("the", "verb"))]
+    right, wrong = (by_id(score_texts(corpus(own), model)) for own in (texts, swapped))
+    # After adding one, a pair seen twice is three times as likely as one never seen.
+    assert all(right[number].score > wrong[number].score + math.log10(2.9) for number in range(len(texts)))
+    words = model.vocabulary.collect()
+    nouns, verbs = ({model.classes[row.unit] for row in words if row.word[:4] == kind} for kind in (b"noun", b"verb"))
+    assert not nouns & verbs and len({row.unit for row in words if row.unit > model.endings}) == 5002
+
+
 def test_repeated_rows_and_no_training_rows(corpus):
     docs = corpus([(1, "a b"), (1, "a b"), (None, "c")])
     model = fit_language_model(docs.limit(0), ClassBigrams(classes=10))
