@@ -65,12 +65,14 @@ def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
     return texts(docs).select("doc_id", _weighed(docs, log_ratios).alias("weighed")).select("doc_id", "weighed.*")
 
 
-def gumbel_top_k(weights: DataFrame, k: int, seed: int = 42) -> DataFrame:
+def gumbel_top_k(weights: DataFrame, k: int, seed: int = 42, allowance: Column | float = 0.0) -> DataFrame:
     """Add ``sampling_key``, its ``rank`` from 1 and ``keep`` for the first ``k`` to ``(doc_id, log_weight)``.
 
-    The noise is a hash of the id, so reruns and retried tasks draw the same sample. Ties go to the smaller id.
+    The key is the log weight plus the ``allowance`` plus noise. The noise is a hash of the id, so reruns and retried
+    tasks draw the same sample. Ties go to the smaller id.
     """
-    keyed = weights.select("doc_id", "log_weight", (F.col("log_weight") + _gumbel_noise(seed)).alias("sampling_key"))
+    key = F.col("log_weight") + allowance + _gumbel_noise(seed)
+    keyed = weights.select("doc_id", "log_weight", key.alias("sampling_key"))
     ordered = keyed.withColumn("order", -F.col("sampling_key"))
     (cuts,) = quantile_cuts(ordered, ["order"])
     ranked = number_rows(with_range(ordered, "order", cuts), ["order", "doc_id"], "place")
@@ -80,10 +82,13 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 42) -> DataFrame:
 def resample(
     docs: DataFrame, examples: DataFrame, k: int | None = None, settings: Resampling = Resampling()
 ) -> DataFrame:
-    """``(doc_id, log_weight, sampling_key, rank, keep)`` per id; of rows that share an id, the lowest weight counts.
+    """``(doc_id, log_weight, sampling_key, rank, keep)`` per id; of rows that share an id, the lowest key counts.
 
     By default, ``k`` is the number of documents that the target model explains as well as the raw one, within the
     tolerance. That removes about as many documents as are unlike the examples, and none from a clean corpus.
+    The keys then include that tolerance too, or a long text that is well within it would rank below short junk.
+    A given ``k`` is drawn by the weights alone.
+
     Texts are weighed whole, a null one like an empty one. Rows without an id and other columns are ignored, and no
     rows give no rows.
     """
@@ -101,17 +106,23 @@ def keep_resampled(
     last = _draw(docs, log_ratios, k, settings).where("keep").orderBy(F.desc("rank")).first()
     if last is None:
         return docs.limit(0)
-    key = _weighed(docs, log_ratios)["log_weight"] + _gumbel_noise(settings.seed)
+    weighed = _weighed(docs, log_ratios)
+    key = weighed["log_weight"] + _allowance(weighed["n_grams"], k, settings) + _gumbel_noise(settings.seed)
     place = F.struct(-key, F.col("doc_id").cast("long"))
     return identified(docs).where(place <= F.struct(F.lit(-last.sampling_key), F.lit(last.doc_id).cast("long")))
 
 
 def _draw(docs: DataFrame, log_ratios: np.ndarray, k: int | None, settings: Resampling) -> DataFrame:
+    allowance = _allowance(F.col("n_grams"), k, settings)
+    lowest = F.min(F.struct((F.col("log_weight") + allowance).alias("margin"), "log_weight", "n_grams"))
     by_id = importance_weights(docs, log_ratios).groupBy("doc_id")
-    weights = cut_lineage(by_id.agg(F.min(F.struct("log_weight", "n_grams")).alias("row")).select("doc_id", "row.*"))
-    if k is None:
-        k = weights.where(F.col("log_weight") >= -settings.tolerance * F.col("n_grams")).count()
-    return gumbel_top_k(weights, k, settings.seed)
+    weights = cut_lineage(by_id.agg(lowest.alias("row")).select("doc_id", "row.*"))
+    return gumbel_top_k(weights, weights.where("margin >= 0").count() if k is None else k, settings.seed, allowance)
+
+
+def _allowance(n_grams: Column, k: int | None, settings: Resampling) -> Column:
+    """How far a log weight may lie below 0 where the tolerance decides how many documents stay."""
+    return n_grams * (settings.tolerance if k is None else 0.0)
 
 
 def _weighed(docs: DataFrame, log_ratios: np.ndarray) -> Column:

@@ -7,7 +7,14 @@ from itertools import pairwise
 
 import pytest
 
-from pixelspark.llm.quality import Resampling, gumbel_top_k, keep_resampled, resample
+from pixelspark.llm.quality import (
+    Resampling,
+    fit_log_ratios,
+    gumbel_top_k,
+    importance_weights,
+    keep_resampled,
+    resample,
+)
 from pixelspark.llm.queries import good_examples, quality_selection
 from tests.llm.made_up import ODD_TEXTS, by_id, prose
 
@@ -51,6 +58,18 @@ def test_a_clean_corpus_stays_whole(spark, corpus, folder):
     assert quality_selection(spark, data).where("keep").count() == 80
 
 
+def test_long_documents_within_the_tolerance_stay_and_short_junk_does_not_take_their_places(spark, medium):
+    docs, examples = spark.read.parquet(f"{medium}/documents.parquet"), good_examples(spark, medium)
+    weights = by_id(importance_weights(docs, fit_log_ratios(docs, examples)))
+    margins = {number: row.log_weight + Resampling().tolerance * row.n_grams for number, row in weights.items()}
+    long_and_clean = {number for number, margin in margins.items() if margin > 100 and weights[number].n_grams > 3000}
+    junk = {number for number, margin in margins.items() if margin < -15}
+    kept = by_id(resample(docs, examples).where("keep")).keys()
+    assert long_and_clean - by_id(examples.distinct()).keys() and junk
+    assert (len(long_and_clean - kept), len(junk & kept)) == (0, 0)
+    assert by_id(keep_resampled(docs, examples)).keys() == kept
+
+
 @pytest.mark.parametrize("k", [0, 17])
 def test_the_filter_keeps_the_drawn_documents_without_shuffling_texts(spark, small, capsys, k):
     docs, examples = spark.read.parquet(f"{small}/documents.parquet"), good_examples(spark, small)
