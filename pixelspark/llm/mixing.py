@@ -4,8 +4,8 @@ Each source is a seeded shuffle of its documents, cut into blocks. Block j of a
 slot floor(j / w) and due by ceil((j + 1) / w). Every slot goes to the released block with the earliest deadline.
 All deadlines are met, so in every prefix of the mixture each source is less than one block from its target.
 
-The order repeats with the weights' common denominator, so one period of bounded length is worked out from the
-weights alone. Documents find their slots from it in parallel, with built-in functions only.
+The order follows from the weights alone. Each slot depends on those before it, so it is played through the whole
+budget and stored range by range. Documents find their slots in that table in parallel, with built-in functions only.
 """
 
 from __future__ import annotations
@@ -13,18 +13,24 @@ from __future__ import annotations
 import heapq
 import json
 import math
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixelspark.llm.corpus import identified
-from pixelspark.session import shuffle_width
+from pixelspark.session import cut_lineage, shuffle_width
 
 MAX_SOURCES = 10_000
+SLOTS_PER_RANGE = 1 << 18
+SLOTS_PER_ROW = 1 << 10
+TURN = ("lane", "block", "release", "deadline", "slot")
 PLACEMENT = ("target_weight", "epoch", "block", "release", "deadline", "slot", "position")
 
 
@@ -32,10 +38,9 @@ PLACEMENT = ("target_weight", "epoch", "block", "release", "deadline", "slot", "
 class Mixture:
     """``weights`` gives sources their proportions; those it does not name get none.
 
-    Without it, a source's weight is its size to the power ``exponent``, which tempers dominant sources. Weights
-    whose common denominator exceeds ``max_period`` are rounded to that many parts. Sizes count documents, or add up
-    the column ``size``, such as a number of tokens. The mixture is ``budget`` long, by default as long as the
-    corpus, in whole blocks of ``block_size``.
+    Without it, a source's weight is its size to the power ``exponent``, which tempers dominant sources. Sizes count
+    documents, or add up the column ``size``, such as a number of tokens. The mixture is ``budget`` long, by default as
+    long as the corpus, in whole blocks of ``block_size``.
     """
 
     weights: Mapping[str | None, float] | None = None
@@ -43,7 +48,6 @@ class Mixture:
     size: str | None = None
     block_size: int = 5
     budget: int | None = None
-    max_period: int = 20_000
     seed: int = 42
 
 
@@ -64,24 +68,17 @@ def schedule_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
         size.cast("long").alias("size"),
         F.xxhash64("doc_id", F.lit(mixture.seed)).alias("draw"),
     )
-    lanes, turns, period = _timetable(docs.sparkSession, _source_sizes(rows), mixture)
+    lanes, turns = _timetable(docs.sparkSession, _source_sizes(rows), mixture)
     rows = rows.join(F.broadcast(lanes.select("name", "lane")), F.col("source").eqNullSafe(F.col("name")))
     rows = _with_offsets(rows.select("doc", "lane", "size", "draw")).join(F.broadcast(lanes), "lane")
 
     last_epoch = F.expr("(quota - 1 - offset) div total")
     epochs = F.when(F.col("offset") < F.col("quota"), F.sequence(F.lit(0), last_epoch))
     uses = rows.withColumn("epoch", F.explode_outer(epochs)).withColumn("at", F.expr("epoch * total + offset"))
-    uses = uses.withColumn("block", F.expr(f"at div {mixture.block_size}")).withColumn("turn", F.expr("block % share"))
-    slot = F.expr("block div share") * period + F.col("slot_in_period")
-    placed = uses.join(F.broadcast(turns), ["lane", "turn"], "left").withColumns(
-        {
-            "target_weight": F.col("share") / period,
-            "release": F.expr(f"block * {period} div share"),
-            "deadline": F.expr(f"((block + 1) * {period} + share - 1) div share"),
-            "slot": slot,
-            "position": slot * mixture.block_size + F.col("at") % mixture.block_size,
-        }
-    )
+    # An unused document asks for a block beyond its source's quota: null keys would all meet in one task.
+    uses = uses.withColumn("turn", F.expr(f"coalesce(at, offset) div {mixture.block_size}"))
+    placed = uses.join(turns.withColumn("turn", F.col("block")).hint("shuffle_hash"), ["lane", "turn"], "left")
+    placed = placed.withColumn("position", F.col("slot") * mixture.block_size + F.col("at") % mixture.block_size)
     own = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in PLACEMENT]
     return placed.select(*own, *PLACEMENT)
 
@@ -91,32 +88,30 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     return schedule_sources(docs, mixture).where(F.col("slot").isNotNull())
 
 
-def whole_shares(weights: Sequence[float], max_period: int) -> list[int]:
-    """Whole numbers in the weights' proportions: exactly if their sum allows, else by largest remainders."""
+def whole_shares(weights: Sequence[float]) -> list[int]:
+    """Whole numbers in exactly the weights' proportions. Floats that stand for simple ratios are read as those."""
     if not all(0 <= weight < math.inf for weight in weights) or not any(weights):
         raise ValueError("weights must be finite and not negative, and some source with documents needs one")
-    ratios = [Fraction(weight / max(weights)).limit_denominator(10**9) for weight in weights]
+    greatest = Fraction(float(max(weights)))
+    ratios = [Fraction(float(weight)) / greatest for weight in weights]
+    simple = [ratio.limit_denominator(10**6) for ratio in ratios]
+    if all(math.isclose(*pair, rel_tol=1e-15) for pair in zip(simple, ratios)):
+        ratios = simple
     denominator = math.lcm(*(ratio.denominator for ratio in ratios))
-    exact = [int(ratio * denominator) for ratio in ratios]
-    if (total := sum(exact)) <= max_period:
-        return exact
-    shares, remainders = zip(*(divmod(share * max_period, total) for share in exact))
-    raised = set(heapq.nlargest(max_period - sum(shares), range(len(shares)), key=remainders.__getitem__))
-    return [share + (lane in raised) for lane, share in enumerate(shares)]
-
-
-def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
-    """The slots that each source takes in one period. Equal deadlines go to the earlier source."""
-    period, slots = sum(shares), [[] for _ in shares]
-    waiting, released = [(0, lane) for lane, share in enumerate(shares) if share], []
-    for slot in range(period):
+    return [int(ratio * denominator) for ratio in ratios]
+
+
+def earliest_deadline_first(shares: Sequence[int]) -> Iterator[tuple[int, ...]]:
+    """The `TURN` that takes each slot, without end. Equal deadlines go to the earlier source."""
+    total, released = sum(shares), []
+    waiting = [(0, lane, 0) for lane, share in enumerate(shares) if share]
+    for slot in count():
         while waiting and waiting[0][0] <= slot:
-            _, lane = heapq.heappop(waiting)
-            heapq.heappush(released, (math.ceil((len(slots[lane]) + 1) * period / shares[lane]), lane))
-        _, lane = heapq.heappop(released)
-        slots[lane].append(slot)
-        heapq.heappush(waiting, (len(slots[lane]) * period // shares[lane], lane))
-    return slots
+            release, lane, block = heapq.heappop(waiting)
+            heapq.heappush(released, (-(-(block + 1) * total // shares[lane]), lane, block, release))
+        deadline, lane, block, release = heapq.heappop(released)
+        yield lane, block, release, deadline, slot
+        heapq.heappush(waiting, ((block + 1) * total // shares[lane], lane, block + 1))
 
 
 def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
@@ -126,23 +121,32 @@ def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
     return dict(sizes)
 
 
-def _timetable(spark: SparkSession, sizes: dict[str | None, int], mixture: Mixture) -> tuple[DataFrame, DataFrame, int]:
-    """A lane for each source, the slot of each of its turns within a period, and the period's length."""
+def _timetable(spark: SparkSession, sizes: dict[str | None, int], mixture: Mixture) -> tuple[DataFrame, DataFrame]:
+    """A lane for each source, and the `TURN` of every slot of the budget."""
     given = mixture.weights
     weights = [size**mixture.exponent if given is None else given.get(name, 0) for name, size in sizes.items()]
-    shares = whole_shares(weights, mixture.max_period) if sizes else [1]
-    slots = earliest_deadline_first(shares)
-    budget = sum(sizes.values()) if mixture.budget is None else mixture.budget
-    periods, rest = divmod(math.ceil(Fraction(budget, mixture.block_size)), sum(shares))
-    quotas = [(periods * share + bisect_left(own, rest)) * mixture.block_size for share, own in zip(shares, slots)]
+    shares = whole_shares(weights) if sizes else [1]
+    budget = sum(sizes.values()) if mixture.budget is None or not sizes else max(mixture.budget, 0)
+    turns, blocks = _stored_turns(spark, shares, math.ceil(Fraction(budget, mixture.block_size)))
+    quotas, whole = (blocks * mixture.block_size).tolist(), sum(shares)
     lanes = [
-        {"name": name, "lane": lane, "total": size, "share": shares[lane], "quota": quotas[lane]}
+        {"name": name, "lane": lane, "total": size, "target_weight": shares[lane] / whole, "quota": quotas[lane]}
         for lane, (name, size) in enumerate(sizes.items())
     ]
-    lane_type = "array<struct<name string, lane int, total long, share long, quota long>>"
-    turns = spark.range(1, numPartitions=1).select(F.posexplode(_literal(slots, "array<array<long>>")))
-    turns = turns.select(F.col("pos").alias("lane"), F.posexplode("col").alias("turn", "slot_in_period"))
-    return spark.range(1, numPartitions=1).select(F.inline(_literal(lanes, lane_type))), turns, sum(shares)
+    lane_type = "array<struct<name string, lane int, total long, target_weight double, quota long>>"
+    return spark.range(1, numPartitions=1).select(F.inline(_literal(lanes, lane_type))), turns
+
+
+def _stored_turns(spark: SparkSession, shares: Sequence[int], n_slots: int) -> tuple[DataFrame, np.ndarray]:
+    """The turns of the first ``n_slots``, and how many each lane gets. Only one range is in memory at a time."""
+    order, ranges, blocks = islice(earliest_deadline_first(shares), n_slots), [], np.zeros(len(shares), np.int64)
+    for _ in range(0, max(n_slots, 1), SLOTS_PER_RANGE):
+        turns = np.fromiter(islice(order, SLOTS_PER_RANGE), (np.int64, len(TURN)))
+        blocks += np.bincount(turns[:, 0], minlength=len(shares))
+        edges = [0, *range(SLOTS_PER_ROW, len(turns), SLOTS_PER_ROW), len(turns)]
+        lists = pa.table({name: pa.ListArray.from_arrays(edges, own) for name, own in zip(TURN, turns.T)})
+        ranges.append(cut_lineage(spark.createDataFrame(lists)))
+    return reduce(DataFrame.union, ranges).select(F.inline(F.arrays_zip(*TURN))), blocks
 
 
 def _with_offsets(rows: DataFrame) -> DataFrame:

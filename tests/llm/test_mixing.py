@@ -3,12 +3,14 @@
 import math
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate, islice
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pixelspark.llm import mixing
 from pixelspark.llm.mixing import Mixture, earliest_deadline_first, mix_sources, schedule_sources, whole_shares
 from pixelspark.llm.queries import source_schedule
 
@@ -25,7 +27,9 @@ def docs(corpus):
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=8).filter(any))
 def test_every_prefix_is_less_than_one_block_off(shares):
     period = sum(shares)
-    for share, slots in zip(shares, earliest_deadline_first(shares)):
+    turns = list(islice(earliest_deadline_first(shares), period))
+    for own, share in enumerate(shares):
+        slots = [slot for lane, *_, slot in turns if lane == own]
         assert len(slots) == share
         assert all(abs(period * sum(slot < end for slot in slots) - share * end) < period for end in range(period + 1))
 
@@ -52,6 +56,19 @@ def test_blocks_take_the_slots_of_a_sequential_run(docs):
     assert Counter(mix_sources(docs.repartition(7), mixture).collect()) == Counter(mixed)
 
 
+def test_a_long_mixture_keeps_to_the_true_weights_and_serves_a_tiny_source(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOTS_PER_RANGE", 45_000, raising=False)
+    weights, slots = {"web": math.pi, "code": math.sqrt(2), None: 7e-5}, 200_000
+    mixed = mix_sources(docs.select("doc_id", "source"), Mixture(weights, block_size=1, budget=slots))
+    rows = mixed.toArrow().sort_by("slot").to_pydict()
+    assert rows["slot"] == list(range(slots))
+    targets = {name: weight / sum(weights.values()) for name, weight in weights.items()}
+    assert dict(zip(rows["source"], rows["target_weight"])) == pytest.approx(targets, rel=1e-12)
+    for name, target in targets.items():
+        served = accumulate(source == name for source in rows["source"])
+        assert max(abs(blocks - target * end) for end, blocks in enumerate(served, 1)) < 1
+
+
 def test_default_weights_temper_a_dominant_source(spark, docs, folder):
     used = Counter(row.source for row in source_schedule(spark, folder(documents=docs)).dropna(subset="slot").collect())
     roots = {name: math.sqrt(size) for name, size in Counter(SOURCES).items()}
@@ -71,8 +88,9 @@ def test_repeated_rows_and_no_rows(corpus):
     assert {row.lane for row in mixed} == {"lane"} and mix_sources(docs.limit(0)).collect() == []
 
 
-def test_weights_are_exact_where_they_can_be_and_refused_where_senseless():
-    assert whole_shares([1 / 3, 2 / 3, 0], 1000) == [1, 2, 0] and whole_shares([math.pi, 1], 100) == [76, 24]
+def test_weights_are_exact_and_refused_where_senseless():
+    assert whole_shares([1 / 3, 2 / 3, 0]) == [1, 2, 0]
+    assert all(Fraction(*whole_shares([weight, 1])) == weight for weight in (math.pi, 1e-30))
     for weights in ([0, 0], [1, -1], [1, math.nan]):
         with pytest.raises(ValueError, match="weights must"):
-            whole_shares(weights, 100)
+            whole_shares(weights)
