@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pixelspark.llm.corpus import texts
 from pixelspark.llm.joins import CountedKeys
-from pixelspark.llm.spans import Detector, find_all, let, rewrite, with_slicer, without_values
+from pixelspark.llm.spans import Detector, find_all, let, rewrite, without_values
 from pixelspark.operators.lookup import BROADCAST_BYTES
 from pixelspark.session import cut_lineage
 
@@ -61,15 +61,14 @@ DETECTORS = (
 
 @dataclass(frozen=True)
 class Sanitisation:
-    """A term co-occurs with an entity in a document if it lies within ``reach`` characters of a mention.
+    """A term co-occurs with an entity in every document that holds both, however far apart.
 
-    That counts as evidence once it has been seen in ``min_contexts`` different surroundings, which copies of one
+    That counts as evidence once it has been seen in ``min_contexts`` differently worded documents, which copies of one
     text do not provide. Terms are generalised from a disclosure of ``generalise_from`` and removed from
     ``remove_from``. Add a `Detector` to protect other entities, such as a list of names.
     """
 
     detectors: tuple[Detector, ...] = DETECTORS
-    reach: int = 100
     min_contexts: int = 3
     generalise_from: float = 0.8
     remove_from: float = 0.99
@@ -81,7 +80,7 @@ def sanitise(docs: DataFrame, settings: Sanitisation = Sanitisation()) -> DataFr
     The detectors' spans come first, by kind and then position, and are replaced by their kind, as in ``[EMAIL]``.
     Revealing terms follow. Kind 'identifying' is removed; a kind such as 'email_related' is generalised to
     ``[EMAIL_RELATED]``. A document that mentions no entity loses only terms whose evidence comes from unrelated
-    surroundings, since edited copies of one text tie any rare word in it to the entity.
+    documents, since edited copies of one text tie any rare word in it to the entity.
 
     Repeated rows count as documents of their own, and get equal results. Texts are searched whole, and a null one
     comes back empty. Rows without an id and other columns are ignored, and no rows give no rows.
@@ -131,30 +130,38 @@ def _kinds_by_document(docs: DataFrame, holders: DataFrame, revealing: CountedKe
 def _revealing_terms(holders: DataFrame, unprotected: DataFrame, n_docs: int, settings: Sanitisation) -> DataFrame:
     """``(term, kind, n_rows, everywhere)`` for the hashed terms whose greatest disclosure passes a threshold.
 
-    Surroundings are unrelated if they share neither their least nor their greatest hash of two adjacent words.
-    ``everywhere`` says that most of the term's surroundings, and ``min_contexts`` at least, are so.
+    Documents are unrelated if they share neither their least nor their greatest hash of two adjacent words.
+    ``everywhere`` says that most of the pair's documents, and ``min_contexts`` at least, are so. Pairs are counted
+    only if they could pass: none can share more documents than the rarer of the two has.
     """
     words = unprotected.select(F.explode(_terms(F.col("text"))).alias("word"))
-    terms = CountedKeys(words.groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("n_rows")), "term")
-    mentions = holders.select("row", F.inline(_mentions(settings.reach)))
-    entities = CountedKeys(mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_rows")), "entity")
+    counts = words.groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("n_rows"))
+    terms = CountedKeys(counts.where(F.col("n_rows") >= settings.min_contexts), "term")
 
     bigrams = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1)))
     sketches = {"context": F.xxhash64("words"), "low": F.array_min(bigrams), "high": F.array_max(bigrams)}
-    nearby = mentions.withColumns(sketches).withColumn("word", F.explode("words"))
+    worded = holders.withColumn("words", _terms(F.col("rest"))).withColumns(sketches)
+    mentions = cut_lineage(worded.select("row", "spans", *sketches)).select("row", *sketches, F.inline(_entities()))
+    counts = mentions.groupBy("entity").agg(F.count("*").alias("n_rows"), F.count_distinct("context").alias("contexts"))
+    entities = CountedKeys(counts.where(F.col("contexts") >= settings.min_contexts).drop("contexts"), "entity")
+    mentions = entities.join(mentions, spread="row").withColumnRenamed("n_rows", "with_entity")
+
+    def disclosure(together: Column) -> Column:
+        content = F.log(n_docs / F.col("with_entity"))
+        return F.try_divide(F.log(together / F.col("n_rows")) + content, content)
+
+    held = holders.join(mentions, "row", "left_semi").select("row", F.explode(_terms(F.col("rest"))).alias("word"))
+    held = terms.join(held.select("row", F.xxhash64("word").alias("term")), spread="row")
     unrelated = F.least(F.count_distinct("low"), F.count_distinct("high")).alias("unrelated")
-    pairs = (
-        nearby.groupBy("entity", "kind", F.xxhash64("word").alias("term"))
-        .agg(F.count_distinct("row").alias("together"), F.count_distinct("context").alias("contexts"), unrelated)
+    disclosing = (
+        held.join(mentions, "row")
+        .where(disclosure(F.least("n_rows", "with_entity")) >= settings.generalise_from)
+        .groupBy("entity", "kind", "with_entity", "term", "n_rows")
+        .agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts"), unrelated)
         .where(F.col("contexts") >= settings.min_contexts)
         .withColumn("everywhere", F.expr(f"unrelated >= {settings.min_contexts} AND 2 * unrelated > contexts"))
+        .withColumn("disclosure", disclosure(F.col("together")))
     )
-    pairs = entities.join(pairs, spread="term").withColumnRenamed("n_rows", "with_entity")
-    pairs = terms.join(pairs, spread="entity")
-
-    content = F.log(n_docs / F.col("with_entity"))
-    mutual = F.log(F.col("together") / F.col("n_rows")) + content
-    disclosing = pairs.withColumn("disclosure", F.try_divide(mutual, content))
     worst = (
         disclosing.where(F.col("disclosure") >= settings.generalise_from)
         .groupBy("term", "n_rows")
@@ -165,21 +172,15 @@ def _revealing_terms(holders: DataFrame, unprotected: DataFrame, n_docs: int, se
     return worst.select("term", kind.alias("kind"), "n_rows", "everywhere")
 
 
-def _mentions(reach: int) -> Column:
-    """Per span, the hashed entity, its kind and the distinct words around it, less those cut by the edges."""
+def _entities() -> Column:
+    """The distinct hashed entities that the spans mention, each with its kind."""
 
-    def mention(span: Column, surroundings: Column) -> Column:
-        pieces = F.split(F.lower(surroundings), BETWEEN_TERMS)
-        words = let(pieces, lambda found: F.array_distinct(F.slice(found, 2, F.size(found) - 2)))
+    def entity(span: Column) -> Column:
         is_number = span["kind"].isin("card", "phone")
-        entity = F.xxhash64(span["kind"], F.when(is_number, _digits(span["value"])).otherwise(F.lower(span["value"])))
-        return F.struct(entity.alias("entity"), span["kind"].alias("kind"), words.alias("words"))
+        hashed = F.xxhash64(span["kind"], F.when(is_number, _digits(span["value"])).otherwise(F.lower(span["value"])))
+        return F.struct(hashed.alias("entity"), span["kind"].alias("kind"))
 
-    margin = F.lit(" " * reach)
-    return with_slicer(
-        F.concat(margin, "rest", margin),
-        lambda piece: F.transform("spans", lambda span: mention(span, piece(span["start"], span["end"] + 2 * reach))),
-    )
+    return F.array_distinct(F.transform("spans", entity))
 
 
 def _terms(text: Column) -> Column:

@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from pixelspark.llm import joins, personal_data
-from pixelspark.llm.personal_data import Sanitisation, sanitise
+from pixelspark.llm.personal_data import sanitise
 from pixelspark.llm.queries import personal_data_report
 from tests.llm.made_up import ODD_TEXTS, by_id
 
@@ -92,9 +92,15 @@ def test_terms_seen_in_unrelated_texts_are_sanitised_everywhere_as_plain_countin
     assert [found[number].text for number in range(400)] == [" ".join(words) for words in expected]
 
 
+def test_a_surname_in_the_header_is_tied_to_the_address_in_the_signature(corpus):
+    letters = [f"Quillfeather on topic{n}:{' so' * 200} q@example.org" for n in range(3)]
+    found = by_id(sanitise(corpus(letters + [f"so on day{n}" for n in range(40)])))
+    assert [found[n].text for n in range(3)] == [f" on topic{n}:{' so' * 200} [EMAIL]" for n in range(3)]
+
+
 def test_long_runs_many_matches_and_odd_rows(corpus):
     long = ["a" * 300_000 + " @", "1" * 300_000, "1 " * 100_000, "x@y" + ".z" * 100_000, "10.0.0.1, " * 5000]
     docs = corpus([*long, (9, "at 10.0.0.2"), (9, "at 10.0.0.2"), (None, "10.0.0.3"), (10, None)])
     expected = [*enumerate([*long[:3], "[EMAIL]", "[IP], " * 5000]), (9, "at [IP]"), (9, "at [IP]"), (10, "")]
-    assert sorted(sanitise(docs, Sanitisation(reach=20)).select("doc_id", "text").collect()) == expected
+    assert sorted(sanitise(docs).select("doc_id", "text").collect()) == expected
     assert sanitise(docs.limit(0)).collect() == []
