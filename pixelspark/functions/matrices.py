@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+GATHERED_ROWS = 2048
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists of ``width`` numbers as matrix rows; a null list gives a row of NaN."""
@@ -44,3 +47,29 @@ def to_values(values: np.ndarray) -> pa.Array:
 def chunks(rows: int, size: int) -> Iterator[slice]:
     """Consecutive row ranges, to keep intermediate matrices within the processor's cache."""
     return (slice(start, start + size) for start in range(0, rows, size))
+
+
+class SparseRows(NamedTuple):
+    """A matrix by its stored entries, row after row: row i has the next ``lengths[i]`` columns and values."""
+
+    lengths: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, dense: np.ndarray) -> np.ndarray:
+        """The product with a dense matrix. Rows of one length are multiplied together, a cacheful at a time."""
+        product = np.zeros((len(self.lengths), dense.shape[1]), dense.dtype)
+        starts, by_length = np.cumsum(self.lengths) - self.lengths, np.argsort(self.lengths, kind="stable")
+        lengths, firsts = np.unique(self.lengths[by_length], return_index=True)
+        for length, rows in zip(lengths.tolist(), np.split(by_length, firsts[1:])):
+            for chunk in chunks(len(rows) if length else 0, GATHERED_ROWS // (length + 1) + 1):
+                entries = starts[rows[chunk], None] + np.arange(length)
+                product[rows[chunk]] = (self.values[entries][:, None] @ dense.take(self.columns[entries], axis=0))[:, 0]
+        return product
+
+    def transposed(self) -> tuple[np.ndarray, SparseRows]:
+        """The columns that hold an entry, in ascending order, and those columns as rows."""
+        order = np.argsort(self.columns, kind="stable")
+        used, lengths = np.unique(self.columns, return_counts=True)
+        rows = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
+        return used, SparseRows(lengths, rows[order], self.values[order])
