@@ -33,3 +33,21 @@ def folder(tmp_path):
         return str(tmp_path)
 
     return write
+
+
+@pytest.fixture
+def configured(spark):
+    """Changes settings of the session for one test."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
