@@ -1,7 +1,8 @@
 """The corpus operators applied to a folder of tables, each reporting one flat row per document or neighbour.
 
 The folder holds ``documents (doc_id, text, source, ...)``, ``labels (doc_id, quality, toxic)``,
-``benchmark (item_id, text)`` and ``embeddings (vec_id, embedding)``, each as ``<name>.parquet``.
+``benchmark (item_id, text)``, ``pages (page_id, url, html)`` and ``embeddings (vec_id, embedding)``, each as
+``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -17,11 +18,26 @@ from pixelspark.llm.decontamination import find_contamination
 from pixelspark.llm.language_model import fit_language_model, score_texts
 from pixelspark.llm.licence_notices import FAMILY_NAMES
 from pixelspark.llm.licences import scan_licences
+from pixelspark.llm.main_text import extract_main_text
 from pixelspark.llm.mixing import schedule_sources
 from pixelspark.llm.neighbours import nearest_neighbours
 from pixelspark.llm.quality import resample
 from pixelspark.llm.simhash import near_duplicate_groups
 from pixelspark.llm.spans import Detector
+from pixelspark.llm.warc import Archiving, normalise_archives, read_index, read_records, write_archives
+from pixelspark.session import fresh_folder
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+stored AS (
+    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN max(page_id) OVER (PARTITION BY payload) END AS original
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       CASE WHEN original <> page_id THEN 'revisit' ELSE 'response' END AS record_type,
+       nullif(original, page_id) AS refers_to
+FROM stored
+"""
 
 
 def embedding_neighbours(spark: SparkSession, data: str) -> DataFrame:
@@ -110,6 +126,23 @@ def contamination_report(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data: str) -> DataFrame:
+    """Write whole-file gzip archives, normalise them, and read every record back through the sidecar indexes."""
+    folder = fresh_folder(spark, "archived_pages")
+    pages = read_table(spark, data, "pages")
+    crawled = write_archives(pages, f"{folder}/monolithic", Archiving(monolithic=True, level=1))
+    if damaged := normalise_archives(crawled, f"{folder}/normalised").where("error IS NOT NULL").first():
+        raise ValueError(f"{damaged.source}: {damaged.error}")
+    records = read_records(read_index(spark, f"{folder}/normalised"), f"{folder}/normalised")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, data: str) -> DataFrame:
+    """The main text of each web page, and its length in code points."""
+    texts = extract_main_text(read_table(spark, data, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def _span_report(found: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """Counts and a digest of the spans that the detectors found, and all spans as ``kind:start:end``."""
 

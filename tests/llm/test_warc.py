@@ -5,10 +5,14 @@ import hashlib
 import json
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from pixelspark.llm import joins
+from pixelspark.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
 from pixelspark.llm.warc import Archiving, normalise_archives, read_index, read_records, write_archives
+from tests.comparing import assert_same_rows, run_sql
 
 PAGES = "page_id long, url string, html string"
 
@@ -76,3 +80,13 @@ def test_no_pages_give_no_records_and_a_used_folder_is_refused(spark, tmp_path):
     assert read_records(read_index(spark, f"{tmp_path}/done"), f"{tmp_path}/done").collect() == []
     with pytest.raises(FileExistsError):
         normalise_archives(written, str(tmp_path))
+
+
+def test_the_report_on_archived_pages_equals_plain_hashing_and_its_sql(spark, tmp_path):
+    bodies = [None, "", "x" * 999, "x" * 999, "é" * 500, "y" * 1000, "é" * 500, "é" * 500]
+    pq.write_table(pa.table({"page_id": range(8), "url": ["u"] * 8, "html": bodies}), tmp_path / "pages.parquet")
+    report = archived_pages(spark, str(tmp_path)).toArrow()
+    for row, body in zip(report.sort_by("page_id").to_pylist(), bodies, strict=True):
+        payload, kind = (body or "").encode(), ("revisit", 7) if row["page_id"] in (4, 6) else ("response", None)
+        assert tuple(row.values())[1:] == (len(payload), hashlib.sha1(payload).hexdigest(), *kind)
+    assert_same_rows(report, run_sql(tmp_path, ARCHIVED_PAGES_SQL))
