@@ -14,13 +14,13 @@ SMALLEST_RATE_CUT = 1e-8
 class Schedule:
     """How long and how fast a network is trained.
 
-    The rows are dealt to ``tasks`` tasks, whose weights are averaged after each epoch: to fewer if that would leave
-    a task short of batches, and to more if it would overfill one. The size of the cluster plays no part.
+    Every ``batch_size`` rows give one update, however large the data is. An update is one Spark job, so give large
+    data large batches. ``tasks`` share the work on a batch, and their number changes no result.
     """
 
     epochs: int = 300
     tasks: int = 8
-    batch_size: int = 2048
+    batch_size: int = 16_384
     learning_rate: float = 0.1
     weight_decay: float = 0.0001
     plateau_factor: float = 0.2

@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pixelspark.functions.matrices import chunks
+from pixelspark.models.control import Schedule
 from pixelspark.models.layers import Layer, Weights, chain, dense, dense_pair, relu, relu_with_dropout
-from pixelspark.models.objectives import Huber
-from pixelspark.models.training import EpochSums, Fit, Sample, State, Trainer, add_epochs, evaluate, gradient_sums
+from pixelspark.models.objectives import Focal
+from pixelspark.models.training import Fit, Sample, State, Trainer, evaluate, gradient_sums
 from pixelspark.models.weights import checked_bytes
 from pixelspark.operators.folding import add_entries
-from pixelspark.operators.shards import Shards
+from pixelspark.operators.minibatches import MiniBatches
+from pixelspark.operators.shards import Shards, to_records
+from pixelspark.operators.splits import Holdout, Order
 from pixelspark.operators.vectors import Vectors
+from pixelspark.session import concurrently, cut_lineage
 
 CHUNK_ROWS = 384
 
@@ -41,10 +47,9 @@ class DenseShape:
         return [*widths[: self.hidden_layers], 1]
 
 
-def dense_network(layers: int, dropout_share: float = 0.0, random: np.random.Generator | None = None) -> Layer:
-    """Dense layers with ReLU and dropout after all but the last two."""
-    activation = relu_with_dropout(dropout_share, random) if dropout_share else relu
-    hidden = (chain(dense(number), activation) for number in range(layers - 2))
+def dense_network(layers: int, activations: Sequence[Layer] = ()) -> Layer:
+    """Dense layers with the ``activations``, by default ReLU, after all but the last two."""
+    hidden = (chain(dense(number), activations[number] if activations else relu) for number in range(layers - 2))
     return chain(*hidden, dense_pair(layers - 2) if layers > 1 else dense(0))
 
 
@@ -76,8 +81,9 @@ def initial_weights(inputs: int, units: list[int], gain: float, output_bias: flo
 
     Kernels are orthogonal, and units before a ReLU come in opposite pairs so that no signal is lost. The
     output layer starts at 0, so the first prediction is ``output_bias`` and not noise to be unlearned.
+    Each shape draws its own kernels.
     """
-    random, weights = np.random.default_rng(seed), []
+    random, weights = np.random.default_rng([seed, *units]), []
     for number, (fan_in, fan_out) in enumerate(zip([inputs, *units], units)):
         kernel = mirrored_kernel(random, fan_in, fan_out, 0 < number < len(units) - 1, number < len(units) - 2)
         weights += [kernel, np.zeros(fan_out, np.float32)]
@@ -97,33 +103,60 @@ def mirrored_kernel(
     return np.kron(kernel, signs)[:fan_in, :fan_out].astype(np.float32)
 
 
-def train_dense(shards: Shards, shape: DenseShape, trainer: Trainer, seed: int) -> Fit:
-    """Train a new network on shards with the fields ``target`` and ``is_val``."""
-    units, schedule = shape.units(), trainer.schedule
-    n_rows, curvature, target_sum = shards.fold(_profile, add_entries) or (0, 0.0, 0.0)
+@dataclass(frozen=True)
+class TrainingSet:
+    """Vectors that carry ``pixel_id`` and ``target``, as mini-batches of ``record`` and as held-out shards."""
+
+    training: Vectors
+    record: np.dtype
+    batches: MiniBatches
+    held_out: Shards
+
+
+@contextmanager
+def training_set(
+    vectors: Vectors, holdout: Holdout, schedule: Schedule, order: Order, dtype: type
+) -> Iterator[TrainingSet]:
+    training = vectors.with_rows(lambda rows: rows.where(~holdout.is_val))
+    encoded, record = to_records(training, dtype)
+    stored, held_out = concurrently(
+        encoded.sparkSession,
+        lambda: cut_lineage(encoded.select("pixel_id", "record")),
+        lambda: Shards(vectors.with_rows(lambda rows: rows.where(holdout.is_val)), holdout.n_val, dtype),
+    )
+    with held_out:
+        yield TrainingSet(training, record, MiniBatches(stored, schedule.batch_size, schedule.tasks, order), held_out)
+
+
+def train_dense(rows: TrainingSet, shape: DenseShape, trainer: Trainer, seed: int, start: Weights | None = None) -> Fit:
+    """Train a new network, or go on from the layers ``start``. A row's dropout follows from its place in the epoch."""
+    start = start or _new_weights(rows.training, shape.units(), trainer, seed)
+    layers, record, objective = len(start) // 2, rows.record, trainer.objective
+    if (len(start[0]), len(start[-1])) != (rows.training.width, 1):
+        raise ValueError(f"the weights to start from do not map {rows.training.width} inputs to one output")
+
+    def learn(weights: Weights, epoch: int, records: list[bytes], place: int) -> tuple[np.ndarray, Weights]:
+        randoms = (np.random.default_rng([seed, epoch, layer]) for layer in range(layers - 2) if shape.dropout)
+        network = dense_network(layers, [relu_with_dropout(shape.dropout, random, place) for random in randoms])
+        return gradient_sums(network, objective, weights, _samples(np.frombuffer(b"".join(records), record)))
+
+    def judge(records: np.ndarray, weights: Weights) -> np.ndarray:
+        return evaluate(dense_network(layers), objective, weights, _samples(records))
+
+    return trainer.train([part.astype(record["x"].base) for part in start], rows.batches, learn, rows.held_out, judge)
+
+
+def _new_weights(training: Vectors, units: list[int], trainer: Trainer, seed: int) -> Weights:
+    def profile(block: np.ndarray) -> list:
+        return [len(block), block[:, :-1].T @ block[:, :-1], block[:, -1].sum()]
+
+    summary = training.append(F.col("target")).fold(profile, add_entries, 8 * training.width**2)
+    n_rows, gram, target_sum = summary or (1, np.zeros((1, 1)), 0.0)
     # Descent is stable while the rate times the inputs' largest second moment stays well below 2.
-    gain = min(1.5, math.sqrt(0.5 * n_rows / (schedule.learning_rate * curvature))) if curvature else 1.0
-    output_bias = target_sum / n_rows if n_rows and isinstance(trainer.objective, Huber) else 0.0
-
-    def run_shard(records: np.ndarray, shared: tuple) -> EpochSums:
-        state, epoch, rate = shared
-        held_out = _samples(records[records["is_val"]])
-        validation = evaluate(dense_network(len(units)), trainer.objective, state.weights, held_out)
-        random = np.random.default_rng([seed, epoch, int(records["pixel_id"][0]) % 2**63])
-        order = random.permutation(np.flatnonzero(~records["is_val"]))
-        batches = np.array_split(order, max(1, len(order) // schedule.batch_size)) if rate and len(order) else []
-        network = dense_network(len(units), shape.dropout, random)
-        return [validation, *trainer.local_epoch(network, state, rate, (_samples(records[rows]) for rows in batches))]
-
-    start = initial_weights(shards.width, units, gain, output_bias, seed)
-    return trainer.fit(start, lambda *shared: shards.fold(run_shard, add_epochs, shared, checked_bytes(start)))
-
-
-def _profile(records: np.ndarray, _: None) -> list[float]:
-    """Of the training rows: their count, the top eigenvalue of their Gram matrix and their summed target."""
-    train = records[~records["is_val"]]
-    inputs = train["x"].astype(np.float64)
-    return [len(train), float(np.linalg.eigvalsh(inputs.T @ inputs)[-1]), float(train["target"].sum())]
+    sharpness = trainer.schedule.learning_rate * np.linalg.eigvalsh(gram)[-1] / n_rows
+    gain = min(1.5, math.sqrt(0.5 / sharpness)) if sharpness > 0 else 1.0
+    output_bias = 0.0 if isinstance(trainer.objective, Focal) else target_sum / n_rows
+    return initial_weights(training.width, units, gain, output_bias, seed)
 
 
 def _samples(records: np.ndarray) -> Iterator[Sample]:

@@ -52,10 +52,14 @@ def relu(_, inputs):
     return np.maximum(inputs, 0), lambda slope, _: slope * (inputs > 0)
 
 
-def relu_with_dropout(share: float, random: np.random.Generator) -> Layer:
+def relu_with_dropout(share: float, random: np.random.Generator, first_row: int = 0) -> Layer:
+    """Row r of all that pass through gets the draws of place ``first_row + r``, wherever the rows are cut."""
+
     def forward(_, inputs):
-        draws = random.bit_generator.random_raw(inputs.size // 4 + 1).view(np.uint16)[: inputs.size]
-        kept = (draws.reshape(inputs.shape) >= round(share * 2**16)) & (inputs > 0)
+        nonlocal first_row
+        words = (inputs.shape[1] + 3) // 4
+        draws = random.bit_generator.advance(first_row * words).random_raw((len(inputs), words)).view(np.uint16)
+        kept, first_row = (draws[:, : inputs.shape[1]] >= round(share * 2**16)) & (inputs > 0), 0
         factor = kept * inputs.dtype.type(1 / (1 - share))
         return inputs * factor, lambda slope, _: slope * factor
 

@@ -1,24 +1,28 @@
-"""Data-parallel training with one Spark job per epoch.
+"""Synchronous data-parallel training.
 
-A job per mini-batch would spend a cluster's time on scheduling. Instead every task takes mini-batch steps on
-its own random share of the data, and the tasks' weights are averaged after each epoch, weighted by their
-rows (iterative parameter mixing: McDonald, Hall and Mann, 2010). The optimiser's memory is averaged and
-handed on with the weights. Tasks thus keep no state, and any of them can be run again.
+For every mini-batch, tasks sum the gradient over their share of its rows, and the sum of those gives one update. The
+weights thus take the path that they would take on one machine, however the rows are spread.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import zip_longest
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
+from pyspark import inheritable_thread_target
 
 from pixelspark.models.control import EarlyStopping, Plateau, Schedule
 from pixelspark.models.layers import Layer, Weights
 from pixelspark.models.objectives import TALLY_SIZE, Objective, measures
+from pixelspark.models.weights import checked_bytes
+from pixelspark.operators.folding import add_entries
+from pixelspark.operators.minibatches import Batch, MiniBatches
+from pixelspark.operators.shards import CachedBlocks
 
 log = logging.getLogger(__name__)
 
@@ -26,12 +30,8 @@ log = logging.getLogger(__name__)
 ADAM_DECAYS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
 
-EpochSums = list[np.ndarray]
-
-
-def add_epochs(first: EpochSums, second: EpochSums) -> EpochSums:
-    """Add the sums of two tasks. One that had nothing to train on gives only its tallies."""
-    return [one + other for one, other in zip_longest(first, second, fillvalue=0)]
+# A batch as a function from weights to the tally of its rows, followed by the gradient of their summed loss.
+Step = Callable[[Weights], list[np.ndarray]]
 
 
 class Sample(NamedTuple):
@@ -89,6 +89,7 @@ def adam(state: State, gradients: Weights, rate: float) -> State:
 
 class Epoch(NamedTuple):
     epoch: int
+    n_updates: int
     learning_rate: float
     train_loss: float
     train_metric: float | None
@@ -108,7 +109,7 @@ class Fit:
 
 @dataclass(frozen=True)
 class Trainer:
-    """An objective, an optimiser and a schedule: the task's side of an epoch, and the loop around the epochs."""
+    """An objective, an optimiser and a schedule: one update, and the loop over batches and epochs."""
 
     objective: Objective
     optimiser: Callable[[State, Weights, float], State]
@@ -120,45 +121,67 @@ class Trainer:
         gradients = [total / float(n_rows) + decay * part for total, part in zip(sums, state.weights)]
         return self.optimiser(state, gradients, rate)
 
-    def local_epoch(self, network: Layer, state: State, rate: float, batches: Iterable[Iterable[Sample]]) -> EpochSums:
-        """Step through one task's batches. Returns their tally, then the parts of the state times the rows."""
-        tally = np.zeros(TALLY_SIZE)
-        for batch in batches:
-            seen, sums = gradient_sums(network, self.objective, state.weights, batch)
-            state, tally = self.step(state, sums, seen[0], rate), tally + seen
-        return [tally, *(part * float(tally[0]) for part in (*state.weights, *state.memory) if tally[0])]
+    def train(
+        self,
+        weights: Weights,
+        batches: MiniBatches,
+        learn: Callable[[Weights, int, list[bytes], int], tuple[np.ndarray, Weights]],
+        held_out: CachedBlocks,
+        judge: Callable[[Any, Weights], np.ndarray],
+    ) -> Fit:
+        """`fit` on the cluster.
+
+        In a task, ``learn(weights, epoch, records, place of the first)`` gives the `gradient_sums` of its share of a
+        batch, and ``judge(block, weights)`` the tally of a held-out block.
+        """
+        size = checked_bytes(weights)
+
+        def summed(epoch: int, batch: Batch, current: Weights) -> list[np.ndarray]:
+            def share(records: list[bytes], place: int) -> list[np.ndarray]:
+                tally, sums = learn(current, epoch, records, place)
+                return [tally, *sums]
+
+            return batch.fold(share, add_entries, size)
+
+        @inheritable_thread_target(batches.spark)
+        def validate(current: Weights) -> np.ndarray:
+            tally = held_out.fold(judge, np.add, current)
+            return np.zeros(TALLY_SIZE) if tally is None else tally
+
+        epochs = enumerate(batches.epochs(self.schedule.epochs))
+        return self.fit(weights, ((partial(summed, epoch, batch) for batch in own) for epoch, own in epochs), validate)
 
-    def fit(self, weights: Weights, run_pass: Callable[[State, int, float | None], EpochSums | None]) -> Fit:
-        """Train until early stopping fires or the schedule ends.
+    def fit(self, weights: Weights, epochs: Iterable[Iterable[Step]], validate: Callable[[Weights], np.ndarray]) -> Fit:
+        """Update once per step, until early stopping fires or the epochs end.
 
-        ``run_pass(state, epoch, rate)`` is one Spark job. It returns the validation tally of the weights followed by
-        the `local_epoch` results, merged by `add_epochs`, and only validates if ``rate`` is None. One job thus
-        validates an epoch and trains the next; it is repeated in the rare case that this validation lowers the rate.
+        A gradient does not depend on the rate, so an epoch's first one is summed while the epoch before is validated.
         """
         stopping, plateau = EarlyStopping(self.schedule), Plateau(self.schedule)
-        history, best = [], None
-        sums = run_pass(State(weights), 0, plateau.rate)
-        for epoch in range(self.schedule.epochs):
-            if sums is None or not sums[1][0]:
-                break
-            _, trained, *weighted = sums
-            parts, rate = [part / float(trained[0]) for part in weighted], plateau.rate
-            mixed, is_last = State(parts[: len(weights)], parts[len(weights) :]), epoch + 1 == self.schedule.epochs
-            sums = run_pass(mixed, epoch + 1, None if is_last else rate)
-
-            latest = Epoch(epoch, rate, *measures(self.objective, trained), *measures(self.objective, sums[0]))
-            history.append(latest)
-            log.info("%s", latest)
-
-            watched = latest.train_loss if latest.val_loss is None else latest.val_loss
-            stopping.observe(epoch, watched)
-            if epoch in (0, stopping.best_epoch):
-                weights, best = mixed.weights, latest
-            if is_last or stopping.stop_epoch is not None:
-                break
-            if plateau.observe(watched):
-                sums = run_pass(mixed, epoch + 1, plateau.rate)
+        state, history, best = State(weights), [], None
+
+        def gradients(steps: Iterable[Step]) -> Iterator[list[np.ndarray]]:
+            return (sums for step in steps if (sums := step(state.weights))[0][0])
+
+        epochs = map(gradients, epochs)
+        sums = next(upcoming := next(epochs, iter(())), None)
+        with ThreadPoolExecutor(max_workers=1) as beside:
+            while sums and stopping.stop_epoch is None:
+                epoch, n_updates, trained = len(history), 0, np.zeros(TALLY_SIZE)
+                while sums:
+                    state = self.step(state, sums[1:], sums[0][0], plateau.rate)
+                    n_updates, trained, sums = n_updates + 1, trained + sums[0], next(upcoming, None)
+                validation = beside.submit(validate, state.weights)
+                sums = next(upcoming := next(epochs, iter(())), None)
+                both = *measures(self.objective, trained), *measures(self.objective, validation.result())
+                history.append(latest := Epoch(epoch, n_updates, plateau.rate, *both))
+                log.info("%s", latest)
+
+                watched = latest.train_loss if latest.val_loss is None else latest.val_loss
+                stopping.observe(epoch, watched)
+                plateau.observe(watched)
+                if epoch in (0, stopping.best_epoch):
+                    weights, best = state.weights, latest
 
         metric = self.objective.metric_name
         by_split = ", ".join(f"{split}_loss double, {split}_{metric} double" for split in ("train", "val"))
-        return Fit(weights, best, history, f"epoch int, learning_rate double, {by_split}")
+        return Fit(weights, best, history, f"epoch int, n_updates bigint, learning_rate double, {by_split}")

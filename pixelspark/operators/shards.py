@@ -14,6 +14,7 @@ from typing import Any, Self
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType
 
 from pixelspark.operators.folding import COLLECT_BYTES, FAN_IN, Merge, Summary, merge_all
@@ -69,33 +70,40 @@ class CachedBlocks:
         previous.unpersist()
 
 
+def to_records(vectors: Vectors, dtype: type) -> tuple[DataFrame, np.dtype]:
+    """The carried columns and a binary ``record`` of them and the vector, as field ``x``, with the records' type."""
+    names = [field.name for field in vectors.carried]
+    fields = [(field.name, FIELD_TYPES[field.dataType.simpleString()]) for field in vectors.carried]
+    record = np.dtype([*fields, ("x", dtype, (vectors.width,))], align=True)
+
+    def encode(batch: pa.RecordBatch, matrix: np.ndarray) -> pa.Array:
+        records = np.zeros(len(matrix), record)
+        records["x"] = matrix
+        for name in names:
+            records[name] = batch[name].to_numpy(zero_copy_only=False)
+        buffers = [None, pa.py_buffer(records.view(np.uint8))]
+        return pa.Array.from_buffers(pa.binary(record.itemsize), len(records), buffers).cast(pa.binary())
+
+    return vectors.to_column("record", BinaryType(), encode, record.itemsize), record
+
+
 class Shards(CachedBlocks):
-    """Record arrays with the carried columns of some `Vectors` and the vector itself as field ``x``.
+    """Some `Vectors` as arrays of the records of `to_records`.
 
     There are ``spread`` shards, provided each gets ``min_rows``, and always enough to keep each near `SHARD_BYTES`
     or below. Which rows share a shard thus depends on the data alone, and not on the cluster.
     """
 
     def __init__(self, vectors: Vectors, n_rows: int, dtype: type, min_rows: int = 4096, spread: int = 8):
-        names = [field.name for field in vectors.carried]
-        fields = [(field.name, FIELD_TYPES[field.dataType.simpleString()]) for field in vectors.carried]
-        record = np.dtype([*fields, ("x", dtype, (vectors.width,))], align=True)
+        encoded, record = to_records(vectors, dtype)
         self.width = vectors.width
         count = max(1, min(spread, n_rows // min_rows), math.ceil(n_rows * record.itemsize / SHARD_BYTES))
 
-        def encode(batch: pa.RecordBatch, matrix: np.ndarray) -> pa.Array:
-            records = np.zeros(len(matrix), record)
-            records["x"] = matrix
-            for name in names:
-                records[name] = batch[name].to_numpy(zero_copy_only=False)
-            buffers = [None, pa.py_buffer(records.view(np.uint8))]
-            return pa.Array.from_buffers(pa.binary(record.itemsize), len(records), buffers).cast(pa.binary())
-
         def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard = b"".join(batch["record"].buffers()[2][: len(batch) * record.itemsize] for batch in batches)
             if shard:
                 yield pa.record_batch({"shard": [shard]})
 
-        mixed = vectors.to_column("record", BinaryType(), encode, record.itemsize).repartition(count, "pixel_id")
+        mixed = encoded.repartition(count, "pixel_id")
         packed = mixed.sortWithinPartitions("pixel_id").select("record").mapInArrow(concatenate, "shard binary")
         super().__init__(cut_lineage(packed).rdd.map(lambda row: np.frombuffer(row.shard, record)))

@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Protocol
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,48 @@ def uniform(seed: int, *keys: str | Column) -> Column:
     return F.shiftrightunsigned(draw(seed, *keys), 11) / float(2**53)
 
 
+class Order(Protocol):
+    """How training orders its rows: by a lot that is spread evenly over the 64-bit integers, and then by their key."""
+
+    def validation(self, key: Column) -> Column:
+        """The lots of the order whose first rows are held out."""
+
+    def epoch(self, key: Column, number: int) -> Column:
+        """The lots of the order that an epoch cuts into batches."""
+
+
+@dataclass(frozen=True)
+class Shuffled:
+    """The orders of `hold_out` and `assign_minibatches`."""
+
+    seed: int = SEED
+
+    def validation(self, key: Column) -> Column:
+        return draw(self.seed, key)
+
+    def epoch(self, key: Column, number: int) -> Column:
+        return draw(self.seed, F.lit(number), key)
+
+
+@dataclass(frozen=True)
+class Lehmer:
+    """Order k goes by the remainder of ``key * multiplier ** (k + 2)``, which needs none of Spark's hashes.
+
+    The defaults are those of the minimal standard generator (Park, Miller and Stockmeyer, 1993).
+    """
+
+    multiplier: int = 48271
+    modulus: int = 2**31 - 1
+    validation_order: int = 3
+
+    def validation(self, key: Column) -> Column:
+        return self.epoch(key, self.validation_order)
+
+    def epoch(self, key: Column, number: int) -> Column:
+        factor, modulus = pow(self.multiplier, number + 2, self.modulus), F.lit(self.modulus).cast("long")
+        return (F.pmod(F.pmod(key, modulus) * factor, modulus) - self.modulus // 2) * (2**64 // self.modulus)
+
+
 @dataclass(frozen=True)
 class Holdout:
     """A choice of ``n_val`` out of ``n`` keys. Applying it is a comparison, so no row is shuffled."""
@@ -49,17 +92,26 @@ class Holdout:
 
 
 def hold_out(
-    rows: DataFrame, key: str, share: float, rounding: Callable[[Fraction], int] = math.floor, seed: int = SEED
+    rows: DataFrame,
+    key: str,
+    share: float,
+    rounding: Callable[[Fraction], int] = math.floor,
+    seed: int = SEED,
+    order: Order | None = None,
 ) -> Holdout:
     """Choose exactly ``rounding(share * n)`` of the ``n`` rows, whose ``key`` must be unique.
 
     The last chosen hash is found by counting hashes by their leading bits and narrowing down on the bucket
     that holds it. Each pass reads only the key and collects at most ``2 ** HASH_BITS_PER_PASS`` counts.
+    An ``order`` of whole-number keys takes the place of the seeded hash.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"the validation share must lie between 0 and 1, not {share}")
-    hashed = draw(seed, key)
+    lots = [order.validation(F.col(key)), F.col(key)] if order else [draw(seed, key)]
+    return _first_rows(rows, lambda n: rounding(Fraction(str(share)) * n), *lots)
+
 
+def _first_rows(rows: DataFrame, how_many: Callable[[int], int], hashed: Column, *tie_breakers: Column) -> Holdout:
     def count_buckets(candidates: DataFrame, shift: int) -> tuple[np.ndarray, ...]:
         buckets = candidates.groupBy(F.shiftright(hashed, shift)).agg(
             F.min(hashed).alias("low"), F.max(hashed).alias("high"), F.count("*").alias("n")
@@ -70,15 +122,18 @@ def hold_out(
     shift = 64 - HASH_BITS_PER_PASS
     lows, highs, counts = count_buckets(rows, shift)
     n = int(counts.sum())
-    n_val = wanted = rounding(Fraction(str(share)) * n)
+    n_val = wanted = how_many(n)
     if n_val == 0:
         return Holdout(n, 0, F.lit(False))
     while True:
         last = int(np.searchsorted(counts.cumsum(), wanted))
         low, high = int(lows[last]), int(highs[last])
         wanted -= int(counts[:last].sum())
-        if wanted == counts[last] or low == high:
+        if wanted == counts[last] or low == high and not tie_breakers:
             return Holdout(n, n_val, hashed <= high)
+        if low == high:
+            tied = _first_rows(rows.where(hashed == high), lambda _, wanted=wanted: wanted, *tie_breakers)
+            return Holdout(n, n_val, (hashed < high) | (hashed == high) & tied.is_val)
         shift = max(shift - HASH_BITS_PER_PASS, 0)
         lows, highs, counts = count_buckets(rows.where(hashed.between(low, high)), shift)
 

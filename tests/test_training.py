@@ -96,12 +96,13 @@ def test_early_stopping_never_takes_the_first_epoch(losses, stop, best):
 def test_loop_lowers_the_rate_in_time_stops_early_and_keeps_the_best_weights():
     losses = [5, 4, 4.5, 4.6, 3, 3.5, 3.6, 3.7, 1]
 
-    def run_pass(state, epoch, rate):
-        """Reports the scripted loss of the epoch before, and adds the rate to the only weight."""
-        return [np.array([1, losses[epoch - 1], 0, 0, 0]), np.array([1, 0, 0, 0, 0]), state.weights[0] + (rate or 0)]
+    def step(_):
+        """Its gradient adds the rate to the only weight."""
+        return [np.array([1, 0, 0, 0, 0]), np.array([-1.0])]
 
-    schedule = Schedule(learning_rate=1, plateau_factor=0.5, plateau_patience=1, stop_patience=3)
-    fit = Trainer(Huber(1), gradient_descent, schedule).fit([np.zeros(1)], run_pass)
+    scripted = (np.array([1, loss, 0, 0, 0]) for loss in losses)
+    schedule = Schedule(learning_rate=1, weight_decay=0, plateau_factor=0.5, plateau_patience=1, stop_patience=3)
+    fit = Trainer(Huber(1), gradient_descent, schedule).fit([np.zeros(1)], [[step]] * 20, lambda _: next(scripted))
     assert [epoch.learning_rate for epoch in fit.history] == [1, 1, 1, 1, 0.5, 0.5, 0.5, 0.25]
     assert [epoch.val_loss for epoch in fit.history] == losses[:8]
     assert (fit.best.epoch, fit.weights[0][0]) == (4, 4.5)
@@ -112,9 +113,12 @@ def test_adam_remembers_across_epochs():
     batch, start = [Sample(random.normal(size=(30, 5)), random.normal(size=30))], random_weights(random, [(5, 1)])
     trainer = Trainer(Huber(1), adam, Schedule(epochs=4, learning_rate=0.05))
 
-    def run_pass(state, _, rate):
-        trained = trainer.local_epoch(network, state, rate, [batch] if rate else [])
-        return [evaluate(network, trainer.objective, state.weights, batch), *trained]
+    def step(weights):
+        tally, sums = gradient_sums(network, trainer.objective, weights, batch)
+        return [tally, *sums]
 
-    _, unbroken, *_ = trainer.local_epoch(network, State(start), 0.05, [batch] * 4)
-    assert trainer.fit(start, run_pass).weights[0] == pytest.approx(unbroken / 120)
+    def validate(weights):
+        return evaluate(network, trainer.objective, weights, batch)
+
+    broken, unbroken = (trainer.fit(start, epochs, validate) for epochs in ([[step]] * 4, [[step] * 4]))
+    assert broken.weights[0] == pytest.approx(unbroken.weights[0]) and unbroken.best.n_updates == 4
