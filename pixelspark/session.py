@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +13,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ARROW_BATCH_BYTES = 1 << 20
 IMPORTED_OBJECTS = 20_000
 
+_registering = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with adaptive execution and checkpoint cleaning on, and the web page off.
@@ -65,6 +69,16 @@ def use_small_arrow_batches(spark: SparkSession) -> None:
     set_where_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(ARROW_BATCH_BYTES)})
 
 
+def register(spark: SparkSession, source: type[DataSource]) -> str:
+    """Make a data source known to the session, once, and return the name of its format."""
+    # Spark looks formats up in the thread's active session, which a new thread does not have.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    with _registering:
+        if set_where_unset(spark, {f"pixelspark.format.{source.name()}": "registered"}):
+            spark.dataSource.register(source)
+    return source.name()
+
+
 def freeze_imports() -> None:
     """Within a task, hide the libraries that its worker has loaded from the cycle collector.
 

@@ -1,51 +1,23 @@
-"""Reading Feather version 2 (Arrow IPC) files, split by record batch so that one large file feeds many tasks."""
+"""Feather files as DataFrames, through the ``arrowfile`` format, with the row positions by which such files match."""
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+import json
+from collections.abc import Sequence
 from typing import Literal
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from pixelspark.functions.matrices import to_lists
-from pixelspark.session import ARROW_BATCH_BYTES, cores, cut_lineage
-from pixelspark.sources.folders import folder_of
-
-SPLIT_BYTES = 64 << 20
-
-
-@contextmanager
-def _opened(uri: str, fields: Sequence[int] = ()) -> Iterator[pa.RecordBatchFileReader]:
-    file_system, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    with file_system.open_input_file(path) as source:
-        yield pa.ipc.open_file(source, options=pa.ipc.IpcReadOptions(included_fields=list(fields)))
-
-
-def _batches_of(reader: pa.RecordBatchFileReader, split: dict) -> Iterator[pa.RecordBatch]:
-    start, stop = (reader.num_record_batches * (split["split"] + edge) // split["n_splits"] for edge in (0, 1))
-    return map(reader.get_batch, range(start, stop))
-
-
-def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
-
-
-def _columns(schema: pa.Schema, ignored: str | None) -> list[tuple[str, pa.DataType]]:
-    """Names and types, with categories as their plain values."""
-    kept = (field for field in schema if not (ignored and re.search(ignored, field.name, re.IGNORECASE)))
-    return [(field.name, field.type.value_type if pa.types.is_dictionary(field.type) else field.type) for field in kept]
+from pixelspark.operators.lookup import Lookup
+from pixelspark.session import local_frame, register, use_small_arrow_batches
+from pixelspark.sources.arrowfile import SPLIT_BYTES, ArrowFileSource, columns_of, plan_splits
+from pixelspark.sources.files import qualified
 
 
 class FeatherFiles:
-    """A Feather file, a list of them, or the ``*.feather`` files in a folder.
+    """A Feather file, a list or pattern of them, or the ``*.feather`` files in a folder.
 
     The first file gives the columns, less those whose names match ``ignored``. Reading fails on a file with other
     columns or types, but not on another order. With ``numbered``, one column is first read through to count the rows,
@@ -61,74 +33,49 @@ class FeatherFiles:
         ignored: str | None = None,
         split_bytes: int = SPLIT_BYTES,
     ):
-        listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.feather").load(path)
-        files = listing.selectExpr("_metadata.file_path AS uri", f"length div {split_bytes} + 1 AS n_splits")
-        files = files.withColumn("folder", folder_of(F.col("uri")))
-        self._first_file, n_splits = files.agg(F.min("uri"), F.sum("n_splits")).first()
-        if self._first_file is None:
-            raise FileNotFoundError(f"there are no Feather files in {path}")
-        with _opened(self._first_file) as reader:
-            self._columns = _columns(reader.schema, ignored)
-
-        self.names = [name for name, _ in self._columns]
-        self._numbered, self._ignored = numbered, ignored
-        self._tasks = max(min(n_splits, cores(spark)), n_splits // 2)
-        self._splits = files.withColumn("split", F.expr("explode(sequence(0, n_splits - 1))"))
-        self.n_rows = self._count_rows() if numbered else None
-
-    def _count_rows(self) -> int:
-        """Give each split its ``first_row``, and return the number of all rows."""
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for split in _each_row(batches):
-                with _opened(split["uri"], fields=[0]) as reader:
-                    yield pa.RecordBatch.from_pylist([split | {"n_rows": sum(map(len, _batches_of(reader, split)))}])
+        paths = [qualified(spark, one) for one in ([path] if isinstance(path, str) else path)]
+        self._spark, self._numbered, self._splits = spark, numbered, plan_splits(paths, split_bytes)
+        self._files = sorted({split.path for split in self._splits})
+        self._options = {"splitBytes": split_bytes, "ignoredColumns": ignored or "", "numbered": bool(numbered)}
+        self.names = [name for name, _ in columns_of(self._files[0], ignored)]
+        self._counts = self._count_rows() if numbered else None
 
-        sized = self._splits.repartition(self._tasks).mapInArrow(count, f"{self._splits.schema.toDDL()}, n_rows bigint")
-        counted_together = Window.partitionBy(["folder"] if self._numbered == "by_folder" else [])
-        first_row = F.sum("n_rows").over(counted_together.orderBy("uri", "split")) - F.col("n_rows")
-        self._splits = cut_lineage(sized.withColumn("first_row", first_row))
-        return self._splits.agg(F.sum("n_rows")).first()[0]
+    @property
+    def n_rows(self) -> int:
+        return self._counts.frame.agg(F.sum("_rows")).first()[0]
 
     def rows_by_folder(self) -> DataFrame:
         """``(folder, n_rows)`` of numbered files."""
-        return self._splits.groupBy("folder").agg(F.sum("n_rows").alias("n_rows"))
+        return self._counts.frame.groupBy(F.col("_folder").alias("folder")).agg(F.sum("_rows").alias("n_rows"))
 
     def read(self, vector_of: Sequence[int] = (), dtype: type = np.float64) -> DataFrame:
-        """All rows. The columns at the positions ``vector_of`` become one list column ``vector``, with NaN as null.
-
-        They are packed inside the tasks, so a file may have far more columns than a Spark plan could handle.
-        """
-        expected, names, first_file, numbered = self._columns, self.names, self._first_file, self._numbered
-        others, ignored = sorted(set(range(len(names))) - set(vector_of)), self._ignored
-        plain = to_arrow_schema(from_arrow_schema(pa.schema([expected[position] for position in others])))
-        step = max(1, ARROW_BATCH_BYTES // (8 * len(names)))
-
-        def convert(batch: pa.RecordBatch, folder: str, first_row: int) -> pa.RecordBatch:
-            columns = {field.name: batch[position].cast(field.type) for position, field in zip(others, plain)}
-            positions = np.arange(first_row, first_row + len(batch))
-            if numbered == "by_folder":
-                columns |= {"folder": pa.repeat(folder, len(batch)), "position": positions}
-            elif numbered:
-                columns["pixel_id"] = positions
-            if vector_of:
-                matrix = np.array([batch[position].to_numpy(zero_copy_only=False) for position in vector_of], dtype)
-                columns["vector"] = to_lists(matrix.T)
-            return pa.record_batch(columns)
-
-        def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for split in _each_row(batches):
-                with _opened(split["uri"]) as reader:
-                    if Counter(_columns(reader.schema, ignored)) != Counter(expected):
-                        raise ValueError(f"the columns of {split['uri']} differ from those of {first_file}")
-                    next_row = split.get("first_row", 0)
-                    for batch in _batches_of(reader, split):
-                        in_order = batch if batch.schema.names == names else batch.select(names)
-                        rows = convert(in_order, split["folder"], next_row)
-                        yield from (rows.slice(start, step) for start in range(0, len(rows), step))
-                        next_row += len(rows)
-
-        example = convert(pa.record_batch([pa.array([], kind) for _, kind in expected], names), "", 0)
-        rows = self._splits.repartition(self._tasks).mapInArrow(read_splits, from_arrow_schema(example.schema))
-        # Spark would judge these rows by the size of the file listing, and broadcast them in a join.
-        return rows.hint("merge")
+        """All rows. The columns at the positions ``vector_of`` become one list column ``vector``, with NaN as null."""
+        packing = {"vectorOf": json.dumps(list(vector_of)), "vectorType": np.dtype(dtype).name}
+        rows = self._reader().load(self._files, **packing)
+        if self._numbered:
+            position = F.col("_first_row") + F.col("_row")
+            places = {"folder": F.col("_folder"), "position": position}
+            placed = self._counts.join(rows, ["_split"])
+            placed = placed.withColumns(places if self._numbered == "by_folder" else {"pixel_id": position})
+            rows = placed.drop("_row", *self._counts.frame.columns)
+        return rows
+
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.format(register(self._spark, ArrowFileSource)).options(**self._options)
+
+    def _count_rows(self) -> Lookup:
+        """Each split's folder, its number of rows, and the position of its first one."""
+        named = ((split.number, split.path.split("/")[-2]) for split in self._splits)
+        folders = local_frame(self._spark, named, "_split long, _folder string")
+        counts = self._reader().schema("_split long").load(self._files).groupBy("_split").count()
+        sized = folders.join(counts, "_split", "left").fillna(0).withColumnRenamed("count", "_rows")
+        counted_together = Window.partitionBy(["_folder"] if self._numbered == "by_folder" else []).orderBy("_split")
+        return Lookup(sized.withColumn("_first_row", F.sum("_rows").over(counted_together) - F.col("_rows")))
+
+
+def write_feather(rows: DataFrame, folder: str, headers: Sequence[str] = ()) -> None:
+    """Add one file per partition to the folder. With ``headers``, the list column ``vector`` becomes wide columns."""
+    spark = rows.sparkSession
+    use_small_arrow_batches(spark)
+    writer = rows.write.format(register(spark, ArrowFileSource)).mode("append")
+    writer.save(qualified(spark, folder), headers=json.dumps(list(headers)))

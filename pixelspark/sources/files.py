@@ -1,9 +1,17 @@
-"""Small file operations on whichever file system a path names."""
+"""Small file operations on whichever file system a path names: through Spark, or where there is no session, pyarrow."""
 
 from __future__ import annotations
 
+import os
+import re
+from contextlib import closing
+from urllib.parse import quote
+
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
+WITH_SCHEME = re.compile(r"([a-z][a-z0-9+.-]*:(?://[^/]*)?)(/.*)", re.DOTALL)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -15,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def is_vacant(spark: SparkSession, path: str) -> bool:
     """Whether nothing is at ``path``, or an empty folder."""
     file_system, location = _locate(spark, path)
@@ -32,3 +45,44 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
+
+
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or under a path or pattern; 0 if there are none."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme of the file system that Spark takes it to be on."""
+    if WITH_SCHEME.fullmatch(path):
+        return path
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """The file system and the path within it. As for Spark, a percent sign in a path stands for itself."""
+    if parts := WITH_SCHEME.fullmatch(path):
+        return FileSystem.from_uri(parts[1].replace("s3a:", "s3:") + quote(parts[2]))
+    return LocalFileSystem(), os.path.abspath(path)
+
+
+def visible_entries(folder: str) -> list[FileInfo]:
+    """What lies directly in a folder, which need not exist, by name. Names that start with ``_`` or ``.`` are hidden."""
+    file_system, inner = arrow_location(folder)
+    entries = file_system.get_file_info(FileSelector(inner, allow_not_found=True))
+    return sorted((entry for entry in entries if entry.base_name[0] not in "_."), key=lambda entry: entry.base_name)
