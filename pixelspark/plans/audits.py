@@ -49,7 +49,7 @@ def scoring_roster(spark: SparkSession, data: Data) -> DataFrame:
 def missing_value_census(spark: SparkSession, data: Data) -> DataFrame:
     """Count missing intensities per slide, and the rows that cleaning would lose."""
     tables = Tables(spark, data)
-    return missing_census(tables["spectra"], "intensities", tables.layout.channels)
+    return missing_census(tables["spectra"], "intensities", tables.channels)
 
 
 def tissue_mask_summary(spark: SparkSession, data: Data) -> DataFrame:

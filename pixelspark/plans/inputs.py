@@ -44,7 +44,7 @@ def feature_vectors(rows: DataFrame, tables: Tables) -> Vectors:
 
 
 def spectrum_vectors(rows: DataFrame, tables: Tables) -> Vectors:
-    return Vectors.of(rows, "intensities", tables.layout.channels)
+    return Vectors.of(rows, "intensities", tables.channels)
 
 
 def aligned_spectra(pixels: DataFrame, tables: Tables) -> Vectors:
@@ -70,7 +70,7 @@ def prepared_spectra(tables: Tables, results: Results | None = None) -> Vectors:
 
 
 def contamination(tables: Tables) -> Contamination:
-    return find_contamination(tables["peak_masses"], tables["contaminants"], tables.layout.channels)
+    return find_contamination(tables["peak_masses"], tables["contaminants"], tables.channels)
 
 
 def clean_scores(tables: Tables) -> DataFrame:

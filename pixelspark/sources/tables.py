@@ -12,11 +12,15 @@ from pyspark.sql.types import NumericType, StructType
 
 from pixelspark.functions.lists import assemble
 from pixelspark.functions.values import all_finite, quoted
+from pixelspark.sources.bucketed import is_bucketed, read_bucketed
 from pixelspark.sources.feather import FeatherFiles
 from pixelspark.sources.files import is_vacant
 
 DELIVERY_BYTES = 256 << 30
 
+# The tables that describe the same pixels, and may be stored in matching buckets.
+BY_PIXEL = ("pixels", "spectra", "learned_features")
+
 SCHEMAS = {
     "pixels": (
         "pixel_id bigint, run string, x double, y double, density_cd8 double, density_defects double, "
@@ -50,11 +54,12 @@ class Layout:
     also be a ``.feather`` file or pattern. ``stored_as`` maps a declared column to its name in the files, such as
     ``{"pixels.run": "batch"}``, or ``{"pixels.density_cd8": "density_cd4"}`` to learn another marker.
 
-    The learned features are whichever columns their files hold. Set ``features`` to insist on their number.
+    The learned features are whichever columns their files hold, and spectra have as many channels as ``peak_masses``
+    lists. Set ``features`` or ``channels`` to insist on a number.
     """
 
     folder: str
-    channels: int = 160
+    channels: int | None = None
     features: int | None = None
     paths: Mapping[str, str] = field(default_factory=dict)
     stored_as: Mapping[str, str] = field(default_factory=dict)
@@ -86,6 +91,16 @@ class Tables:
             raise ValueError(f"{path} holds {len(names)} features, not {self.layout.features or 'one or more'}")
         return names
 
+    @cached_property
+    def channels(self) -> int:
+        """The number of listed masses or, where none are listed, the length of any spectrum."""
+        listed = self.layout.channels or self.has_files("peak_masses") and self["peak_masses"].coalesce(1).count()
+        if listed:
+            return listed
+        if spectrum := self["spectra"].select("intensities").dropna().first():
+            return len(spectrum.intensities)
+        raise ValueError("neither peak_masses nor spectra tell the number of channels; set it in the layout")
+
     def schema(self, table: str) -> str:
         if table == "learned_features":
             return ", ".join(["pixel_id bigint", *(f"{quoted(name)} double" for name in self.feature_names)])
@@ -93,7 +108,7 @@ class Tables:
 
     def width(self, table: str = "learned_features") -> int:
         """The length of the vectors in 'learned_features' or 'spectra'."""
-        return self.layout.channels if table == "spectra" else len(self.feature_names)
+        return self.channels if table == "spectra" else len(self.feature_names)
 
     def path(self, table: str) -> str:
         return self.layout.paths.get(table, f"{self.layout.folder}/{table}.parquet")
@@ -102,6 +117,8 @@ class Tables:
         path = self.path(table)
         if path.endswith(".feather"):
             return self._declared(table, lambda schema: FeatherFiles(self.spark, path).read().to(schema))
+        if table in BY_PIXEL and is_bucketed(self.spark, path):
+            return self._declared(table, lambda schema: read_bucketed(self.spark, path, schema))
         return self._declared(table, lambda schema: self.spark.read.schema(schema).parquet(path))
 
     def has_files(self, table: str) -> bool:
