@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -15,11 +16,12 @@ from pixelspark.functions.values import nan_to_null, without_nan
 from pixelspark.operators.alignment import MisalignedError, unmatched_rows
 from pixelspark.operators.channels import find_contamination
 from pixelspark.operators.cleaning import MICRODISSECTION_COLUMNS, blank_nan, drop_matching_columns
-from pixelspark.operators.lookup import Lookup, drop_listed
+from pixelspark.operators.lookup import Lookup, collect_bounded, drop_listed
 from pixelspark.plans.inputs import on_roster, roster, with_spectra
 from pixelspark.session import concurrently, local_frame
 from pixelspark.sources.feather import FeatherFiles
-from pixelspark.sources.folders import folder_paths, list_slide_folders, read_slide_folders
+from pixelspark.sources.files import qualified
+from pixelspark.sources.folders import MAX_FOLDERS, list_slide_folders, read_slide_folders
 from pixelspark.sources.results import Results
 from pixelspark.sources.tables import SCHEMAS, Data, Tables
 
@@ -47,13 +49,53 @@ def ingest_slide_folders(spark: SparkSession, data: Data, directory: str, out: s
     return observations
 
 
+@dataclass(frozen=True)
+class FolderFiles:
+    """The names of the two Feather files in a slide's folder."""
+
+    peaks: str = "peaks.feather"
+    observations: str = "observations.feather"
+
+
+class PeakFolders:
+    """Some ``(run, folder)`` under a directory, each with a wide peak matrix and observations that match by position.
+
+    A folder whose two files differ in length is an error. ``masses`` are the matrix's headers, and ``channels`` tells
+    which of them lie near a contaminant.
+    """
+
+    def __init__(self, directory: str, folders: Lookup, contaminants: DataFrame, files: FolderFiles = FolderFiles()):
+        spark, self._folders = contaminants.sparkSession, folders
+        names = collect_bounded(folders.frame, MAX_FOLDERS, "the list of slide folders")["folder"].to_pylist()
+        root = qualified(spark, directory)
+
+        def open_all(file: str) -> FeatherFiles:
+            return FeatherFiles(spark, [f"{root}/{name}/{file}" for name in names], "by_folder", MICRODISSECTION_COLUMNS)
+
+        self._matrix, self._pixels = concurrently(spark, *(partial(open_all, file) for file in vars(files).values()))
+        if uneven := self._matrix.rows_by_folder().exceptAll(self._pixels.rows_by_folder()).first():
+            raise MisalignedError(f"the {uneven.n_rows} spectra in {uneven.folder} and its observations differ in number")
+        self.masses = self._matrix.names
+        listed = local_frame(spark, enumerate(self.masses), SCHEMAS["peak_masses"])
+        self.channels = find_contamination(listed, contaminants, len(self.masses))
+
+    def spectra(self) -> DataFrame:
+        """``(vector, position, run)`` with all channels."""
+        return self._folders.join(self._matrix.read(range(len(self.masses))), ["folder"]).drop("folder")
+
+    def observations(self) -> DataFrame:
+        """The files' columns but those of microdissection, with NaN as null, ``position`` and the folder's ``run``."""
+        rows = self._folders.join(self._pixels.read().drop("run", "batch"), ["folder"]).drop("folder")
+        return blank_nan(rows, *(name for name, kind in rows.dtypes if kind in ("float", "double")))
+
+    def united(self) -> DataFrame:
+        """The observations, with their slide as ``batch``, beside the clean channels as ``intensities``."""
+        spectra = self.spectra().select("run", "position", take("vector", self.channels.kept).alias("intensities"))
+        return self.observations().join(spectra, ["run", "position"]).withColumnRenamed("run", "batch")
+
+
 def ingest_slide_peak_folders(
-    spark: SparkSession,
-    data: Data,
-    directory: str,
-    out: str | None = None,
-    peaks: str = "peaks.feather",
-    observations: str = "observations.feather",
+    spark: SparkSession, data: Data, directory: str, out: str | None = None, files: FolderFiles = FolderFiles()
 ) -> DataFrame:
     """Unite slide folders that each hold a wide peak matrix and its observations, which match only by row position.
 
@@ -62,29 +104,13 @@ def ingest_slide_peak_folders(
     without microdissection columns, ``peak_masses`` of the peaks that remain, and ``dropped_peaks``.
     """
     tables, results = Tables(spark, data), Results.open(spark, out, "ingest_slide_peak_folders")
-    folders = Lookup(on_roster(list_slide_folders(spark, directory), tables))
-    paths, returned = folder_paths(directory, folders.frame), StructType.fromDDL(UNITED_PEAKS_SCHEMA)
-    if not paths:
+    listed = Lookup(on_roster(list_slide_folders(spark, directory), tables))
+    if listed.frame.isEmpty():
         return results.write_rows("united", [], UNITED_PEAKS_SCHEMA)
-
-    def open_all(name: str) -> FeatherFiles:
-        return FeatherFiles(spark, [f"{path}/{name}" for path in paths], "by_folder", MICRODISSECTION_COLUMNS)
-
-    matrix, pixels = concurrently(spark, partial(open_all, peaks), partial(open_all, observations))
-    if uneven := matrix.rows_by_folder().exceptAll(pixels.rows_by_folder()).first():
-        raise MisalignedError(f"the {uneven.n_rows} spectra in {uneven.folder} do not match its observations in number")
-
-    masses = local_frame(spark, enumerate(matrix.names), SCHEMAS["peak_masses"])
-    channels = find_contamination(masses, tables["contaminants"], len(matrix.names))
-    spectra = matrix.read(range(len(matrix.names))).withColumn("intensities", take("vector", channels.kept))
-    observed = folders.join(pixels.read().drop("run", "batch"), ["folder"]).withColumnRenamed("run", "batch")
-    observed = blank_nan(observed, *(name for name, kind in observed.dtypes if kind in ("float", "double")))
-    united = results.write_all(
-        united=observed.join(spectra, ["folder", "position"]).drop("folder", "vector"),
-        peak_masses=local_frame(spark, enumerate(matrix.names[at] for at in channels.kept), SCHEMAS["peak_masses"]),
-        dropped_peaks=channels.report,
-    )["united"]
-    return united.to(returned)
+    folders = PeakFolders(directory, listed, tables["contaminants"], files)
+    kept = local_frame(spark, enumerate(folders.masses[at] for at in folders.channels.kept), SCHEMAS["peak_masses"])
+    written = results.write_all(united=folders.united(), peak_masses=kept, dropped_peaks=folders.channels.report)
+    return written["united"].to(StructType.fromDDL(UNITED_PEAKS_SCHEMA))
 
 
 def ingest_feather_features(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 GLOB_ESCAPES = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
 
 
-def _slide_of(folder: str) -> str:
+def slide_of(folder: str) -> str:
     if not folder.startswith(PARTITION_PREFIX):
         return folder
     escaped = folder.removeprefix(PARTITION_PREFIX)
@@ -30,7 +30,7 @@ def _slide_of(folder: str) -> str:
 def list_slide_folders(spark: SparkSession, directory: str) -> DataFrame:
     """``(run, folder)`` for each folder, named either after its slide or as the partition ``run=<slide>``."""
     folders = [name for name in subfolders(spark, directory) if not name.startswith(("_", "."))]
-    return local_frame(spark, [(_slide_of(name), name) for name in folders], "run string, folder string")
+    return local_frame(spark, [(slide_of(name), name) for name in folders], "run string, folder string")
 
 
 def folder_of(file_uri: Column) -> Column:
