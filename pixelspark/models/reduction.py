@@ -77,13 +77,13 @@ def fit_reduction(moments: Moments, method: str, components: int) -> Reduction:
         raise ValueError(f"cannot take {components} components from vectors of {width} entries")
     centre = moments.mean if method == "pca" else np.zeros(width)
     _, eigenvectors = np.linalg.eigh(covariance if method == "pca" else moments.uncentred)
-    axes = _fix_signs(eigenvectors.T[::-1][:components])
+    axes = fix_signs(eigenvectors.T[::-1][:components])
     return Reduction(
         moments.n, centre, axes, axes @ (moments.mean - centre), axes @ covariance @ axes.T, float(covariance.trace())
     )
 
 
-def _fix_signs(axes: np.ndarray) -> np.ndarray:
+def fix_signs(axes: np.ndarray) -> np.ndarray:
     return axes * np.sign(np.take_along_axis(axes, np.abs(axes).argmax(axis=1)[:, None], axis=1))
 
 
@@ -103,7 +103,7 @@ def sketch_svd(
         n_rows, sketch = summary
     squares, rotation = np.linalg.eigh(basis.T @ sketch)
     axes = (basis @ rotation).T[::-1][:components]
-    return n_rows, np.sqrt(np.maximum(squares[::-1][:components], 0)), _fix_signs(axes)
+    return n_rows, np.sqrt(np.maximum(squares[::-1][:components], 0)), fix_signs(axes)
 
 
 def fit_unmixing(components: Vectors, reduction: Reduction, max_iterations: int, seed: int = SEED) -> Unmixing:
