@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelspark.functions.values import quoted
@@ -24,16 +24,24 @@ from pixelspark.sources.stores import AppendStore
 Record = TypeVar("Record", Reduction, Unmixing)
 
 
-def save_record(results: Results, name: str, record: Record) -> Record:
-    """Store a fitted projection as a table of one row."""
+def record_table(spark: SparkSession, record: Record) -> DataFrame:
+    """A fitted projection as a table of one row."""
     fields = {field: [np.asarray(value).tolist()] for field, value in dataclasses.asdict(record).items()}
-    results.write(name, results.spark.createDataFrame(pa.table(fields)))
+    return spark.createDataFrame(pa.table(fields))
+
+
+def record_from(table: DataFrame, kind: type[Record]) -> Record:
+    fields = table.first().asDict()
+    return kind(**{field: np.array(value) if isinstance(value, list) else value for field, value in fields.items()})
+
+
+def save_record(results: Results, name: str, record: Record) -> Record:
+    results.write(name, record_table(results.spark, record))
     return record
 
 
 def load_record(results: Results, name: str, kind: type[Record]) -> Record:
-    fields = results.read(name).first().asDict()
-    return kind(**{field: np.array(value) if isinstance(value, list) else value for field, value in fields.items()})
+    return record_from(results.read(name), kind)
 
 
 class ScalerStore:
