@@ -62,13 +62,6 @@ class CachedBlocks:
         levels = max(1, math.ceil(math.log(max(blocks.getNumPartitions(), 1), fan_in)))
         return blocks.treeAggregate(None, take_in, combine, levels)
 
-    def update(self, function: Callable[[Any], Any]) -> None:
-        """Replace every block by ``function`` of it, with a new checkpoint so that the lineage does not grow."""
-        previous, self.blocks = self.blocks, self.blocks.map(function).persist(StorageLevel.MEMORY_AND_DISK)
-        self.blocks.checkpoint()
-        self.blocks.count()
-        previous.unpersist()
-
 
 def to_records(vectors: Vectors, dtype: type) -> tuple[DataFrame, np.dtype]:
     """The carried columns and a binary ``record`` of them and the vector, as field ``x``, with the records' type."""
