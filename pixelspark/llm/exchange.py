@@ -1,75 +1,163 @@
 """Exchange clustering of words into classes (Kneser and Ney, 1993), in parallel (Uszkoreit and Brants, 2008).
 
-The aim is the likelihood of the training text under a class bigram model. In each sweep, tasks work out for their
-words which class would raise it most. Half of those moves are made at once, and fewer if they get in each other's
-way, so the likelihood never falls. Only the moves and the square table of class bigrams leave the executors,
-and only the classes, at one byte per word, are sent to them.
+The aim is the likelihood of the training text under a class bigram model. Every distinct bigram is filed once under
+each of its units. A sweep takes the units a third at a time: tasks work out which class would raise the likelihood most
+for each, and all those moves are made at once, or fewer if they get in each other's way, so the likelihood never falls.
+The table of class bigrams is updated from the bigrams of the moved units alone. The classes take a byte per unit. They
+are the model, and their size is checked like any model's before they go to the tasks.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from itertools import chain, repeat
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pixelspark.operators.folding import fold, pack, unpack, unpack_batches
-from pixelspark.session import cores, cut_lineage
-
-UNITS_PER_SHARD = 4096
-BIGRAMS_PER_SHARD = 500_000
-MIN_SHARDS = 32
-
-
-def exchange_classes(bigrams: DataFrame, n_units: int, n_tokens: int, n_classes: int, tolerance: float, seed: int):
+from pixelspark.functions.matrices import SparseRows, chunks
+from pixelspark.llm.compact import Compact, squeeze, squeeze_ascending, unsqueeze, unsqueeze_ascending
+from pixelspark.models.weights import MAX_MODEL_BYTES
+from pixelspark.operators.folding import pack, unpack
+from pixelspark.operators.shards import CachedBlocks
+from pixelspark.session import cut_lineage
+
+log = logging.getLogger(__name__)
+
+TURNS = 3
+UNITS_PER_SHARD = 16_384
+TOKENS_PER_SHARD = 1 << 19
+PENDING_BIGRAMS = 1 << 21
+UNITS_AT_ONCE = 1024
+
+# The first units are the commonest, and would chase each other from class to class if all moved at once.
+HEAVY_UNITS = 4096
+
+# Units with over this share of a mean class's tokens sit out the first sweep, and give the others something to sort by.
+ANCHOR_SHARE = 0.5
+
+# A unit's three lines: the units after it, those before it, and itself where it follows itself.
+SUCCESSORS, PREDECESSORS, REPEATS = range(3)
+
+
+class Filing(NamedTuple):
+    """Shard s holds every ``n_shards``-th unit from s on. A bigram's key there is its line and then the other unit."""
+
+    n_units: int
+    n_shards: int
+
+    @property
+    def bits(self) -> int:
+        return self.n_units.bit_length()
+
+    def pieces(self, units: np.ndarray) -> pa.RecordBatch:
+        """The distinct bigrams of a chain of units, by ``shard``."""
+        place, shard = np.divmod(units, self.n_shards)
+        span = 3 * math.ceil(self.n_units / self.n_shards) << self.bits
+        first_key, same = shard * span + (3 * place << self.bits), units[:-1] == units[1:]
+        after = first_key[:-1] + units[1:] + same * (REPEATS << self.bits)
+        before = (first_key[1:] + units[:-1])[~same] + (PREDECESSORS << self.bits)
+        keys, counts = np.unique(np.concatenate([after, before]), return_counts=True)
+        edges = np.searchsorted(keys, span * np.arange(self.n_shards + 1))
+        used = np.flatnonzero(np.diff(edges))
+        stretches = zip(used, map(slice, edges[used], edges[used + 1]))
+        packed = pack((squeeze_ascending(keys[own] - span * shard), squeeze(counts[own])) for shard, own in stretches)
+        return pa.record_batch({"shard": used.astype(np.int32), "summary": packed})
+
+    def entries(self, stored: tuple[Compact, Compact]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The line, the other unit and the count of each bigram in a shard."""
+        keys = unsqueeze_ascending(stored[0])
+        return keys >> self.bits, np.bitwise_and(keys, (1 << self.bits) - 1, out=keys), unsqueeze(stored[1])
+
+
+class Bigrams(NamedTuple):
+    filing: Filing
+    shards: DataFrame
+
+
+def file_bigrams(
+    rows: DataFrame, chains_in: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], n_units: int, n_tokens: int
+) -> Bigrams:
+    """Count and store the bigrams of the chains of units that tasks find in their rows, about ``n_tokens`` in all."""
+    if n_units > MAX_MODEL_BYTES:
+        raise ValueError(f"the classes of {n_units} units are too large to send to every task; raise the least count")
+    filing = Filing(n_units, TURNS * math.ceil(max(n_units / UNITS_PER_SHARD, n_tokens / TOKENS_PER_SHARD) / TURNS))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pieces are merged as they come, so a common word's shard holds little more than its distinct bigrams."""
+        pending = []
+        for batch in batches:
+            pending += [(unsqueeze_ascending(keys), unsqueeze(counts)) for keys, counts in unpack(batch["summary"])]
+            if sum(len(keys) for keys, _ in pending[1:]) > max(PENDING_BIGRAMS, len(pending[0][0])):
+                pending = [_added_up(pending)]
+        if pending:
+            keys, counts = _added_up(pending)
+            summary = pack([(squeeze_ascending(keys), squeeze(counts))])
+            yield pa.record_batch({"shard": batch["shard"][:1], "summary": summary})
+
+    pieces = rows.mapInArrow(lambda batches: map(filing.pieces, chains_in(batches)), "shard int, summary binary")
+    by_shard = pieces.repartitionById(filing.n_shards, "shard")
+    return Bigrams(filing, cut_lineage(by_shard.mapInArrow(add_up, pieces.schema)))
+
+
+def exchange_classes(bigrams: Bigrams, n_classes: int, tolerance: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, and the counts of class bigrams.
 
-    Each ``summary`` of ``bigrams`` packs the arrays ``(left, right, n)`` of some texts, over units from 0; they count
-    about ``n_tokens`` in all. Unit 0 is the boundary between texts and keeps class 0 to itself. Sweeps go on until all
-    possible moves together promise no more than ``tolerance`` nats per token.
+    Unit 0 is the boundary between texts and keeps class 0 to itself. A unit moves only for a gain, and of equally good
+    classes to the lowest. Sweeps go on until all their moves together promise at most ``tolerance`` nats per token.
     """
-    tasks, random = cores(bigrams.sparkSession), np.random.default_rng(seed)
-    shards = _shards(bigrams, max(MIN_SHARDS, n_units // UNITS_PER_SHARD, n_tokens // BIGRAMS_PER_SHARD), tasks)
-    classes = np.insert(np.resize(np.arange(1, n_classes, dtype=np.min_scalar_type(n_classes)), n_units - 1), 0, 0)
-
-    def summed(summarise: Callable, assignment: np.ndarray, nothing):
-        def per_shard(batches: Iterator[pa.RecordBatch]) -> Iterator:
-            return (summarise(*_contexts(shard, assignment, n_classes)) for shard in unpack_batches(batches))
-
-        total = fold(shards, per_shard, add, tasks=tasks)
-        return nothing if total is None else total
-
-    def class_bigrams(assignment: np.ndarray) -> np.ndarray:
-        def count(units, successors, _, repeats) -> np.ndarray:
-            own = assignment[units]
-            counts = np.column_stack([np.bincount(own, column, n_classes) for column in successors.T])
-            return counts + np.diag(np.bincount(own, repeats, n_classes))
-
-        return summed(count, assignment, np.zeros((n_classes, n_classes)))
-
-    def best_moves(units, *contexts) -> list[tuple]:
-        best, gains = best_class(table, classes[units], *contexts)
-        return [(units[gains > 0], best[gains > 0].astype(classes.dtype), gains.sum())]
-
-    table = class_bigrams(classes)
-    while True:
-        moves, targets = summed(best_moves, classes, []), classes.copy()
-        if math.fsum(gain for *_, gain in moves) <= tolerance * table.sum():
-            return classes, table
-        for units, best, _ in moves:
-            targets[units] = best
-        for movers in _halvings(random.permutation(np.flatnonzero(targets != classes))):
-            trial = classes.copy()
-            trial[movers] = targets[movers]
-            if log_likelihood(trial_table := class_bigrams(trial)) > log_likelihood(table):
-                classes, table = trial, trial_table
+    (filing, shards), random = bigrams, np.random.default_rng(seed)
+    share = shards.sparkSession.sparkContext.broadcast
+    in_turn = np.resize(np.arange(1, n_classes, dtype=np.min_scalar_type(n_classes)), filing.n_units - 1)
+    classes, table = share(np.insert(in_turn, 0, 0)), np.zeros((n_classes, n_classes))
+
+    def opened(row: Row) -> tuple:
+        return row.shard, pickle.loads(row.summary)
+
+    def count(shard: tuple, now: Broadcast) -> np.ndarray:
+        line, other, n = filing.entries(shard[1])
+        own = now.value[shard[0] :: filing.n_shards][line // 3]
+        return _class_bigrams(own, now.value[other], n * (line % 3 != PREDECESSORS), n_classes)
+
+    def propose(shard: tuple, state: tuple[Broadcast, np.ndarray, float]) -> list[tuple]:
+        return [(shard[0], *_best_classes(filing, *shard, state[0].value, *state[1:]))]
+
+    def recount(shard: tuple, state: tuple[Broadcast, Broadcast]) -> np.ndarray:
+        return _change(filing, *shard, state[0].value, state[1].value, n_classes)
+
+    with ExitStack() as cached:
+        turns = (shards.where(F.col("shard") % TURNS == turn) for turn in range(TURNS))
+        turns = [cached.enter_context(CachedBlocks(own.rdd.map(opened))) for own in turns if not own.isEmpty()]
+        table = sum((turn.fold(count, add, classes) for turn in turns), table)
+        for most_tokens in chain([ANCHOR_SHARE * table.sum() / n_classes], repeat(math.inf)):
+            promised, start = 0.0, table
+            for turn in turns:
+                targets, proposals = classes.value.copy(), turn.fold(propose, add, (classes, table, most_tokens))
+                for shard, best, _ in proposals:
+                    targets[shard :: filing.n_shards] = best
+                promised += math.fsum(gain for *_, gain in proposals)
+                for movers in _attempts(np.flatnonzero(targets != classes.value), random):
+                    moved = classes.value.copy()
+                    moved[movers] = targets[movers]
+                    trial = share(moved)
+                    if log_likelihood(new := table + turn.fold(recount, add, (classes, trial))) > log_likelihood(table):
+                        classes.destroy()
+                        classes, table = trial, new
+                        break
+                    trial.destroy()
+            log.info("a sweep promised %g nats and gained %g", promised, log_likelihood(table) - log_likelihood(start))
+            if most_tokens == math.inf and (promised <= tolerance * table.sum() or table is start):
                 break
-        else:
-            return classes, table
+    return classes.value, table
 
 
 def log_likelihood(table: np.ndarray) -> float:
@@ -82,93 +170,95 @@ def best_class(table: np.ndarray, own, successors: np.ndarray, predecessors: np.
 
     Given one row of neighbours for each of many units, it answers for each as if that one moved alone.
     """
-    shape, own, repeats = np.shape(own), np.atleast_1d(own), np.reshape(repeats, (-1, 1))
+    shape, own, repeats = np.shape(own), np.atleast_1d(own), np.atleast_1d(repeats)
     successors, predecessors, each = np.atleast_2d(successors), np.atleast_2d(predecessors), np.arange(len(own))
-    gains = np.zeros(successors.shape)
-
-    # The cells shared with a third class. Most words have neighbours in few classes, and equal counts of them.
-    for neighbours, cells in ((successors, table), (predecessors, table.T)):
-        for third, counts in enumerate(np.ascontiguousarray(neighbours.T)):
-            rows = np.flatnonzero((counts > 0) & (own != third))
-            distinct, which = np.unique(counts[rows], return_inverse=True)
-            change = _growth(cells[:, third], distinct[:, None])[which]
-            change += _growth(cells[own[rows], third], -counts[rows])[:, None]
-            change[:, third] = 0
-            gains[rows] += change
-
-    # The four cells between the old class and the new one, and the sizes of the two.
-    to_own, from_own = successors[each, own, None], predecessors[each, own, None]
-    count, sizes, present = successors.sum(axis=1, keepdims=True) + repeats, table.sum(axis=1), _n_log_n(table)
-    gains += _n_log_n(table[own] + from_own - successors) - present[own]
-    gains += _n_log_n(table.T[own] + to_own - predecessors) - present.T[own]
-    gains += _growth(table.diagonal(), successors + predecessors + repeats) - 2 * _growth(sizes, count)
-    gains += _growth(table[own, own, None], -to_own - from_own - repeats) - 2 * _growth(sizes[own, None], -count)
-
-    gains[:, 0] = gains[own == 0] = -np.inf
-    gains[each, own] = 0
-    return gains.argmax(axis=1).reshape(shape)[()], gains.max(axis=1).reshape(shape)[()]
-
-
-def _shards(bigrams: DataFrame, n_shards: int, tasks: int) -> DataFrame:
-    """Each bigram filed under both its units, packed so that shuffles and sweeps handle arrays and not rows."""
-
-    def narrow(*arrays: np.ndarray) -> list[np.ndarray]:
-        return [array.astype(np.min_scalar_type(array.max())) for array in arrays]
-
-    def file_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts in _gathered(unpack_batches(batches), 2 * BIGRAMS_PER_SHARD):
-            left, right, n = _added_up(parts)
-            unit, other, n = np.concatenate([left, right]), np.concatenate([right, left]), np.tile(n, 2)
-            line = 3 * (unit // n_shards) + np.where(unit == other, 2, np.repeat([0, 1], len(left)))
-            (shard,) = narrow(unit % n_shards)
-            order = np.argsort(shard, kind="stable")
-            numbers, starts = np.unique(shard[order], return_index=True)
-            pieces = (narrow(line[own], other[own], n[own]) for own in np.split(order, starts[1:]))
-            yield pa.record_batch({"shard": numbers.astype(np.int32), "summary": pack(pieces)})
-
-    def pack_shard(rows: pa.Table) -> pa.Table:
-        line, other, n = _added_up(unpack(rows["summary"]))
-        units = np.arange(line[-1] // 3 + 1) * n_shards + rows["shard"][0].as_py()
-        return pa.table({"summary": pack([narrow(units, line, other, n)])})
-
-    sharded = bigrams.mapInArrow(file_bigrams, "shard int, summary binary").repartitionById(tasks, "shard")
-    return cut_lineage(sharded.groupBy("shard").applyInArrow(pack_shard, "summary binary").coalesce(tasks))
-
-
-def _gathered(parts: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list]:
-    """The parts in lists of about ``size`` bigrams."""
-    held, total = [], 0
-    for part in parts:
-        held.append(part)
-        if (total := total + len(part[0])) >= size:
-            yield held
-            held, total = [], 0
-    if total:
-        yield held
-
-
-def _added_up(parts: Iterable[Sequence[np.ndarray]]):
-    """The distinct pairs of some arrays ``(first, second, n)`` in ascending order, and the sum of ``n`` for each."""
-    first, second, n = map(np.concatenate, zip(*parts))
-    width = int(second.max()) + 1
-    pairs, which = np.unique(first.astype(np.int64) * width + second, return_inverse=True)
-    return *np.divmod(pairs, width), np.bincount(which, n).astype(np.int64)
-
-
-def _contexts(shard: list[np.ndarray], classes: np.ndarray, n_classes: int):
-    """A shard's units, their successors and their predecessors by class, and how often each follows itself."""
-    units, line, other, n = shard
-    counts = np.bincount(line.astype(int) * n_classes + classes[other], n, 3 * len(units) * n_classes)
-    successors, predecessors, repeats_twice = counts.reshape(-1, 3, n_classes).transpose(1, 0, 2)
-    return units, successors, predecessors, repeats_twice.sum(axis=1) / 2
-
-
-def _halvings(items: np.ndarray) -> Iterator[np.ndarray]:
-    """The first half, the first quarter, and so on down to one item."""
-    while True:
-        yield (items := items[: (len(items) + 1) // 2])
-        if len(items) <= 1:
-            return
+    count, sizes = successors.sum(axis=1) + repeats, table.sum(axis=1)
+
+    # What each of a unit's counts would add to every class. Most counts are small, and the same for many units.
+    counts = np.column_stack([successors, predecessors, repeats, count])
+    cells = np.vstack([table.T, table, table.diagonal(), sizes])
+    (filled,), width = np.nonzero(counts.ravel() > 0), counts.shape[1]
+    cases = pa.array(counts.ravel()[filled].astype(np.int64) * width + filled % width).dictionary_encode()
+    added, column = np.divmod(cases.dictionary.to_numpy(), width)
+    effects = _growth(cells[column], added[:, None]) * np.where(column == width - 1, -2, 1)[:, None]
+    lengths = np.bincount(filled // width, minlength=len(own))
+    gains = SparseRows(lengths, cases.indices.to_numpy(), np.ones(len(filled))).times(effects)
+
+    # Where the unit has neighbours in the new class, the cells between old and new class change in two ways at once.
+    has_neighbours = (successors > 0) | (predecessors > 0)
+    has_neighbours[each, own] = False
+    (unit, new), to_own, from_own = np.nonzero(has_neighbours), successors[each, own], predecessors[each, own]
+    to_new, from_new = successors[has_neighbours], predecessors[has_neighbours]
+    outward, inward, within = table[own[unit], new], table[new, own[unit]], table.diagonal()[new]
+    across = _interplay(outward, from_own[unit], -to_new) + _interplay(inward, to_own[unit], -from_new)
+    inside = _interplay(within, to_new, from_new) + _interplay(within, to_new + from_new, repeats[unit])
+    gains[has_neighbours] += across + inside
+
+    leaving = np.bincount(unit, _growth(outward, -to_new) + _growth(inward, -from_new), len(own))
+    leaving = leaving + _growth(table[own, own], -to_own - from_own - repeats) - 2 * _growth(sizes[own], -count)
+    gains += leaving[:, None]
+    gains[:, 0] = gains[own == 0] = gains[each, own] = -np.inf
+    best = gains.argmax(axis=1)
+    gain = np.maximum(gains[each, best], 0)
+    return np.where(gain > 0, best, own).reshape(shape)[()], gain.reshape(shape)[()]
+
+
+def _best_classes(
+    filing: Filing, shard: int, stored: tuple, classes: np.ndarray, table: np.ndarray, most_tokens: float
+) -> tuple[np.ndarray, float]:
+    """The best class of each of a shard's units, and their summed gains. Those with over ``most_tokens`` stay."""
+    (line, other, n), own, total = filing.entries(stored), classes[shard :: filing.n_shards].copy(), 0.0
+    for units in chunks(len(own), UNITS_AT_ONCE):
+        held = slice(*np.searchsorted(line, [3 * units.start, 3 * units.stop]))
+        cells = (line[held] - 3 * units.start) * len(table) + classes[other[held]]
+        counts = np.bincount(cells, n[held], 3 * own[units].size * len(table)).reshape(-1, 3, len(table))
+        neighbours = counts[:, SUCCESSORS], counts[:, PREDECESSORS], counts[:, REPEATS].sum(axis=1)
+        best, gains = best_class(table, own[units], *neighbours)
+        own[units] = np.where(neighbours[0].sum(axis=1) > most_tokens, own[units], best)
+        total += gains.sum()
+    return own, total
+
+
+def _change(filing: Filing, shard: int, stored: tuple, old: np.ndarray, new: np.ndarray, n_classes: int) -> np.ndarray:
+    """What a shard's moves do to the class bigrams. A bigram of two moved units is left to the first of them."""
+    (line, other, n), units = filing.entries(stored), slice(shard, None, filing.n_shards)
+    (touched,) = np.nonzero(np.repeat(old[units] != new[units], 3)[line])
+    line, other, n = line[touched], other[touched], n[touched]
+    is_second = np.tile(np.arange(3) == PREDECESSORS, len(old[units]))[line]
+    was, now = old[other], new[other]
+    n, row = n * (~is_second | (was == now)), n_classes * is_second
+    before, after = (
+        _class_bigrams(row + np.repeat(classes[units], 3)[line], others, n, 2 * n_classes)[:, :n_classes]
+        for classes, others in ((old, was), (new, now))
+    )
+    as_first, as_second = np.split(after - before, 2)
+    return as_first + as_second.T
+
+
+def _class_bigrams(first: np.ndarray, second: np.ndarray, n: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(first * np.intp(size) + second, n, size * size).reshape(size, size)
+
+
+def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some ascending ``(keys, counts)``, and the total count of each."""
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(np.diff(keys := keys[order], prepend=-1))
+    return keys[firsts], np.add.reduceat(counts[order], firsts)
+
+
+def _attempts(willing: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """The units to try moving: all light and half the heavy ones, then half of those, and so on down to one."""
+    heavy, light = np.split(willing, [np.searchsorted(willing, HEAVY_UNITS)])
+    movers = random.permutation(np.concatenate([random.permutation(heavy)[::2], light]))
+    return (movers[: len(movers) >> halved] for halved in range(len(movers).bit_length()))
+
+
+def _interplay(cells: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """By how much the growth from two changes of a cell differs from the sum of their growths."""
+    difference, (both,) = np.zeros(len(cells)), np.nonzero(one * other != 0)
+    difference[both] = _growth(cells[both] + one[both], other[both]) - _growth(cells[both], other[both])
+    return difference
 
 
 def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:

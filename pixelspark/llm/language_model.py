@@ -10,23 +10,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixelspark.llm.corpus import as_bytes, texts
-from pixelspark.llm.exchange import exchange_classes
-from pixelspark.llm.words import BETWEEN_BLANKS, Words, bounds
-from pixelspark.operators.folding import add_entries, fold, pack
-from pixelspark.operators.ranking import number_rows, quantile_cuts, with_range
-from pixelspark.operators.splits import uniform
-from pixelspark.session import cut_lineage
-
-LONGEST_FREQUENT_WORD = 48
+from pixelspark.llm.compact import unsqueeze
+from pixelspark.llm.exchange import exchange_classes, file_bigrams
+from pixelspark.llm.lexicon import Lexicon, blocks_in
+from pixelspark.llm.words import bounds
+from pixelspark.operators.folding import add_entries, fold, unpack
 
 
 @dataclass(frozen=True)
@@ -35,32 +29,25 @@ class ClassBigrams:
 
     A word seen once would only be fitted to its two chance neighbours. Those words move in groups, by their last three
     bytes hashed into ``endings`` groups, and so also teach the model a class for the words that it never saw.
-    ``frequent_words`` affects no result: tasks hold the counts of that many words, and join for the rest, which
-    keeps the hot words out of the join. ``tolerance`` ends the clustering, in nats per token.
+    ``tolerance`` ends the clustering, in nats per token.
     """
 
     classes: int = 48
     min_count: int = 2
     endings: int = 1024
-    frequent_words: int = 1 << 18
     tolerance: float = 1e-3
     seed: int = 42
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` is ``(word, n, unit)`` for all training words, and ``frequent`` its head, most frequent first.
-
-    Units are what is clustered into ``classes``: the boundary between texts is unit 0, then come the ``endings``,
-    then the words that move by themselves.
+    """The ``classes`` of the lexicon's units, and their bigram probabilities.
 
     ``step[a, b]`` is the log10 probability, after class a, of a token of class b that training never saw. A token
     seen n times is n + 1 times as likely. ``n_tokens`` and ``n_types`` include the end token.
     """
 
-    vocabulary: DataFrame
-    frequent: pa.Table
-    endings: int
+    lexicon: Lexicon
     classes: np.ndarray
     step: np.ndarray
     n_texts: int
@@ -70,23 +57,7 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame, settings: ClassBigrams = ClassBigrams()) -> LanguageModel:
     """Count words, count bigrams and cluster. Repeated rows count each time; no rows give a uniform model."""
-    counts = cut_lineage(_word_counts(as_bytes(texts(docs).select("text")), settings.endings))
-    vocabulary = cut_lineage(_with_units(counts, settings))
-    last_unit, n_words = vocabulary.agg(F.max("unit"), F.sum("n")).fillna(0).first()
-    frequent = _most_frequent(vocabulary.where(F.length("word") <= LONGEST_FREQUENT_WORD), settings.frequent_words)
-    bigrams = _bigram_counts(_look_up(docs, vocabulary, frequent, settings.endings))
-    n_units = 1 + max(last_unit, settings.endings)
-    classes, table = exchange_classes(bigrams, n_units, n_words, settings.classes, settings.tolerance, settings.seed)
-
-    def count_types(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-        return ([np.bincount(classes[batch["unit"].to_numpy()], minlength=settings.classes)] for batch in batches)
-
-    (types,) = fold(vocabulary.select("unit"), count_types, add_entries) or [np.zeros(settings.classes)]
-    tokens = table.sum(axis=1)
-    step = np.log10((table + 1) / (tokens + settings.classes)[:, None] / (tokens + types + 1))
-    n_texts = int(tokens[0])
-    totals = n_texts, int(tokens.sum()), int(types.sum()) + (n_texts > 0)
-    return LanguageModel(vocabulary, frequent, settings.endings, classes, step, *totals)
+    return _fit(*Lexicon.learn(docs, F.lit(True), settings.min_count, settings.endings), settings)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -96,16 +67,49 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model for comparison. ``n_known`` tokens occurred in training. A null or empty text is just its end token.
     Rows without an id and other columns are ignored, and no rows give no rows.
     """
+    return _scores(model.lexicon.encode(docs), model)
+
+
+def fit_and_score(
+    docs: DataFrame, trains: Column, settings: ClassBigrams = ClassBigrams()
+) -> tuple[LanguageModel, DataFrame]:
+    """`fit_language_model` on the rows for which ``trains`` holds, and `score_texts` of all, reading each text once."""
+    lexicon, encoded = Lexicon.learn(docs, trains, settings.min_count, settings.endings)
+    model = _fit(lexicon, encoded, settings)
+    return model, _scores(encoded, model)
+
+
+def _fit(lexicon: Lexicon, encoded: DataFrame, settings: ClassBigrams) -> LanguageModel:
+    def training_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (block.chain(block.trains) for block in blocks_in(batches))
+
+    bigrams = file_bigrams(encoded, training_chains, lexicon.n_units, encoded.agg(F.sum("n")).first()[0] or 0)
+    classes, table = exchange_classes(bigrams, settings.classes, settings.tolerance, settings.seed)
+
+    def count_types(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        lanes = (lane for batch in batches for lane in unpack(batch["piece"]))
+        return ([np.bincount(classes[unsqueeze(units)], minlength=settings.classes)] for units, _, _ in lanes)
+
+    (types,) = fold(lexicon.stored, count_types, add_entries) or [np.zeros(settings.classes)]
+    tokens = table.sum(axis=1)
+    step = np.log10((table + 1) / (tokens + settings.classes)[:, None] / (tokens + types + 1))
+    n_texts = int(tokens[0])
+    return LanguageModel(lexicon, classes, step, n_texts, int(tokens.sum()), int(types.sum()) + (n_texts > 0))
+
+
+def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     classes, step = model.classes, model.step
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chain = classes[_chain(batch)]
-            log_steps = np.add.reduceat(step[chain[:-1], chain[1:]], bounds(batch["n_tokens"].to_numpy())[:-1])
-            yield batch.drop_columns(["units", "fetched"]).append_column("log_steps", pa.array(log_steps))
-
-    schema = "doc_id long, n_tokens long, n_known long, log_counts double, log_steps double"
-    whole = _look_up(docs, model.vocabulary, model.frequent, model.endings).mapInArrow(score, schema)
+        for block in blocks_in(batches):
+            chain, starts = classes[block.chain(np.ones_like(block.trains))], bounds(block.lengths + 1)[:-1]
+            counts = np.insert(block.counts[block.codes], np.cumsum(block.lengths), 0)
+            per_token = np.minimum(counts, 1), np.log10(counts + 1), step[chain[:-1], chain[1:]]
+            sums = (np.add.reduceat(values, starts) for values in per_token)
+            names = "doc_id", "n_tokens", "n_known", "log_counts", "log_steps"
+            yield pa.record_batch([block.doc_ids, block.lengths + 1, *sums], names)
+
+    whole = encoded.mapInArrow(score, "doc_id long, n_tokens long, n_known long, log_counts double, log_steps double")
     log_counts = F.col("log_counts") + math.log10(model.n_texts + 1)
     return whole.select(
         "doc_id",
@@ -114,107 +118,3 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         (log_counts - F.col("n_tokens") * math.log10(model.n_tokens + model.n_types + 1)).alias("unigram_score"),
         (log_counts + F.col("log_steps")).alias("score"),
     ).withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
-
-
-def _word_counts(training: DataFrame, endings: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = Words(batch["text"], BETWEEN_BLANKS)
-            encoded = words.to_arrow().dictionary_encode()
-            codes, ending = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int32)
-            ending[codes] = words.endings(endings)
-            yield pa.record_batch({"word": encoded.dictionary, "ending": ending, "n": np.bincount(codes)})
-
-    counts = training.mapInArrow(count, "word binary, ending int, n long")
-    return counts.groupBy("word", "ending").agg(F.sum("n").alias("n"))
-
-
-def _with_units(counts: DataFrame, settings: ClassBigrams) -> DataFrame:
-    """``(word, n, unit)``. Words are numbered by falling count, and a lot spreads the many equal counts over tasks."""
-    is_single = F.col("n") >= settings.min_count
-    singles = counts.where(is_single).withColumn("order", uniform(settings.seed, F.col("word")) - F.col("n"))
-    (cuts,) = quantile_cuts(singles, ["order"])
-    singles = number_rows(with_range(singles, "order", cuts), ["order", "word"], "place")
-    places = singles.select("word", "n", (F.col("place") + settings.endings).alias("place"))
-    places = places.union(counts.where(~is_single).select("word", "n", "ending"))
-    return places.select("word", "n", (F.col("place") + 1).cast("int").alias("unit"))
-
-
-def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` words. The least count that gets in is found first, so that few more are ever gathered."""
-    least, gathered = 0, 0
-    for least, words in vocabulary.groupBy("n").count().orderBy(F.desc("n")).limit(limit).collect():
-        if (gathered := gathered + words) >= limit:
-            break
-    return vocabulary.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(limit).toArrow()
-
-
-def _bigram_counts(looked_up: DataFrame) -> DataFrame:
-    """The packed arrays ``(left, right, n)`` over units, for each batch of texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chain = _chain(batch)
-            pairs, n = np.unique(chain[:-1] << 32 | chain[1:], return_counts=True)
-            yield pa.record_batch({"summary": pack([(*np.int32(np.divmod(pairs, 1 << 32)), n.astype(np.int32))])})
-
-    return looked_up.select("n_tokens", "units", "fetched").mapInArrow(count, "summary binary")
-
-
-def _look_up(docs: DataFrame, vocabulary: DataFrame, frequent: pa.Table, endings: int) -> DataFrame:
-    """``(doc_id, n_tokens, n_known, log_counts, units, fetched)`` per row; `_chain` puts the last two together."""
-    partly = cut_lineage(_look_up_frequent(docs, frequent, endings).withColumn("row", F.monotonically_increasing_id()))
-    rare = partly.select("row", F.inline("rare")).join(vocabulary.hint("shuffle_hash"), "word")
-    rare = rare.groupBy("row").agg(
-        F.count("*").alias("n_rare"),
-        F.sum(F.log10(F.col("n") + 1)).alias("log_rare"),
-        F.collect_list(F.when(F.col("unit") > endings, F.expr("shiftleft(bigint(place), 32) + unit"))).alias("fetched"),
-    )
-    whole = partly.drop("rare").join(rare.hint("shuffle_hash"), "row", "left").fillna(0, ["n_rare", "log_rare"])
-    totals = "n_frequent + n_rare AS n_known", "log_frequent + log_rare AS log_counts"
-    return whole.selectExpr("doc_id", "n_tokens", *totals, "units", "fetched")
-
-
-def _look_up_frequent(docs: DataFrame, frequent: pa.Table, endings: int) -> DataFrame:
-    """All that a task can look up by itself. The ``rare`` words have their ending's unit until theirs is fetched."""
-    listed, listed_units = frequent["word"].combine_chunks(), np.append(frequent["unit"].to_numpy(), 0)
-    log_counts = np.append(np.log10(frequent["n"].to_numpy() + 1), 0)
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = Words(batch["text"], BETWEEN_BLANKS)
-            spelt = words.to_arrow()
-            ranks = _ranks(spelt, listed)
-            is_rare = ranks == len(listed)
-            owner = words.owner[is_rare]
-            n_rare = np.bincount(owner, minlength=len(batch))
-            units = np.where(is_rare, 1 + words.endings(endings), listed_units[ranks]).astype("<i4")
-            places = (np.flatnonzero(is_rare) - words.first[owner]).astype(np.int32)
-            rare = pa.StructArray.from_arrays([places, spelt.filter(is_rare)], ["place", "word"])
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": words.counts + 1,
-                    "n_frequent": words.counts - n_rare,
-                    "log_frequent": np.bincount(words.owner, log_counts[ranks], len(batch)).astype(float),
-                    "units": pa.array([units[at:end].tobytes() for at, end in pairwise(words.first)], pa.binary()),
-                    "rare": pa.ListArray.from_arrays(bounds(n_rare).astype(np.int32), rare),
-                }
-            )
-
-    schema = "doc_id long, n_tokens long, n_frequent long, log_frequent double, units binary"
-    return as_bytes(texts(docs)).mapInArrow(look_up, f"{schema}, rare array<struct<place int, word binary>>")
-
-
-def _chain(batch: pa.RecordBatch) -> np.ndarray:
-    """The units of all words of these looked-up texts, with a boundary before, between and after the texts."""
-    units = np.frombuffer(b"".join(batch["units"].to_pylist()), "<i4").astype(np.int64)
-    first, fetched = bounds(batch["n_tokens"].to_numpy() - 1), batch["fetched"]
-    places, own_units = np.divmod(fetched.flatten().to_numpy(), 1 << 32)
-    units[first[pc.list_parent_indices(fetched).to_numpy()] + places] = own_units
-    return np.insert(units, first, 0)
-
-
-def _ranks(words: pa.Array, listed: pa.Array) -> np.ndarray:
-    """The place of each word in the list, or the list's length."""
-    return pc.index_in(words, listed).fill_null(len(listed)).to_numpy()

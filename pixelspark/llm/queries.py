@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pixelspark.llm import personal_data, secret_scan
 from pixelspark.llm.corpus import read_table
 from pixelspark.llm.decontamination import find_contamination
-from pixelspark.llm.language_model import fit_language_model, score_texts
+from pixelspark.llm.language_model import fit_and_score
 from pixelspark.llm.licence_notices import FAMILY_NAMES
 from pixelspark.llm.licences import scan_licences
 from pixelspark.llm.main_text import extract_main_text
@@ -95,8 +95,8 @@ def language_model_scores(spark: SparkSession, data: str) -> DataFrame:
     """Each document's log10 probability under a model of the six sevenths of the corpus that are not held out."""
     docs = read_table(spark, data, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    model = fit_language_model(docs.where(~held_out))
-    return score_texts(docs, model).select(
+    model, scores = fit_and_score(docs, ~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

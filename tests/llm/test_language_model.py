@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pixelspark.llm import lexicon
 from pixelspark.llm.exchange import best_class, log_likelihood
 from pixelspark.llm.language_model import ClassBigrams, fit_language_model, score_texts
 from pixelspark.llm.queries import language_model_scores
@@ -41,11 +42,12 @@ def test_unigram_scores_use_all_words_of_the_training_texts_alone(spark, corpus,
     assert any(held_out)
 
 
-def test_class_scores_equal_transitions_times_emissions(corpus):
+def test_class_scores_equal_transitions_times_emissions(corpus, monkeypatch):
+    monkeypatch.setattr(lexicon, "LANE_TOKENS", 820)
     training, others = [prose(seed, 80, 500) for seed in range(30)] + [None], ["never seen w1x", "", prose(99, 50)]
-    settings = ClassBigrams(classes=5, endings=7, frequent_words=25, tolerance=0.01)
+    settings = ClassBigrams(classes=5, endings=7, tolerance=0.01)
     model = fit_language_model(corpus(training), settings)
-    units = {END: 0} | {row.word: row.unit for row in model.vocabulary.collect()}
+    units = {END: 0} | {row.word: row.unit for row in model.lexicon.vocabulary().collect()}
 
     def class_of(token):
         if token in units:
@@ -85,7 +87,7 @@ def test_the_gain_of_a_move_is_the_change_of_the_likelihood():
 def test_exchange_finds_the_parts_of_speech_and_prefers_held_out_grammar(corpus):
     draw = random.Random(0)
     model = fit_language_model(corpus([sentence(draw) for _ in range(300)]), ClassBigrams(classes=4, endings=2))
-    class_of = {row.word: model.classes[row.unit] for row in model.vocabulary.collect()}
+    class_of = {row.word: model.classes[row.unit] for row in model.lexicon.vocabulary().collect()}
     assert sorted(tuple({class_of[word.encode()] for word in part}) for part in PARTS_OF_SPEECH) == [(1,), (2,), (3,)]
     right, scrambled = sorted(score_texts(corpus(["a hen bites the fox", "hen the a fox bites"]), model).collect())
     assert right.score > right.unigram_score + 2 > scrambled.score + 4
@@ -93,14 +95,52 @@ def test_exchange_finds_the_parts_of_speech_and_prefers_held_out_grammar(corpus)
 
 def test_thousands_of_words_with_one_ending_each_find_their_own_class(corpus):
     texts = [f"{lead} {kind}{n}ing" for n in range(2500) for lead, kind in (("the", "noun"), ("is", "verb"))]
-    model = fit_language_model(corpus([*texts * 2, "the oneing"]), ClassBigrams(classes=12, frequent_words=100))
+    model = fit_language_model(corpus([*texts * 2, "the oneing"]), ClassBigrams(classes=12))
     swapped = [f"{lead} {kind}{n}ing" for n in range(2500) for lead, kind in (("is", "noun"), ("the", "verb"))]
     right, wrong = (by_id(score_texts(corpus(own), model)) for own in (texts, swapped))
     # After adding one, a pair seen twice is three times as likely as one never seen.
     assert all(right[number].score > wrong[number].score + math.log10(2.9) for number in range(len(texts)))
-    words = model.vocabulary.collect()
+    words = model.lexicon.vocabulary().collect()
     nouns, verbs = ({model.classes[row.unit] for row in words if row.word[:4] == kind} for kind in (b"noun", b"verb"))
-    assert not nouns & verbs and len({row.unit for row in words if row.unit > model.endings}) == 5002
+    assert not nouns & verbs and len({row.unit for row in words if row.unit > model.lexicon.endings}) == 5002
+
+
+def share_of_the_sequential_gain(corpus, seed):
+    draw = random.Random(seed)
+
+    def text(kind):
+        return " ".join(f"k{(kind := (kind + draw.choice([1, 1, 1, 3])) % 5)}w{draw.randrange(8)}" for _ in range(20))
+
+    texts = [text(number % 5) for number in range(100)]
+    model = fit_language_model(corpus(texts), ClassBigrams(classes=7, endings=1, tolerance=1e-9))
+    units = {END: 0} | {row.word: row.unit for row in model.lexicon.vocabulary().collect()}
+    chain = np.array([0, *(units[token] for text in texts for token in tokens_of(text))])
+
+    def likelihood(classes):
+        return log_likelihood(np.bincount(7 * classes[chain[:-1]] + classes[chain[1:]], minlength=49).reshape(7, 7))
+
+    def sequential(classes):
+        reached = -math.inf
+        while reached < (reached := likelihood(classes)):
+            for unit in range(1, len(classes)):
+                choices = (np.where(np.arange(len(classes)) == unit, to, classes) for to in range(1, 7))
+                classes = max(choices, key=likelihood)
+        return reached
+
+    start, ours = np.insert(np.resize(np.arange(1, 7), len(model.classes) - 1), 0, 0), likelihood(model.classes)
+    assert sequential(model.classes) == pytest.approx(ours)
+    return (ours - likelihood(start)) / (sequential(start) - likelihood(start))
+
+
+def test_no_single_move_helps_and_the_clustering_mostly_gains_as_much_as_sequential_exchange(corpus):
+    """Either way of moving ends in a poorer local optimum on about one such corpus in ten."""
+    assert np.median([share_of_the_sequential_gain(corpus, seed) for seed in (1, 2, 3)]) > 0.99
+
+
+def test_a_unit_moves_only_for_a_gain_and_then_to_the_lowest_of_equal_classes():
+    table, nothing, to_boundary = np.full((4, 4), 10.0), np.zeros(4), np.array([3.0, 0, 0, 0])
+    assert best_class(table, 2, nothing, nothing, 0) == (2, 0)
+    assert best_class(table, 1, to_boundary, to_boundary, 0)[0] == 2
 
 
 def test_repeated_rows_and_no_training_rows(corpus):
