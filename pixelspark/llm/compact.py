@@ -17,15 +17,19 @@ Compact = tuple[int, list[bytes]]
 
 def squeeze(numbers: np.ndarray) -> Compact:
     """Whole numbers that are not negative."""
-    planes = range(0, int(numbers.max(initial=0)).bit_length(), 8)
-    return len(numbers), [pa.compress((numbers >> shift).astype(np.uint8), "zstd", asbytes=True) for shift in planes]
+    in_bytes = np.ascontiguousarray(numbers, numbers.dtype.newbyteorder("<")).view(np.uint8)
+    n_planes = (int(numbers.max(initial=0)).bit_length() + 7) // 8
+    planes = (in_bytes[place :: numbers.itemsize] for place in range(n_planes))
+    return len(numbers), [pa.compress(plane.copy(), "zstd", asbytes=True) for plane in planes]
 
 
-def unsqueeze(compact: Compact) -> np.ndarray:
+def unsqueeze(compact: Compact, at: np.ndarray | None = None, dtype: str = "<i8") -> np.ndarray:
+    """All the numbers, or those ``at`` some places."""
     length, planes = compact
-    numbers = np.zeros(length, "<i8")
+    numbers = np.zeros(length if at is None else len(at), dtype)
     for place, plane in enumerate(planes):
-        numbers.view(np.uint8)[place::8] = np.frombuffer(pa.decompress(plane, length, "zstd"), np.uint8)
+        in_bytes = np.frombuffer(pa.decompress(plane, length, "zstd"), np.uint8)
+        numbers.view(np.uint8)[place :: numbers.itemsize] = in_bytes if at is None else in_bytes[at]
     return numbers
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from pixelspark.functions.matrices import SparseRows, chunks
 from pixelspark.llm.compact import Compact, squeeze, squeeze_ascending, unsqueeze, unsqueeze_ascending
+from pixelspark.llm.words import expand
 from pixelspark.models.weights import MAX_MODEL_BYTES
 from pixelspark.operators.folding import pack, unpack
 from pixelspark.operators.shards import CachedBlocks
@@ -37,7 +38,8 @@ TURNS = 3
 UNITS_PER_SHARD = 16_384
 TOKENS_PER_SHARD = 1 << 19
 PENDING_BIGRAMS = 1 << 21
-UNITS_AT_ONCE = 1024
+UNITS_AT_ONCE = 512
+TOKENS_AT_ONCE = 1 << 14
 
 # The first units are the commonest, and would chase each other from class to class if all moved at once.
 HEAVY_UNITS = 4096
@@ -61,22 +63,31 @@ class Filing(NamedTuple):
 
     def pieces(self, units: np.ndarray) -> pa.RecordBatch:
         """The distinct bigrams of a chain of units, by ``shard``."""
-        place, shard = np.divmod(units, self.n_shards)
-        span = 3 * math.ceil(self.n_units / self.n_shards) << self.bits
-        first_key, same = shard * span + (3 * place << self.bits), units[:-1] == units[1:]
-        after = first_key[:-1] + units[1:] + same * (REPEATS << self.bits)
-        before = (first_key[1:] + units[:-1])[~same] + (PREDECESSORS << self.bits)
-        keys, counts = np.unique(np.concatenate([after, before]), return_counts=True)
+        span, keys = 3 * math.ceil(self.n_units / self.n_shards) << self.bits, np.empty((2, len(units) - 1), np.int64)
+        for own in chunks(len(units) - 1, TOKENS_AT_ONCE):
+            stretch = units[own.start : own.stop + 1].astype(np.int64)
+            place, same = stretch // self.n_shards, stretch[:-1] == stretch[1:]
+            first_key = (stretch - place * self.n_shards) * span + (3 * place << self.bits)
+            keys[0, own] = first_key[:-1] + stretch[1:] + same * (REPEATS << self.bits)
+            keys[1, own] = np.where(same, -1, first_key[1:] + stretch[:-1] + (PREDECESSORS << self.bits))
+        (keys := keys.ravel()).sort()
         edges = np.searchsorted(keys, span * np.arange(self.n_shards + 1))
+
+        def piece(shard: int) -> tuple[Compact, Compact]:
+            own = keys[edges[shard] : edges[shard + 1]] - span * shard
+            firsts = np.flatnonzero(np.diff(own, prepend=-1) > 0)
+            return squeeze_ascending(own[firsts]), squeeze(np.diff(firsts, append=len(own)))
+
         used = np.flatnonzero(np.diff(edges))
-        stretches = zip(used, map(slice, edges[used], edges[used + 1]))
-        packed = pack((squeeze_ascending(keys[own] - span * shard), squeeze(counts[own])) for shard, own in stretches)
-        return pa.record_batch({"shard": used.astype(np.int32), "summary": packed})
+        return pa.record_batch({"shard": used.astype(np.int32), "summary": pack(map(piece, used))})
+
+    def first_keys(self, places: np.ndarray) -> np.ndarray:
+        """Where the keys of the units at these places of a shard begin."""
+        return 3 * places << self.bits
 
-    def entries(self, stored: tuple[Compact, Compact]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The line, the other unit and the count of each bigram in a shard."""
-        keys = unsqueeze_ascending(stored[0])
-        return keys >> self.bits, np.bitwise_and(keys, (1 << self.bits) - 1, out=keys), unsqueeze(stored[1])
+    def split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The line and the other unit of each key."""
+        return keys >> self.bits, keys & (1 << self.bits) - 1
 
 
 class Bigrams(NamedTuple):
@@ -124,7 +135,7 @@ def exchange_classes(bigrams: Bigrams, n_classes: int, tolerance: float, seed: i
         return row.shard, pickle.loads(row.summary)
 
     def count(shard: tuple, now: Broadcast) -> np.ndarray:
-        line, other, n = filing.entries(shard[1])
+        (line, other), n = filing.split(unsqueeze_ascending(shard[1][0])), unsqueeze(shard[1][1])
         own = now.value[shard[0] :: filing.n_shards][line // 3]
         return _class_bigrams(own, now.value[other], n * (line % 3 != PREDECESSORS), n_classes)
 
@@ -165,6 +176,33 @@ def log_likelihood(table: np.ndarray) -> float:
     return _n_log_n(table).sum() - 2 * _n_log_n(table.sum(axis=1)).sum()
 
 
+class GainBound(NamedTuple):
+    """A cheap ceiling on what `best_class` can find, which spares that work for the many units that will stay.
+
+    Changing a count T by d changes T ln T by at least ``d * (ln T + 1)``, and by at most ``d * d / T`` more.
+    """
+
+    slopes: np.ndarray
+    curvatures: np.ndarray
+
+    @classmethod
+    def of(cls, table: np.ndarray) -> GainBound:
+        cells, log_sizes = np.maximum(table, 1), np.log(np.maximum(table.sum(axis=1), 1))
+        within, size = np.tile(cells.diagonal(), (len(table), 1)), len(table)
+        slopes = np.vstack([np.log(cells.T) - 2 * log_sizes, np.log(cells), np.log(within) - 2 * log_sizes])
+        # Three of a unit's counts meet in a class's own cell, and the square of their sum is at most thrice theirs.
+        meeting = np.vstack([1 + 2 * np.eye(size), 1 + 2 * np.eye(size), np.full((size, size), 3)])
+        return cls(slopes, meeting / np.vstack([cells.T, cells, within]))
+
+    def at_most(self, own: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For units with their three lines of counts by class side by side, the most that any move gains."""
+        linear, quadratic = counts @ self.slopes, np.square(counts) @ self.curvatures
+        at_own = np.arange(len(own)), own
+        leaving, joining = quadratic[at_own] - linear[at_own], linear + quadratic
+        joining[:, 0] = joining[at_own] = -np.inf
+        return leaving + joining.max(axis=1)
+
+
 def best_class(table: np.ndarray, own, successors: np.ndarray, predecessors: np.ndarray, repeats):
     """The best class for a unit with these neighbours by class, and what moving it there gains.
 
@@ -207,28 +245,34 @@ def _best_classes(
     filing: Filing, shard: int, stored: tuple, classes: np.ndarray, table: np.ndarray, most_tokens: float
 ) -> tuple[np.ndarray, float]:
     """The best class of each of a shard's units, and their summed gains. Those with over ``most_tokens`` stay."""
-    (line, other, n), own, total = filing.entries(stored), classes[shard :: filing.n_shards].copy(), 0.0
+    keys, n, own = unsqueeze_ascending(stored[0]), unsqueeze(stored[1]), classes[shard :: filing.n_shards].copy()
+    bound, hopeful, their_counts = GainBound.of(table), [], []
     for units in chunks(len(own), UNITS_AT_ONCE):
-        held = slice(*np.searchsorted(line, [3 * units.start, 3 * units.stop]))
-        cells = (line[held] - 3 * units.start) * len(table) + classes[other[held]]
-        counts = np.bincount(cells, n[held], 3 * own[units].size * len(table)).reshape(-1, 3, len(table))
-        neighbours = counts[:, SUCCESSORS], counts[:, PREDECESSORS], counts[:, REPEATS].sum(axis=1)
-        best, gains = best_class(table, own[units], *neighbours)
-        own[units] = np.where(neighbours[0].sum(axis=1) > most_tokens, own[units], best)
-        total += gains.sum()
-    return own, total
+        held = slice(*np.searchsorted(keys, filing.first_keys(np.array([units.start, units.stop]))))
+        line, other = filing.split(keys[held])
+        cells = (line - 3 * units.start) * len(table) + classes.take(other)
+        counts = np.bincount(cells, n[held], 3 * own[units].size * len(table)).reshape(-1, 3 * len(table))
+        (chosen,) = np.nonzero(bound.at_most(own[units], counts) > 0)
+        hopeful.append(units.start + chosen)
+        their_counts.append(counts[chosen])
+    hopeful, (successors, predecessors, repeats) = np.concatenate(hopeful), np.hsplit(np.vstack(their_counts), 3)
+    best, gains = best_class(table, own[hopeful], successors, predecessors, repeats.sum(axis=1))
+    own[hopeful] = np.where(successors.sum(axis=1) > most_tokens, own[hopeful], best)
+    return own, gains.sum()
 
 
 def _change(filing: Filing, shard: int, stored: tuple, old: np.ndarray, new: np.ndarray, n_classes: int) -> np.ndarray:
     """What a shard's moves do to the class bigrams. A bigram of two moved units is left to the first of them."""
-    (line, other, n), units = filing.entries(stored), slice(shard, None, filing.n_shards)
-    (touched,) = np.nonzero(np.repeat(old[units] != new[units], 3)[line])
-    line, other, n = line[touched], other[touched], n[touched]
-    is_second = np.tile(np.arange(3) == PREDECESSORS, len(old[units]))[line]
+    keys, units = unsqueeze_ascending(stored[0]), slice(shard, None, filing.n_shards)
+    (moved,) = np.nonzero(old[units] != new[units])
+    starts, ends = np.searchsorted(keys, filing.first_keys(np.array([moved, moved + 1])))
+    mover, place = expand(ends - starts)
+    (line, other), n = filing.split(keys[starts[mover] + place]), unsqueeze(stored[1], starts[mover] + place)
+    is_second = line % 3 == PREDECESSORS
     was, now = old[other], new[other]
     n, row = n * (~is_second | (was == now)), n_classes * is_second
     before, after = (
-        _class_bigrams(row + np.repeat(classes[units], 3)[line], others, n, 2 * n_classes)[:, :n_classes]
+        _class_bigrams(row + classes[units][moved][mover], others, n, 2 * n_classes)[:, :n_classes]
         for classes, others in ((old, was), (new, now))
     )
     as_first, as_second = np.split(after - before, 2)

@@ -101,7 +101,7 @@ def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     classes, step = model.classes, model.step
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_in(batches):
+        for block in (part for whole in blocks_in(batches) for part in whole.parts()):
             chain, starts = classes[block.chain(np.ones_like(block.trains))], bounds(block.lengths + 1)[:-1]
             counts = np.insert(block.counts[block.codes], np.cumsum(block.lengths), 0)
             per_token = np.minimum(counts, 1), np.log10(counts + 1), step[chain[:-1], chain[1:]]

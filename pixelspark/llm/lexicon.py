@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixelspark.functions.matrices import chunks
 from pixelspark.llm import compact
 from pixelspark.llm.corpus import as_bytes, identified, text_or_empty
 from pixelspark.llm.words import BETWEEN_BLANKS, Words, bounds
@@ -25,6 +26,7 @@ from pixelspark.session import cut_lineage
 
 BLOCK_TOKENS = 1 << 21
 LANE_TOKENS = 1 << 22
+TEXTS_AT_ONCE = 256
 
 # In place of a block's number, this marks the piece that holds a lane's whole vocabulary.
 VOCABULARY = -1
@@ -45,16 +47,23 @@ class Block(NamedTuple):
         units = self.units[self.codes[np.repeat(chosen, self.lengths)]]
         return np.insert(units, bounds(self.lengths[chosen]), 0)
 
+    def parts(self) -> Iterator[Block]:
+        """The same texts a few at a time, so that arrays with an entry per word stay in the processor's cache."""
+        firsts = bounds(self.lengths)
+        for own in chunks(len(self.lengths), TEXTS_AT_ONCE):
+            codes = self.codes[firsts[own.start] :][: self.lengths[own].sum()]
+            yield Block(self.doc_ids[own], self.lengths[own], self.trains[own], codes, self.units, self.counts)
+
 
 def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """Within a task, the blocks of encoded texts."""
     for batch in batches:
         for (*per_text, codes, n_codes), answers in zip(unpack(batch["tokens"]), batch["answers"]):
-            units, counts = np.empty((2, n_codes), np.int64)
+            units, counts = np.empty(n_codes, np.int32), np.empty(n_codes, np.int64)
             for asked, *meanings in unpack(answers.values if answers.is_valid else ()):
                 own = compact.unsqueeze_ascending(asked)
                 units[own], counts[own] = map(compact.unsqueeze, meanings)
-            yield Block(*per_text, compact.unsqueeze(codes), units, counts)
+            yield Block(*per_text, compact.unsqueeze(codes, dtype="<i4"), units, counts)
 
 
 @dataclass(frozen=True)

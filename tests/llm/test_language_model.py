@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from pixelspark.llm import lexicon
-from pixelspark.llm.exchange import best_class, log_likelihood
+from pixelspark.llm.exchange import GainBound, best_class, log_likelihood
 from pixelspark.llm.language_model import ClassBigrams, fit_language_model, score_texts
 from pixelspark.llm.queries import language_model_scores
 from pixelspark.llm.words import BETWEEN_BLANKS, Words
@@ -137,6 +137,17 @@ def test_no_single_move_helps_and_the_clustering_mostly_gains_as_much_as_sequent
     assert np.median([share_of_the_sequential_gain(corpus, seed) for seed in (1, 2, 3)]) > 0.99
 
 
+def test_the_bound_is_never_below_the_gain():
+    random = np.random.default_rng(0)
+    units, classes = np.repeat(random.zipf(1.2, 5000) % 900, random.integers(1, 3, 5000)), random.integers(1, 6, 900)
+    bigrams, members = np.zeros((900, 900)), np.eye(7)[classes]
+    np.add.at(bigrams, (units, np.roll(units, -1)), 1)
+    table, repeats, others = members.T @ bigrams @ members, bigrams.diagonal(), bigrams * (1 - np.eye(900))
+    _, gains = best_class(table, classes, others @ members, others.T @ members, repeats)
+    counts = np.hstack([others @ members, others.T @ members, repeats[:, None] * members])
+    assert (np.maximum(GainBound.of(table).at_most(classes, counts), 0) >= gains - 1e-9).all() and gains.any()
+
+
 def test_a_unit_moves_only_for_a_gain_and_then_to_the_lowest_of_equal_classes():
     table, nothing, to_boundary = np.full((4, 4), 10.0), np.zeros(4), np.array([3.0, 0, 0, 0])
     assert best_class(table, 2, nothing, nothing, 0) == (2, 0)
