@@ -26,6 +26,7 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixelspark.functions.values import quoted
 from pixelspark.operators.vectors import Vectors
 
 
@@ -51,7 +52,8 @@ class VectorStage(HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParam
     def _vectors(self, rows: DataFrame, expected: int | None = None) -> Vectors:
         """The input column, a list or an MLlib vector. If it is known to be of another width than expected, fail."""
         field = rows.schema[self.getInputCol()]
-        lists = vector_to_array(field.name) if field.dataType == VectorUDT() else F.col(field.name).cast("array<double>")
+        given = F.col(quoted(field.name))
+        lists = vector_to_array(given) if field.dataType == VectorUDT() else given.cast("array<double>")
         width = field.metadata.get("ml_attr", {}).get("num_attrs", expected)
         if width is None:
             (width,) = rows.where(lists.isNotNull()).select(F.size(lists)).first() or (1,)

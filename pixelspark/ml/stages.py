@@ -58,7 +58,8 @@ class SlideScalerModel(_Scaling, FittedStage):
         vectors, slide = self._vectors(rows, self.getOrDefault("width")), self.getOrDefault("slideCol")
         scalers = self.to_table()
         if self.getOrDefault("fitNewSlides"):
-            unknown = vectors.with_rows(lambda rows: drop_listed(rows.dropna(subset=slide), slide, scalers.select("run")))
+            known = scalers.select("run")
+            unknown = vectors.with_rows(lambda rows: drop_listed(rows.dropna(subset=slide), slide, known))
             if not unknown.rows.isEmpty():
                 scalers = scalers.union(self._scalers(unknown).select(*scalers.columns))
         return self._output(vectors.combine(scalers.toDF(slide, "_scales"), vectors.width, np.divide))
@@ -172,4 +173,5 @@ class AsVector(VectorStage, Transformer):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         vectors, name = self._vectors(rows), self.getOutputCol()
-        return with_width(vectors.rows.withColumn(name, array_to_vector("_vector")).drop("_vector"), name, vectors.width)
+        converted = vectors.rows.withColumn(name, array_to_vector("_vector")).drop("_vector")
+        return with_width(converted, name, vectors.width)

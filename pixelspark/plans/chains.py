@@ -100,7 +100,8 @@ def cross_validate_reductions(
         least = min(pooled.values())
         best = next(choice for choice, mse in pooled.items() if math.isclose(mse, least, rel_tol=TIE_TOLERANCE))
         regression = ml.LeastSquares(labelCol="density_cd8", targetTransform=transform, outputCol="predicted")
-        chain = Pipeline(stages=[scaler, ml.Logarithm(), ml.Reducer(method=best[0], k=best[1]), regression]).fit(labelled)
+        stages = [scaler, ml.Logarithm(), ml.Reducer(method=best[0], k=best[1]), regression]
+        chain = Pipeline(stages=stages).fit(labelled)
         _require_alike(chain, _saved(chain, results), labelled)
     choices = [(*choice, width, n, mse, choice == best if best else None) for choice, mse in pooled.items()]
     return results.write_rows("choices", choices, CHOICES_SCHEMA)

@@ -70,11 +70,12 @@ class PeakFolders:
         root = qualified(spark, directory)
 
         def open_all(file: str) -> FeatherFiles:
-            return FeatherFiles(spark, [f"{root}/{name}/{file}" for name in names], "by_folder", MICRODISSECTION_COLUMNS)
+            paths = [f"{root}/{name}/{file}" for name in names]
+            return FeatherFiles(spark, paths, "by_folder", MICRODISSECTION_COLUMNS)
 
         self._matrix, self._pixels = concurrently(spark, *(partial(open_all, file) for file in vars(files).values()))
         if uneven := self._matrix.rows_by_folder().exceptAll(self._pixels.rows_by_folder()).first():
-            raise MisalignedError(f"the {uneven.n_rows} spectra in {uneven.folder} and its observations differ in number")
+            raise MisalignedError(f"the spectra in {uneven.folder} and its observations differ in number")
         self.masses = self._matrix.names
         listed = local_frame(spark, enumerate(self.masses), SCHEMAS["peak_masses"])
         self.channels = find_contamination(listed, contaminants, len(self.masses))

@@ -219,11 +219,12 @@ class _Writer(DataSourceArrowWriter):
         file_system, folder = arrow_location(self.folder)
         file_system.create_dir(folder)
         name = f"part-{TaskContext.get().partitionId():07d}-{uuid.uuid4().hex}{SUFFIX}"
-        lz4 = pa.ipc.IpcWriteOptions(compression="lz4")
-        with file_system.open_output_stream(f"{folder}/_{name}") as sink, pa.ipc.new_file(sink, wide, options=lz4) as file:
+        draft, lz4 = f"{folder}/_{name}", pa.ipc.IpcWriteOptions(compression="lz4")
+        with file_system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, wide, options=lz4) as file:
             for batch in batches:
                 spread = to_matrix(batch["vector"], len(self.headers)).T if self.headers else ()
-                file.write_batch(pa.record_batch([*(batch[field.name] for field in plain), *map(to_values, spread)], wide))
+                columns = [*(batch[field.name] for field in plain), *map(to_values, spread)]
+                file.write_batch(pa.record_batch(columns, wide))
         return _Draft(name)
 
     def commit(self, drafts: list[_Draft]) -> None:

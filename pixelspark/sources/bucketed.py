@@ -43,7 +43,7 @@ def is_bucketed(spark: SparkSession, path: str) -> bool:
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table as the catalog's, under a name that changes whenever it is written anew, so no stale listing is used."""
+    """The table from the catalog, under a name that changes with every write, so that no stale listing is used."""
     about, location = json.loads(read_text(spark, f"{path}/{DESCRIPTION}")), qualified(spark, path)
     columns, key = schema.toDDL(), quoted(about["key"])
     name = f"pixelspark_{hashlib.sha256(repr((about, location, columns)).encode()).hexdigest()[:32]}"

@@ -82,7 +82,7 @@ def arrow_location(path: str) -> tuple[FileSystem, str]:
 
 
 def visible_entries(folder: str) -> list[FileInfo]:
-    """What lies directly in a folder, which need not exist, by name. Names that start with ``_`` or ``.`` are hidden."""
+    """What lies directly in a folder, which need not exist, by name. A leading ``_`` or ``.`` hides an entry."""
     file_system, inner = arrow_location(folder)
     entries = file_system.get_file_info(FileSelector(inner, allow_not_found=True))
     return sorted((entry for entry in entries if entry.base_name[0] not in "_."), key=lambda entry: entry.base_name)

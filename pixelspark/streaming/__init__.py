@@ -2,5 +2,6 @@
 
 Each job is a function ``(spark, data, out)``. It reads its streamed tables as folders of Parquet files, handles
 all files that are new since its last call with the same ``out``, and stops. Call it on a schedule. It may be
-stopped at any point: a delivery that is replayed after a restart changes nothing.
+stopped at any point: a delivery that is replayed after a restart changes nothing. The jobs in `folders` also
+take the directory in which slide folders of Feather files appear.
 """

@@ -47,7 +47,7 @@ def _scores(results: Results) -> AppendStore:
 def ingest_arriving_folders(
     spark: SparkSession, data: Data, directory: str, out: str, files: FolderFiles = FolderFiles()
 ) -> None:
-    """Add the listed slides whose folders have become whole to the table that `ingest_slide_peak_folders` would give."""
+    """Add the listed slides whose folders have become whole to a table like that of `ingest_slide_peak_folders`."""
     results = Results.open(spark, out, "ingest_arriving_folders")
     _append_arrivals(Tables(spark, data), directory, files, _united(results), PeakFolders.united)
 
@@ -95,7 +95,8 @@ def _append_arrivals(
             store.append(reduce(DataFrame.union, parts), number)
 
     options = {"files": json.dumps([files.peaks, files.observations]), "slides": json.dumps(sorted(slides))}
-    stream = spark.readStream.format(register(spark, SlideFolderSource)).load(directory, log=f"{progress}/folders", **options)
+    reader = spark.readStream.format(register(spark, SlideFolderSource))
+    stream = reader.load(directory, log=f"{progress}/folders", **options)
     query = stream.writeStream.foreachBatch(append).start(checkpointLocation=f"{progress}/query")
     try:
         query.processAllAvailable()

@@ -30,7 +30,8 @@ def test_given_features_come_back_with_a_partition_per_range_of_batches(reader,
 
 
 def test_a_declared_schema_chooses_casts_and_fills_columns(reader, tmp_path):
-    for folder, table in (("a1", {"Run": ["s"], "x": [1], "note": ["n"]}), ("a2", {"x": [2], "note": [""], "Run": ["t"]})):
+    tables = {"a1": {"Run": ["s"], "x": [1], "note": ["n"]}, "a2": {"x": [2], "note": [""], "Run": ["t"]}}
+    for folder, table in tables.items():
         (tmp_path / folder).mkdir()
         feather.write_feather(pa.table(table), tmp_path / folder / "rows.feather")
     rows = reader.schema("x double, run string, absent int").load(f"{tmp_path}/a?/*.feather")
