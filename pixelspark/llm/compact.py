@@ -23,14 +23,16 @@ def squeeze(numbers: np.ndarray) -> Compact:
     return len(numbers), [pa.compress(plane.copy(), "zstd", asbytes=True) for plane in planes]
 
 
-def unsqueeze(compact: Compact, at: np.ndarray | None = None, dtype: str = "<i8") -> np.ndarray:
+def unsqueeze(compact: Compact, at: np.ndarray | None = None, dtype: type = np.int64) -> np.ndarray:
     """All the numbers, or those ``at`` some places."""
     length, planes = compact
-    numbers = np.zeros(length if at is None else len(at), dtype)
-    for place, plane in enumerate(planes):
+    numbers = np.zeros(length if at is None else len(at), np.uint8)
+    for done, plane in enumerate(reversed(planes)):
         in_bytes = np.frombuffer(pa.decompress(plane, length, "zstd"), np.uint8)
-        numbers.view(np.uint8)[place :: numbers.itemsize] = in_bytes if at is None else in_bytes[at]
-    return numbers
+        numbers = numbers.astype(np.min_scalar_type(256**done), copy=False)
+        numbers <<= 8 * bool(done)
+        numbers |= in_bytes if at is None else in_bytes[at]
+    return numbers.astype(dtype)
 
 
 def squeeze_ascending(numbers: np.ndarray) -> Compact:

@@ -30,7 +30,7 @@ from pixelspark.llm.words import expand
 from pixelspark.models.weights import MAX_MODEL_BYTES
 from pixelspark.operators.folding import pack, unpack
 from pixelspark.operators.shards import CachedBlocks
-from pixelspark.session import cut_lineage
+from pixelspark.session import cores, cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,8 @@ TOKENS_PER_SHARD = 1 << 19
 PENDING_BIGRAMS = 1 << 21
 UNITS_AT_ONCE = 512
 TOKENS_AT_ONCE = 1 << 14
+SHARDS_PER_TASK = 8
+ROUNDING = 1e-3
 
 # The first units are the commonest, and would chase each other from class to class if all moved at once.
 HEAVY_UNITS = 4096
@@ -103,21 +105,22 @@ def file_bigrams(
         raise ValueError(f"the classes of {n_units} units are too large to send to every task; raise the least count")
     filing = Filing(n_units, TURNS * math.ceil(max(n_units / UNITS_PER_SHARD, n_tokens / TOKENS_PER_SHARD) / TURNS))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pieces are merged as they come, so a common word's shard holds little more than its distinct bigrams."""
         pending = []
         for batch in batches:
             pending += [(unsqueeze_ascending(keys), unsqueeze(counts)) for keys, counts in unpack(batch["summary"])]
             if sum(len(keys) for keys, _ in pending[1:]) > max(PENDING_BIGRAMS, len(pending[0][0])):
                 pending = [_added_up(pending)]
-        if pending:
-            keys, counts = _added_up(pending)
-            summary = pack([(squeeze_ascending(keys), squeeze(counts))])
-            yield pa.record_batch({"shard": batch["shard"][:1], "summary": summary})
+        keys, counts = _added_up(pending)
+        summary = pack([(squeeze_ascending(keys), squeeze(counts))])
+        yield pa.record_batch({"shard": pa.repeat(shard[0], 1), "summary": summary})
 
     pieces = rows.mapInArrow(lambda batches: map(filing.pieces, chains_in(batches)), "shard int, summary binary")
-    by_shard = pieces.repartitionById(filing.n_shards, "shard")
-    return Bigrams(filing, cut_lineage(by_shard.mapInArrow(add_up, pieces.schema)))
+    per_turn, at_once = filing.n_shards // TURNS, cores(rows.sparkSession)
+    tasks = min(per_turn, at_once * math.ceil(per_turn / at_once / SHARDS_PER_TASK))
+    dealt = pieces.withColumn("task", F.expr(f"int(shard div {TURNS})")).repartitionById(tasks, "task")
+    return Bigrams(filing, cut_lineage(dealt.groupBy("shard", "task").applyInArrow(add_up, pieces.schema)))
 
 
 def exchange_classes(bigrams: Bigrams, n_classes: int, tolerance: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -179,7 +182,8 @@ def log_likelihood(table: np.ndarray) -> float:
 class GainBound(NamedTuple):
     """A cheap ceiling on what `best_class` can find, which spares that work for the many units that will stay.
 
-    Changing a count T by d changes T ln T by at least ``d * (ln T + 1)``, and by at most ``d * d / T`` more.
+    Changing a count T by d changes T ln T by at least ``d * (ln T + 1)``, and by at most ``d * d / T`` more. The sums are
+    taken in single precision, so each token adds `ROUNDING` to the bound.
     """
 
     slopes: np.ndarray
@@ -188,19 +192,21 @@ class GainBound(NamedTuple):
     @classmethod
     def of(cls, table: np.ndarray) -> GainBound:
         cells, log_sizes = np.maximum(table, 1), np.log(np.maximum(table.sum(axis=1), 1))
-        within, size = np.tile(cells.diagonal(), (len(table), 1)), len(table)
+        within, size = cells.diagonal(), len(table)
         slopes = np.vstack([np.log(cells.T) - 2 * log_sizes, np.log(cells), np.log(within) - 2 * log_sizes])
         # Three of a unit's counts meet in a class's own cell, and the square of their sum is at most thrice theirs.
-        meeting = np.vstack([1 + 2 * np.eye(size), 1 + 2 * np.eye(size), np.full((size, size), 3)])
-        return cls(slopes, meeting / np.vstack([cells.T, cells, within]))
+        meeting = np.vstack([1 + 2 * np.eye(size), 1 + 2 * np.eye(size), np.full(size, 3)])
+        return cls(np.float32(slopes), np.float32(meeting / np.vstack([cells.T, cells, within])))
 
     def at_most(self, own: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """For units with their three lines of counts by class side by side, the most that any move gains."""
-        linear, quadratic = counts @ self.slopes, np.square(counts) @ self.curvatures
+        """For units with their successors, predecessors and repeats side by side, the most that any move gains."""
+        counts = counts.astype(np.float32)
+        linear, slack = counts @ self.slopes, counts @ np.full(len(self.slopes), ROUNDING, np.float32)
+        quadratic = np.square(counts, out=counts) @ self.curvatures
         at_own = np.arange(len(own)), own
         leaving, joining = quadratic[at_own] - linear[at_own], linear + quadratic
         joining[:, 0] = joining[at_own] = -np.inf
-        return leaving + joining.max(axis=1)
+        return leaving + joining[at_own[0], joining.argmax(axis=1)] + slack
 
 
 def best_class(table: np.ndarray, own, successors: np.ndarray, predecessors: np.ndarray, repeats):
@@ -246,17 +252,20 @@ def _best_classes(
 ) -> tuple[np.ndarray, float]:
     """The best class of each of a shard's units, and their summed gains. Those with over ``most_tokens`` stay."""
     keys, n, own = unsqueeze_ascending(stored[0]), unsqueeze(stored[1]), classes[shard :: filing.n_shards].copy()
-    bound, hopeful, their_counts = GainBound.of(table), [], []
+    bound, hopeful, their_counts, size = GainBound.of(table), [], [], len(table)
+    # A unit that follows itself has its own class for a neighbour, and all such counts share the last column.
+    first_cells = (2 * size + 1) * (np.arange(len(own))[:, None] % UNITS_AT_ONCE) + size * np.arange(3)
+    first_cells[:, REPEATS] -= own
     for units in chunks(len(own), UNITS_AT_ONCE):
         held = slice(*np.searchsorted(keys, filing.first_keys(np.array([units.start, units.stop]))))
         line, other = filing.split(keys[held])
-        cells = (line - 3 * units.start) * len(table) + classes.take(other)
-        counts = np.bincount(cells, n[held], 3 * own[units].size * len(table)).reshape(-1, 3 * len(table))
+        cells = first_cells.take(line) + classes.take(other)
+        counts = np.bincount(cells, n[held], own[units].size * (2 * size + 1)).reshape(own[units].size, -1)
         (chosen,) = np.nonzero(bound.at_most(own[units], counts) > 0)
         hopeful.append(units.start + chosen)
         their_counts.append(counts[chosen])
-    hopeful, (successors, predecessors, repeats) = np.concatenate(hopeful), np.hsplit(np.vstack(their_counts), 3)
-    best, gains = best_class(table, own[hopeful], successors, predecessors, repeats.sum(axis=1))
+    successors, predecessors, repeats = np.hsplit(np.vstack(their_counts), [size, 2 * size])
+    best, gains = best_class(table, own[hopeful := np.concatenate(hopeful)], successors, predecessors, repeats.ravel())
     own[hopeful] = np.where(successors.sum(axis=1) > most_tokens, own[hopeful], best)
     return own, gains.sum()
 
@@ -287,7 +296,7 @@ def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, n
     """The distinct keys of some ascending ``(keys, counts)``, and the total count of each."""
     keys, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(np.diff(keys := keys[order], prepend=-1))
+    firsts = np.flatnonzero(np.diff(keys := keys[order], prepend=-1) > 0)
     return keys[firsts], np.add.reduceat(counts[order], firsts)
 
 

@@ -63,7 +63,7 @@ def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             for asked, *meanings in unpack(answers.values if answers.is_valid else ()):
                 own = compact.unsqueeze_ascending(asked)
                 units[own], counts[own] = map(compact.unsqueeze, meanings)
-            yield Block(*per_text, compact.unsqueeze(codes, dtype="<i4"), units, counts)
+            yield Block(*per_text, compact.unsqueeze(codes, dtype=np.int32), units, counts)
 
 
 @dataclass(frozen=True)
@@ -185,13 +185,14 @@ def _blocks(docs: DataFrame, trains: Column) -> tuple[DataFrame, int]:
 def _block(texts: list[tuple], spelt: list[pa.Array], n_tokens: int) -> pa.RecordBatch:
     """The commoner a word is in the block, the smaller its code, and so the fewer bytes it takes."""
     doc_ids, lengths, trains = map(np.concatenate, zip(*texts))
-    encoded = pc.dictionary_encode(pa.chunked_array(spelt, pa.binary())).combine_chunks()
-    which, size = encoded.indices.to_numpy(), len(encoded.dictionary)
-    by_count, codes = np.argsort(-np.bincount(which), kind="stable"), np.empty(size, np.int32)
-    codes[by_count] = np.arange(size)
-    counts = np.bincount(which[np.repeat(trains, lengths)], minlength=size)[by_count]
-    tokens = doc_ids, lengths, trains, compact.squeeze(codes[which]), size
-    dictionary = compact.squeeze(counts), compact.squeeze_words(encoded.dictionary.take(by_count))
+    encoded = pc.dictionary_encode(pa.chunked_array(spelt, pa.binary()))
+    which = pa.chunked_array([chunk.indices for chunk in encoded.chunks], pa.int32()).to_numpy()
+    words = encoded.chunks[-1].dictionary if len(which) else spelt[0]
+    counts, codes = np.zeros(len(words), np.int32), np.empty(len(words), np.int32)
+    np.add.at(counts, which[np.repeat(trains, lengths)], np.int32(1))
+    codes[by_count := np.argsort(-counts, kind="stable")] = np.arange(len(words))
+    tokens = doc_ids, lengths, trains, compact.squeeze(codes[which]), len(words)
+    dictionary = compact.squeeze(counts[by_count]), compact.squeeze_words(words.take(by_count))
     return pa.record_batch({"n": [n_tokens], "tokens": pack([tokens]), "dictionary": pack([dictionary])})
 
 

@@ -144,7 +144,7 @@ def test_the_bound_is_never_below_the_gain():
     np.add.at(bigrams, (units, np.roll(units, -1)), 1)
     table, repeats, others = members.T @ bigrams @ members, bigrams.diagonal(), bigrams * (1 - np.eye(900))
     _, gains = best_class(table, classes, others @ members, others.T @ members, repeats)
-    counts = np.hstack([others @ members, others.T @ members, repeats[:, None] * members])
+    counts = np.hstack([others @ members, others.T @ members, repeats[:, None]])
     assert (np.maximum(GainBound.of(table).at_most(classes, counts), 0) >= gains - 1e-9).all() and gains.any()
 
 
