@@ -77,7 +77,7 @@ def blocks_of(page: str) -> Iterator[Block]:
     for match in [*MARKUP.finditer(page), None]:
         if piece := page[at : match.start() if match else None]:
             pieces.append(piece := _decoded(piece) if "&" in piece else piece)
-            if piece.strip():
+            if piece and not piece.isspace():
                 leaves.append(elements.leaf(piece))
                 after_break = False
         at, closing, tag, attributes = (match.end(), *match.group(2, 3, 4)) if match else (None, "/", "html", "")
@@ -85,7 +85,7 @@ def blocks_of(page: str) -> Iterator[Block]:
             continue
         tag = tag.lower()
         if leaves and (tag in BLOCKS or tag == "br" and after_break):
-            yield Block(" ".join("".join(pieces).split()), leaves)
+            yield Block(_single_spaced("".join(pieces)), leaves)
             pieces, leaves = [], []
         if tag == "br":
             pieces.append(" ")
@@ -117,8 +117,9 @@ class _OpenElements:
                 self._close_from(place)
         if tag in VOID:
             return
-        marks = _marks(attributes) if MARKING_ATTRIBUTE.search(attributes) else ()
-        path = tuple(dict.fromkeys((*self.paths[-1], tag, *marks)))
+        path = self.paths[-1] if tag in self.paths[-1] else (*self.paths[-1], tag)
+        if attributes and MARKING_ATTRIBUTE.search(attributes):
+            path = tuple(dict.fromkeys((*path, *_marks(attributes))))
         self.places[tag].append(len(self.tags))
         if tag in BLOCKS:
             self.blocks.append(len(self.tags))
@@ -150,6 +151,11 @@ def _marks(attributes: str) -> Iterator[str]:
             yield "hidden"
 
 
+def _single_spaced(text: str) -> str:
+    """A printable text has no white space but blanks, so most need not be cut into words."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _decoded(text: str) -> str:
     """Python refuses numbers of thousands of digits. Eight are already beyond the last code point."""
     return html.unescape(ENDLESS_NUMBER.sub(lambda digits: digits[0].lstrip("0")[:8] or "0", text))

@@ -35,7 +35,8 @@ from pixelspark.operators.splits import draw
 from pixelspark.session import cores, use_small_arrow_batches
 
 MARK_BUCKETS = 1 << 30
-WORD_BUCKETS = 1 << 12
+WORD_BITS = 12
+WORD_BUCKETS = 1 << WORD_BITS
 MAX_GRADIENT_NORM = 1.0
 
 
@@ -43,13 +44,13 @@ MAX_GRADIENT_NORM = 1.0
 class Labelling:
     """How the labeller is fitted.
 
-    It learns from a seeded sample of at most ``sample_pages`` pages of up to ``sample_chars`` characters, as many
+    It learns from a seeded sample of at most ``sample_pages`` pages of up to ``sample_bytes`` each, as many
     labelled examples, and ``layouts`` made-up pages. ``width`` is that of the embeddings and of each direction's state.
     ``word_decay`` pulls the embeddings of words that tell nothing, as most do, back to zero.
     """
 
     sample_pages: int = 256
-    sample_chars: int = 1 << 17
+    sample_bytes: int = 1 << 17
     layouts: int = 4096
     width: int = 24
     epochs: int = 3
@@ -138,12 +139,13 @@ def fit_block_labeller(
 
 
 def _sample(pages: DataFrame, settings: Labelling) -> pa.Table:
-    """``(html, text)`` of the pages with the lowest lots. The last lot is found first, so no other page is moved."""
+    """``(html, text)`` of the pages with the lowest lots. Their ids are found first, so the scan can skip the rest."""
     lot = draw(settings.seed, "page_id").alias("lot")
-    (last,) = pages.select(lot).orderBy("lot").limit(settings.sample_pages).agg(F.max("lot")).first()
-    drawn = pages.select(lot, text_or_empty("html").alias("html"), F.col("text").cast("string"))
-    short = F.greatest(F.length("html"), F.length("text")) <= settings.sample_chars
-    chosen = drawn.where((F.col("lot") <= F.lit(last)) & short).orderBy(*drawn.columns).limit(settings.sample_pages)
+    ids = [row.page_id for row in pages.select("page_id").dropna().orderBy(lot).limit(settings.sample_pages).collect()]
+    columns = lot, text_or_empty("html").alias("html"), F.col("text").cast("string")
+    drawn = pages.where(F.col("page_id").isin(ids)).select(*columns)
+    short = drawn.where(F.greatest(F.octet_length("html"), F.octet_length("text")) <= settings.sample_bytes)
+    chosen = short.orderBy(*drawn.columns).limit(settings.sample_pages)
     return chosen.toArrow().drop_columns("lot").cast(pa.schema({"html": pa.string(), "text": pa.string()}))
 
 
@@ -199,7 +201,7 @@ def _features(leaves: Sequence[Leaf]) -> SparseRows:
     is_mark = np.repeat(np.tile([True, False], len(leaves)), np.column_stack([n_marks, words.counts]).ravel())
     columns, values = np.empty(len(is_mark), np.int32), np.ones(len(is_mark), np.float32)
     columns[is_mark] = np.fromiter(chain.from_iterable(map(hashed.get, settings)), np.int32)
-    columns[~is_mark], values[~is_mark] = words.hashes() % WORD_BUCKETS, 1 / words.counts[words.owner]
+    columns[~is_mark], values[~is_mark] = words.buckets(WORD_BITS), (1 / np.maximum(words.counts, 1))[words.owner]
     return SparseRows(n_marks + words.counts, columns, values)
 
 

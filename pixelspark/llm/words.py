@@ -94,6 +94,15 @@ class Words:
         mixed = scramble(scramble(values) + (64 * place + surplus_bits + 1).view(np.uint64))
         return np.add.reduceat(mixed, bounds(pieces)[:-1])
 
+    def buckets(self, bits: int) -> np.ndarray:
+        """Each word's length and its first and last eight bytes, hashed to ``bits``. Much cheaper than `hashes`."""
+        surplus_bits = (64 - 8 * np.minimum(self.lengths, 8)).view(np.uint64)
+        mixed = self.lengths.astype(np.uint64)
+        for places in (self._starts, np.maximum(self._ends - 8, self._starts)):
+            mixed += self._eights()[places] << surplus_bits >> surplus_bits
+            mixed *= np.uint64(0x9E3779B97F4A7C15)
+        return mixed >> np.uint64(64 - bits)
+
     def endings(self, groups: int) -> np.ndarray:
         """Each word's last three bytes, or all of a shorter word, hashed to a number below ``groups``."""
         size = np.minimum(self.lengths, 3)

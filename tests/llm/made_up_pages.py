@@ -36,8 +36,8 @@ PAGES = {
     ),
     "interrupted": (
         '<div class="cookie-notice"><p>This site stores small files on your device.</p><button>Fine</button></div>'
-        f'<article><header><h1>{TITLE}</h1></header><p>{A}</p><aside><ul>{TEASERS}</ul></aside><ul><li>Sandbags</li><li>'
-        'Two pumps</li></ul><form><label>Get the weekly letter</label><input name=q><button>Go</button></form>'
+        f'<article><header><h1>{TITLE}</h1></header><p>{A}</p><aside><ul>{TEASERS}</ul></aside><ul><li>Sandbags</li>'
+        '<li>Two pumps</li></ul><form><label>Get the weekly letter</label><input name=q><button>Go</button></form>'
         f'<blockquote>{B}</blockquote><p>See the <a href="/map">map</a> for <em>closed</em> roads.</p>'
         f'<section class="comments"><article><p>{D}</p></article></section></article>',
         [TITLE, A, "Sandbags", "Two pumps", B, "See the map for closed roads."],

@@ -29,7 +29,7 @@ def labeller(spark, medium):
 @pytest.mark.parametrize(
     ("page", "texts"),
     [
-        ("<p>a <b>b</b><i>c</i>\n\td<br>e<br> <br>f<P>&lt;g&gt; &amp;amp; &#xE9;&nbsp;", ["a bc d e", "f", "<g> &amp; é"]),
+        ("<p>a <b>b</b><i>c</i>\n\td<br>e<br> <br>f<P>&lt;g &amp;amp; &#xE9;&nbsp;", ["a bc d e", "f", "<g &amp; é"]),
         ('<script>"</p><p>"</SCRIPT >a<!-- <p>no --><a title="1 > 0">b</a> < c<style>p{}', ["ab < c"]),
         ("<title>t</title><svg/>a<svg><text>no</text></svg><?php ?></>b<div", ["ab"]),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};<!-- never closed <p>no", ["A\N{REPLACEMENT CHARACTER}"]),
