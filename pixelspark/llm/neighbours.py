@@ -59,7 +59,8 @@ def nearest_neighbours(
 
     Both tables are ``(vec_id, embedding)``. A query never finds its own id, and meets only vectors of its own
     length. Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite entry, take no
-    part. Of rows that share an id, the one with the smallest vector counts.
+    part. Of rows that share an id, the one with the smallest vector counts. Other columns are ignored, and no rows
+    give no rows.
     """
     vectors, queries = cut_lineage(_usable(vectors)), cut_lineage(_usable(queries))
     shards, blocks = (max(1, math.ceil(rows.count() / settings.rows_per_task)) for rows in (vectors, queries))

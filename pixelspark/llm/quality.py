@@ -87,7 +87,7 @@ def resample(
     By default, ``k`` is the number of documents that the target model explains as well as the raw one, within the
     tolerance. That removes about as many documents as are unlike the examples, and none from a clean corpus.
     The keys then include that tolerance too, or a long text that is well within it would rank below short junk.
-    A given ``k`` is drawn by the weights alone.
+    Among the kept documents, ``rank`` then mostly follows length. A given ``k`` is drawn by the weights alone.
 
     Texts are weighed whole, a null one like an empty one. Rows without an id and other columns are ignored, and no
     rows give no rows.
