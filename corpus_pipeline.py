@@ -4,7 +4,10 @@ Each stage is a function ``(spark, docs, sf_dir)``, where ``sf_dir`` is the fold
 that the stage before it kept, and all stages but the last return the columns that they were given.
 
 Every stage drops rows without a ``doc_id``, reads a null text as an empty one but leaves it null, carries any other
-columns along, and turns no rows into no rows. Repeated rows share their fate until deduplication leaves one.
+columns along, and turns no rows into no rows. Repeated rows share their fate until deduplication leaves one. The last
+stage replaces any columns named like those that it adds, such as ``position``.
+
+No stage removes personal data. Apply `pixelspark.llm.personal_data.sanitise` before publishing the result.
 """
 
 from __future__ import annotations
