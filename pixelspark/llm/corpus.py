@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pixelspark.session import use_small_arrow_batches
 
@@ -26,6 +27,14 @@ def texts(docs: DataFrame) -> DataFrame:
     return identified(docs).select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """A hash of all columns, which orders rows that share an id by their content rather than by their arrival."""
+    row = F.struct("*")
+    values = [(row[field.name], isinstance(field.dataType, StringType)) for field in rows.schema]
+    hashable = [value if is_text else F.to_json(F.array(value)) for value, is_text in values]
+    return F.xxhash64(*(F.xxhash64(value) for value in hashable))
+
+
 def as_bytes(rows: DataFrame) -> DataFrame:
     """``rows`` with ``text`` in UTF-8, set to reach Python about a megabyte, or one longer text, at a time."""
     use_small_arrow_batches(rows.sparkSession)

@@ -4,34 +4,30 @@ Each source is a seeded shuffle of its documents, cut into blocks. Block j of a
 slot floor(j / w) and due by ceil((j + 1) / w). Every slot goes to the released block with the earliest deadline.
 All deadlines are met, so in every prefix of the mixture each source is less than one block from its target.
 
-The order follows from the weights alone. Each slot depends on those before it, so it is played through the whole
-budget and stored range by range. Documents find their slots in that table in parallel, with built-in functions only.
+Sources, blocks and slots are all tables, built with built-in functions only, so any number of each may occur. The order
+is worked out on ids and sizes, and the texts cross one shuffle to meet it.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
-from itertools import count, islice
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelspark.llm.corpus import identified
+from pixelspark.llm.corpus import identified, row_digest
+from pixelspark.llm.deadlines import earliest_deadline_first
 from pixelspark.session import cut_lineage, shuffle_width
 
-MAX_SOURCES = 10_000
-SLOTS_PER_RANGE = 1 << 18
-SLOTS_PER_ROW = 1 << 10
-TURN = ("lane", "block", "release", "deadline", "slot")
+BLOCKS_PER_ROW = 1 << 14
+GREATEST_SHARE = 1 << 62
+TEMPERED_BITS = 49
 PLACEMENT = ("target_weight", "epoch", "block", "release", "deadline", "slot", "position")
+WEIGHT_RULE = "weights must be finite and not negative, and some source with documents needs one"
 
 
 @dataclass(frozen=True)
@@ -58,29 +54,23 @@ def schedule_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
     runs out starts its next ``epoch``. A document that the budget leaves unused has one row, with a null slot.
     The null source is a source of its own, repeated rows are documents of their own, a null or non-positive size
     counts as 1, and input columns named like the placement are replaced. Texts pass through untouched. Rows
-    without an id are left out, and no rows give no rows. More than `MAX_SOURCES` sources, or no source with a
-    positive weight, raise ValueError.
+    without an id are left out, and no rows give no rows. Equal deadlines go to the source that sorts first, and rows
+    that share an id go by a hash of their content, so the input's order never matters. If no source with documents has
+    a positive weight, ValueError is raised.
     """
     size = F.greatest(F.col(mixture.size), F.lit(1)) if mixture.size else F.lit(1)
     rows = identified(docs).select(
         F.struct("*").alias("doc"),
-        F.col("source").cast("string"),
-        size.cast("long").alias("size"),
         F.xxhash64("doc_id", F.lit(mixture.seed)).alias("draw"),
+        row_digest(docs).alias("digest"),
+        _lane(F.col("source")).alias("lane"),
+        size.cast("long").alias("size"),
     )
-    lanes, turns = _timetable(docs.sparkSession, _source_sizes(rows), mixture)
-    rows = rows.join(F.broadcast(lanes.select("name", "lane")), F.col("source").eqNullSafe(F.col("name")))
-    rows = _with_offsets(rows.select("doc", "lane", "size", "draw")).join(F.broadcast(lanes), "lane")
-
-    last_epoch = F.expr("(quota - 1 - offset) div total")
-    epochs = F.when(F.col("offset") < F.col("quota"), F.sequence(F.lit(0), last_epoch))
-    uses = rows.withColumn("epoch", F.explode_outer(epochs)).withColumn("at", F.expr("epoch * total + offset"))
-    # An unused document asks for a block beyond its source's quota: null keys would all meet in one task.
-    uses = uses.withColumn("turn", F.expr(f"coalesce(at, offset) div {mixture.block_size}"))
-    placed = uses.join(turns.withColumn("turn", F.col("block")).hint("shuffle_hash"), ["lane", "turn"], "left")
-    placed = placed.withColumn("position", F.col("slot") * mixture.block_size + F.col("at") % mixture.block_size)
+    placements = _placements(rows.drop("doc"), mixture).hint("shuffle_hash")
+    # Equal rows are interchangeable, so one of them fills the places of all.
+    distinct = rows.select("draw", "digest", "doc").dropDuplicates(["draw", "digest"])
     own = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in PLACEMENT]
-    return placed.select(*own, *PLACEMENT)
+    return distinct.join(placements, ["draw", "digest"]).select(*own, *PLACEMENT)
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -91,7 +81,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 def whole_shares(weights: Sequence[float]) -> list[int]:
     """Whole numbers in exactly the weights' proportions. Floats that stand for simple ratios are read as those."""
     if not all(0 <= weight < math.inf for weight in weights) or not any(weights):
-        raise ValueError("weights must be finite and not negative, and some source with documents needs one")
+        raise ValueError(WEIGHT_RULE)
     greatest = Fraction(float(max(weights)))
     ratios = [Fraction(float(weight)) / greatest for weight in weights]
     simple = [ratio.limit_denominator(10**6) for ratio in ratios]
@@ -101,65 +91,74 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
     return [int(ratio * denominator) for ratio in ratios]
 
 
-def earliest_deadline_first(shares: Sequence[int]) -> Iterator[tuple[int, ...]]:
-    """The `TURN` that takes each slot, without end. Equal deadlines go to the earlier source."""
-    total, released = sum(shares), []
-    waiting = [(0, lane, 0) for lane, share in enumerate(shares) if share]
-    for slot in count():
-        while waiting and waiting[0][0] <= slot:
-            release, lane, block = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(block + 1) * total // shares[lane]), lane, block, release))
-        deadline, lane, block, release = heapq.heappop(released)
-        yield lane, block, release, deadline, slot
-        heapq.heappush(waiting, ((block + 1) * total // shares[lane], lane, block + 1))
-
-
-def _source_sizes(rows: DataFrame) -> dict[str | None, int]:
-    sizes = rows.groupBy("source").agg(F.sum("size")).orderBy("source").limit(MAX_SOURCES + 1).collect()
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"there are more than {MAX_SOURCES} sources; group them before mixing")
-    return dict(sizes)
-
-
-def _timetable(spark: SparkSession, sizes: dict[str | None, int], mixture: Mixture) -> tuple[DataFrame, DataFrame]:
-    """A lane for each source, and the `TURN` of every slot of the budget."""
-    given = mixture.weights
-    weights = [size**mixture.exponent if given is None else given.get(name, 0) for name, size in sizes.items()]
-    shares = whole_shares(weights) if sizes else [1]
-    budget = sum(sizes.values()) if mixture.budget is None or not sizes else max(mixture.budget, 0)
-    turns, blocks = _stored_turns(spark, shares, math.ceil(Fraction(budget, mixture.block_size)))
-    quotas, whole = (blocks * mixture.block_size).tolist(), sum(shares)
-    lanes = [
-        {"name": name, "lane": lane, "total": size, "target_weight": shares[lane] / whole, "quota": quotas[lane]}
-        for lane, (name, size) in enumerate(sizes.items())
-    ]
-    lane_type = "array<struct<name string, lane int, total long, target_weight double, quota long>>"
-    return spark.range(1, numPartitions=1).select(F.inline(_literal(lanes, lane_type))), turns
-
-
-def _stored_turns(spark: SparkSession, shares: Sequence[int], n_slots: int) -> tuple[DataFrame, np.ndarray]:
-    """The turns of the first ``n_slots``, and how many each lane gets. Only one range is in memory at a time."""
-    order, ranges, blocks = islice(earliest_deadline_first(shares), n_slots), [], np.zeros(len(shares), np.int64)
-    for _ in range(0, max(n_slots, 1), SLOTS_PER_RANGE):
-        turns = np.fromiter(islice(order, SLOTS_PER_RANGE), (np.int64, len(TURN)))
-        blocks += np.bincount(turns[:, 0], minlength=len(shares))
-        edges = [0, *range(SLOTS_PER_ROW, len(turns), SLOTS_PER_ROW), len(turns)]
-        lists = pa.table({name: pa.ListArray.from_arrays(edges, own) for name, own in zip(TURN, turns.T)})
-        ranges.append(cut_lineage(spark.createDataFrame(lists)))
-    return reduce(DataFrame.union, ranges).select(F.inline(F.arrays_zip(*TURN))), blocks
-
-
-def _with_offsets(rows: DataFrame) -> DataFrame:
-    """Add the size of all that precedes each row in its lane. Lanes are summed in ranges of the draw, in parallel."""
+def _placements(rows: DataFrame, mixture: Mixture) -> DataFrame:
+    """``draw``, ``digest`` and the `PLACEMENT` of each use of a row. Lanes are summed in ranges of the draw."""
     bits = (4 * shuffle_width(rows.sparkSession)).bit_length()
     rows = rows.withColumn("range", F.shiftright("draw", 64 - bits))
-    ranges = rows.groupBy("lane", "range").agg(F.sum("size").alias("inside"))
+    ranges = cut_lineage(rows.groupBy("lane", "range").agg(F.sum("size").alias("inside")))
+    lanes, turns = _timetable(ranges.groupBy("lane").agg(F.sum("inside").alias("total")), mixture)
+
     earlier = F.sum("inside").over(Window.partitionBy("lane").orderBy("range")) - F.col("inside")
-    ranges = ranges.select("lane", "range", earlier.alias("earlier"))
-    so_far = Window.partitionBy("lane", "range").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.col("earlier") + F.sum("size").over(so_far) - F.col("size")
-    return rows.join(ranges.hint("shuffle_hash"), ["lane", "range"]).withColumn("offset", offset)
+    ranges = ranges.select("lane", "range", earlier.alias("earlier")).join(lanes, "lane")
+    in_range = Window.partitionBy("lane", "range").orderBy("draw", "digest")
+    offset = F.col("earlier") + F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    rows = rows.join(ranges.hint("shuffle_hash"), ["lane", "range"]).withColumn("offset", offset)
+
+    last_epoch = F.expr("(quota - 1 - offset) div total")
+    epochs = F.when(F.col("offset") < F.col("quota"), F.sequence(F.lit(0), last_epoch))
+    uses = rows.withColumn("epoch", F.explode_outer(epochs)).withColumn("at", F.expr("epoch * total + offset"))
+    # An unused document asks for a block beyond its source's quota: null keys would all meet in one task.
+    uses = uses.withColumn("turn", F.expr(f"coalesce(at, offset) div {mixture.block_size}"))
+    placed = uses.join(turns.withColumn("turn", F.col("block")).hint("shuffle_hash"), ["lane", "turn"], "left")
+    placed = placed.withColumn("position", F.col("slot") * mixture.block_size + F.col("at") % mixture.block_size)
+    return placed.select("draw", "digest", *PLACEMENT)
+
+
+def _timetable(sizes: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame]:
+    """``(lane, total, target_weight, quota)`` per source, and ``(lane, block, release, deadline, slot)`` per slot."""
+    lanes = _with_shares(sizes, mixture).withColumn("share", F.col("share").cast("decimal(38, 0)"))
+    size, whole = lanes.agg(F.sum("total"), F.sum("share")).first()
+    if size and not whole:
+        raise ValueError(WEIGHT_RULE)
+    budget = (size or 0) if mixture.budget is None or not size else max(mixture.budget, 0)
+    n_slots, whole = math.ceil(Fraction(budget, mixture.block_size)), int(whole or 1)
+    turns = cut_lineage(earliest_deadline_first(_blocks(lanes, whole, n_slots), n_slots, ties=["lane"]))
+    served = lanes.join(turns.groupBy("lane").count(), "lane", "left")
+    quota = F.coalesce("count", F.lit(0)) * mixture.block_size
+    weight = F.col("share").cast("double") / float(whole)
+    return served.select("lane", "total", weight.alias("target_weight"), quota.alias("quota")), turns
+
+
+def _with_shares(sizes: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add each lane's ``share``: a whole number in proportion to its weight, and positive if the weight is."""
+    if mixture.weights is None:
+        heaviest = sizes.agg(F.max("total") if mixture.exponent >= 0 else F.min("total")).first()[0] or 1
+        # As the scale is a multiple of that size, sizes and roots that stand in a whole ratio keep it exactly.
+        scale = heaviest << max(TEMPERED_BITS - heaviest.bit_length(), 0)
+        share = F.rint(F.pow(F.col("total") / heaviest, float(mixture.exponent)) * scale)
+        return sizes.withColumn("share", F.greatest(share.cast("long"), F.lit(1)))
+    shares = whole_shares(list(mixture.weights.values()))
+    scale = min(Fraction(GREATEST_SHARE, max(shares)), 1)
+    listed = [{"name": name, "share": math.ceil(share * scale)} for name, share in zip(mixture.weights, shares)]
+    entries = F.from_json(F.lit(json.dumps(listed)), "array<struct<name string, share long>>")
+    given = sizes.sparkSession.range(1, numPartitions=1).select(F.inline(entries))
+    return sizes.join(given.select(_lane(F.col("name")).alias("lane"), "share"), "lane", "left").fillna({"share": 0})
+
+
+def _blocks(lanes: DataFrame, whole: int, n_slots: int) -> DataFrame:
+    """``(lane, block, release, deadline)`` of all blocks released within the budget. A hot lane is cut up first."""
+    lanes = lanes.withColumn("last", F.expr(f"(share * {n_slots} - 1) div {whole}BD")).where(f"share * {n_slots} > 0")
+    firsts = lanes.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(BLOCKS_PER_ROW))))
+    numbers = F.sequence("first", F.least("last", F.col("first") + BLOCKS_PER_ROW - 1))
+    spread = firsts.repartition(shuffle_width(lanes.sparkSession), "lane", "first")
+    return spread.withColumn("block", F.explode(numbers)).selectExpr(
+        "lane",
+        "block",
+        f"(block * {whole}BD) div share AS release",
+        f"((block + 1) * {whole}BD + share - 1) div share AS deadline",
+    )
 
 
-def _literal(value: list, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def _lane(source: Column) -> Column:
+    """A join key that is never null and sorts like the source, the null source first."""
+    return F.coalesce(F.concat(F.lit(":"), source.cast("string")), F.lit(""))

@@ -1,17 +1,20 @@
 """The mixture against earliest-deadline-first played slot by slot, and its promise of fairness."""
 
+import heapq
 import math
+import random
 from collections import Counter
 from fractions import Fraction
-from itertools import accumulate, islice
+from itertools import accumulate, count, islice
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pixelspark.llm import mixing
-from pixelspark.llm.mixing import Mixture, earliest_deadline_first, mix_sources, schedule_sources, whole_shares
+from pixelspark.llm import deadlines
+from pixelspark.llm.deadlines import earliest_deadline_first
+from pixelspark.llm.mixing import Mixture, mix_sources, schedule_sources, whole_shares
 from pixelspark.llm.queries import source_schedule
 
 SOURCES = ["web"] * 300 + ["code"] * 40 + [None] * 7 + ["unlisted"] * 3
@@ -23,11 +26,59 @@ def docs(corpus):
     return corpus([None] * len(SOURCES), source=SOURCES)
 
 
+def played(shares):
+    """``(lane, block, release, deadline, slot)`` of every slot, one after the other."""
+    total, released = sum(shares), []
+    waiting = [(0, lane, 0) for lane, share in enumerate(shares) if share]
+    for slot in count():
+        while waiting and waiting[0][0] <= slot:
+            release, lane, block = heapq.heappop(waiting)
+            heapq.heappush(released, (-(-(block + 1) * total // shares[lane]), lane, block, release))
+        deadline, lane, block, release = heapq.heappop(released)
+        yield lane, block, release, deadline, slot
+        heapq.heappush(waiting, ((block + 1) * total // shares[lane], lane, block + 1))
+
+
+@pytest.mark.parametrize("range_bits", [3, deadlines.RANGE_BITS])
+def test_any_blocks_are_ordered_as_one_queue_would_across_range_borders(spark, monkeypatch, range_bits):
+    monkeypatch.setattr(deadlines, "RANGE_BITS", range_bits)
+    draw = random.Random(7)
+    releases = [draw.choice([0, 140, 290, draw.randrange(300), draw.randrange(300)]) for _ in range(256)]
+    blocks = [(release + draw.choice([1, 2, 9, 200]), number, release) for number, release in enumerate(releases)]
+    waiting, expected = set(blocks), []
+    for slot in range(300):
+        if due := min((block for block in waiting if block[2] <= slot), default=None):
+            waiting.remove(due)
+            expected.append((*due, slot))
+    assert waiting and len(expected) < 300
+    table = spark.createDataFrame(blocks, "deadline long, number long, release long")
+    assert sorted(earliest_deadline_first(table, 300, ties=["number"]).collect()) == sorted(expected)
+
+
+def test_a_source_per_site_beside_a_hot_one(spark, monkeypatch):
+    monkeypatch.setattr(deadlines, "RANGE_BITS", 13)
+    sizes = [12_000, *(1 + site % 3 for site in range(12_000))]
+    sources = [f"{lane:05}" for lane, size in enumerate(sizes) for _ in range(size)]
+    docs = spark.createDataFrame(pa.table({"doc_id": range(len(sources)), "source": sources}))
+    rows = mix_sources(docs, Mixture(exponent=1, block_size=1)).toArrow().sort_by("slot").to_pydict()
+    turns = zip(map(int, rows["source"]), rows["block"], rows["release"], rows["deadline"], rows["slot"])
+    assert list(turns) == list(islice(played(sizes), len(sources)))
+    assert sorted(rows["doc_id"]) == list(range(len(sources)))
+
+
+def test_rows_that_share_an_id_are_placed_whatever_their_order(spark):
+    rows = [(1, "web", "a", None), (1, "web", "b", None), (1, "web", None, {"k": 1}), (1, "web", None, {"k": 2})]
+    schema = "doc_id long, source string, `the.text` string, digest map<string, int>"
+    frames = (spark.createDataFrame(given, schema).coalesce(1) for given in (rows, rows[::-1]))
+    one, other = (mix_sources(docs, Mixture(block_size=1)).orderBy("position").collect() for docs in frames)
+    assert one == other and len(one) == 4 and all(row in [placed[:4] for placed in one] for row in rows)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=8).filter(any))
 def test_every_prefix_is_less_than_one_block_off(shares):
     period = sum(shares)
-    turns = list(islice(earliest_deadline_first(shares), period))
+    turns = list(islice(played(shares), period))
     for own, share in enumerate(shares):
         slots = [slot for lane, *_, slot in turns if lane == own]
         assert len(slots) == share
@@ -56,8 +107,7 @@ def test_blocks_take_the_slots_of_a_sequential_run(docs):
     assert Counter(mix_sources(docs.repartition(7), mixture).collect()) == Counter(mixed)
 
 
-def test_a_long_mixture_keeps_to_the_true_weights_and_serves_a_tiny_source(docs, monkeypatch):
-    monkeypatch.setattr(mixing, "SLOTS_PER_RANGE", 45_000, raising=False)
+def test_a_long_mixture_keeps_to_the_true_weights_and_serves_a_tiny_source(docs):
     weights, slots = {"web": math.pi, "code": math.sqrt(2), None: 7e-5}, 200_000
     mixed = mix_sources(docs.select("doc_id", "source"), Mixture(weights, block_size=1, budget=slots))
     rows = mixed.toArrow().sort_by("slot").to_pydict()
