@@ -27,6 +27,7 @@ from pixelspark.session import cut_lineage
 
 FILTER_CELLS = 1 << 20
 BROADCAST_IDS = 1_000_000
+TEXT_KEY = ["doc_id", "wording"]
 CONTEXT = "fingerprint long, position long, before array<binary>, onward array<binary>"
 
 
@@ -43,37 +44,47 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Contaminatio
 
     ``benchmark`` is ``(item_id, text)``. Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z
     in lower case. An item shorter than the window must occur whole, and one without words hits nothing. Item ids
-    are listed once each, as sorted strings, a null id as ''. Rows that share a ``doc_id`` share their hits.
+    are listed once each, as sorted strings, a null id as ''. Rows that share a ``doc_id`` are judged apart.
     Texts are searched whole, and a null one has no words. Rows without a ``doc_id`` and other columns are ignored.
     No documents give no rows, and no items no hits.
     """
+    return _contamination(docs, benchmark, rule).drop("wording")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
+    """The rows, with all their columns, that are not contaminated. Up to `BROADCAST_IDS` go without a shuffle."""
+    contaminated = cut_lineage(_contamination(docs, benchmark, rule).where("contaminated").select(*TEXT_KEY))
+    if contaminated.count() <= BROADCAST_IDS:
+        contaminated = F.broadcast(contaminated)
+    keyed = identified(docs).select("doc_id", _wording(), F.struct("*").alias("doc"))
+    return keyed.join(contaminated, TEXT_KEY, "left_anti").select("doc.*")
+
+
+def _contamination(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFrame:
     items = cut_lineage(_item_fingerprints(benchmark, rule.window))
     scanned = cut_lineage(_scan(docs, items, rule.window))
-    hits = _join_items(scanned.select("doc_id", F.inline("suspects")), items)
+    hits = _join_items(scanned.select(*TEXT_KEY, F.inline("suspects")), items)
     start = F.col("position") - _agreeing("before", "item_before")
     end = F.col("position") + _agreeing("onward", "item_onward")
-    extended = hits.select("doc_id", "item_id", "needed", start.alias("start"), end.alias("end"))
+    extended = hits.select(*TEXT_KEY, "item_id", "needed", start.alias("start"), end.alias("end"))
     shared = (
         extended.where(F.col("end") - F.col("start") >= F.col("needed"))
-        .groupBy("doc_id")
+        .groupBy(*TEXT_KEY)
         .agg(F.collect_set("item_id").alias("item_ids"), F.collect_set(F.struct("start", "end")).alias("spans"))
-        .select("doc_id", F.sort_array("item_ids").alias("item_ids"), merged(F.col("spans")).alias("spans"))
+        .select(*TEXT_KEY, F.sort_array("item_ids").alias("item_ids"), merged(F.col("spans")).alias("spans"))
     )
-    found = scanned.select("doc_id", "n_words").join(shared, "doc_id", "left")
+    found = scanned.select(*TEXT_KEY, "n_words").join(shared, TEXT_KEY, "left")
     found = found.withColumns({name: F.coalesce(name, F.array()) for name in ("item_ids", "spans")})
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     share = Fraction(rule.share).limit_denominator()
     enough = share.denominator * F.col("n_hit") >= share.numerator * F.col("n_words")
-    counted = found.select("doc_id", "n_words", n_hit.alias("n_hit"), "item_ids", "spans")
+    counted = found.select(*TEXT_KEY, "n_words", n_hit.alias("n_hit"), "item_ids", "spans")
     return counted.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
-    """The rows, with all their columns, that are not contaminated. Up to `BROADCAST_IDS` go without a shuffle."""
-    contaminated = cut_lineage(find_contamination(docs, benchmark, rule).where("contaminated").select("doc_id"))
-    if contaminated.count() <= BROADCAST_IDS:
-        contaminated = F.broadcast(contaminated)
-    return identified(docs).join(contaminated, "doc_id", "left_anti").select(docs["*"])
+def _wording() -> Column:
+    """Tells apart the texts that share an id."""
+    return F.xxhash64(text_or_empty()).alias("wording")
 
 
 def winnow(words: Words, word_hashes: np.ndarray, guarantee: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,10 +134,11 @@ def _scan(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
             passed = passed[np.argsort(places[passed])]
             offsets = np.searchsorted(places[passed], words.first).astype(np.int32)
             suspects = pa.ListArray.from_arrays(offsets, _contexts(words, places[passed], prints[passed], window))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_words": words.counts, "suspects": suspects})
+            key = {name: batch[name] for name in TEXT_KEY}
+            yield pa.record_batch(key | {"n_words": words.counts, "suspects": suspects})
 
-    schema = f"doc_id long, n_words long, suspects array<struct<{CONTEXT}>>"
-    return as_bytes(texts(docs)).mapInArrow(scan_batches, schema)
+    schema = f"doc_id long, wording long, n_words long, suspects array<struct<{CONTEXT}>>"
+    return as_bytes(texts(docs).select("*", _wording())).mapInArrow(scan_batches, schema)
 
 
 def _join_items(suspects: DataFrame, items: DataFrame) -> DataFrame:

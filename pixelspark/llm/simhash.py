@@ -15,11 +15,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelspark.llm.components import connected_components, merge_roots
-from pixelspark.llm.corpus import as_bytes, texts
+from pixelspark.llm.corpus import as_bytes, row_digest, texts
 from pixelspark.llm.joins import CountedKeys
 from pixelspark.llm.words import BETWEEN_BLANKS, Words, expand
 from pixelspark.session import cut_lineage
@@ -62,9 +62,14 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """The document with the smallest id of each group, once even if its row is repeated, with all its columns."""
+    """The document with the smallest id of each group, once even if its row is repeated, with all its columns.
+
+    Of differing rows that share that id, the one with the least hash of its content stays, whatever their order.
+    """
     leaders = near_duplicate_groups(docs, settings).where("doc_id = component_id").select("doc_id")
-    return docs.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs["*"])
+    rows = docs.select("doc_id", row_digest(docs).alias("digest"), F.struct("*").alias("doc"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("digest"))
+    return rows.join(leaders, "doc_id", "left_semi").withColumn("place", place).where("place = 1").select("doc.*")
 
 
 def group_fingerprints(prints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:

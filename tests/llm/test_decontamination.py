@@ -61,3 +61,10 @@ def test_a_twentieth_of_the_words_contaminates(spark, corpus):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [2, 2, 3]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 5
     assert drop_contaminated(docs.limit(0), benchmark).collect() == []
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark, corpus):
+    docs, benchmark = corpus([(1, PASSAGE), (1, "clean")], wording=[0, 0]), spark.createDataFrame([(7, PASSAGE)], ITEMS)
+    found = sorted(find_contamination(docs, benchmark).collect())
+    assert found == [(1, 1, 0, [], [], False), (1, 13, 13, ["7"], [(0, 13)], True)]
+    assert [(row.text, row.wording) for row in drop_contaminated(docs, benchmark).collect()] == [("clean", 0)]

@@ -68,3 +68,10 @@ def test_one_row_of_each_group_stays_with_its_columns(corpus):
     assert kept.columns == docs.columns
     assert sorted(kept.collect()) == [(*row, *CLASHING) for row in [(5, "a b c"), (6, "g h i"), (7, None)]]
     assert drop_near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_the_same_one_of_the_rows_that_share_an_id_stays_whatever_their_order(spark):
+    rows = [(1, "a b c", "web"), (1, "a b c", "books"), (1, "A B C", None)]
+    frames = (spark.createDataFrame(given, "doc_id long, text string, place string") for given in (rows, rows[::-1]))
+    (one,), (other,) = (drop_near_duplicates(docs.coalesce(1)).collect() for docs in frames)
+    assert one == other and one in rows
