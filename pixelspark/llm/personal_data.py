@@ -17,12 +17,13 @@ from pixelspark.llm.corpus import texts
 from pixelspark.llm.joins import CountedKeys
 from pixelspark.llm.spans import Detector, find_all, let, rewrite, without_values
 from pixelspark.operators.lookup import BROADCAST_BYTES
-from pixelspark.session import cut_lineage
+from pixelspark.session import cut_lineage, shuffle_width
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 REMOVED = "identifying"
 GENERALISED = "_related"
+ENTITIES_PER_SALT = 64
 
 
 def _digits(value: Column) -> Column:
@@ -66,12 +67,16 @@ class Sanitisation:
     That counts as evidence once it has been seen in ``min_contexts`` differently worded documents, which copies of one
     text do not provide. Terms are generalised from a disclosure of ``generalise_from`` and removed from
     ``remove_from``. Add a `Detector` to protect other entities, such as a list of names.
+
+    Edited copies of one text tie any rare word in it to the entity. So with ``discount_near_copies``, a document that
+    mentions no entity loses only terms whose evidence comes from unrelated documents.
     """
 
     detectors: tuple[Detector, ...] = DETECTORS
     min_contexts: int = 3
     generalise_from: float = 0.8
     remove_from: float = 0.99
+    discount_near_copies: bool = True
 
 
 def sanitise(docs: DataFrame, settings: Sanitisation = Sanitisation()) -> DataFrame:
@@ -79,8 +84,7 @@ def sanitise(docs: DataFrame, settings: Sanitisation = Sanitisation()) -> DataFr
 
     The detectors' spans come first, by kind and then position, and are replaced by their kind, as in ``[EMAIL]``.
     Revealing terms follow. Kind 'identifying' is removed; a kind such as 'email_related' is generalised to
-    ``[EMAIL_RELATED]``. A document that mentions no entity loses only terms whose evidence comes from unrelated
-    documents, since edited copies of one text tie any rare word in it to the entity.
+    ``[EMAIL_RELATED]``. A term that discloses two kinds equally takes the one that sorts last.
 
     Repeated rows count as documents of their own, and get equal results. Texts are searched whole, and a null one
     comes back empty. Rows without an id and other columns are ignored, and no rows give no rows.
@@ -98,7 +102,7 @@ def sanitise(docs: DataFrame, settings: Sanitisation = Sanitisation()) -> DataFr
     flagged = docs.join(kinds, "doc_id", "left").withColumn("spans", detected)
 
     def with_kind(span: Column) -> Column:
-        return span.withField("kind", F.try_element_at("kinds", F.lower(span["value"])))
+        return span.withField("kind", let(F.lower(span["value"]), lambda word: _kind_of(word, F.col("kinds"))))
 
     def revealing_spans(rest: Column) -> Column:
         return F.filter(F.transform(find_all(rest, TERM), with_kind), lambda span: span["kind"].isNotNull())
@@ -111,8 +115,21 @@ def sanitise(docs: DataFrame, settings: Sanitisation = Sanitisation()) -> DataFr
     return found.withColumn("text", rewrite(F.col("text"), F.col("spans"), replacement))
 
 
+def _kind_of(word: Column, kinds: Column) -> Column:
+    """Bisect a sorted list of ``(word, kind)``. Spark would search a map from its start for every word."""
+
+    def advance(at: Column, power: Column) -> Column:
+        further = at + F.pow(2.0, power).cast("int")
+        return F.when(F.get(kinds, further)["word"] <= word, further).otherwise(at)
+
+    def kind(at: Column) -> Column:
+        return F.when(F.get(kinds, at)["word"] == word, F.get(kinds, at)["kind"])
+
+    return F.aggregate(F.sequence(F.log2(F.size(kinds)).cast("int"), F.lit(0)), F.lit(0), advance, kind)
+
+
 def _kinds_by_document(docs: DataFrame, holders: DataFrame, revealing: CountedKeys) -> DataFrame:
-    """``(doc_id, kinds)``: the kind of each revealing word that a document holds, if it holds any.
+    """``(doc_id, kinds)``: a document's revealing words in order, each with its kind, if it holds any.
 
     The table is broadcast if its measured size allows, so that no text is shuffled to meet it.
     """
@@ -122,7 +139,7 @@ def _kinds_by_document(docs: DataFrame, holders: DataFrame, revealing: CountedKe
         return revealing.look_up(words.withColumn("term", F.xxhash64("word")), spread="doc_id")
 
     by_document = found_in(holders, "rest").union(found_in(docs, "text").where("everywhere")).groupBy("doc_id")
-    kinds = cut_lineage(by_document.agg(F.map_from_entries(F.collect_set(F.struct("word", "kind"))).alias("kinds")))
+    kinds = cut_lineage(by_document.agg(F.sort_array(F.collect_set(F.struct("word", "kind"))).alias("kinds")))
     (size,) = kinds.agg(F.sum(F.octet_length(F.col("kinds").cast("string")) + 32 * F.size("kinds") + 64)).first()
     return F.broadcast(kinds) if (size or 0) <= BROADCAST_BYTES else kinds
 
@@ -133,43 +150,73 @@ def _revealing_terms(holders: DataFrame, unprotected: DataFrame, n_docs: int, se
     Documents are unrelated if they share neither their least nor their greatest hash of two adjacent words.
     ``everywhere`` says that most of the pair's documents, and ``min_contexts`` at least, are so. Pairs are counted
     only if they could pass: none can share more documents than the rarer of the two has.
-    """
-    words = unprotected.select(F.explode(_terms(F.col("text"))).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("n_rows"))
-    terms = CountedKeys(counts.where(F.col("n_rows") >= settings.min_contexts), "term")
 
+    Entities, or terms, that stand in exactly the same documents have all their counts in common, so one is paired on
+    behalf of all. The names and addresses of a staff list thus make one pair, however long it is.
+    """
     bigrams = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1)))
     sketches = {"context": F.xxhash64("words"), "low": F.array_min(bigrams), "high": F.array_max(bigrams)}
     worded = holders.withColumn("words", _terms(F.col("rest"))).withColumns(sketches)
     mentions = cut_lineage(worded.select("row", "spans", *sketches)).select("row", *sketches, F.inline(_entities()))
-    counts = mentions.groupBy("entity").agg(F.count("*").alias("n_rows"), F.count_distinct("context").alias("contexts"))
-    entities = CountedKeys(counts.where(F.col("contexts") >= settings.min_contexts).drop("contexts"), "entity")
+    counts = mentions.groupBy("entity", "kind").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("context").alias("contexts"), _set_of_rows().alias("rows")
+    )
+    evident = counts.where(F.col("contexts") >= settings.min_contexts)
+    leaders = evident.groupBy("kind", "n_rows", "rows").agg(F.min("entity").alias("entity"))
+    entities = CountedKeys(leaders.select("entity", "n_rows"), "entity")
     mentions = entities.join(mentions, spread="row").withColumnRenamed("n_rows", "with_entity")
 
     def disclosure(together: Column) -> Column:
         content = F.log(n_docs / F.col("with_entity"))
         return F.try_divide(F.log(together / F.col("n_rows")) + content, content)
 
-    held = holders.join(mentions, "row", "left_semi").select("row", F.explode(_terms(F.col("rest"))).alias("word"))
-    held = terms.join(held.select("row", F.xxhash64("word").alias("term")), spread="row")
+    salts = mentions.groupBy("row").agg(F.ceil(F.count("*") / ENTITIES_PER_SALT).alias("salts"))
+    held = holders.join(salts, "row").select("row", "salts", _hashed_terms(F.col("rest")))
+    terms = _terms_by_group(held, unprotected, settings.min_contexts)
+    leaders = CountedKeys(terms.groupBy("group", "n_rows").agg(F.min("term").alias("term")), "term")
+    held = leaders.look_up(held, spread="row")
     unrelated = F.least(F.count_distinct("low"), F.count_distinct("high")).alias("unrelated")
+    independent = F.expr(f"unrelated >= {settings.min_contexts} AND 2 * unrelated > contexts")
     disclosing = (
-        held.join(mentions, "row")
+        _pairs(held, mentions.join(salts, "row"))
         .where(disclosure(F.least("n_rows", "with_entity")) >= settings.generalise_from)
-        .groupBy("entity", "kind", "with_entity", "term", "n_rows")
+        .groupBy("entity", "kind", "with_entity", "group", "n_rows")
         .agg(F.count("*").alias("together"), F.count_distinct("context").alias("contexts"), unrelated)
         .where(F.col("contexts") >= settings.min_contexts)
-        .withColumn("everywhere", F.expr(f"unrelated >= {settings.min_contexts} AND 2 * unrelated > contexts"))
+        .withColumn("everywhere", independent if settings.discount_near_copies else F.lit(True))
         .withColumn("disclosure", disclosure(F.col("together")))
     )
     worst = (
         disclosing.where(F.col("disclosure") >= settings.generalise_from)
-        .groupBy("term", "n_rows")
+        .groupBy("group", "n_rows")
         .agg(F.max(F.struct("disclosure", "kind")).alias("worst"), F.bool_or("everywhere").alias("everywhere"))
     )
     generalised = F.concat("worst.kind", F.lit(GENERALISED))
     kind = F.when(F.col("worst.disclosure") >= settings.remove_from, REMOVED).otherwise(generalised)
-    return worst.select("term", kind.alias("kind"), "n_rows", "everywhere")
+    return terms.join(worst, ["group", "n_rows"]).select("term", kind.alias("kind"), "n_rows", "everywhere")
+
+
+def _terms_by_group(held: DataFrame, unprotected: DataFrame, least: int) -> DataFrame:
+    """``(term, group, n_rows)`` of the terms ``held`` that often. A group stands beside entities in the same rows."""
+    beside = held.groupBy("term").agg(F.count("*").alias("n_held"), _set_of_rows().alias("group"))
+    counts = unprotected.select(_hashed_terms(F.col("text"))).groupBy("term").agg(F.count("*").alias("n_rows"))
+    frequent = beside.where(F.col("n_held") >= least).join(counts.where(F.col("n_rows") >= least), "term")
+    return cut_lineage(frequent.select("term", "group", "n_rows"))
+
+
+def _pairs(held: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Terms and entities of one ``row``. The entities of a crowded document are dealt out over its ``salts``."""
+    copies = held.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))).drop("salts")
+    dealt = mentions.withColumn("salt", F.pmod("entity", "salts")).drop("salts")
+    return copies.repartition(shuffle_width(held.sparkSession), "row", "salt").join(dealt, ["row", "salt"])
+
+
+def _set_of_rows() -> Column:
+    return F.bit_xor(F.xxhash64("row"))
+
+
+def _hashed_terms(text: Column) -> Column:
+    return F.explode(F.transform(_terms(text), lambda word: F.xxhash64(word))).alias("term")
 
 
 def _entities() -> Column:
@@ -180,7 +227,11 @@ def _entities() -> Column:
         hashed = F.xxhash64(span["kind"], F.when(is_number, _digits(span["value"])).otherwise(F.lower(span["value"])))
         return F.struct(hashed.alias("entity"), span["kind"].alias("kind"))
 
-    return F.array_distinct(F.transform("spans", entity))
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, at: ~own.eqNullSafe(F.get(ordered, at - 1)))
+
+    # Sorted first, because ``array_distinct`` compares every struct with every other.
+    return let(F.sort_array(F.transform("spans", entity)), firsts)
 
 
 def _terms(text: Column) -> Column:

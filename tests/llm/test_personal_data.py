@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from pixelspark.llm import joins, personal_data
-from pixelspark.llm.personal_data import sanitise
+from pixelspark.llm.personal_data import Sanitisation, sanitise
 from pixelspark.llm.queries import personal_data_report
 from tests.llm.made_up import ODD_TEXTS, by_id
 
@@ -98,6 +98,24 @@ def test_a_surname_in_the_header_is_tied_to_the_address_in_the_signature(corpus)
     assert [found[n].text for n in range(3)] == [f" on topic{n}:{' so' * 200} [EMAIL]" for n in range(3)]
 
 
+def test_every_name_of_a_long_staff_list_is_removed(corpus):
+    staff = " ".join(f"Name{n} p{n}@example.org" for n in range(20_000))
+    editions = [f"edition{n} of {staff}" for n in range(3)]
+    found = by_id(sanitise(corpus(editions + [f"news of day{n}" for n in range(100)])).drop("spans"))
+    assert [found[n].text for n in range(3)] == [f"edition{n} of{'  [EMAIL]' * 20_000}" for n in range(3)]
+    assert found[3].text == "news of day0"
+
+
+def test_tied_kinds_and_evidence_from_near_copies(corpus, monkeypatch):
+    monkeypatch.setattr(personal_data, "ENTITIES_PER_SALT", 1)
+    filler = " ".join(f"word{n}" for n in range(200))
+    edits = [f"Larkmoor q@example.org 10.0.0.1 {filler} edit{n}" for n in range(4)]
+    docs = corpus([*edits, "a walk in Larkmoor", *[filler] * 95])
+    guarded, unguarded = (by_id(sanitise(docs, Sanitisation(discount_near_copies=flag))) for flag in (True, False))
+    assert guarded[0].text == unguarded[0].text == f"[IP_RELATED] [EMAIL] [IP] {filler} edit0"
+    assert (guarded[4].text, unguarded[4].text) == ("a walk in Larkmoor", "a walk in [IP_RELATED]")
+
+
 def test_long_runs_many_matches_and_odd_rows(corpus):
     long = ["a" * 300_000 + " @", "1" * 300_000, "1 " * 100_000, "x@y" + ".z" * 100_000, "10.0.0.1, " * 5000]
     docs = corpus([*long, (9, "at 10.0.0.2"), (9, "at 10.0.0.2"), (None, "10.0.0.3"), (10, None)])
