@@ -23,8 +23,8 @@ def squeeze(numbers: np.ndarray) -> Compact:
     return len(numbers), [pa.compress(plane.copy(), "zstd", asbytes=True) for plane in planes]
 
 
-def unsqueeze(compact: Compact, at: np.ndarray | None = None, dtype: type = np.int64) -> np.ndarray:
-    """All the numbers, or those ``at`` some places."""
+def unsqueeze(compact: Compact, at: np.ndarray | None = None, dtype: type | None = np.int64) -> np.ndarray:
+    """All the numbers, or those ``at`` some places. Without a ``dtype`` they are as narrow as they can be."""
     length, planes = compact
     numbers = np.zeros(length if at is None else len(at), np.uint8)
     for done, plane in enumerate(reversed(planes)):
@@ -32,7 +32,7 @@ def unsqueeze(compact: Compact, at: np.ndarray | None = None, dtype: type = np.i
         numbers = numbers.astype(np.min_scalar_type(256**done), copy=False)
         numbers <<= 8 * bool(done)
         numbers |= in_bytes if at is None else in_bytes[at]
-    return numbers.astype(dtype)
+    return numbers.astype(dtype or numbers.dtype, copy=False)
 
 
 def squeeze_ascending(numbers: np.ndarray) -> Compact:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pixelspark.functions.matrices import SparseRows, chunks
 from pixelspark.llm.compact import Compact, squeeze, squeeze_ascending, unsqueeze, unsqueeze_ascending
-from pixelspark.llm.words import expand
+from pixelspark.llm.words import bounds, expand
 from pixelspark.models.weights import MAX_MODEL_BYTES
 from pixelspark.operators.folding import pack, unpack
 from pixelspark.operators.shards import CachedBlocks
@@ -43,6 +43,9 @@ TOKENS_AT_ONCE = 1 << 14
 SHARDS_PER_TASK = 8
 ROUNDING = 1e-3
 
+# (1 + x) ln(1 + x) - x never exceeds this multiple of x ** 1.5.
+SURGE = 0.53
+
 # The first units are the commonest, and would chase each other from class to class if all moved at once.
 HEAVY_UNITS = 4096
 
@@ -83,13 +86,55 @@ class Filing(NamedTuple):
         used = np.flatnonzero(np.diff(edges))
         return pa.record_batch({"shard": used.astype(np.int32), "summary": pack(map(piece, used))})
 
-    def first_keys(self, places: np.ndarray) -> np.ndarray:
-        """Where the keys of the units at these places of a shard begin."""
-        return 3 * places << self.bits
 
-    def split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The line and the other unit of each key."""
-        return keys >> self.bits, keys & (1 << self.bits) - 1
+class Shard(NamedTuple):
+    """A shard's bigrams, laid out so that those of a few units can be read without adding up all keys before them.
+
+    The lines have ``lengths`` bigrams. Their other units are the sums of the ``gaps``, within the bits of the ``mask``,
+    and each of the shard's own units knows the sum ``before`` its lines.
+    """
+
+    units: slice
+    mask: int
+    lengths: Compact
+    before: Compact
+    gaps: Compact
+    counts: Compact
+
+    @classmethod
+    def of(cls, filing: Filing, number: int, keys: Compact, counts: Compact) -> Shard:
+        units, mask = slice(number, None, filing.n_shards), (1 << filing.bits) - 1
+        keys = unsqueeze_ascending(keys)
+        lengths = np.bincount(keys >> filing.bits, minlength=3 * len(range(filing.n_units)[units]))
+        others = np.insert(keys & mask, 0, 0)
+        before = others[bounds(lengths)[:-1:3]]
+        return cls(units, mask, squeeze(lengths), squeeze(before), squeeze(np.diff(others) & mask), counts)
+
+    def bigrams_of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The line, the other unit and the count of each bigram of the units at these places. Lines count from 0."""
+        lengths = unsqueeze(self.lengths)
+        chosen = lengths.reshape(-1, 3)[places]
+        mover, within = expand(sizes := chosen.sum(axis=1))
+        at = bounds(lengths)[3 * places][mover] + within
+        sums = bounds(unsqueeze(self.gaps, at))
+        others = (sums[1:] + (unsqueeze(self.before, places) - sums[bounds(sizes)[:-1]])[mover]) & self.mask
+        return np.repeat(np.arange(chosen.size), chosen.ravel()), others, unsqueeze(self.counts, at)
+
+    def neighbours(self, classes: np.ndarray, size: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """For a few places at a time, the units' successors and predecessors by class and then their repeats."""
+        own, lengths, before = classes[self.units], unsqueeze(self.lengths), unsqueeze(self.before)
+        gaps, n, starts = unsqueeze(self.gaps, dtype=None), unsqueeze(self.counts, dtype=None), bounds(lengths)[::3]
+        # A unit that follows itself has its own class for a neighbour, and all such counts share the last column.
+        first_cells = (2 * size + 1) * (np.arange(len(own))[:, None] % UNITS_AT_ONCE) + size * np.arange(3)
+        first_cells[:, REPEATS] -= own
+        for places in chunks(len(own), UNITS_AT_ONCE):
+            held = slice(starts[places.start], starts[min(places.stop, len(own))])
+            others = gaps[held].astype(np.intp)
+            others[:1] += before[places.start]
+            np.bitwise_and(np.cumsum(others, out=others), self.mask, out=others)
+            cells = np.repeat(first_cells[places], lengths[3 * places.start : 3 * places.stop])
+            cells += classes.take(others)
+            yield places, np.bincount(cells, n[held], own[places].size * (2 * size + 1)).reshape(own[places].size, -1)
 
 
 class Bigrams(NamedTuple):
@@ -135,35 +180,40 @@ def exchange_classes(bigrams: Bigrams, n_classes: int, tolerance: float, seed: i
     classes, table = share(np.insert(in_turn, 0, 0)), np.zeros((n_classes, n_classes))
 
     def opened(row: Row) -> tuple:
-        return row.shard, pickle.loads(row.summary)
+        return tuple(Shard.of(filing, row.shard, *pickle.loads(row.summary)))
+
+    def count(shard: Shard, now: Broadcast) -> np.ndarray:
+        own, members, total = now.value[shard.units], np.eye(n_classes), np.zeros((n_classes, n_classes))
+        for places, counts in shard.neighbours(now.value, n_classes):
+            total += members[own[places]].T @ counts[:, :n_classes] + np.diag(counts[:, -1] @ members[own[places]])
+        return total
 
-    def count(shard: tuple, now: Broadcast) -> np.ndarray:
-        (line, other), n = filing.split(unsqueeze_ascending(shard[1][0])), unsqueeze(shard[1][1])
-        own = now.value[shard[0] :: filing.n_shards][line // 3]
-        return _class_bigrams(own, now.value[other], n * (line % 3 != PREDECESSORS), n_classes)
+    def propose(shard: Shard, state: tuple[Broadcast, np.ndarray, float]) -> list[tuple]:
+        return [(shard.units, *_best_classes(shard, state[0].value, *state[1:]))]
 
-    def propose(shard: tuple, state: tuple[Broadcast, np.ndarray, float]) -> list[tuple]:
-        return [(shard[0], *_best_classes(filing, *shard, state[0].value, *state[1:]))]
+    def recount(shard: Shard, state: tuple[Broadcast, Broadcast]) -> np.ndarray:
+        return _change(shard, state[0].value, state[1].value, n_classes)
 
-    def recount(shard: tuple, state: tuple[Broadcast, Broadcast]) -> np.ndarray:
-        return _change(filing, *shard, state[0].value, state[1].value, n_classes)
+    def fold(turn: CachedBlocks, summarise: Callable, state: object):
+        # The cache holds plain tuples, which an executor can load without having this package.
+        return turn.fold(lambda fields, given: summarise(Shard(*fields), given), add, state)
 
     with ExitStack() as cached:
         turns = (shards.where(F.col("shard") % TURNS == turn) for turn in range(TURNS))
         turns = [cached.enter_context(CachedBlocks(own.rdd.map(opened))) for own in turns if not own.isEmpty()]
-        table = sum((turn.fold(count, add, classes) for turn in turns), table)
+        table = sum((fold(turn, count, classes) for turn in turns), table)
         for most_tokens in chain([ANCHOR_SHARE * table.sum() / n_classes], repeat(math.inf)):
             promised, start = 0.0, table
             for turn in turns:
-                targets, proposals = classes.value.copy(), turn.fold(propose, add, (classes, table, most_tokens))
-                for shard, best, _ in proposals:
-                    targets[shard :: filing.n_shards] = best
+                targets, proposals = classes.value.copy(), fold(turn, propose, (classes, table, most_tokens))
+                for units, best, _ in proposals:
+                    targets[units] = best
                 promised += math.fsum(gain for *_, gain in proposals)
                 for movers in _attempts(np.flatnonzero(targets != classes.value), random):
                     moved = classes.value.copy()
                     moved[movers] = targets[movers]
                     trial = share(moved)
-                    if log_likelihood(new := table + turn.fold(recount, add, (classes, trial))) > log_likelihood(table):
+                    if log_likelihood(new := table + fold(turn, recount, (classes, trial))) > log_likelihood(table):
                         classes.destroy()
                         classes, table = trial, new
                         break
@@ -182,12 +232,14 @@ def log_likelihood(table: np.ndarray) -> float:
 class GainBound(NamedTuple):
     """A cheap ceiling on what `best_class` can find, which spares that work for the many units that will stay.
 
-    Changing a count T by d changes T ln T by at least ``d * (ln T + 1)``, and by at most ``d * d / T`` more. The sums are
-    taken in single precision, so each token adds `ROUNDING` to the bound.
+    Changing a count T by d changes T ln T by at least ``d * (ln T + 1)``. A loss adds at most ``d * d / T`` to that. A
+    growth adds at most half as much, and at most ``SURGE * d * sqrt(d / T)``, which is less where T is small. The sums
+    are taken in single precision, so each token adds `ROUNDING` to the bound.
     """
 
     slopes: np.ndarray
     curvatures: np.ndarray
+    surges: np.ndarray
 
     @classmethod
     def of(cls, table: np.ndarray) -> GainBound:
@@ -196,17 +248,25 @@ class GainBound(NamedTuple):
         slopes = np.vstack([np.log(cells.T) - 2 * log_sizes, np.log(cells), np.log(within) - 2 * log_sizes])
         # Three of a unit's counts meet in a class's own cell, and the square of their sum is at most thrice theirs.
         meeting = np.vstack([1 + 2 * np.eye(size), 1 + 2 * np.eye(size), np.full(size, 3)])
-        return cls(np.float32(slopes), np.float32(meeting / np.vstack([cells.T, cells, within])))
+        curvatures = meeting / np.vstack([cells.T, cells, within])
+        return cls(np.float32(slopes), np.float32(curvatures / 2), np.float32(SURGE * np.sqrt(curvatures)))
 
     def at_most(self, own: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """For units with their successors, predecessors and repeats side by side, the most that any move gains."""
-        counts = counts.astype(np.float32)
-        linear, slack = counts @ self.slopes, counts @ np.full(len(self.slopes), ROUNDING, np.float32)
-        quadratic = np.square(counts, out=counts) @ self.curvatures
-        at_own = np.arange(len(own)), own
-        leaving, joining = quadratic[at_own] - linear[at_own], linear + quadratic
-        joining[:, 0] = joining[at_own] = -np.inf
-        return leaving + joining[at_own[0], joining.argmax(axis=1)] + slack
+
+        def best_other(joining: np.ndarray, own: np.ndarray) -> np.ndarray:
+            each = np.arange(len(own))
+            joining[:, 0] = joining[each, own] = -np.inf
+            return joining[each, joining.argmax(axis=1)]
+
+        counts, at_own = counts.astype(np.float32), (np.arange(len(own)), own)
+        linear, quadratic = counts @ self.slopes, np.square(counts) @ self.curvatures
+        leaving = 2 * quadratic[at_own] - linear[at_own] + counts @ np.full(len(self.slopes), ROUNDING, np.float32)
+        bound = leaving + best_other(linear + quadratic, own)
+        (unsure,) = np.nonzero(bound > 0)
+        surge = (counts[unsure] * np.sqrt(counts[unsure])) @ self.surges
+        bound[unsure] = leaving[unsure] + best_other(linear[unsure] + np.minimum(quadratic[unsure], surge), own[unsure])
+        return bound
 
 
 def best_class(table: np.ndarray, own, successors: np.ndarray, predecessors: np.ndarray, repeats):
@@ -247,20 +307,10 @@ def best_class(table: np.ndarray, own, successors: np.ndarray, predecessors: np.
     return np.where(gain > 0, best, own).reshape(shape)[()], gain.reshape(shape)[()]
 
 
-def _best_classes(
-    filing: Filing, shard: int, stored: tuple, classes: np.ndarray, table: np.ndarray, most_tokens: float
-) -> tuple[np.ndarray, float]:
+def _best_classes(shard: Shard, classes: np.ndarray, table: np.ndarray, most_tokens: float) -> tuple[np.ndarray, float]:
     """The best class of each of a shard's units, and their summed gains. Those with over ``most_tokens`` stay."""
-    keys, n, own = unsqueeze_ascending(stored[0]), unsqueeze(stored[1]), classes[shard :: filing.n_shards].copy()
-    bound, hopeful, their_counts, size = GainBound.of(table), [], [], len(table)
-    # A unit that follows itself has its own class for a neighbour, and all such counts share the last column.
-    first_cells = (2 * size + 1) * (np.arange(len(own))[:, None] % UNITS_AT_ONCE) + size * np.arange(3)
-    first_cells[:, REPEATS] -= own
-    for units in chunks(len(own), UNITS_AT_ONCE):
-        held = slice(*np.searchsorted(keys, filing.first_keys(np.array([units.start, units.stop]))))
-        line, other = filing.split(keys[held])
-        cells = first_cells.take(line) + classes.take(other)
-        counts = np.bincount(cells, n[held], own[units].size * (2 * size + 1)).reshape(own[units].size, -1)
+    own, bound, hopeful, their_counts, size = classes[shard.units].copy(), GainBound.of(table), [], [], len(table)
+    for units, counts in shard.neighbours(classes, size):
         (chosen,) = np.nonzero(bound.at_most(own[units], counts) > 0)
         hopeful.append(units.start + chosen)
         their_counts.append(counts[chosen])
@@ -270,21 +320,18 @@ def _best_classes(
     return own, gains.sum()
 
 
-def _change(filing: Filing, shard: int, stored: tuple, old: np.ndarray, new: np.ndarray, n_classes: int) -> np.ndarray:
+def _change(shard: Shard, old: np.ndarray, new: np.ndarray, n_classes: int) -> np.ndarray:
     """What a shard's moves do to the class bigrams. A bigram of two moved units is left to the first of them."""
-    keys, units = unsqueeze_ascending(stored[0]), slice(shard, None, filing.n_shards)
-    (moved,) = np.nonzero(old[units] != new[units])
-    starts, ends = np.searchsorted(keys, filing.first_keys(np.array([moved, moved + 1])))
-    mover, place = expand(ends - starts)
-    (line, other), n = filing.split(keys[starts[mover] + place]), unsqueeze(stored[1], starts[mover] + place)
-    is_second = line % 3 == PREDECESSORS
+    (moved,) = np.nonzero(old[shard.units] != new[shard.units])
+    line, other, n = shard.bigrams_of(moved)
+    is_second = np.tile(np.arange(3) == PREDECESSORS, len(moved))[line]
     was, now = old[other], new[other]
     n, row = n * (~is_second | (was == now)), n_classes * is_second
     before, after = (
-        _class_bigrams(row + classes[units][moved][mover], others, n, 2 * n_classes)[:, :n_classes]
+        _class_bigrams(row + classes[shard.units][moved].repeat(3)[line], others, n, 2 * n_classes)
         for classes, others in ((old, was), (new, now))
     )
-    as_first, as_second = np.split(after - before, 2)
+    as_first, as_second = np.split((after - before)[:, :n_classes], 2)
     return as_first + as_second.T
 
 

@@ -137,10 +137,12 @@ def test_no_single_move_helps_and_the_clustering_mostly_gains_as_much_as_sequent
     assert np.median([share_of_the_sequential_gain(corpus, seed) for seed in (1, 2, 3)]) > 0.99
 
 
-def test_the_bound_is_never_below_the_gain():
+@pytest.mark.parametrize("used", [6, 40])
+def test_the_bound_is_never_below_the_gain(used):
     random = np.random.default_rng(0)
-    units, classes = np.repeat(random.zipf(1.2, 5000) % 900, random.integers(1, 3, 5000)), random.integers(1, 6, 900)
-    bigrams, members = np.zeros((900, 900)), np.eye(7)[classes]
+    units = np.repeat(random.zipf(1.2, 5000) % 900, random.integers(1, 3, 5000))
+    classes = random.integers(1, used, 900)
+    bigrams, members = np.zeros((900, 900)), np.eye(used + 1)[classes]
     np.add.at(bigrams, (units, np.roll(units, -1)), 1)
     table, repeats, others = members.T @ bigrams @ members, bigrams.diagonal(), bigrams * (1 - np.eye(900))
     _, gains = best_class(table, classes, others @ members, others.T @ members, repeats)
