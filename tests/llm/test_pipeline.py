@@ -12,7 +12,7 @@ from tests.llm.made_up import prose
 
 
 def test_planted_cases_are_caught_by_their_stage(spark, corpus, folder, out):
-    texts, question = [prose(seed, 300) for seed in range(60)], prose(500, 40)
+    texts, question = [prose(seed, 50_000 if seed == 59 else 300) for seed in range(60)], prose(500, 40)
     # Junk, a copy in other case, a benchmark passage, a password that is made up for the test, and a null text.
     texts += ["BUY!! NOW!! " * 100, texts[3].upper(), f"{prose(70, 200)} {question}"]
     texts += [f"{prose(71, 200)} password=made-up-1234", None, (5, texts[5]), (None, prose(72, 99))]
