@@ -5,7 +5,8 @@ that the stage before it kept, and all stages but the last return the columns th
 
 Every stage drops rows without a ``doc_id``, reads a null text as an empty one but leaves it null, carries any other
 columns along, and turns no rows into no rows. Repeated rows share their fate until deduplication leaves one. The last
-stage replaces any columns named like those that it adds, such as ``position``.
+stage replaces any columns named like those that it adds, such as ``position``. Texts of any length are read whole. Ties
+between copies go to the smaller ``doc_id``, and between rows of one id by a hash of their content.
 
 No stage removes personal data. Apply `pixelspark.llm.personal_data.sanitise` before publishing the result.
 """
