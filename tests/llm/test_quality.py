@@ -43,6 +43,14 @@ def test_documents_are_drawn_in_proportion_to_their_weight(spark):
     assert {row.doc_id for row in gumbel_top_k(weights.repartition(5), 1500).where("keep").collect()} == set(drawn)
 
 
+def test_equal_keys_go_to_the_smaller_id(spark):
+    # Beside so large a weight the noise is lost in rounding, so all keys tie.
+    weights = spark.range(40).selectExpr("39 - id AS doc_id", "1e30D AS log_weight").repartition(3)
+    drawn = gumbel_top_k(weights, 7).orderBy("rank").collect()
+    assert len({row.sampling_key for row in drawn}) == 1
+    assert [(row.doc_id, row.keep) for row in drawn] == [(number, number < 7) for number in range(40)]
+
+
 def test_held_out_good_documents_stay_and_junk_goes(spark, medium):
     docs, labels = (spark.read.parquet(f"{medium}/{name}.parquet") for name in ("documents", "labels"))
     selected = resample(docs, good_examples(spark, medium).where("doc_id % 3 > 0")).join(labels, "doc_id")
