@@ -1,55 +1,39 @@
-"""Nearest neighbours by collision counting with query-centred windows (Gan et al., 2012; Huang et al., 2015).
+"""Nearest neighbours by cosine, from a stored collision-counting index.
 
-The index is one sorted array per random projection of the unit vectors. A vector collides with a query in an array
-if it lies in a window around the query's projection. Vectors with enough collisions are verified exactly. Widening
-the windows stands in for hashing again with wider buckets, and goes on until they cover the k-th best distance.
+The signs of a vector's first projections name its cell, and a cell is one shard, or several if it is crowded. Each
+shard's sorted arrays are built once and stored as Parquet, with the range of values that each array covers.
 
-Vectors are dealt into shards and queries into blocks. A task searches one shard for one block, so nothing is
-broadcast and memory does not depend on the size of either table, nor on how many vectors are equal.
+A query first searches the shard in which it would lie itself, widening its windows. The k-th best distance there
+fixes its radius. It then goes only to the other shards whose ranges its windows reach, and they answer only with
+vectors that are as near. Queries stream past a shard, so a task's memory depends on the size of neither table, and
+the index crosses two shuffles per search unless there are more queries than vectors.
 """
 
 from __future__ import annotations
 
+import io
 import math
-from dataclasses import dataclass
-from statistics import NormalDist
+from collections.abc import Callable, Iterator
+from dataclasses import asdict
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pixelspark.session import cut_lineage
+from pixelspark.llm.collisions import CollisionCounting, SortedProjections, distance_at, project, rescaled
+from pixelspark.llm.joins import CountedKeys
+from pixelspark.session import cut_lineage, fresh_folder, shuffle_width, use_small_arrow_batches
 
-FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+SIGN_BITS = 32
+PAGE_SHARDS = 1024
+SHARD = "shard long, cell long, n_rows long, length int, low array<double>, high array<double>, arrays binary"
+FOUND = "query_id long, vec_id long, score double"
 
-
-@dataclass(frozen=True)
-class CollisionCounting:
-    """At a search radius r, windows reach ``window * r`` to either side, in standard deviations of a projection.
-
-    The collision threshold lets through, with probability ``success`` or more, a vector at distance r or at the k-th
-    best distance so far, whichever is less. The radius starts at ``first_radius`` and grows by the factor
-    ``growth``. A task holds about ``rows_per_task`` vectors and as many queries.
-    """
-
-    projections: int = 64
-    window: float = 1.5
-    success: float = 0.9
-    first_radius: float = 0.05
-    growth: float = 1.5
-    rows_per_task: int = 8192
-    seed: int = 42
-
-    def __post_init__(self):
-        if self.growth <= 1 or min(self.first_radius, self.window) <= 0:
-            raise ValueError("windows must start with a positive width and grow")
-
-    def threshold(self, radius: float, distance: float) -> float:
-        """The collisions to ask of a vector at ``distance``, which is at most the ``radius`` of the windows."""
-        collides = math.erf(self.window * radius / distance / math.sqrt(2)) if distance else 1.0
-        spread = math.sqrt(self.projections * collides * (1 - collides))
-        return max(1, self.projections * collides - NormalDist().inv_cdf(self.success) * spread - 0.5)
+# Given a stored value, the function that answers a batch of the requests for it.
+Opener = Callable[[pa.Scalar], Callable[[pa.RecordBatch], pa.RecordBatch]]
 
 
 def nearest_neighbours(
@@ -60,103 +44,215 @@ def nearest_neighbours(
     Both tables are ``(vec_id, embedding)``. A query never finds its own id, and meets only vectors of its own
     length. Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite entry, take no
     part. Of rows that share an id, the one with the smallest vector counts. Other columns are ignored, and no rows
-    give no rows.
+    give no rows. To search the same vectors again, keep a `NeighbourIndex`.
     """
-    vectors, queries = cut_lineage(_usable(vectors)), cut_lineage(_usable(queries))
-    shards, blocks = (max(1, math.ceil(rows.count() / settings.rows_per_task)) for rows in (vectors, queries))
-
-    def one_of(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-
-    def each_of(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    def cells(rows: DataFrame, shard: Column, block: Column):
-        placed = rows.select("*", F.size("embedding").alias("length"), shard.alias("shard"), block.alias("block"))
-        return placed.groupBy("length", "shard", "block")
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return FOUND.empty_table()
-        index, (query_ids, points) = SortedProjections(*_unpack(shard), settings), _unpack(block)
-        ids, scores = zip(*(index.search(point, own_id, k) for own_id, point in zip(query_ids, points)))
-        return pa.table([np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)], FOUND)
-
-    paired = cells(vectors, one_of(shards), each_of(blocks)).cogroup(cells(queries, each_of(shards), one_of(blocks)))
-    found = paired.applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-class SortedProjections:
-    """The index of one shard. ``verified`` counts the exact cosines that searches have needed."""
-
-    def __init__(self, ids: np.ndarray, points: np.ndarray, settings: CollisionCounting):
-        self.ids, self.points, self.settings, self.verified = ids, points, settings, 0
-        self.norms = np.linalg.norm(points, axis=1)
-        self.directions = _directions(settings.projections, points.shape[1], settings.seed)
-        projected = np.einsum("pd,nd->pn", self.directions, points / self.norms[:, None])
-        # The sorted arrays lie end to end, each lifted above the last, so that one binary search serves them all.
-        self.extent = math.sqrt(points.shape[1]) + 1
-        self.lift = 2 * self.extent * np.arange(settings.projections)
-        order = np.argsort(projected, axis=1)
-        self.keys = (np.take_along_axis(projected, order, axis=1) + self.lift[:, None]).ravel()
-        self.rows = order.ravel().astype(np.min_scalar_type(len(ids)))
-
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the best ``k`` vectors found."""
-        settings, norm = self.settings, np.linalg.norm(query)
-        centres = np.einsum("pd,d->p", self.directions, query / norm)
-        low = high = self._places(centres)
-        # A row that is done with is set so far back that it never reaches 0 again.
-        done = -settings.projections - 1
-        collisions = np.where(self.ids == own_id, done, 0)
-        ids, scores, radius, kth_distance = np.empty(0, np.int64), np.empty(0), settings.first_radius, math.inf
-        while True:
-            lower, higher = (self._places(centres + side * settings.window * radius) for side in (-1, 1))
-            gained = zip([*lower, *high], [*low, *higher])
-            collisions += np.bincount(np.concatenate([self.rows[a:b] for a, b in gained]), minlength=len(self.ids))
-            low, high = lower, higher
-
-            while (most := collisions.max()) >= settings.threshold(radius, min(radius, kth_distance)):
-                rows = np.flatnonzero(collisions == most)
-                collisions[rows] = done
-                self.verified += len(rows)
-                cosines = np.einsum("nd,d->n", self.points[rows], query) / (self.norms[rows] * norm)
-                ids, scores = _best(np.concatenate([ids, self.ids[rows]]), np.concatenate([scores, cosines]), k)
-                if len(ids) == k:
-                    kth_distance = math.sqrt(max(2 - 2 * scores[-1], 0))
-            if kth_distance <= radius or most < 0:
-                return ids, scores
-            radius = min(radius * settings.growth, kth_distance)
-
-    def _places(self, values: np.ndarray) -> list[int]:
-        return np.searchsorted(self.keys, np.clip(values, -self.extent, self.extent) + self.lift).tolist()
-
-
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(ids) > k:
-        contending = scores >= np.partition(scores, -k)[-k]
-        ids, scores = ids[contending], scores[contending]
-    order = np.lexsort((ids, -scores))[:k]
-    return ids[order], scores[order]
-
-
-def _directions(count: int, length: int, seed: int) -> np.ndarray:
-    """Random directions on which a unit vector has variance 1. Orthogonal ones make collision counts vary less."""
-    random, at_once = np.random.default_rng(seed), min(count, length)
-    frames = [np.linalg.qr(random.normal(size=(length, at_once)))[0].T for _ in range(math.ceil(count / at_once))]
-    return math.sqrt(length) * np.vstack(frames)[:count]
-
-
-def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors. Scaling by a power of two changes no cosine, and keeps squares from overflowing."""
-    points = rows["embedding"].combine_chunks().flatten().to_numpy().astype(float).reshape(len(rows), -1)
-    _, exponents = np.frexp(np.abs(points).max(axis=1))
-    return rows["vec_id"].to_numpy(), np.ldexp(points, -exponents[:, None])
-
-
-def _usable(rows: DataFrame) -> DataFrame:
-    is_finite = F.forall("embedding", lambda entry: F.abs(entry) < math.inf)
-    usable = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda entry: entry != 0))
-    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
+    return NeighbourIndex.build(vectors, settings=settings).search(queries, k)
+
+
+class NeighbourIndex:
+    """The index that `build` stored at ``path``, in this session or an earlier one. It carries its own settings."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.shards = spark.read.parquet(path)
+        self.settings = CollisionCounting(**self.shards.schema["arrays"].metadata)
+        self.n_shards, self.n_rows = self.shards.agg(F.count("*"), F.sum("n_rows")).fillna(0).first()
+        self._cells = CountedKeys(self.shards.groupBy("cell").agg(F.sum("n_rows").alias("n_rows")), "cell")
+
+    @classmethod
+    def build(
+        cls, vectors: DataFrame, path: str | None = None, settings: CollisionCounting = CollisionCounting()
+    ) -> NeighbourIndex:
+        """Index every usable row of ``vectors`` in the new folder ``path``, by default under the shared folder."""
+        spark, signed = vectors.sparkSession, _signed(vectors, settings)
+        n_rows = signed.count()
+        rows = signed.withColumn("cell", _cell(n_rows, settings))
+        cells = CountedKeys(rows.groupBy("cell").agg(F.count("*").alias("n_rows")), "cell")
+        rows = cells.look_up(rows, "vec_id").select("vec_id", "embedding", "cell", _shard(settings).alias("shard"))
+        by_shard = rows.repartition(2 * (n_rows // settings.rows_per_task) + 1, "shard").groupBy("shard")
+
+        def sort(shard: pa.Table) -> pa.Table:
+            return _sorted_shard(shard, settings)
+
+        path = path or fresh_folder(spark, "neighbour_index")
+        shards = by_shard.applyInArrow(sort, SHARD).withMetadata("arrays", asdict(settings))
+        shards.write.option("maxRecordsPerFile", 1).parquet(path)
+        return cls(spark, path)
+
+    def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
+        """The result of `nearest_neighbours` for these queries."""
+        at_home, visits = self.plan(queries, k)
+        found = at_home.unionByName(self._search_shards(visits, k, queries.count()))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def plan(self, queries: DataFrame, k: int = 5) -> tuple[DataFrame, DataFrame]:
+        """What the queries find in their own shards, and ``(key, vec_id, embedding, floor)`` per visit to another.
+
+        Counting the visits tells what a search will cost. A query without ``k`` finds visits all shards of its length.
+        """
+        if k < 1:
+            raise ValueError(f"k must be at least 1, not {k}")
+        signed = _signed(queries, self.settings).withColumn("cell", _cell(self.n_rows, self.settings))
+        n_queries, home = signed.count(), _shard(self.settings).alias("home")
+        homed = self._cells.look_up(signed, "vec_id", "left").select("vec_id", "embedding", home)
+        first_visits = homed.select(F.col("home").alias("key"), "vec_id", "embedding", F.lit(-math.inf).alias("floor"))
+        at_home = cut_lineage(self._search_shards(first_visits, k, n_queries))
+
+        kth_score = F.when(F.count("*") == k, F.min("score")).alias("floor")
+        floors = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
+        bounded = homed.join(floors, "vec_id", "left").fillna({"floor": -math.inf})
+        return at_home, self._route(bounded, n_queries)
+
+    def _route(self, queries: DataFrame, n_queries: int) -> DataFrame:
+        """Hold the queries' windows against the shards' ranges, which are listed in pages of about `PAGE_SHARDS`."""
+        n_pages = self.n_shards // PAGE_SHARDS + 1
+        ranges = F.collect_list(F.struct("shard", "length", "low", "high")).alias("stored")
+        pages = self.shards.groupBy(F.pmod("shard", F.lit(n_pages)).alias("key")).agg(ranges)
+        requests = queries.withColumn("key", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))))
+        lanes = min(shuffle_width(queries.sparkSession), n_queries // self.settings.rows_per_task + 1)
+        vector = queries.schema["embedding"].dataType.simpleString()
+        routes = f"vec_id long, embedding {vector}, floor double, shards array<long>"
+        routed = _stream_past(pages, requests, partial(_open_page, settings=self.settings), routes, n_pages, lanes)
+        return routed.select(F.explode("shards").alias("key"), "vec_id", "embedding", "floor")
+
+    def _search_shards(self, visits: DataFrame, k: int, n_queries: int) -> DataFrame:
+        stored = self.shards.select(F.col("shard").alias("key"), F.col("arrays").alias("stored"))
+        lanes = max(1, math.ceil(n_queries / max(self.n_rows, self.settings.rows_per_task)))
+        opener = partial(_open_shard, k=k, settings=self.settings)
+        return _stream_past(stored, visits, opener, FOUND, self.n_shards, lanes)
+
+
+def _stream_past(
+    stored: DataFrame, requests: DataFrame, opener: Opener, schema: str, n_keys: int, lanes: int
+) -> DataFrame:
+    """Answer the ``requests`` from the row ``(key, stored)`` of their key, batch by batch; without one, not at all.
+
+    The requests of one key are shared among ``lanes`` tasks by their ``vec_id``.
+    """
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened, answer = None, None
+        for batch in batches:
+            keys, is_stored = batch["key"].to_numpy(), batch["stored"].is_valid().to_numpy(zero_copy_only=False)
+            borders = np.flatnonzero((keys[1:] != keys[:-1]) | is_stored[1:] | is_stored[:-1]) + 1
+            for start, end in pairwise([0, *borders.tolist(), len(keys)]):
+                if is_stored[start] and keys[start] != opened:
+                    opened, answer = keys[start], opener(batch["stored"][start])
+                elif not is_stored[start] and keys[start] == opened:
+                    yield answer(batch.slice(start, end - start))
+
+    copies = stored.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    both = copies.unionByName(requests.withColumn("lane", F.pmod(F.hash("vec_id"), F.lit(lanes))), True)
+    dealt = both.repartition(max(1, n_keys * lanes), "key", "lane")
+    return dealt.sortWithinPartitions("key", F.col("stored").isNull()).mapInArrow(serve, schema)
+
+
+def _sorted_shard(rows: pa.Table, settings: CollisionCounting) -> pa.Table:
+    """One row of the index. Its arrays are the ids, the vectors, each one's earlier copies, and the sorted rows."""
+    rows = rows.sort_by("vec_id")
+    ids, points = rows["vec_id"].to_numpy(), _matrix(rows["embedding"].combine_chunks())
+    projected = project(rescaled(points), settings.directions(points.shape[1]))
+    small = np.min_scalar_type(len(ids))
+    with io.BytesIO() as arrays:
+        for array in ids, points, _earlier_copies(points).astype(small), np.argsort(projected, axis=1).astype(small):
+            np.save(arrays, array)
+        described = {
+            "n_rows": [len(ids)],
+            "length": pa.array([points.shape[1]], pa.int32()),
+            "low": [projected.min(axis=1)],
+            "high": [projected.max(axis=1)],
+            "arrays": [arrays.getvalue()],
+        }
+    return pa.table({"shard": rows["shard"][:1], "cell": rows["cell"][:1], **described})
+
+
+def _open_shard(stored: pa.Scalar, k: int, settings: CollisionCounting) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    with io.BytesIO(stored.as_py()) as arrays:
+        ids, points, earlier_copies, order = (np.load(arrays) for _ in range(4))
+    # A vector with more than k earlier copies loses every tie, even if the query itself is one of them.
+    if not (can_win := earlier_copies <= k).all():
+        order = (np.cumsum(can_win) - 1)[order[can_win[order]]].reshape(len(order), -1)
+    index = SortedProjections(ids[can_win], rescaled(points[can_win]), settings, order)
+
+    def answer(visits: pa.RecordBatch) -> pa.RecordBatch:
+        query_ids = visits["vec_id"].to_numpy()
+        queries = zip(rescaled(_matrix(visits["embedding"])), query_ids, visits["floor"].to_pylist())
+        found, scores = zip(*(index.search(point, own_id, k, floor) for point, own_id, floor in queries))
+        columns = [np.repeat(query_ids, list(map(len, found))), np.concatenate(found), np.concatenate(scores)]
+        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+    return answer
+
+
+def _open_page(stored: pa.Scalar, settings: CollisionCounting) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    shards, lengths = (stored.values.field(name).to_numpy() for name in ("shard", "length"))
+    lows, highs = (_matrix(stored.values.field(name)) for name in ("low", "high"))
+
+    def answer(queries: pa.RecordBatch) -> pa.RecordBatch:
+        homes, floors, reached = queries["home"].to_numpy(), queries["floor"].to_pylist(), [None] * len(queries)
+        for rows, length, projected in _projected_by_length(queries["embedding"], settings):
+            own, low, high = (values[lengths == length] for values in (shards, lows, highs))
+            for row, centres in zip(rows.tolist(), projected.T):
+                reaches = settings.reaches(centres, distance_at(floors[row]), low, high, length)
+                reached[row] = own[reaches & (own != homes[row])]
+        routes = pa.array(reached, pa.list_(pa.int64()))
+        return queries.select(["vec_id", "embedding", "floor"]).append_column("shards", routes)
+
+    return answer
+
+
+def _signed(rows: DataFrame, settings: CollisionCounting) -> DataFrame:
+    """The usable rows, stored, with the ``signs`` of their first projections as bits, the first one lowest."""
+
+    @F.arrow_udf("long")
+    def signs(embeddings: pa.Array) -> pa.Array:
+        bits = np.zeros(len(embeddings), np.int64)
+        for own, _, projected in _projected_by_length(embeddings, settings, SIGN_BITS):
+            bits[own] = (1 << np.arange(len(projected))) @ (projected > 0)
+        return pa.array(bits)
+
+    use_small_arrow_batches(rows.sparkSession)
+    is_single = rows.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("embedding"))
+    # NaN is the greatest of all numbers, so the largest magnitude shows both non-finite and zero vectors.
+    magnitude = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    has_no_null = F.array_contains("embedding", F.lit(math.inf).cast("float")).isNotNull()
+    usable = rows.where(F.col("vec_id").isNotNull() & has_no_null & (magnitude > 0) & (magnitude < math.inf))
+    distinct = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return cut_lineage(distinct.withColumn("signs", signs("embedding")))
+
+
+def _cell(n_rows: int, settings: CollisionCounting) -> Column:
+    """A vector's length and as many of its signs as cut ``n_rows`` evenly spread vectors into single shards."""
+    bits = min((n_rows // settings.rows_per_task).bit_length(), SIGN_BITS)
+    return F.shiftleft(F.size("embedding").cast("long"), SIGN_BITS) + F.col("signs") % (1 << bits)
+
+
+def _shard(settings: CollisionCounting) -> Column:
+    """The shard of a row in a ``cell`` of ``n_rows``. A crowded cell is dealt out by id, so copies are spread too."""
+    pieces = F.ceil(F.coalesce("n_rows", F.lit(1)) / settings.rows_per_task)
+    return F.xxhash64("cell", F.pmod(F.xxhash64("vec_id"), pieces))
+
+
+def _projected_by_length(
+    embeddings: pa.Array, settings: CollisionCounting, count: int | None = None
+) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """For each length among the vectors: their rows, that length, and their first ``count`` projections."""
+    lengths = embeddings.value_lengths().to_numpy()
+    for length in np.unique(lengths).tolist():
+        rows = np.flatnonzero(lengths == length)
+        yield rows, length, project(rescaled(_matrix(embeddings.take(rows))), settings.directions(length)[:count])
+
+
+def _earlier_copies(points: np.ndarray) -> np.ndarray:
+    """For each row, the number of equal rows before it."""
+    whole = np.ascontiguousarray(points).view(np.dtype((np.void, points[0].nbytes))).ravel()
+    order = np.argsort(whole, kind="stable")
+    ordered, places = whole[order], np.arange(len(whole))
+    firsts = np.maximum.accumulate(places * np.append(True, ordered[1:] != ordered[:-1]))
+    return (places - firsts)[np.argsort(order)]
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
