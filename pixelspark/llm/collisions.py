@@ -18,7 +18,9 @@ from pixelspark.functions.matrices import chunks
 # Distances are rounded up by this much, so that rounding errors never part a vector from its copies.
 DISTANCE_SLACK = 1e-6
 # Rows whose collisions are counted at once; their ranks fit the processor's cache.
-COUNTED_ROWS = 4096
+COUNTED_ROWS = 8192
+# Rows of a shard whose own searches show which radius its queries are likely to need.
+PROBES = 3
 
 
 @dataclass(frozen=True)
@@ -26,7 +28,7 @@ class CollisionCounting:
     """At a search radius r, windows reach ``window * r`` to either side, in standard deviations of a projection.
 
     The collision threshold lets through, with probability ``success`` or more, a vector at distance r or at the k-th
-    best distance so far, whichever is less. The radius starts at ``first_radius`` and grows by the factor
+    best distance so far, whichever is less. The radius starts at ``first_radius`` or more and grows by the factor
     ``growth``. A task holds up to about ``rows_per_task`` vectors at a time.
     """
 
@@ -79,7 +81,7 @@ class SortedProjections:
         self, ids: np.ndarray, points: np.ndarray, settings: CollisionCounting, order: np.ndarray | None = None
     ):
         self.ids, self.points, self.settings, self.counted, self.verified = ids, points, settings, 0, 0
-        self.norms = np.linalg.norm(points, axis=1)
+        self.norms, self._usual_radius = np.linalg.norm(points, axis=1), {}
         self.directions = settings.directions(points.shape[1])
         projected = project(points, self.directions)
         order = np.argsort(projected, axis=1) if order is None else order
@@ -94,13 +96,21 @@ class SortedProjections:
     def search(self, query: np.ndarray, own_id: int, k: int, floor: float = -math.inf) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of the best ``k`` vectors found whose cosine is at least ``floor``.
 
-        A floor fixes the radius, so that the windows need no widening.
+        A floor fixes the radius. Without one, the windows start as wide as a few of the shard's own rows need them.
         """
+        if floor > -math.inf:
+            return self._widen(query, own_id, k, floor, distance_at(floor))
+        if k not in self._usual_radius:
+            probes, first = np.linspace(0, len(self.ids) - 1, PROBES).astype(int), self.settings.first_radius
+            found = [self._widen(self.points[row], self.ids[row], k, floor, first)[1] for row in probes]
+            self._usual_radius[k] = max(first, np.median([distance_at(scores.min(initial=1)) for scores in found]))
+        return self._widen(query, own_id, k, floor, self._usual_radius[k])
+
+    def _widen(self, query: np.ndarray, own_id: int, k: int, floor: float, radius: float) -> tuple[np.ndarray, ...]:
         settings, norm = self.settings, np.linalg.norm(query)
         centres = np.einsum("pd,d->p", self.directions, query / norm)
         ids, scores, earlier = np.empty(0, np.int64), np.empty(0), np.empty(0, np.intp)
         kth_distance = distance_at(floor)
-        radius = kth_distance if kth_distance < math.inf else settings.first_radius
         while True:
             rows, collisions = self.colliding(centres, radius)
             collisions[self.ids[rows] == own_id] = 0

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import asdict
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixelspark.llm.collisions import CollisionCounting, SortedProjections, distance_at, project, rescaled
-from pixelspark.llm.joins import CountedKeys
+from pixelspark.operators.lookup import Lookup
 from pixelspark.session import cut_lineage, fresh_folder, shuffle_width, use_small_arrow_batches
 
 SIGN_BITS = 32
@@ -49,14 +50,22 @@ def nearest_neighbours(
     return NeighbourIndex.build(vectors, settings=settings).search(queries, k)
 
 
+class SearchPlan(NamedTuple):
+    """What queries found in their own shards, and ``(key, vec_id, embedding, floor)`` per visit to shard ``key``."""
+
+    at_home: DataFrame
+    visits: DataFrame
+    n_queries: int
+
+
 class NeighbourIndex:
     """The index that `build` stored at ``path``, in this session or an earlier one. It carries its own settings."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.shards = spark.read.parquet(path)
         self.settings = CollisionCounting(**self.shards.schema["arrays"].metadata)
-        self.n_shards, self.n_rows = self.shards.agg(F.count("*"), F.sum("n_rows")).fillna(0).first()
-        self._cells = CountedKeys(self.shards.groupBy("cell").agg(F.sum("n_rows").alias("n_rows")), "cell")
+        self._cells = Lookup(self.shards.groupBy("cell").agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n")))
+        self.n_shards, self.n_rows = self._cells.frame.coalesce(1).agg(F.sum("n"), F.sum("n_rows")).fillna(0).first()
 
     @classmethod
     def build(
@@ -66,8 +75,8 @@ class NeighbourIndex:
         spark, signed = vectors.sparkSession, _signed(vectors, settings)
         n_rows = signed.count()
         rows = signed.withColumn("cell", _cell(n_rows, settings))
-        cells = CountedKeys(rows.groupBy("cell").agg(F.count("*").alias("n_rows")), "cell")
-        rows = cells.look_up(rows, "vec_id").select("vec_id", "embedding", "cell", _shard(settings).alias("shard"))
+        cells = Lookup(rows.groupBy("cell").agg(F.count("*").alias("n_rows")))
+        rows = cells.join(rows, ["cell"]).select("vec_id", "embedding", "cell", _shard(settings).alias("shard"))
         by_shard = rows.repartition(2 * (n_rows // settings.rows_per_task) + 1, "shard").groupBy("shard")
 
         def sort(shard: pa.Table) -> pa.Table:
@@ -80,13 +89,13 @@ class NeighbourIndex:
 
     def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
         """The result of `nearest_neighbours` for these queries."""
-        at_home, visits = self.plan(queries, k)
-        found = at_home.unionByName(self._search_shards(visits, k, queries.count()))
+        at_home, visits, n_queries = self.plan(queries, k)
+        found = at_home.unionByName(self._search_shards(visits, k, n_queries))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    def plan(self, queries: DataFrame, k: int = 5) -> tuple[DataFrame, DataFrame]:
-        """What the queries find in their own shards, and ``(key, vec_id, embedding, floor)`` per visit to another.
+    def plan(self, queries: DataFrame, k: int = 5) -> SearchPlan:
+        """Search the queries' own shards, and list the others that they must visit.
 
         Counting the visits tells what a search will cost. A query without ``k`` finds visits all shards of its length.
         """
@@ -94,14 +103,14 @@ class NeighbourIndex:
             raise ValueError(f"k must be at least 1, not {k}")
         signed = _signed(queries, self.settings).withColumn("cell", _cell(self.n_rows, self.settings))
         n_queries, home = signed.count(), _shard(self.settings).alias("home")
-        homed = self._cells.look_up(signed, "vec_id", "left").select("vec_id", "embedding", home)
+        homed = self._cells.join(signed, ["cell"], "left").select("vec_id", "embedding", home)
         first_visits = homed.select(F.col("home").alias("key"), "vec_id", "embedding", F.lit(-math.inf).alias("floor"))
         at_home = cut_lineage(self._search_shards(first_visits, k, n_queries))
 
         kth_score = F.when(F.count("*") == k, F.min("score")).alias("floor")
         floors = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
         bounded = homed.join(floors, "vec_id", "left").fillna({"floor": -math.inf})
-        return at_home, self._route(bounded, n_queries)
+        return SearchPlan(at_home, self._route(bounded, n_queries), n_queries)
 
     def _route(self, queries: DataFrame, n_queries: int) -> DataFrame:
         """Hold the queries' windows against the shards' ranges, which are listed in pages of about `PAGE_SHARDS`."""
