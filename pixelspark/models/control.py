@@ -16,6 +16,7 @@ class Schedule:
 
     Every ``batch_size`` rows give one update, however large the data is. An update is one Spark job, so give large
     data large batches. ``tasks`` share the work on a batch, and their number changes no result.
+    Progress is saved at the end of an epoch if ``save_seconds`` have passed since it last was.
     """
 
     epochs: int = 300
@@ -27,6 +28,7 @@ class Schedule:
     plateau_patience: int = 5
     stop_patience: int = 30
     least_gain: float = 1e-8
+    save_seconds: float = 300
 
     @property
     def name(self) -> str:

@@ -7,11 +7,12 @@ weights thus take the path that they would take on one machine, however the rows
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 from pyspark import inheritable_thread_target
@@ -97,6 +98,22 @@ class Epoch(NamedTuple):
     val_metric: float | None
 
 
+class Progress(NamedTuple):
+    """Where training stands after an epoch. The rate and the count of stalled epochs follow from the history."""
+
+    state: State
+    best_weights: Weights
+    history: list[Epoch]
+
+
+class Journal(Protocol):
+    """Keeps the progress of one training beyond the life of its job."""
+
+    def note(self, progress: Progress) -> None: ...
+
+    def latest(self) -> Progress | None: ...
+
+
 @dataclass(frozen=True)
 class Fit:
     """The weights of the best epoch and the whole history. Without training rows there is no best epoch."""
@@ -109,11 +126,16 @@ class Fit:
 
 @dataclass(frozen=True)
 class Trainer:
-    """An objective, an optimiser and a schedule: one update, and the loop over batches and epochs."""
+    """An objective, an optimiser and a schedule: one update, and the loop over batches and epochs.
+
+    With a ``journal``, a stopped training goes on from its last note. Batches and dropout depend only on the number
+    of the epoch, so it ends with the weights and history of an unbroken one.
+    """
 
     objective: Objective
     optimiser: Callable[[State, Weights, float], State]
     schedule: Schedule
+    journal: Journal | None = None
 
     def step(self, state: State, sums: Weights, n_rows: float, rate: float) -> State:
         """One update from summed gradients: along the gradient of the mean loss plus the weight decay."""
@@ -148,20 +170,40 @@ class Trainer:
             tally = held_out.fold(judge, np.add, current)
             return np.zeros(TALLY_SIZE) if tally is None else tally
 
-        epochs = enumerate(batches.epochs(self.schedule.epochs))
-        return self.fit(weights, ((partial(summed, epoch, batch) for batch in own) for epoch, own in epochs), validate)
+        done = self.journal.latest() if self.journal else None
+        first = len(done.history) if done else 0
+        epochs = enumerate(batches.epochs(self.schedule.epochs, first), first)
+        steps = ((partial(summed, epoch, batch) for batch in own) for epoch, own in epochs)
+        return self.fit(weights, steps, validate, done)
 
-    def fit(self, weights: Weights, epochs: Iterable[Iterable[Step]], validate: Callable[[Weights], np.ndarray]) -> Fit:
-        """Update once per step, until early stopping fires or the epochs end.
+    def fit(
+        self,
+        weights: Weights,
+        epochs: Iterable[Iterable[Step]],
+        validate: Callable[[Weights], np.ndarray],
+        done: Progress | None = None,
+    ) -> Fit:
+        """Update once per step, until early stopping fires or the ``epochs`` end. They follow those that are ``done``.
 
         A gradient does not depend on the rate, so an epoch's first one is summed while the epoch before is validated.
         """
         stopping, plateau = EarlyStopping(self.schedule), Plateau(self.schedule)
-        state, history, best = State(weights), [], None
+        state, weights, earlier = done or Progress(State(weights), weights, [])
+        history, best, saved_at = [], None, time.monotonic()
+
+        def record(latest: Epoch) -> bool:
+            """Add an epoch to the history and both rules, and tell whether it is the best so far."""
+            history.append(latest)
+            watched = latest.train_loss if latest.val_loss is None else latest.val_loss
+            stopping.observe(latest.epoch, watched)
+            plateau.observe(watched)
+            return latest.epoch in (0, stopping.best_epoch)
 
         def gradients(steps: Iterable[Step]) -> Iterator[list[np.ndarray]]:
             return (sums for step in steps if (sums := step(state.weights))[0][0])
 
+        for latest in earlier:
+            best = latest if record(latest) else best
         epochs = map(gradients, epochs)
         sums = next(upcoming := next(epochs, iter(())), None)
         with ThreadPoolExecutor(max_workers=1) as beside:
@@ -173,14 +215,12 @@ class Trainer:
                 validation = beside.submit(validate, state.weights)
                 sums = next(upcoming := next(epochs, iter(())), None)
                 both = *measures(self.objective, trained), *measures(self.objective, validation.result())
-                history.append(latest := Epoch(epoch, n_updates, plateau.rate, *both))
-                log.info("%s", latest)
-
-                watched = latest.train_loss if latest.val_loss is None else latest.val_loss
-                stopping.observe(epoch, watched)
-                plateau.observe(watched)
-                if epoch in (0, stopping.best_epoch):
+                log.info("%s", latest := Epoch(epoch, n_updates, plateau.rate, *both))
+                if record(latest):
                     weights, best = state.weights, latest
+                if self.journal and time.monotonic() - saved_at >= self.schedule.save_seconds:
+                    self.journal.note(Progress(state, weights, list(history)))
+                    saved_at = time.monotonic()
 
         metric = self.objective.metric_name
         by_split = ", ".join(f"{split}_loss double, {split}_{metric} double" for split in ("train", "val"))
