@@ -29,7 +29,9 @@ def score_delivery(features: DataFrame, tables: Tables) -> DataFrame:
     """Predictions for some rows of `Tables.features`. Of ``pixels``, only the ranges of their ids are read."""
     nearby = on_roster(tables["pixels"], tables).where(covering_ranges(features, "pixel_id") & flagged_clean())
     pixels = nearby.selectExpr("pixel_id", "run AS batch", "lesion")
-    return predict_density(features.where("finite").drop("finite").join(pixels, "pixel_id"), tables)
+    # Both sides grow with the data, but Spark sizes a list as one entry and would gather either side to broadcast it.
+    usable = features.where("finite").drop("finite").hint("merge")
+    return predict_density(usable.join(pixels, "pixel_id"), tables)
 
 
 def score_arrivals(spark: SparkSession, data: Data, out: str) -> None:

@@ -98,3 +98,16 @@ def test_nothing_is_stored_before_the_first_delivery(spark, awkward, tmp_path, o
     pixels.pair_arrivals(spark, layout, out)
     scoring.score_arrivals(spark, layout, out)
     assert pixels.read_unmatched(spark, out).collect() == scoring.read_predictions(spark, out).collect() == []
+
+
+def test_neither_a_delivery_nor_its_pixels_are_broadcast(deliver, monkeypatch, capsys):
+    score = scoring.score_delivery
+
+    def explained(*given):
+        (scored := score(*given)).explain()
+        return scored
+
+    monkeypatch.setattr(scoring, "score_delivery", explained)
+    deliver(scoring.score_arrivals, "learned_features")
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
