@@ -1,16 +1,18 @@
 """Synchronous mini-batch training against one machine, for any spread of the rows and under a caller's loss."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from pixelspark.models.control import Schedule
 from pixelspark.models.dense import DenseShape, train_dense, training_set
 from pixelspark.models.objectives import Focal, Huber, Objective
-from pixelspark.models.training import Trainer, gradient_descent
+from pixelspark.models.training import Trainer, adam, gradient_descent
 from pixelspark.models.weights import load_weights
 from pixelspark.operators import minibatches
 from pixelspark.operators.minibatches import MiniBatches
@@ -127,3 +129,19 @@ def test_a_loss_has_the_same_value_as_a_column(spark):
 def test_a_slope_that_does_not_belong_to_the_value_is_refused():
     with pytest.raises(ValueError, match="logcosh is not the derivative"):
         replace(REPRODUCIBLE, loss=log_cosh(slope_factor=2)).objective(None)
+
+
+@pytest.mark.parametrize("stretch_bytes", [1500, 15_000])
+def test_light_batches_need_no_job_each_and_train_the_very_same_weights(spark, monkeypatch, stretch_bytes):
+    monkeypatch.setattr(minibatches, "STRETCH_BYTES", stretch_bytes)
+    inputs, shape = np.random.default_rng(0).normal(size=(700, 5)), DenseShape(first_width=22, dropout=0.3)
+    rows = spark.createDataFrame(pa.table({"pixel_id": range(700), "target": np.sin(inputs[:, 0]), "x": list(inputs)}))
+    jobs, fits, run = [], [], SparkContext.runJob
+    monkeypatch.setattr(SparkContext, "runJob", lambda *given: jobs.append(len(fits)) or run(*given))
+    for schedule in (Schedule(epochs=2, batch_size=64, tasks=8), Schedule(epochs=2, batch_size=64)):
+        holdout = hold_out(rows, "pixel_id", 0.1)
+        with training_set(Vectors.of(rows, "x", 5), holdout, schedule, Shuffled(), np.float32) as laid_out:
+            fits.append(train_dense(laid_out, shape, Trainer(Huber(1), adam, schedule), seed=1))
+    assert (jobs.count(0), jobs.count(1)) == (20, 2 * math.ceil(630 * laid_out.record.itemsize / stretch_bytes))
+    assert fits[0].history == fits[1].history and fits[1].best.n_updates == 10
+    assert all(np.array_equal(*pair) for pair in zip(fits[0].weights, fits[1].weights, strict=True))
