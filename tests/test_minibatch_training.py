@@ -145,3 +145,13 @@ def test_light_batches_need_no_job_each_and_train_the_very_same_weights(spark, m
     assert (jobs.count(0), jobs.count(1)) == (20, 2 * math.ceil(630 * laid_out.record.itemsize / stretch_bytes))
     assert fits[0].history == fits[1].history and fits[1].best.n_updates == 10
     assert all(np.array_equal(*pair) for pair in zip(fits[0].weights, fits[1].weights, strict=True))
+
+
+def test_the_next_shuffle_starts_before_its_epoch_is_reached(spark, monkeypatch):
+    monkeypatch.setattr(minibatches, "SHUFFLE_EPOCHS", 1)
+    drawn, lots = [], Shuffled.epoch
+    monkeypatch.setattr(Shuffled, "epoch", lambda *given: drawn.append(given[2]) or lots(*given))
+    epochs = MiniBatches(spark.range(50).selectExpr("id", "binary(string(id))"), 20, 2, Shuffled()).epochs(5)
+    assert len(list(next(epochs))) == 3
+    epochs.close()
+    assert drawn == [0, 1]
