@@ -155,3 +155,9 @@ def test_the_next_shuffle_starts_before_its_epoch_is_reached(spark, monkeypatch)
     assert len(list(next(epochs))) == 3
     epochs.close()
     assert drawn == [0, 1]
+
+
+def test_small_batches_under_a_callers_loss_collect_no_gradients(spark, data, monkeypatch):
+    monkeypatch.delattr(minibatches.Batch, "fold")
+    expected = one_machine_epochs(data, lambda error: np.where(error.real < 0, 0.75, 0.25) * error**2, 2048)
+    assert_close(sorted(minibatch_train_caller_loss(spark, data).collect()), [epoch for epoch, _ in expected])
