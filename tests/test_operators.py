@@ -111,6 +111,17 @@ def test_a_pass_sends_one_summary_per_core_however_many_shards_there_are(spark,
     assert sorted(seen) == list(range(60)) and len(set(seen.values())) == 3
 
 
+def test_a_pass_over_much_data_takes_more_tasks_and_merges_large_summaries_in_them(spark, monkeypatch):
+    def merge(first, second):
+        assert TaskContext.get()
+        return first | second
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    with shards.CachedBlocks(spark.sparkContext.parallelize(range(60), 60), 10 * shards.PASS_TASK_BYTES) as blocks:
+        seen = blocks.fold(lambda block, _: {block: TaskContext.get().taskAttemptId()}, merge, summary_bytes=50 << 20)
+    assert sorted(seen) == list(range(60)) and len(set(seen.values())) == 12
+
+
 def test_a_pass_leaves_the_cycle_collector_little_to_walk(spark):
     with shards.CachedBlocks(spark.sparkContext.parallelize([np.zeros(3)], 1)) as blocks:
         assert blocks.fold(lambda *_: len(gc.get_objects()), max) <= IMPORTED_OBJECTS
