@@ -9,6 +9,7 @@ import pytest
 from pixelspark.functions.matrices import SparseRows
 from pixelspark.models import sparse_svd
 from pixelspark.models.sparse_svd import Subspace
+from pixelspark.operators.sparse import from_peaks, peak_rows
 from pixelspark.plans.sparse_peaks import reduce_sparse_peaks
 from pixelspark.session import local_frame
 from tests import brute_force
@@ -62,3 +63,17 @@ def test_repeated_peaks_add_up_unusable_ones_are_left_out_and_axes_beyond_the_wi
     found = collect_sorted(reduce_sparse_peaks(spark, peaks, settings=Subspace(3)), "bin")
     assert_close(np.column_stack(list(found.values())), [[5, 1, 1, 0, 0], [9, 1, 0, 1, 0]])
     assert reduce_sparse_peaks(spark, peaks.limit(0)).collect() == []
+
+
+def test_unordered_peaks_cross_one_shuffle_as_plain_lists_and_none_is_lost_between_batches(spark, capsys):
+    matrix = np.random.default_rng(3).integers(0, 4, (3000, 20)).astype(float)
+    pixels, columns = np.nonzero(matrix)
+    peaks = long_table(spark, pixels, columns, matrix[pixels, columns])
+    rebuilt, doubled = from_peaks(peaks.toDF("pixel_id", "channel", "intensity"), 20), peak_rows(peaks.union(peaks))
+    for rows in (rebuilt, doubled):
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange") == 1 and "collect_list" not in plan
+    assert sorted(rebuilt.collect()) == [(at, list(row), np.count_nonzero(row)) for at, row in enumerate(matrix)]
+    expected = [[(column, 2 * row[column]) for column in np.flatnonzero(row)] for row in matrix]
+    assert sorted(doubled.collect()) == list(enumerate(expected))
