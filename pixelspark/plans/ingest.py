@@ -17,6 +17,7 @@ from pixelspark.operators.alignment import MisalignedError, unmatched_rows
 from pixelspark.operators.channels import find_contamination
 from pixelspark.operators.cleaning import MICRODISSECTION_COLUMNS, blank_nan, drop_matching_columns
 from pixelspark.operators.lookup import Lookup, collect_bounded, drop_listed
+from pixelspark.operators.wide_joins import join_by_position
 from pixelspark.plans.inputs import on_roster, roster, with_spectra
 from pixelspark.session import concurrently, local_frame
 from pixelspark.sources.feather import FeatherFiles
@@ -151,7 +152,7 @@ def ingest_row_aligned_spectra(spark: SparkSession, peaks: str, observations: st
     results.write_rows("peak_masses.parquet", enumerate(matrix.names), SCHEMAS["peak_masses"])
     slides = results.write("pixels.parquet", pixels.read()).select("pixel_id", "run")
     vectors = matrix.read(range(len(matrix.names))).withColumnRenamed("vector", "intensities")
-    return results.write("spectra.parquet", slides.join(vectors, "pixel_id"))
+    return results.write("spectra.parquet", join_by_position(slides, vectors, "pixel_id"))
 
 
 def aligned_store_build(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
