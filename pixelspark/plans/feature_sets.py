@@ -54,10 +54,11 @@ def score_feature_file(spark: SparkSession, data: Data, model: str) -> DataFrame
 def _fit_and_judge(tables: Tables, results: Results) -> tuple:
     spark, earlier = tables.spark, tables["saved_scalers"].select("run")
     pixels = included(tables["pixels"].where(has_density() & F.col("run").isNotNull()), tables)
-    train, val = (
-        moments_of(feature_vectors(with_features(rows, tables), tables).append(F.sqrt("density_cd8")))
+    splits = (
+        with_features(rows.select("pixel_id", "density_cd8"), tables, in_place=True)
         for rows in (keep_listed(pixels, "run", earlier), drop_listed(pixels, "run", earlier))
     )
+    train, val = (moments_of(feature_vectors(rows, tables).append(F.sqrt("density_cd8"))) for rows in splits)
     model = least_squares(train)
     results.write_all(
         weights=weights_table(spark, MODEL, model.to_weights()),

@@ -11,6 +11,7 @@ from pixelspark.operators.cleaning import HIGH_DENSITY, flagged_clean
 from pixelspark.operators.lookup import drop_listed, keep_listed
 from pixelspark.operators.scaling import fit_slide_scalers, log_scaled
 from pixelspark.operators.vectors import Vectors
+from pixelspark.operators.wide_joins import join_stored
 from pixelspark.sources.results import Results
 from pixelspark.sources.tables import Tables
 
@@ -29,9 +30,15 @@ def on_roster(rows: DataFrame, tables: Tables) -> DataFrame:
     return keep_listed(rows, "run", roster(tables))
 
 
-def with_features(pixels: DataFrame, tables: Tables) -> DataFrame:
-    """The pixels whose learned features are all finite, with those as ``features``."""
-    return pixels.join(tables.features().where("finite").drop("finite"), "pixel_id")
+def with_features(pixels: DataFrame, tables: Tables, in_place: bool = False) -> DataFrame:
+    """The pixels whose learned features are all finite, with those as ``features``.
+
+    With ``in_place``, the features of Parquet files are not shuffled, which pays if they are far wider than the pixels.
+    """
+    features = tables.features().where("finite").drop("finite")
+    if in_place and not tables.path("learned_features").endswith(".feather"):
+        return join_stored(pixels, features, "pixel_id")
+    return pixels.join(features, "pixel_id")
 
 
 def with_spectra(pixels: DataFrame, tables: Tables) -> DataFrame:

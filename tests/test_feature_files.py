@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pixelspark.plans import feature_sets
 from pixelspark.plans.dense_scoring import mlp_regression_score
 from pixelspark.plans.feature_sets import compare_feature_files, score_feature_file
 from pixelspark.plans.linear import linear_score
@@ -53,3 +54,11 @@ def test_files_are_compared_on_all_their_features(spark, awkward, narrow, wide,
         assert [scored[pixel] for pixel in val["pixel_id"]] == pytest.approx(unseen[1])
     with pytest.raises(ValueError, match="expects 31 inputs"):
         score_feature_file(spark, wide, f"{out}/models/narrow")
+
+
+def test_the_rows_of_a_compared_file_are_not_shuffled(spark, awkward, monkeypatch, capsys):
+    moments_of = feature_sets.moments_of
+    monkeypatch.setattr(feature_sets, "moments_of", lambda vectors: vectors.rows.explain() or moments_of(vectors))
+    compare_feature_files(spark, awkward, {"learned": f"{awkward}/learned_features.parquet"})
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan") == 2 and "Exchange" not in plans
