@@ -1,8 +1,8 @@
 """Rows laid out for algorithms that pass over them many times.
 
 The rows are shuffled once by a hash of ``pixel_id``, so each shard is an even, repeatable mix of all slides
-whatever their sizes. A shard is cached as one numpy array. Behind the cache lies a checkpoint in the shared folder,
-from which Spark reloads the shards of a lost executor.
+whatever their sizes. A shard is cached as numpy arrays of up to `BLOCK_BYTES`, which a task takes in one at a time.
+Behind the cache lies a checkpoint in the shared folder, from which Spark reloads the shards of a lost executor.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pixelspark.operators.vectors import Vectors
 from pixelspark.session import cut_lineage, freeze_imports
 
 SHARD_BYTES = 32 << 20
+BLOCK_BYTES = 4 << 20
 FIELD_TYPES = {"bigint": np.int64, "int": np.int32, "double": np.float64, "boolean": np.bool_}
 
 # In one pass, a task reads about this much at most, and summaries are merged until this much or one is left to collect.
@@ -103,12 +104,19 @@ class Shards(CachedBlocks):
         encoded, record = to_records(vectors, dtype)
         self.width = vectors.width
         count = max(1, min(spread, n_rows // min_rows), math.ceil(n_rows * record.itemsize / SHARD_BYTES))
+        block_bytes = record.itemsize << max(0, (BLOCK_BYTES // record.itemsize).bit_length() - 1)
 
         def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shard = b"".join(batch["record"].buffers()[2][: len(batch) * record.itemsize] for batch in batches)
-            if shard:
-                yield pa.record_batch({"shard": [shard]})
+            held = bytearray()
+            for batch in batches:
+                held += batch["record"].buffers()[2][: len(batch) * record.itemsize]
+                while len(held) >= block_bytes:
+                    yield pa.record_batch({"block": [bytes(held[:block_bytes])]})
+                    del held[:block_bytes]
+            if held:
+                yield pa.record_batch({"block": [bytes(held)]})
 
         mixed = encoded.repartition(count, "pixel_id")
-        packed = mixed.sortWithinPartitions("pixel_id").select("record").mapInArrow(concatenate, "shard binary")
-        super().__init__(cut_lineage(packed).rdd.map(lambda row: np.frombuffer(row.shard, record)))
+        packed = mixed.sortWithinPartitions("pixel_id").select("record").mapInArrow(concatenate, "block binary")
+        blocks = cut_lineage(packed).rdd.map(lambda row: np.frombuffer(row.block, record))
+        super().__init__(blocks, n_rows * record.itemsize)

@@ -96,6 +96,14 @@ def test_shards_stay_small_and_hold_every_row_once(spark, monkeypatch):
     assert list(whole["pixel_id"]) == list(range(5000)) == list(whole["x"][:, 0] / 2)
 
 
+def test_a_task_takes_a_large_shard_in_a_few_megabytes_at_a_time(spark):
+    rows = spark.range(12_000).selectExpr("id AS pixel_id", "array_repeat(double(id), 100) AS v")
+    with shards.Shards(Vectors.of(rows, "v", 100), 12_000, np.float64, spread=1) as laid_out:
+        parts = laid_out.fold(lambda records, _: [(records.nbytes, records["x"][:, -1].tolist())], list.__add__)
+    assert max(size for size, _ in parts) <= 4 << 20
+    assert [value for _, values in parts for value in values] == list(range(12_000))
+
+
 def test_shards_come_back_unchanged_after_the_cache_is_lost(spark):
     rows = spark.range(3000).selectExpr("id AS pixel_id", "array(sin(id)) AS v")
     with shards.Shards(Vectors.of(rows, "v", 1), 3000, np.float64, min_rows=1000) as laid_out:
