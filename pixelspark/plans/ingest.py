@@ -19,7 +19,7 @@ from pixelspark.operators.cleaning import MICRODISSECTION_COLUMNS, blank_nan, dr
 from pixelspark.operators.lookup import Lookup, collect_bounded, drop_listed
 from pixelspark.operators.wide_joins import join_by_position
 from pixelspark.plans.inputs import on_roster, roster, with_spectra
-from pixelspark.session import concurrently, local_frame
+from pixelspark.session import concurrently, local_frame, shuffle_width
 from pixelspark.sources.feather import FeatherFiles
 from pixelspark.sources.files import qualified
 from pixelspark.sources.folders import MAX_FOLDERS, list_slide_folders, read_slide_folders
@@ -90,9 +90,15 @@ class PeakFolders:
         rows = self._folders.join(self._pixels.read().drop("run", "batch"), ["folder"]).drop("folder")
         return blank_nan(rows, *(name for name, kind in rows.dtypes if kind in ("float", "double")))
 
+    def spread(self, rows: DataFrame, width: int) -> DataFrame:
+        """Rows with ``width`` numbers per spectrum, ready to be joined by ``run`` and ``position`` in bounded tasks."""
+        tasks = shuffle_width(rows.sparkSession, 8 * width * self._matrix.n_rows)
+        return rows.repartition(tasks, "run", "position") if tasks > shuffle_width(rows.sparkSession) else rows
+
     def united(self) -> DataFrame:
         """The observations, with their slide as ``batch``, beside the clean channels as ``intensities``."""
         spectra = self.spectra().select("run", "position", take("vector", self.channels.kept).alias("intensities"))
+        spectra = self.spread(spectra, len(self.channels.kept)).hint("merge")
         return self.observations().join(spectra, ["run", "position"]).withColumnRenamed("run", "batch")
 
 
