@@ -6,7 +6,7 @@ import pytest
 from pixelspark.models.architectures import PlainUNet, initial_filters
 from pixelspark.models.control import EarlyStopping, Schedule
 from pixelspark.models.dense import DenseShape, dense_network
-from pixelspark.models.layers import relu_with_dropout
+from pixelspark.models.layers import convolution, relu_with_dropout
 from pixelspark.models.linear import LinearModel
 from pixelspark.models.objectives import Focal, Huber
 from pixelspark.models.training import Sample, State, Trainer, adam, evaluate, gradient_descent, gradient_sums
@@ -122,3 +122,18 @@ def test_adam_remembers_across_epochs():
 
     broken, unbroken = (trainer.fit(start, epochs, validate) for epochs in ([[step]] * 4, [[step] * 4]))
     assert broken.weights[0] == pytest.approx(unbroken.weights[0]) and unbroken.best.n_updates == 4
+
+
+@pytest.mark.parametrize(("side", "height", "width"), [(1, 4, 3), (3, 5, 7), (3, 1, 1), (5, 2, 6)])
+def test_a_filter_equals_its_definition_and_the_first_sends_no_slope_to_the_data(side, height, width):
+    random, margin = np.random.default_rng(0), side // 2
+    image, slope = random.normal(size=(height, width, 2)), random.normal(size=(height, width, 3))
+    kernel, bias = weights = random_weights(random, [(side, side, 2, 3)])
+    padded = np.pad(image, ((margin, margin), (margin, margin), (0, 0)))
+    seen, gradients = np.lib.stride_tricks.sliding_window_view(padded, (side, side), (0, 1)), [None] * 4
+    outputs, backward = convolution(0)(weights, image)
+    assert outputs == pytest.approx(np.einsum("yxcij,ijcu->yxu", seen, kernel) + bias)
+    assert backward(slope, gradients) is None
+    assert gradients[0] == pytest.approx(np.einsum("yxcij,yxu->ijcu", seen, slope))
+    at_image = convolution(1)(2 * weights, image)[1](slope, gradients)
+    assert (at_image * image).sum() == pytest.approx(((outputs - bias) * slope).sum())
