@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.sql import functions as F
 
 from pixelspark.models.control import Schedule
@@ -18,6 +18,7 @@ from pixelspark.operators import minibatches
 from pixelspark.operators.minibatches import MiniBatches
 from pixelspark.operators.splits import Lehmer, Shuffled, assign_minibatches, hold_out
 from pixelspark.operators.vectors import Vectors
+from pixelspark.plans import dense_training
 from pixelspark.plans.own_loss import REPRODUCIBLE, Expectile, minibatch_train_caller_loss
 from pixelspark.session import local_frame
 from tests import brute_force
@@ -161,3 +162,55 @@ def test_small_batches_under_a_callers_loss_collect_no_gradients(spark, data, mo
     monkeypatch.delattr(minibatches.Batch, "fold")
     expected = one_machine_epochs(data, lambda error: np.where(error.real < 0, 0.75, 0.25) * error**2, 2048)
     assert_close(sorted(minibatch_train_caller_loss(spark, data).collect()), [epoch for epoch, _ in expected])
+
+
+@pytest.mark.parametrize("summary_bytes", [1, minibatches.COLLECT_BYTES // 4])
+def test_a_batch_takes_one_wave_of_tasks_and_merges_its_shares_in_order(spark, monkeypatch, summary_bytes):
+    rows, found, jobs, run = spark.range(900).selectExpr("id", "binary(string(id))"), [], [], SparkContext.runJob
+    monkeypatch.setattr(SparkContext, "runJob", lambda *given: jobs.append(len(given[3])) or run(*given))
+    for cores in (3, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        batches = next(MiniBatches(rows, 400, 8, Shuffled()).epochs(1))
+        found.append([batch.fold(lambda *share: [share], list.__add__, summary_bytes) for batch in batches])
+        assert max(jobs) <= cores
+    assert found[0] == found[1] and len(found[0][0]) > 4
+    placed = [pair for shares in found[0] for records, first in shares for pair in enumerate(map(int, records), first)]
+    assert placed == list(enumerate(row.id for row in rows.orderBy(Shuffled().epoch(F.col("id"), 0)).collect()))
+
+
+def test_few_cores_do_not_make_the_tasks_of_a_large_batch_larger(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    monkeypatch.setattr(minibatches, "SHARD_BYTES", 1000)
+    rows = spark.range(1000, 2000).selectExpr("id", "binary(string(id))")
+    (batch,) = next(MiniBatches(rows, 1000, 8, Shuffled()).epochs(1))
+    assert (len(batch.starts), len(set(batch.starts.values()))) == (8, 4)
+
+
+def test_the_shuffle_of_finished_epochs_is_let_go(spark, monkeypatch):
+    monkeypatch.setattr(minibatches, "SHUFFLE_EPOCHS", 2)
+    released, release = [], RDD.cleanShuffleDependencies
+    monkeypatch.setattr(RDD, "cleanShuffleDependencies", lambda shuffled: released.append(release(shuffled)))
+    epochs = MiniBatches(spark.range(50).selectExpr("id", "binary(string(id))"), 50, 2, Shuffled()).epochs(3)
+    counted = [(batch.fold(lambda records, _: len(records), int.__add__), len(released)) for (batch,) in epochs]
+    assert counted == [(50, 0), (50, 0), (50, 1)] and len(released) == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "settings"),
+    [
+        (dense_training.mlp_classification_train, dense_training.Classifier()),
+    ],
+)
+def test_a_training_job_makes_each_update_in_one_wave(spark, data, monkeypatch, job, settings):
+    widths, fold = [], minibatches.Batch.fold
+
+    def counted(batch, *given):
+        widths.append((len(batch.starts), len(set(batch.starts.values()))))
+        return fold(batch, *given)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    monkeypatch.setattr(minibatches.Batch, "fold", counted)
+    schedule = Schedule(epochs=1, batch_size=400, tasks=8)
+    job(spark, data, None, replace(settings, shape=DenseShape(16), schedule=schedule))
+    shares, tasks = np.max(widths, axis=0)
+    assert shares > tasks == 3

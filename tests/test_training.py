@@ -63,6 +63,16 @@ def test_dropout_keeps_the_mean():
     assert np.array_equal(backward(np.ones_like(outputs), None), outputs)
 
 
+def test_dropout_equals_its_definition_without_new_arrays():
+    inputs, slope = np.random.default_rng(1).normal(size=(2, 30, 10)).astype(np.float32)
+    draws = np.random.default_rng(0).bit_generator.random_raw((35, 3)).view(np.uint16)[5:, :10]
+    factor = ((draws >= round(0.3 * 2**16)) & (inputs > 0)) * np.float32(1 / 0.7)
+    expected = inputs * factor, slope * factor
+    outputs, backward = relu_with_dropout(0.3, np.random.default_rng(0), first_row=5)(None, inputs)
+    assert outputs is inputs and backward(slope, None) is slope
+    assert np.array_equal((inputs, slope), expected)
+
+
 def test_adam_steps_by_the_rate_along_a_steady_gradient():
     state = State([np.array([1.0, 1.0]), np.array([0.0])])
     for _ in range(3):
