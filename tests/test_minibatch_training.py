@@ -18,7 +18,7 @@ from pixelspark.operators import minibatches
 from pixelspark.operators.minibatches import MiniBatches
 from pixelspark.operators.splits import Lehmer, Shuffled, assign_minibatches, hold_out
 from pixelspark.operators.vectors import Vectors
-from pixelspark.plans import dense_training
+from pixelspark.plans import dense_scoring, dense_training
 from pixelspark.plans.own_loss import REPRODUCIBLE, Expectile, minibatch_train_caller_loss
 from pixelspark.session import local_frame
 from tests import brute_force
@@ -199,6 +199,7 @@ def test_the_shuffle_of_finished_epochs_is_let_go(spark, monkeypatch):
     ("job", "settings"),
     [
         (dense_training.mlp_classification_train, dense_training.Classifier()),
+        (dense_scoring.mlp_classification_train_and_report, dense_training.Classifier()),
     ],
 )
 def test_a_training_job_makes_each_update_in_one_wave(spark, data, monkeypatch, job, settings):
