@@ -201,6 +201,7 @@ def test_the_shuffle_of_finished_epochs_is_let_go(spark, monkeypatch):
         (dense_training.mlp_classification_train, dense_training.Classifier()),
         (dense_scoring.mlp_classification_train_and_report, dense_training.Classifier()),
         (dense_training.mlp_reduced_spectra_train, dense_training.REDUCED_SPECTRA),
+        (dense_scoring.mlp_regression_train_and_report, dense_training.Regressor()),
     ],
 )
 def test_a_training_job_makes_each_update_in_one_wave(spark, data, monkeypatch, job, settings):
