@@ -1,7 +1,9 @@
 """Synchronous mini-batch training against one machine, for any spread of the rows and under a caller's loss."""
 
 import math
+from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pytest
 from pyspark import RDD, SparkContext
 from pyspark.sql import functions as F
 
+from pixelspark.models import dense
 from pixelspark.models.control import Schedule
 from pixelspark.models.dense import DenseShape, train_dense, training_set
 from pixelspark.models.objectives import Focal, Huber, Objective
@@ -217,3 +220,39 @@ def test_a_training_job_makes_each_update_in_one_wave(spark, data, monkeypatch,
     job(spark, data, None, replace(settings, shape=DenseShape(16), schedule=schedule))
     shares, tasks = np.max(widths, axis=0)
     assert shares > tasks == 3
+
+
+@pytest.mark.parametrize(("grain", "busiest", "most_parts"), [(None, 1900, 9), (100, 1450, 18), (7, 1900, 18)])
+def test_tasks_take_over_whole_grains_of_each_others_shares(spark, monkeypatch, grain, busiest, most_parts):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    rows = spark.range(7200).selectExpr("id", "binary(string(id))")
+    (batch,) = next(MiniBatches(rows, 7200, 8, Shuffled(), grain).epochs(1))
+    placed = batch.fold(lambda records, first: list(enumerate(map(int, records), first)), list.__add__)
+    assert placed == list(enumerate(row.id for row in rows.orderBy(Shuffled().epoch(F.col("id"), 0)).collect()))
+
+    starts, heads = np.array(list(batch.starts)), np.array(batch.heads)
+    assert np.bincount(list(batch.starts.values()), np.diff([*starts, 7200])).max() <= busiest
+    assert not ((starts - heads[heads.searchsorted(starts, "right") - 1]) % (grain or 7200)).any()
+    assert len(heads) == 8 and len(starts) <= most_parts
+
+
+def test_shares_that_do_not_divide_among_the_cores_are_levelled_with_the_very_same_result(spark, awkward, monkeypatch):
+    busiest, fold, outputs = [], minibatches.Batch.fold, []
+
+    def measured(batch, *given):
+        loads = Counter()
+        for first, stop in pairwise([*batch.starts, batch.places.stop]):
+            loads[batch.starts[first]] += stop - first
+        busiest[-1] = max(busiest[-1], *loads.values())
+        return fold(batch, *given)
+
+    monkeypatch.setattr(dense, "CHUNK_ROWS", 16)
+    monkeypatch.setattr(minibatches.Batch, "fold", measured)
+    settings = dense_training.Classifier(shape=DenseShape(16), schedule=Schedule(epochs=2, batch_size=600, tasks=4))
+    for cores in (3, 8):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        busiest.append(0)
+        decided = dense_scoring.mlp_classification_train_and_report(spark, awkward, None, settings)
+        outputs.append(sorted(decided.collect()))
+    assert outputs[0] == outputs[1] and len({row.logit for row in outputs[0]}) > 100
+    assert 600 / 3 <= busiest[0] <= 600 / 3 + 2 * 16
