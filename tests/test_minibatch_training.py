@@ -256,3 +256,21 @@ def test_shares_that_do_not_divide_among_the_cores_are_levelled_with_the_very_sa
         outputs.append(sorted(decided.collect()))
     assert outputs[0] == outputs[1] and len({row.logit for row in outputs[0]}) > 100
     assert 600 / 3 <= busiest[0] <= 600 / 3 + 2 * 16
+
+
+def test_a_worker_loads_the_network_once_for_many_updates(spark, awkward, out):
+    class Reused(Huber):
+        """Its metric is the share of rows that found this object already used."""
+
+        def metric_sums(self, output, target):
+            vars(self)["uses"] = vars(self).get("uses", 0) + 1
+            return len(target) * (self.uses > 1), 0, 0
+
+        def metric(self, tally):
+            return float(tally[2] / tally[0])
+
+    schedule = Schedule(epochs=1, batch_size=16, tasks=2)
+    settings = replace(dense_training.REDUCED_SPECTRA, shape=DenseShape(16), schedule=schedule, loss=Reused(10))
+    dense_training.mlp_reduced_spectra_train(spark, awkward, out, settings)
+    (epoch,) = spark.read.parquet(f"{out}/regressor/{settings.run_name}/history").collect()
+    assert epoch.n_updates > 30 and epoch.train_r2 > 0.5
