@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import RDD, SparkContext
+from pyspark import RDD, Broadcast, SparkContext, cloudpickle
 from pyspark.sql import functions as F
 
 from pixelspark.models import dense
@@ -274,3 +274,21 @@ def test_a_worker_loads_the_network_once_for_many_updates(spark, awkward, out):
     dense_training.mlp_reduced_spectra_train(spark, awkward, out, settings)
     (epoch,) = spark.read.parquet(f"{out}/regressor/{settings.run_name}/history").collect()
     assert epoch.n_updates > 30 and epoch.train_r2 > 0.5
+
+
+def test_an_update_sends_its_weights_beside_the_task_and_frees_them(spark, awkward, monkeypatch):
+    task_bytes, live, live_in_update = [], set(), []
+    run, send, destroy = SparkContext.runJob, SparkContext.broadcast, Broadcast.destroy
+
+    def measured(context, rows, task, partitions):
+        task_bytes.append(len(cloudpickle.dumps(task)))
+        live_in_update.append(set(live))
+        return run(context, rows, task, partitions)
+
+    monkeypatch.setattr(SparkContext, "runJob", measured)
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *given: live.add(sent := send(*given)) or sent)
+    monkeypatch.setattr(Broadcast, "destroy", lambda sent: live.remove(sent) or destroy(sent))
+    settings = dense_training.Regressor(schedule=Schedule(epochs=2, batch_size=400, tasks=2))
+    dense_scoring.mlp_regression_train_and_report(spark, awkward, None, settings)
+    assert len(task_bytes) > 2 and max(task_bytes) < 20_000
+    assert all(len(own) == 2 and own.isdisjoint(live) for own in live_in_update)
